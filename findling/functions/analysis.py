@@ -11,18 +11,24 @@ from pyspark.sql import functions as F
 
 from findling import schemas
 from findling.functions.compounds import compound_tokens
-from findling.functions.german import stem, stop_words
+from findling.functions.german import stems, stop_words
 from findling.functions.text import Tokens, numbered_tokens, tokenize
 
 
+def analyse_texts(texts: pa.Array, ignored: frozenset[str]) -> pa.MapArray:
+    """The task-side form of ``analysed_text``, given the stop words."""
+    tokens = tokenize(texts)
+    lexemes = pa.array(_lexemes(tokens.vocabulary, ignored), pa.string())
+    return _positions_by_lexeme(tokens, lexemes, len(texts))
+
+
 def analyser():
     """The UDF behind ``analysed_text``, for registering with Spark SQL."""
     ignored = stop_words()
 
     @F.arrow_udf(schemas.ANALYSED_TEXT)
     def analyse(texts: pa.Array) -> pa.Array:
-        tokens = tokenize(texts)
-        return _positions_by_lexeme(tokens, _lexemes(tokens.vocabulary, ignored), len(texts))
+        return analyse_texts(texts, ignored)
 
     return analyse
 
@@ -40,16 +46,12 @@ def analysed_compound_text(column: str) -> Column:
     """
     ignored = stop_words()
 
-    def lexeme(token: str) -> str | None:
-        if token in ignored:
-            return None
-        return stem(token) if token.replace("-", "").isalpha() else token
-
     @F.arrow_udf(schemas.ANALYSED_TEXT)
     def analyse_compounds(pieces: pa.Array) -> pa.Array:
         tokens = numbered_tokens(pieces)
-        lexemes = pa.array(map(lexeme, tokens.vocabulary), pa.string())
-        return _positions_by_lexeme(tokens, lexemes, len(pieces))
+        stemmed = zip(tokens.vocabulary, _lexemes(tokens.vocabulary, ignored), strict=True)
+        lexemes = [stem if token.replace("-", "").isalpha() else token for token, stem in stemmed]
+        return _positions_by_lexeme(tokens, pa.array(lexemes, pa.string()), len(pieces))
 
     return analyse_compounds(compound_tokens(column))
 
@@ -65,15 +67,14 @@ def lexeme_of(column: Column | str) -> Column:
 
     @F.arrow_udf("string")
     def lexeme(words: pa.Array) -> pa.Array:
-        distinct = words.dictionary_encode()
-        return _lexemes(distinct.dictionary.to_pylist(), ignored).take(distinct.indices)
+        return pa.array(_lexemes(words.to_pylist(), ignored), pa.string())
 
     # Keeps Spark from evaluating the UDF a second time for a filter on its result.
     return lexeme.asNondeterministic()(column)
 
 
-def _lexemes(words: list[str], ignored: frozenset[str]) -> pa.Array:
-    return pa.array([None if word in ignored else stem(word) for word in words], pa.string())
+def _lexemes(words: list[str], ignored: frozenset[str]) -> list[str | None]:
+    return [None if word in ignored else stem for word, stem in zip(words, stems(words), strict=True)]
 
 
 def _positions_by_lexeme(tokens: Tokens, lexeme_of_word: pa.Array, texts: int) -> pa.MapArray:

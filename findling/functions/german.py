@@ -1,30 +1,51 @@
-"""German stop words and the classic Snowball German stemmer (Porter, 2001)."""
+"""German stop words and the classic Snowball German stemmer (Porter, 2001).
+
+The stemmer reads the words backwards. Their endings then come first, a region becomes a lookahead
+on the rest of the word, and one substitution stems a whole vocabulary.
+"""
 
 import re
 from functools import cache
 
 from pyspark.ml.feature import StopWordsRemover
 
-_VOWELS = "aeiouyäöü"
-_SEMIVOWEL = re.compile(f"([{_VOWELS}])([uy])(?=[{_VOWELS}])")
-_SYLLABLE = f"[^{_VOWELS}]*+[{_VOWELS}]*+.?"
-_REGIONS = re.compile(f"({_SYLLABLE})({_SYLLABLE})")
+_VOWEL = "[aeiouyäöü]"
+_CONSONANT = "[^ aeiouyäöü]"
+_SEMIVOWEL = re.compile(f"({_VOWEL})([uy])(?={_VOWEL})")
+_PLAIN_LETTERS = {"U": "u", "Y": "y", "ä": "a", "ö": "o", "ü": "u"}
+
+# An ending lies in region 1 if at least three letters precede it, among them a vowel followed by a
+# consonant. It lies in region 2 if two such pairs precede it.
+_PAIR = f"{_VOWEL}*+{_CONSONANT}++{_VOWEL}"
+_REGION_1 = f"(?=[^ ]{{3}})(?={_PAIR})"
+_REGION_2 = f"(?={_PAIR}{_PAIR})"
+
+
+def _ending(region: str, *endings: str, after: str = "") -> str:
+    """One of the endings within a region. ``after`` is what must precede it, read backwards."""
+    return f"(?:{'|'.join(ending[::-1] for ending in endings)})(?={after}){region}"
+
 
-# The endings of the three steps. The leftmost match is the longest ending.
-_CASE_ENDING = re.compile("(?:em|ern|er|e|en|es|(?<=[bdfghklmnrt])s)$")
-_DEGREE_ENDING = re.compile("(?:en|er|est|(?<=...[bdfghklmnt])st)$")
-_DERIVATION = re.compile("(?:end|ung|(?<!e)(?:ig|ik|isch)|lich|heit|keit)$")
+def _optional(*choices: str) -> str:
+    return f"(?:{'|'.join(choices)})?"
 
-# What may stand before a derivational ending and goes with it, and the region it must lie in.
-_INNER_ENDINGS = {
-    "end": (re.compile("(?<!e)ig$"), 2),
-    "ung": (re.compile("(?<!e)ig$"), 2),
-    "lich": (re.compile("(?:er|en)$"), 1),
-    "heit": (re.compile("(?:er|en)$"), 1),
-    "keit": (re.compile("(?:lich|ig)$"), 2),
-}
 
-_PLAIN_LETTERS = str.maketrans("UYäöü", "uyaou")
+_CASE_STEP = _optional(
+    _ending(_REGION_1, "em", "ern", "er"),
+    _ending(_REGION_1, "e", "en", "es") + _optional(_ending("", "s", after="nis"[::-1])),
+    _ending(_REGION_1, "s", after="[bdfghklmnrt]"),
+)
+_DEGREE_STEP = _optional(
+    _ending(_REGION_1, "en", "er", "est"),
+    _ending(_REGION_1, "st", after="[bdfghklmnt][^ ]{3}"),
+)
+_DERIVATION_STEP = _optional(
+    _ending(_REGION_2, "end", "ung") + _optional(_ending(_REGION_2, "ig", after="[^e]")),
+    _ending(_REGION_2, "ig", "ik", "isch", after="[^e]"),
+    _ending(_REGION_2, "lich", "heit") + _optional(_ending(_REGION_1, "er", "en")),
+    _ending(_REGION_2, "keit") + _optional(_ending(_REGION_2, "lich", "ig")),
+)
+_ENDINGS = re.compile(f" {_CASE_STEP}{_DEGREE_STEP}{_DERIVATION_STEP}")
 
 
 @cache
@@ -33,26 +54,12 @@ def stop_words() -> frozenset[str]:
     return frozenset(StopWordsRemover.loadDefaultStopWords("german"))
 
 
-def stem(word: str) -> str:
-    """The stem of a lower-case word: häuser gives haus, and ergebnisse gives ergebnis."""
-    word = _SEMIVOWEL.sub(lambda found: found[1] + found[2].upper(), word.replace("ß", "ss"))
-    syllables = _REGIONS.match(word)
-    region_start = {1: max(syllables.end(1), 3), 2: syllables.end(2)}
-
-    word, ending = _strip(word, _CASE_ENDING, region_start[1])
-    if ending in ("e", "en", "es") and word.endswith("niss"):
-        word = word[:-1]
-    word, _ = _strip(word, _DEGREE_ENDING, region_start[1])
-    word, ending = _strip(word, _DERIVATION, region_start[2])
-    if ending in _INNER_ENDINGS:
-        inner, region = _INNER_ENDINGS[ending]
-        word, _ = _strip(word, inner, region_start[region])
-    return word.translate(_PLAIN_LETTERS)
-
-
-def _strip(word: str, endings: re.Pattern, region_start: int) -> tuple[str, str]:
-    """Split off the longest of the endings, provided that it lies within the region."""
-    found = endings.search(word, len(word) - 4)
-    if found and found.start() >= region_start:
-        return word[: found.start()], found[0]
-    return word, ""
+def stems(words: list[str]) -> list[str]:
+    """The stems of lower-case words: häuser gives haus, and ergebnisse gives ergebnis."""
+    text = " ".join([*words, ""]).replace("ß", "ss")
+    # Between vowels, u and y count as consonants, which upper case marks.
+    text = _SEMIVOWEL.sub(lambda found: found[1] + found[2].upper(), text)
+    text = _ENDINGS.sub(" ", text[::-1])[::-1]
+    for letter, plain in _PLAIN_LETTERS.items():
+        text = text.replace(letter, plain)
+    return text.split(" ")[:-1]

@@ -1,50 +1,45 @@
-"""LIKE patterns and the character sequences by which they are looked up."""
+"""LIKE patterns.
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+'%' stands for any run of characters, '_' for exactly one, and a backslash makes the next character
+literal. A pattern must fit the whole text. With ``ignore_case``, both are lower-cased first.
 
+Patterns run on Arrow's regex engine, whose time is linear in the text. Spark's LIKE backtracks, so
+that one pattern with a dozen wildcards could stall a task on a long run of one letter.
+"""
 
-def grams(text: str, length: int = 3) -> Column:
-    """The distinct runs of ``length`` code points in the SQL expression ``text``."""
-    return F.expr(f"array_distinct({_grams_sql(text, length)})")
+import re
 
+import pyarrow as pa
+import pyarrow.compute as pc
 
-def is_complete_pattern(column: str) -> Column:
-    """False for a null pattern and for one that ends in a lone backslash."""
-    trailing = rf"length({column}) - length(trim(TRAILING '\\' FROM {column}))"
-    return F.expr(f"coalesce(({trailing}) % 2 = 0, false)")
+_PIECE = re.compile(r"\\?.", re.DOTALL)
+_LITERAL_RUN = re.compile(r"(?:[^%_\\]|\\.)+", re.DOTALL)
 
+# A backslash stands alone only at the end of a pattern, which then fits nothing.
+_SPECIAL_PIECES = {"%": ".*", "_": ".", "\\": r"[^\s\S]"}
 
-def literal_runs(column: str) -> Column:
-    """The texts between a pattern's wildcards, with escapes resolved. A match contains them all."""
-    runs = rf"regexp_extract_all({column}, r'(?s)(?:[^%_\\]++|\\.)++', 0)"
-    return F.expr(rf"transform({runs}, run -> regexp_replace(run, r'(?s)\\(.)', '$1'))")
 
+def fits(pattern: str, texts: pa.Array) -> pa.BooleanArray:
+    """Which of the texts fit a pattern, case included."""
+    pieces = _PIECE.findall(pattern)
+    body = "".join(_SPECIAL_PIECES.get(piece) or rf"\x{{{ord(piece[-1]):x}}}" for piece in pieces)
+    regex = rf"\A{body}\z".removeprefix(r"\A.*").removesuffix(r".*\z")
+    return pc.match_substring_regex(texts, f"(?s){regex}")
 
-def grams_of_runs(column: str, length: int = 3) -> Column:
-    """The distinct runs of ``length`` code points within any of an array of texts."""
-    each = f"transform({column}, run -> {_grams_sql('run', length)})"
-    return F.expr(f"array_distinct(flatten({each}))")
 
+def lower_case(texts: pa.Array) -> pa.Array:
+    """Full Unicode lower case. Arrow's own kernel maps each letter by itself."""
+    return pa.array([text.lower() for text in texts.to_numpy(zero_copy_only=False)], texts.type)
 
-def as_regex(column: str) -> Column:
-    """A regular expression that accepts what the pattern accepts.
 
-    The part after each '%' is an atomic group that settles for its first occurrence. A pattern
-    with many wildcards therefore cannot backtrack for hours, as it can in Spark's own LIKE.
+def required_trigrams(pattern: str) -> list[str]:
+    """Trigrams that the lower-cased form of every fitting text holds, with or without case.
+
+    A Greek sigma is lower-cased by what surrounds it, which a pattern may not show.
     """
-    return F.expr(
-        rf"""concat(
-            r'(?s)\A(?>',
-            array_join(transform(regexp_extract_all({column}, r'(?s)\\?.', 0), piece ->
-                CASE piece
-                    WHEN '%' THEN ')(?>.*?'
-                    WHEN '_' THEN '.'
-                    ELSE regexp_replace(right(piece, 1), r'\p{{Punct}}', r'\\$0')
-                END), ''),
-            r'\z)')"""
-    )
-
-
-def _grams_sql(text: str, length: int) -> str:
-    return f"regexp_extract_all({text}, '(?s)(?=({'.' * length})).', 1)"
+    runs = [
+        "".join(piece[-1] for piece in _PIECE.findall(run)).lower()
+        for run in _LITERAL_RUN.findall(pattern)
+    ]
+    trigrams = dict.fromkeys(run[at : at + 3] for run in runs for at in range(len(run) - 2))
+    return [trigram for trigram in trigrams if "σ" not in trigram and "ς" not in trigram]

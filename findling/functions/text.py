@@ -33,12 +33,6 @@ def too_long(*columns: str) -> Column:
     return F.expr(f"coalesce({breaches}, false)")
 
 
-def words(column: str) -> Column:
-    """The lower-cased tokens of a text, in order, with stop words and repeats."""
-    tokens = f"regexp_extract_all({column}, r'[{TOKEN_CHARACTERS}]+', 0)"
-    return F.expr(f"transform({tokens}, token -> lower(token))")
-
-
 class Tokens(NamedTuple):
     """All tokens of a batch of texts, in reading order."""
 
@@ -49,7 +43,7 @@ class Tokens(NamedTuple):
 
 
 def tokenize(texts: pa.Array) -> Tokens:
-    """The task-side form of ``words``.
+    """Split a batch of texts into tokens.
 
     Each token is an index into the batch's lower-cased vocabulary, the index of its text and its
     number in that text, from 1. Callers thus handle a frequent word once per batch.

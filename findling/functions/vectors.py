@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from findling.settings import SCORE_DECIMALS
 
-# How many scores a task holds at a time.
+# How many vectors and scores a task works on at a time, so that they stay in the CPU's caches.
+VECTORS_PER_STEP = 256
 _SCORES_PER_PRODUCT = 4 * 1024 * 1024
 
 

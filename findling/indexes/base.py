@@ -1,11 +1,12 @@
 """What all indexes share. A store keeps its built indexes in step within each of its commits."""
 
 from abc import ABC, abstractmethod
-from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from findling.operators.sizing import Sized
+from findling.operators.shaping import is_one_of
+from findling.operators.sizing import Sized, spread
 from findling.storage.warehouse import Table, Warehouse
 
 
@@ -31,18 +32,65 @@ class Index(ABC):
 
     @abstractmethod
     def add(self, chunks: DataFrame) -> None:
-        """Index chunks that are not indexed yet."""
+        """Index chunks with new ids, without touching what is indexed already."""
 
-    def remove(self, ids: Sized) -> None:
+    @abstractmethod
+    def remove(self, ids: DataFrame) -> None:
         """Remove every entry of the chunks with these ids."""
-        self.warehouse.remove(self.table, ids)
-
-    def _start_over(self, **layout: int) -> None:
-        self.warehouse.clear(self.table)
-        self.warehouse.set_note(self.table.name, layout)
 
-    def _layout(self, name: str) -> Any:
+    def _layout(self) -> dict[str, int]:
         layout = self.warehouse.note(self.table.name)
         if layout is None:
             raise IndexNotBuiltError(f"{self.warehouse.path} has no index {self.table.name}")
-        return layout[name]
+        return layout
+
+
+class TermIndex(Index):
+    """An index from terms of the text to chunks, in one folder per hash bucket of the term.
+
+    A row lists one batch of chunks for one term and is put together before the shuffle. A frequent
+    term has many rows, in as many files as their size calls for, and is never gathered in one task.
+    Removed chunks are listed beside the rows and left out of every read, until the next build.
+    """
+
+    term: str
+
+    def build(self, chunks: DataFrame, buckets: int | None = None) -> None:
+        """Index the chunks anew. By default there are as many buckets as the cluster has cores."""
+        layout = {"buckets": buckets or self.spark.sparkContext.defaultParallelism, "removed": 0}
+        with self.warehouse.transaction():
+            self.warehouse.clear(self.table)
+            self.warehouse.clear(self._removed)
+            self.warehouse.set_note(self.table.name, layout)
+            self.add(chunks)
+
+    def add(self, chunks: DataFrame) -> None:
+        rows = self._rows_of(spread(chunks)).withColumn("bucket", self._bucket())
+        laid_out = rows.hint("rebalance", "bucket").sortWithinPartitions("bucket", self.term)
+        self.warehouse.append(self.table, laid_out)
+
+    def remove(self, ids: DataFrame) -> None:
+        with self.warehouse.transaction():
+            removed = self._layout()["removed"] + self.warehouse.append(self._removed, ids).rows
+            self.warehouse.set_note(self.table.name, self._layout() | {"removed": removed})
+
+    @abstractmethod
+    def _rows_of(self, chunks: DataFrame) -> DataFrame:
+        """The index rows for some chunks, without their bucket."""
+
+    @property
+    def _removed(self) -> Table:
+        return Table(f"{self.table.name}_removed", "id bigint")
+
+    def _without_removed(self, rows: DataFrame) -> DataFrame:
+        count = self._layout()["removed"]
+        if not count:
+            return rows
+        removed = Sized(self.warehouse.read(self._removed), count, {"id": 8 * count}, {})
+        return rows.join(removed.for_join(), "id", "anti")
+
+    def _bucket(self) -> Column:
+        return F.expr(f"int(pmod(xxhash64({self.term}), {self._layout()['buckets']}))")
+
+    def _read_buckets(self, buckets: list[int]) -> DataFrame:
+        return self.warehouse.read(self.table).where(is_one_of("bucket", buckets)).drop("bucket")

@@ -7,10 +7,11 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from findling.functions.vectors import score_slices, unit_rows, unpacked
-from findling.operators.centroids import mean_vectors, partial_sums
-from findling.operators.sizing import broadcast_if_small
+from findling.functions.vectors import VECTORS_PER_STEP, score_slices, unit_rows, unpacked
+from findling.operators.blocks import in_slices
+from findling.operators.centroids import SUM_COLUMNS, VectorSums, mean_vectors
 
 _log = logging.getLogger(__name__)
 
@@ -51,12 +52,16 @@ def nearest_of(points: np.ndarray, targets: np.ndarray) -> np.ndarray:
     return nearest
 
 
-def choose_seeds(vectors: DataFrame, count: int, dimension: int) -> np.ndarray:
-    """Up to ``count`` vectors of different ``direction``, the same however they are partitioned."""
-    directions = vectors.select("direction").distinct().orderBy("direction").limit(count)
-    chosen = vectors.join(broadcast_if_small(directions), "direction", "semi")
-    seeds = chosen.select("direction", "embedding").dropDuplicates(["direction"]).toArrow()
-    return unpacked(seeds.sort_by("direction")["embedding"], dimension)
+def choose_seeds(vectors: DataFrame, count: int, directions: int, dimension: int) -> np.ndarray:
+    """Up to ``count`` vectors of different ``direction``, of which there are about ``directions``.
+
+    The lowest hashes win, so the choice does not depend on the partitioning, and all but a few
+    times ``count`` of them can be ruled out before the shuffle.
+    """
+    share = min(1.0, (2 * count + 100) / max(directions, 1))
+    contenders = vectors.where(F.col("direction") <= int(share * 2**64) - 2**63 - 1)
+    distinct = contenders.groupBy("direction").agg(F.min("embedding").alias("embedding"))
+    return unpacked(distinct.orderBy("direction").limit(count).toArrow()["embedding"], dimension)
 
 
 def settle(vectors: DataFrame, centres: np.ndarray) -> Clustering:
@@ -67,7 +72,7 @@ def settle(vectors: DataFrame, centres: np.ndarray) -> Clustering:
     pivots = centres
     for done in range(_MAX_PASSES):
         sums = _assign_and_sum(vectors, pivots, centres).toArrow().sort_by("group")
-        settled = sums["settled"].to_numpy().sum() / sums["members"].to_numpy().sum()
+        settled = sums["marked"].to_numpy().sum() / sums["members"].to_numpy().sum()
         if done and settled >= _SETTLED_SHARE:
             break
         pivots = centres[sums["group"].to_numpy()]
@@ -85,7 +90,8 @@ def _assign_and_sum(vectors: DataFrame, pivots: np.ndarray, centres: np.ndarray)
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         old, new = shared.value
-        for batch in batches:
+        sums = VectorSums()
+        for batch in in_slices(batches, VECTORS_PER_STEP):
             units = unit_rows(unpacked(batch["embedding"], new.shape[1]))
             points = on_grid(units)
             lists, settled = nearest_of(points, old), np.empty(len(points), bool)
@@ -93,7 +99,8 @@ def _assign_and_sum(vectors: DataFrame, pivots: np.ndarray, centres: np.ndarray)
                 own = scores[np.arange(len(scores)), lists[rows]]
                 settled[rows] = scores.max(axis=1) - own <= slack
                 lists[rows] = scores.argmax(axis=1)
-            yield partial_sums(pa.array(lists), units, settled=settled)
+            yield from sums.add(lists.tolist(), units, settled)
+        yield from sums.flush()
 
-    schema = "group bigint, total binary, members bigint, settled bigint"
+    schema = f"group bigint, {SUM_COLUMNS}"
     return mean_vectors(vectors.select("embedding").mapInArrow(assign, schema))

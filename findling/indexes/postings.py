@@ -1,55 +1,46 @@
 """The inverted index from lexemes to chunks and positions."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from findling.indexes.base import Index
-from findling.operators.analysis import postings
+from findling.functions.analysis import analyse_texts
+from findling.functions.german import stop_words
+from findling.indexes.base import TermIndex
 from findling.operators.joins import lookup_join
-from findling.operators.shaping import is_one_of
 from findling.operators.sizing import Sized, measure
 from findling.search.fulltext import fulltext_hits, text_matches, with_terms
 from findling.search.requests import SearchBatch
 from findling.storage.warehouse import Table
 
+_ROW = "lexeme string, postings array<struct<id: bigint, category: string, positions: array<int>>>"
+
 # Up to this many lexemes are handed to the Parquet reader, which skips the pages without them.
 _FEW_LEXEMES = 10
 
 
-class PostingsIndex(Index):
-    """Postings in one folder per hash bucket of the lexeme, sorted by lexeme within each file.
-
-    A frequent lexeme is never gathered in one place: its bucket is split into files by size.
-    """
-
-    table = Table(
-        "postings",
-        "lexeme string, id bigint, positions array<int>, category string, bucket int",
-        key=("lexeme", "id"),
-        partition_by="bucket",
-    )
-
-    def build(self, chunks: DataFrame, buckets: int | None = None) -> None:
-        """Index the chunks anew. By default there are as many buckets as the cluster has cores."""
-        with self.warehouse.transaction():
-            self._start_over(buckets=buckets or self.spark.sparkContext.defaultParallelism)
-            self.add(chunks)
+class PostingsIndex(TermIndex):
+    """One posting per lexeme and chunk, with all that matching, filtering and ranking need."""
 
-    def add(self, chunks: DataFrame) -> None:
-        rows = postings(chunks, "category").withColumn("bucket", self._bucket())
-        laid_out = rows.hint("rebalance", "bucket").sortWithinPartitions("bucket", "lexeme")
-        self.warehouse.append(self.table, laid_out)
+    table = Table("postings", f"{_ROW}, bucket int", partition_by="bucket")
+    term = "lexeme"
 
     def postings(self) -> DataFrame:
-        return self.warehouse.read(self.table).drop("bucket")
+        """``lexeme``, ``id``, ``category`` and ``positions`` of every posting."""
+        return self._unnested(self.warehouse.read(self.table))
 
     def lookup(self, lexemes: DataFrame) -> DataFrame:
         """The postings of some values of ``lexeme``, read from their buckets only."""
         wanted = measure(lexemes.withColumn("bucket", self._bucket()), used="collect_set(bucket)")
-        stored = self.warehouse.read(self.table).where(is_one_of("bucket", wanted.metrics["used"]))
+        rows = self._read_buckets(wanted.metrics["used"])
         if wanted.rows <= _FEW_LEXEMES:
-            return stored.where(F.col("lexeme").isin([row.lexeme for row in wanted.frame.collect()]))
-        return lookup_join(stored, wanted.select("lexeme"), ["lexeme"], "semi", spread_by=["id"])
+            few = [row.lexeme for row in wanted.frame.collect()]
+            return self._unnested(rows.where(F.col("lexeme").isin(few)))
+        side = wanted.select("lexeme")
+        return self._unnested(lookup_join(rows, side, ["lexeme"], "semi", spread_by=["postings"]))
 
     def matches(self, requests: DataFrame) -> DataFrame:
         """All matches of each ``search_text``, with how many ``occurrences`` of its terms."""
@@ -74,5 +65,28 @@ class PostingsIndex(Index):
             .agg(F.expr("map_from_entries(collect_list(struct(lexeme, positions))) AS content_tsv"))
         )
 
-    def _bucket(self) -> Column:
-        return F.expr(f"int(pmod(xxhash64(lexeme), {self._layout('buckets')}))")
+    def _unnested(self, rows: DataFrame) -> DataFrame:
+        single = rows.selectExpr("lexeme", "explode_outer(postings) AS posting")
+        return self._without_removed(single.select("lexeme", "posting.*"))
+
+    def _rows_of(self, chunks: DataFrame) -> DataFrame:
+        ignored = stop_words()
+
+        def invert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield _inverted(batch, analyse_texts(batch["content"], ignored))
+
+        return chunks.select("id", "category", "content").mapInArrow(invert, _ROW)
+
+
+def _inverted(chunks: pa.RecordBatch, analysed: pa.MapArray) -> pa.RecordBatch:
+    lexemes = analysed.keys.dictionary_encode()
+    order = np.argsort(lexemes.indices.to_numpy(), kind="stable")
+    owner = np.repeat(np.arange(len(chunks)), np.diff(analysed.offsets))[order]
+    postings = pa.StructArray.from_arrays(
+        [chunks["id"].take(owner), chunks["category"].take(owner), analysed.items.take(order)],
+        ["id", "category", "positions"],
+    )
+    ends = np.cumsum(np.bincount(lexemes.indices.to_numpy()))
+    lists = pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), postings)
+    return pa.record_batch({"lexeme": lexemes.dictionary, "postings": lists})

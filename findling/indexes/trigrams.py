@@ -1,165 +1,166 @@
 """The index from three-character sequences to chunks, which narrows a pattern search."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from findling.functions.patterns import grams, grams_of_runs
-from findling.indexes.base import Index
+from findling.functions.patterns import required_trigrams
+from findling.indexes.base import TermIndex
+from findling.operators.blocks import in_slices
 from findling.operators.joins import lookup_join
-from findling.operators.shaping import is_one_of, top_per
 from findling.operators.sizing import Sized, measure
-from findling.search.patterns import compile_patterns, match_compiled, recheck
+from findling.search.patterns import given_patterns, recheck, scan_for_patterns
 from findling.storage.warehouse import Table
 
-# A chunk is one bit in the bitmap of its block of 64 consecutive ids.
-_BLOCK_AND_BIT = ("shiftright(id, 6) AS block", "shiftleft(1L, int(id & 63)) AS bit")
-_LOWEST_ID = "block * 64 + bit_count(~({}))".format(
-    " | ".join(f"shiftleft(bits, {step})" for step in range(64))
-)
-_HIGHEST_ID = "block * 64 + (bit_count({}) - 1)".format(
-    " | ".join(f"shiftrightunsigned(bits, {step})" for step in range(64))
-)
-
-# A pattern is looked up by this many of its rarest trigrams. The recheck covers the others.
-_TRIGRAMS_PER_PATTERN = 4
-
+# Ids are stored as two-byte offsets within blocks of 65,536 consecutive ids.
+_OFFSET_BITS = 16
+_ROW = "trigram string, block bigint, offsets binary, chunks int, first_id bigint, last_id bigint"
 
-class TrigramIndex(Index):
-    """For each trigram of the lower-cased content, bitmaps of the chunks that hold it.
+_CHUNKS_PER_SORT = 2048
+_CODE_POINT_BITS = 21
 
-    Neighbouring chunks share most trigrams, so the bitmaps are a small fraction of the pairs and
-    are built before the shuffle. They lie in one folder per hash bucket of the trigram.
-    """
-
-    table = Table(
-        "trigrams",
-        "trigram string, block bigint, bits bigint, bucket int",
-        key=("trigram", "block"),
-        partition_by="bucket",
-    )
+# A pattern is looked up by at most this many of its trigrams. The recheck covers the others.
+_TRIGRAMS_PER_PATTERN = 16
 
-    def build(self, chunks: DataFrame, buckets: int | None = None) -> None:
-        """Index the chunks anew. By default there are as many buckets as the cluster has cores."""
-        with self.warehouse.transaction():
-            self._start_over(buckets=buckets or self.spark.sparkContext.defaultParallelism)
-            self.add(chunks)
-
-    def add(self, chunks: DataFrame) -> None:
-        bitmaps = (
-            chunks.selectExpr("content", *_BLOCK_AND_BIT)
-            .select("block", "bit", F.explode(grams("lower(content)")).alias("trigram"))
-            .groupBy("trigram", "block")
-            .agg(F.bit_or("bit").alias("bits"))
-            .withColumn("bucket", self._bucket())
-        )
-        laid_out = bitmaps.hint("rebalance", "bucket").sortWithinPartitions("bucket", "trigram")
-        self.warehouse.append(self.table, laid_out)
 
-    def remove(self, ids: Sized) -> None:
-        masks = measure(
-            ids.frame.selectExpr(*_BLOCK_AND_BIT).groupBy("block").agg(F.bit_or("bit").alias("mask"))
-        )
+class TrigramIndex(TermIndex):
+    """For each run of three code points in the lower-cased content, the chunks that hold it."""
 
-        def masked(bitmaps: DataFrame) -> DataFrame:
-            return lookup_join(bitmaps, masks, ["block"], "left", spread_by=["trigram"])
-
-        self.warehouse.rewrite(
-            self.table,
-            affected=lambda bitmaps: masked(bitmaps).where("(bits & mask) != 0"),
-            change=lambda bitmaps: (
-                masked(bitmaps)
-                .withColumn("bits", F.expr("bits & ~coalesce(mask, 0L)"))
-                .where("bits != 0")
-            ),
-        )
+    table = Table("trigrams", f"{_ROW}, bucket int", partition_by="bucket")
+    term = "trigram"
 
     def selectivity(self) -> DataFrame:
         """For each trigram, how many chunks hold it and the lowest and highest of their ids."""
-        return (
-            self.warehouse.read(self.table)
-            .groupBy("trigram")
-            .agg(
-                F.expr("sum(bit_count(bits)) AS chunk_count"),
-                F.expr(f"min({_LOWEST_ID}) AS first_id"),
-                F.expr(f"max({_HIGHEST_ID}) AS last_id"),
+        rows = self.warehouse.read(self.table)
+        if self._layout()["removed"]:
+            holders = rows.select("trigram", _ids_in_all("block", F.array("offsets")))
+            rows = self._without_removed(holders).selectExpr(
+                "trigram", "1 AS chunks", "id AS first_id", "id AS last_id"
             )
+        return rows.groupBy("trigram").agg(
+            F.sum("chunks").alias("chunk_count"),
+            F.min("first_id").alias("first_id"),
+            F.max("last_id").alias("last_id"),
         )
 
-    def search(self, chunks: DataFrame, patterns: DataFrame) -> DataFrame:
+    def search(self, chunks: DataFrame, patterns: DataFrame, *columns: str) -> DataFrame:
         """Exactly the rows of ``pattern_search`` over the indexed chunks."""
-        return self._search(chunks, patterns)[0]
+        return self._search(chunks, patterns, *columns)[0]
 
     def match_counts(self, chunks: DataFrame, patterns: DataFrame) -> DataFrame:
         """For every pattern, its matching chunks and files and the candidates that it took."""
-        matches, effort = self._search(chunks, patterns)
-        counts = matches.groupBy("pattern_id").agg(
-            F.count("*").alias("match_count"),
-            F.count_distinct("file_hash").alias("file_count"),
-            F.min("id").alias("first_id"),
-        )
+        matches, effort = self._search(chunks, patterns, "file_hash")
         return (
-            patterns.select("pattern_id")
-            .join(counts, "pattern_id", "left")
-            .join(effort, "pattern_id", "left")
-            .fillna(0, ["match_count", "file_count", "candidate_count"])
+            matches.unionByName(effort, allowMissingColumns=True)
+            .unionByName(patterns.select("pattern_id"), allowMissingColumns=True)
+            .groupBy("pattern_id")
+            .agg(
+                F.expr("count(id) AS match_count"),
+                F.expr("count(DISTINCT file_hash) AS file_count"),
+                F.expr("min(id) AS first_id"),
+                F.expr("coalesce(sum(candidates), 0) AS candidate_count"),
+            )
         )
 
-    def _search(self, chunks: DataFrame, patterns: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The matches, and each pattern's ``candidate_count``."""
-        compiled = measure(_with_trigrams(compile_patterns(patterns)))
-        candidates = measure(self._candidates(compiled.frame))
-        # The index cannot help a pattern without three literal characters in a row.
-        short = measure(compiled.frame.where("size(trigrams) = 0"))
-
-        matches = recheck(chunks, candidates, compiled)
-        effort = candidates.frame.groupBy("pattern_id").agg(F.count("*").alias("candidate_count"))
-        if short.rows:
-            matches = matches.union(match_compiled(chunks, short))
+    def _search(
+        self, chunks: DataFrame, patterns: DataFrame, *columns: str
+    ) -> tuple[DataFrame, DataFrame]:
+        """The matches, and rows whose ``candidates`` add up to the rechecks of each pattern."""
+        asked = measure(
+            given_patterns(patterns).withColumn("trigrams", _lookup_trigrams("like_pattern")),
+            short="count_if(size(trigrams) = 0)",
+        )
+        candidates = measure(self._candidates(asked))
+        matches = recheck(chunks, candidates, asked, *columns)
+        effort = candidates.frame.selectExpr("pattern_id", "1L AS candidates")
+        if asked.metrics["short"]:
+            # The index cannot help a pattern without three literal characters in a row.
+            short = asked.derive(asked.frame.where("size(trigrams) = 0"))
+            matches = matches.union(scan_for_patterns(chunks, short, *columns))
             every_chunk = chunks.select(F.count("*")).scalar()
             effort = effort.union(short.frame.select("pattern_id", every_chunk))
         return matches, effort
 
-    def _candidates(self, compiled: DataFrame) -> DataFrame:
+    def _candidates(self, asked: Sized) -> DataFrame:
         wanted = measure(
-            compiled.selectExpr(
-                "pattern_id",
-                f"least(size(trigrams), {_TRIGRAMS_PER_PATTERN}) AS needed",
-                "explode(trigrams) AS trigram",
+            asked.frame.selectExpr(
+                "pattern_id", "size(trigrams) AS needed", "explode(trigrams) AS trigram"
             ).withColumn("bucket", self._bucket()),
             used="collect_set(bucket)",
         )
-        bitmaps = self.warehouse.read(self.table).where(is_one_of("bucket", wanted.metrics["used"]))
-        sizes = bitmaps.groupBy("trigram").agg(F.expr("sum(bit_count(bits)) AS chunk_count"))
-        counted = lookup_join(wanted.frame, sizes, ["trigram"], "left", spread_by=["pattern_id"])
-        rarest = top_per(counted, "pattern_id", ["chunk_count", "trigram"], _TRIGRAMS_PER_PATTERN)
-        probes = wanted.derive(rarest.select("pattern_id", "needed", "trigram", "hit_rank"))
-
-        # Refreshes may leave several bitmaps for one trigram and block, which add up.
-        holds_all = " & ".join(
-            f"coalesce(bit_or(bits) FILTER (WHERE hit_rank = {n}), if(needed < {n}, -1L, 0L))"
-            for n in range(1, _TRIGRAMS_PER_PATTERN + 1)
-        )
-        return (
-            lookup_join(bitmaps, probes, ["trigram"], spread_by=["block"])
+        rows = self._read_buckets(wanted.metrics["used"])
+        return self._without_removed(
+            lookup_join(rows, wanted, ["trigram"], spread_by=["first_id"])
             .groupBy("pattern_id", "needed", "block")
-            .agg(F.expr(f"{holds_all} AS shared"))
-            .where("shared != 0")
-            .withColumn("place", F.expr("explode(sequence(0, 63))"))
-            .where("bit_get(shared, place) = 1")
-            .selectExpr("pattern_id", "block * 64 + place AS id")
+            .agg(F.collect_list("offsets").alias("lists"))
+            .where("size(lists) >= needed")
+            .select("pattern_id", _ids_in_all("block", "lists", "needed"))
         )
 
-    def _bucket(self) -> Column:
-        return F.expr(f"int(pmod(xxhash64(trigram), {self._layout('buckets')}))")
-
+    def _rows_of(self, chunks: DataFrame) -> DataFrame:
+        def invert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in in_slices(batches, _CHUNKS_PER_SORT):
+                yield _inverted(batch.sort_by("id"))
+
+        return chunks.select("id", "content").mapInArrow(invert, _ROW)
+
+
+def _lookup_trigrams(column: str) -> Column:
+    @F.arrow_udf("array<string>")
+    def lookup_trigrams(patterns: pa.Array) -> pa.Array:
+        required = map(required_trigrams, patterns.to_pylist())
+        spaced = [found[:: len(found) // _TRIGRAMS_PER_PATTERN + 1] for found in required]
+        return pa.array(spaced, pa.list_(pa.string()))
+
+    return lookup_trigrams(column)
+
+
+def _ids_in_all(block: str, lists: Column | str, needed: str | None = None) -> Column:
+    """One row per ``id`` that stands in ``needed`` of a block's lists of offsets, or in any."""
+
+    @F.arrow_udf("array<bigint>")
+    def shared_ids(blocks: pa.Array, offsets: pa.Array, times: pa.Array) -> pa.Array:
+        found = []
+        for number, parts, count in zip(*(a.to_pylist() for a in (blocks, offsets, times))):
+            places, counts = np.unique(np.frombuffer(b"".join(parts), "<u2"), return_counts=True)
+            found.append((number << _OFFSET_BITS) + places[counts == count].astype(np.int64))
+        return pa.array(found, pa.list_(pa.int64()))
+
+    return F.explode(shared_ids(block, lists, needed or F.lit(1))).alias("id")
+
+
+def _inverted(chunks: pa.RecordBatch) -> pa.RecordBatch:
+    """The index rows of chunks that are sorted by id. A trigram is handled as one number."""
+    texts = [text.lower() for text in chunks["content"].to_pylist()]
+    points = np.frombuffer("".join(texts).encode("utf-32-le"), "<u4").astype(np.int64)
+    owner = np.repeat(np.arange(len(texts)), [len(text) for text in texts])
+    starts = np.flatnonzero(owner[:-2] == owner[2:])
+    codes = (points[:-2] << 2 * _CODE_POINT_BITS | points[1:-1] << _CODE_POINT_BITS | points[2:])
+    distinct = pa.array(codes[starts]).dictionary_encode()
+
+    pairs = np.sort(distinct.indices.to_numpy().astype(np.int64) * len(texts) + owner[starts])
+    trigram, holder = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], len(texts))
+    ids = chunks["id"].to_numpy()[holder]
+    blocks = ids >> _OFFSET_BITS
+    firsts = np.flatnonzero(np.diff(trigram, prepend=-1) | np.diff(blocks, prepend=0))
+    bounds = np.append(firsts, len(ids))
+    buffers = [None, pa.py_buffer(2 * bounds.astype(np.int32)), pa.py_buffer(ids.astype("<u2"))]
+    return pa.record_batch(
+        {
+            "trigram": _spelt(distinct.dictionary.to_numpy()).take(trigram[firsts]),
+            "block": blocks[firsts],
+            "offsets": pa.Array.from_buffers(pa.binary(), len(firsts), buffers),
+            "chunks": np.diff(bounds).astype(np.int32),
+            "first_id": ids[firsts],
+            "last_id": ids[bounds[1:] - 1],
+        }
+    )
 
-def _with_trigrams(compiled: DataFrame) -> DataFrame:
-    """Add the ``trigrams`` that the lower-cased content of every match must hold.
 
-    A Greek sigma is lower-cased by what surrounds it, which a pattern may not show.
-    """
-    return (
-        compiled.withColumn("trigrams", F.expr("transform(runs, run -> lower(run))"))
-        .withColumn("trigrams", grams_of_runs("trigrams"))
-        .withColumn("trigrams", F.expr("filter(trigrams, trigram -> trigram NOT RLIKE '[σς]')"))
-    )
+def _spelt(codes: np.ndarray) -> pa.Array:
+    points = codes[:, None] >> _CODE_POINT_BITS * np.array([2, 1, 0]) & (2**_CODE_POINT_BITS - 1)
+    text = points.astype("<u4").tobytes().decode("utf-32-le")
+    return pa.array([text[start : start + 3] for start in range(0, len(text), 3)], pa.string())

@@ -5,13 +5,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from findling import settings
 from findling.functions.vectors import (
-    score_slices,
-    to_lists,
+    VECTORS_PER_STEP,
     to_packed,
     unit_rows,
     unpacked,
@@ -19,9 +19,9 @@ from findling.functions.vectors import (
 )
 from findling.indexes import clustering
 from findling.indexes.base import Index
-from findling.operators.blocks import score_lists
+from findling.operators.blocks import in_slices, score_lists
 from findling.operators.shaping import conform, is_one_of
-from findling.operators.sizing import measure
+from findling.operators.sizing import Sized, materialize, measure
 from findling.search.requests import SearchBatch
 from findling.search.semantic import hit_schema, nearest_kernel
 from findling.storage.warehouse import Table
@@ -29,18 +29,20 @@ from findling.storage.warehouse import Table
 # The centres are broadcast, so their number is bounded: 256 MiB at 1024 dimensions.
 MAX_LISTS = 65536
 
-# With more vectors per list than this, the lists first settle on a sample of that size.
-_SAMPLE_PER_LIST = 256
+# On a large store the lists first settle on a sample, which leaves few passes over all vectors.
+_SAMPLE_PER_LIST = 128
+_LARGEST_SAMPLE_SHARE = 0.2
 
 # Small lists share a folder, so that a small index does not consist of tiny files.
 _VECTORS_PER_SHELF = 16384
 
+# The default effort. A filter thins the lists out, so a search with one probes several times more.
 _MIN_PROBES = 8
-
-# A filter thins the lists out, so a search with one probes this many times more of them.
+_MEMBERS_PER_HIT = 8
 _FILTERED_PROBE_FACTOR = 4
 
 _DETAILS = "id bigint, content_hash string, category string, source_type string, tags array<string>"
+_MEMBER = f"{_DETAILS}, embedding binary, list_id int, centre_similarity double"
 _CENTRES = Table("vector_centres", "list_id int, centre binary", key=("list_id",))
 
 
@@ -52,31 +54,24 @@ class VectorIndex(Index):
     index should be built again once the store has grown severalfold.
     """
 
-    table = Table(
-        "vector_lists",
-        f"{_DETAILS}, embedding binary, list_id int, centre_similarity double, shelf int",
-        key=("id",),
-        partition_by="shelf",
-    )
+    table = Table("vector_lists", f"{_MEMBER}, shelf int", key=("id",), partition_by="shelf")
 
     def build(self, chunks: DataFrame, lists: int | None = None) -> None:
-        vectors = measure(self._packed(chunks))
-        count = min(lists or math.ceil(math.sqrt(vectors.rows)), MAX_LISTS)
+        """Index the chunks anew, in ``lists`` lists or else the square root of their number."""
+        vectors = measure(self._packed(chunks), directions="approx_count_distinct(direction)")
+        count = max(1, min(lists or math.ceil(math.sqrt(vectors.rows)), MAX_LISTS))
+        shelves = max(1, min(count, vectors.rows // _VECTORS_PER_SHELF))
         with self.warehouse.transaction():
-            self._start_over(shelves=max(1, min(count, vectors.rows // _VECTORS_PER_SHELF)))
+            self.warehouse.clear(self.table)
             self.warehouse.clear(_CENTRES)
-            if not vectors.rows:
-                return
-            centres = clustering.choose_seeds(vectors.frame, count, settings.dimension(self.spark))
-            share = _SAMPLE_PER_LIST * count / vectors.rows
-            if share < 0.25:
-                sample = measure(vectors.frame.sample(share, seed=0))
-                centres = clustering.settle(sample.frame, centres).centres
-            found = clustering.settle(vectors.frame, centres)
-
-            numbered = {"list_id": range(len(found.centres)), "centre": to_packed(found.centres)}
-            self.warehouse.append(_CENTRES, self.spark.createDataFrame(pa.table(numbered)).coalesce(1))
-            self._write_lists(vectors.frame, found)
+            self.warehouse.set_note(
+                self.table.name, {"shelves": shelves, "per_list": max(1, vectors.rows // count)}
+            )
+            if vectors.rows:
+                found = self._cluster(vectors, count)
+                centres = {"list_id": range(len(found.centres)), "centre": to_packed(found.centres)}
+                self.warehouse.append(_CENTRES, self.spark.createDataFrame(pa.table(centres)).coalesce(1))
+                self._write_lists(vectors.frame, found)
 
     def add(self, chunks: DataFrame) -> None:
         centres = self.centres()
@@ -85,9 +80,12 @@ class VectorIndex(Index):
         else:
             self.build(chunks)
 
+    def remove(self, ids: DataFrame) -> None:
+        self.warehouse.remove(self.table, ids)
+
     def centres(self) -> np.ndarray:
         """The mean unit vector of each list, by ``list_id``."""
-        self._layout("shelves")
+        self._layout()
         stored = self.warehouse.read(_CENTRES).toArrow().sort_by("list_id")["centre"]
         return unpacked(stored, settings.dimension(self.spark))
 
@@ -95,7 +93,7 @@ class VectorIndex(Index):
         """The entries of some lists, or of all. Folders and pages of the others are skipped."""
         entries = self.warehouse.read(self.table)
         if list_ids is not None:
-            shelves = self._layout("shelves")
+            shelves = self._layout()["shelves"]
             entries = entries.where(is_one_of("shelf", {n % shelves for n in list_ids}))
             entries = entries.where(is_one_of("list_id", list_ids))
         return entries.drop("shelf")
@@ -103,26 +101,23 @@ class VectorIndex(Index):
     def probe(self, batch: SearchBatch, probes: int | None = None) -> SearchBatch:
         """Add ``lists``: the ``probes`` lists with the nearest centres, nearest first.
 
-        The default is the square root of the number of lists, and at least 8.
+        By default a request probes the square root of the number of lists, at least 8, and more if
+        it wants many hits or has a filter.
         """
         centres = unit_rows(self.centres())
-        plain = probes or max(_MIN_PROBES, math.ceil(math.sqrt(len(centres))))
-        most = min(plain * (_FILTERED_PROBE_FACTOR if batch.filtered_columns else 1), len(centres))
-        shared, dimension = self.spark.sparkContext.broadcast(centres), centres.shape[1]
-
-        @F.arrow_udf("array<int>")
-        def nearest_lists(column: pa.Array) -> pa.Array:
-            usable, vectors = usable_rows(column, dimension)
-            lists = np.zeros((len(column), most), np.int32)
-            for rows, scores in score_slices(unit_rows(vectors), shared.value):
-                lists[usable[rows]] = _largest_first(scores, most)
-            return to_lists(lists)
-
-        filtered = "coalesce(filter_category, filter_source_type, string(filter_tags)) IS NOT NULL"
-        probing = batch.frame.withColumn("lists", nearest_lists("query_embedding")).withColumn(
-            "lists", F.expr(f"if({filtered}, lists, slice(lists, 1, {plain}))")
-        )
-        return batch.derive(probing, lists=8 * most * batch.rows)
+        if probes is None:
+            usual = max(_MIN_PROBES, math.ceil(math.sqrt(len(centres))))
+            lists_per_hit = _MEMBERS_PER_HIT / self._layout()["per_list"]
+            filters = ["false", *(f"filter_{name} IS NOT NULL" for name in batch.filtered_columns)]
+            wanted = f"""greatest({usual}, ceil(result_limit * {lists_per_hit}D))
+                * if({" OR ".join(filters)}, {_FILTERED_PROBE_FACTOR}, 1)"""
+            probes = max(usual, math.ceil(batch.max_limit * lists_per_hit)) * _FILTERED_PROBE_FACTOR
+        else:
+            wanted = str(probes)
+        count = F.expr(f"least({wanted}, {len(centres)})")
+        lists = _nearest_lists(self.spark.sparkContext.broadcast(centres))("query_embedding", count)
+        size = (24 + 8 * min(probes, len(centres))) * batch.rows
+        return batch.derive(batch.frame.withColumn("lists", lists), lists=size)
 
     def hits(self, batch: SearchBatch, probes: int | None = None, tie_break: str = "id") -> DataFrame:
         """As ``semantic_hits``, within the probed lists. More ``probes`` find more of its rows."""
@@ -137,11 +132,20 @@ class VectorIndex(Index):
         found = score_lists(searched, self.probe(batch, probes), kernel, schema)
         return batch.best(found, "similarity", tie_break)
 
+    def _cluster(self, vectors: Sized, count: int) -> clustering.Clustering:
+        directions, dimension = vectors.metrics["directions"], settings.dimension(self.spark)
+        centres = clustering.choose_seeds(vectors.frame, count, directions, dimension)
+        share = _SAMPLE_PER_LIST * count / vectors.rows
+        if share <= _LARGEST_SAMPLE_SHARE:
+            sample = materialize(vectors.frame.sample(share, seed=0))
+            centres = clustering.settle(sample, centres).centres
+        return clustering.settle(vectors.frame, centres)
+
     def _packed(self, chunks: DataFrame) -> DataFrame:
         dimension = settings.dimension(self.spark)
 
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+            for batch in in_slices(batches, VECTORS_PER_STEP):
                 usable, vectors = usable_rows(batch["embedding"], dimension)
                 yield (
                     batch.drop_columns(["embedding"])
@@ -159,24 +163,36 @@ class VectorIndex(Index):
             (clustering.on_grid(unit_rows(found.pivots)), found.centres)
         )
 
-        @F.arrow_udf("struct<list_id: bigint, centre_similarity: double>")
-        def place(column: pa.Array) -> pa.Array:
+        def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             pivots, centres = shared.value
-            units = unit_rows(unpacked(column, pivots.shape[1]))
-            lists = clustering.nearest_of(clustering.on_grid(units), pivots)
-            similarities = np.einsum("ij,ij->i", units, unit_rows(centres[lists]))
-            return pa.StructArray.from_arrays([lists, similarities], ["list_id", "centre_similarity"])
-
-        placed = (
-            vectors.withColumn("place", place("embedding"))
-            .selectExpr("* EXCEPT (place)", "place.*")
-            .withColumn("shelf", F.expr(f"list_id % {self._layout('shelves')}"))
+            for batch in in_slices(batches, VECTORS_PER_STEP):
+                units = unit_rows(unpacked(batch["embedding"], pivots.shape[1]))
+                lists = clustering.nearest_of(clustering.on_grid(units), pivots)
+                similarities = np.einsum("ij,ij->i", units, unit_rows(centres[lists]))
+                placed = batch.append_column("list_id", pa.array(lists, pa.int32()))
+                yield placed.append_column("centre_similarity", pa.array(similarities))
+
+        laid_out = (
+            vectors.drop("direction")
+            .mapInArrow(place, _MEMBER)
+            .withColumn("shelf", F.expr(f"list_id % {self._layout()['shelves']}"))
+            .hint("rebalance", "list_id")
+            .sortWithinPartitions("shelf", "list_id")
         )
-        laid_out = conform(placed, self.table.schema).hint("rebalance", "list_id")
-        self.warehouse.append(self.table, laid_out.sortWithinPartitions("shelf", "list_id"))
-
-
-def _largest_first(scores: np.ndarray, count: int) -> np.ndarray:
-    best = np.argpartition(-scores, count - 1, axis=1)[:, :count]
-    order = np.argsort(-np.take_along_axis(scores, best, axis=1), axis=1, kind="stable")
-    return np.take_along_axis(best, order, axis=1)
+        self.warehouse.append(self.table, laid_out)
+
+
+def _nearest_lists(centres: Broadcast):
+    @F.arrow_udf("array<int>")
+    def nearest_lists(column: pa.Array, counts: pa.Array) -> pa.Array:
+        lists = [[]] * len(column)
+        for start in range(0, len(column), VECTORS_PER_STEP):
+            usable, vectors = usable_rows(column.slice(start, VECTORS_PER_STEP), centres.value.shape[1])
+            distances = -np.round(unit_rows(vectors) @ centres.value.T, settings.SCORE_DECIMALS)
+            for row, distance in zip(start + usable, distances, strict=True):
+                if count := counts[row].as_py():
+                    nearest = np.argpartition(distance, count - 1)[:count]
+                    lists[row] = nearest[np.lexsort((nearest, distance[nearest]))]
+        return pa.array(lists, pa.list_(pa.int32()))
+
+    return nearest_lists

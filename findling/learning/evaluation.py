@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from findling import settings
-from findling.operators.joins import lookup_join, stored_keys
+from findling.operators.joins import known_rows, lookup_join
 from findling.operators.sizing import Sized, materialize, measure
 from findling.search.fulltext import fulltext_hits
 from findling.search.hybrid import fuse, hybrid_candidates, merge_candidates
@@ -117,10 +117,9 @@ def _hits_at_every_weight(candidates: DataFrame) -> DataFrame:
 
 def _relevant(chunks: DataFrame, labels: DataFrame) -> Sized:
     """The positive grades of chunks that still exist."""
-    positive = measure(latest_grades(labels).where("grade > 0"))
-    ids = positive.select("id")
-    existing = ids.derive(stored_keys(ids, chunks))
-    return measure(lookup_join(positive.frame, existing, ["id"], "semi", spread_by=["request_id"]))
+    existing = known_rows(labels.selectExpr("chunk_id AS id").distinct(), chunks, "id")
+    positive = latest_grades(labels).where("grade > 0")
+    return measure(lookup_join(positive, existing, ["id"], "semi", spread_by=["request_id"]))
 
 
 def _judged(requests: DataFrame, relevant: Sized) -> Sized:

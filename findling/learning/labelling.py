@@ -10,9 +10,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from findling import settings
-from findling.functions.vectors import score_slices, unit_rows, unpacked, usable_rows
-from findling.operators.blocks import score_blocks
-from findling.operators.centroids import mean_vectors, partial_sums
+from findling.functions.vectors import (
+    VECTORS_PER_STEP,
+    score_slices,
+    unit_rows,
+    unpacked,
+    usable_rows,
+)
+from findling.operators.blocks import in_slices, score_blocks
+from findling.operators.centroids import SUM_COLUMNS, VectorSums, mean_vectors
 from findling.operators.shaping import top_per
 from findling.operators.sizing import measure
 from findling.storage.warehouse import Table, Warehouse
@@ -41,17 +47,19 @@ class LabelModel:
         dimension = self._dimension
 
         def sum_by_label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+            sums = VectorSums()
+            for batch in in_slices(batches, VECTORS_PER_STEP):
                 usable, vectors = usable_rows(batch["embedding"], dimension)
-                given = batch["labels"].take(usable)
-                carriers = pc.list_parent_indices(given).to_numpy()
-                yield partial_sums(given.flatten(), unit_rows(vectors)[carriers])
+                given, units = batch["labels"].take(usable), unit_rows(vectors)
+                carriers = pc.list_parent_indices(given).to_pylist()
+                yield from sums.add(given.flatten().to_pylist(), (units[n] for n in carriers))
+            yield from sums.flush()
 
         labelled = chunks.select("embedding", F.array_distinct(F.array_compact(labels)).alias("labels"))
-        sums = labelled.where("size(labels) > 0").mapInArrow(
-            sum_by_label, "group string, total binary, members bigint"
+        totals = labelled.where("size(labels) > 0").mapInArrow(
+            sum_by_label, f"group string, {SUM_COLUMNS}"
         )
-        self._warehouse.replace(self._table, mean_vectors(sums).withColumnRenamed("group", "label"))
+        self._warehouse.replace(self._table, mean_vectors(totals).withColumnRenamed("group", "label"))
         return self
 
     def suggest(self, chunks: DataFrame, count: int = 3) -> DataFrame:
@@ -65,7 +73,7 @@ class LabelModel:
             model = model.sort_by("label")
             centres = unit_rows(unpacked(model["centre"], dimension))
             head_start = np.log(model["members"].to_numpy()) / _CONCENTRATION
-            for batch in batches:
+            for batch in in_slices(batches, VECTORS_PER_STEP):
                 usable, vectors = usable_rows(batch["embedding"], dimension)
                 for rows, similarities in score_slices(unit_rows(vectors), centres):
                     scores = np.round(similarities + head_start, settings.SCORE_DECIMALS)

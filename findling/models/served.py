@@ -6,6 +6,9 @@ import urllib.error
 import urllib.request
 from collections.abc import Callable
 from dataclasses import dataclass
+from typing import Self
+
+from findling.models.hashing import HashingModel
 
 # Statuses by which a server says that it is busy or restarting, not that the request is wrong.
 _PASSING_STATUSES = (408, 429, 500, 502, 503, 504)
@@ -36,6 +39,15 @@ class ServedModel:
     first_backoff: float = 0.5
     transport: Callable[[str, dict, float], dict] = post_json
 
+    @classmethod
+    def dry_run(cls, dimension: int) -> Self:
+        """A client that reaches no server: ``HashingModel`` answers its requests within the task."""
+
+        def answer(url: str, body: dict, timeout: float) -> dict:
+            return {"embeddings": HashingModel(dimension)(body["input"])}
+
+        return cls(url="", name="dry-run", transport=answer)
+
     def __call__(self, texts: list[str]) -> list[list[float]]:
         answer = self._post({"model": self.name, "input": texts})
         time.sleep(self.pause)

@@ -1,9 +1,15 @@
-"""The analysed text of chunks, as a column and as rows."""
+"""The words and the analysed text of chunks."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from findling.functions.analysis import analysed_text
+from findling.functions.text import tokenize
+from findling.operators.shaping import ddl_of
+from findling.operators.sizing import spread
 
 
 def with_analysed_text(chunks: DataFrame) -> DataFrame:
@@ -17,3 +23,28 @@ def postings(chunks: DataFrame, *columns: str) -> DataFrame:
     """One row per chunk and ``lexeme``, with its ``positions``, the ``id`` and ``columns``."""
     entries = F.inline(F.map_entries("content_tsv")).alias("lexeme", "positions")
     return with_analysed_text(chunks).select("id", *columns, entries)
+
+
+def partial_word_counts(chunks: DataFrame, *groups: str) -> DataFrame:
+    """Each lower-cased ``word`` with its ``occurrences`` and ``chunk_count``, once per batch.
+
+    The rows are to be summed or sketched. They are a hundredth of the tokens.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            tokens = tokenize(batch["content"])
+            occurrences = (
+                pa.Table.from_batches([batch.select(groups)])
+                .append_column("chunk", pa.array(range(len(batch))))
+                .take(tokens.text)
+                .append_column("word", pa.array(tokens.vocabulary, pa.string()).take(tokens.word))
+            )
+            counts = occurrences.group_by([*groups, "word"], use_threads=False).aggregate(
+                [("chunk", "count"), ("chunk", "count_distinct")]
+            )
+            yield from counts.rename_columns([*groups, "word", "occurrences", "chunk_count"]).to_batches()
+
+    counted = ["word string", "occurrences bigint", "chunk_count bigint"]
+    schema = ", ".join([*(ddl_of(chunks, [name]) for name in groups), *counted])
+    return spread(chunks.select("content", *groups)).mapInArrow(count, schema)

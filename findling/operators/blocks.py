@@ -1,7 +1,7 @@
-"""Bringing two tables of vectors together block by block, as in a distributed matrix product.
+"""Bringing chunks and requests together block by block, as in a distributed matrix product.
 
-Pairs of vectors never become rows. A kernel multiplies a block of one side with a block of the
-other inside a task, and emits only what it selects.
+Pairs never become rows. A kernel evaluates a block of one side against a block of the other inside
+a task, and emits only what it selects.
 """
 
 from collections.abc import Callable, Iterator
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from findling import settings
-from findling.operators.sizing import Sized, broadcast_if_small
+from findling.operators.sizing import Sized, broadcast_if_small, materialize
 
 Kernel = Callable[[pa.Table, Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
@@ -45,10 +45,17 @@ def score_lists(
         table = probes.frame.toArrow()
         wanted = pc.unique(pc.list_flatten(table["lists"])).to_pylist()
         return _score_in_place(read_lists(wanted), table, kernel, schema)
-    per_list = probes.frame.withColumn("list_id", F.explode("lists")).drop("lists")
+    per_list = materialize(probes.frame).withColumn("list_id", F.explode("lists")).drop("lists")
     return _score_tiles(read_lists(None), per_list, kernel, schema)
 
 
+def in_slices(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    """Batches of at most ``rows`` rows, so that a kernel's working arrays stay small."""
+    for batch in batches:
+        for start in range(0, len(batch), rows):
+            yield batch.slice(start, rows)
+
+
 def _score_in_place(rows: DataFrame, probes: pa.Table, kernel: Kernel, schema: str) -> DataFrame:
     shared = rows.sparkSession.sparkContext.broadcast(probes)
     return rows.mapInArrow(lambda batches: kernel(shared.value, batches), schema)

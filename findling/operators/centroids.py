@@ -1,63 +1,69 @@
-"""The mean direction of each group of vectors."""
+"""The mean of each group of vectors, however large or numerous the groups are."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Hashable, Iterable, Iterator
+from itertools import groupby, islice, repeat
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from findling.functions.vectors import to_packed
+from findling.operators.shaping import ddl_of
 
+# The columns that follow ``group`` in the rows of ``VectorSums``.
+SUM_COLUMNS = "total binary, members bigint, marked bigint"
 
-def partial_sums(groups: pa.Array, units: np.ndarray, **counters: np.ndarray) -> pa.RecordBatch:
-    """Within a task: one row per ``group`` with the ``total`` of its vectors and its ``members``.
+_GROUPS_IN_MEMORY = 8192
 
-    Each of ``counters`` has one number per vector and is summed along.
-    """
-    encoded = groups.dictionary_encode()
-    order = np.argsort(encoded.indices.to_numpy(), kind="stable")
-    members = np.bincount(encoded.indices.to_numpy(), minlength=len(encoded.dictionary))
-    parts = np.split(order, np.cumsum(members))[:-1]
-    return pa.record_batch(
-        {
-            "group": encoded.dictionary,
-            "total": pa.array([units[part].sum(axis=0).tobytes() for part in parts], pa.binary()),
-            "members": members,
-        }
-        | {
-            name: pa.array([counts[part].sum() for part in parts], pa.int64())
-            for name, counts in counters.items()
-        }
-    )
-
-
-def mean_vectors(partials: DataFrame) -> DataFrame:
-    """Merge rows of ``partial_sums`` into one per ``group``, with its packed ``centre``.
-
-    Only those sums are shuffled, and they stream through sorted by group, so neither a huge group
-    nor a huge number of groups has to fit in memory.
+
+class VectorSums:
+    """Within a task: the ``total``, ``members`` and ``marked`` members of each ``group``."""
+
+    def __init__(self):
+        self._sums: dict[Hashable, list] = {}
+
+    def add(
+        self, groups: Iterable, vectors: Iterable[np.ndarray], marks: Iterable[bool] = repeat(False)
+    ) -> Iterator[pa.RecordBatch]:
+        """Add vectors to their groups. Gives the sums so far if they take too much memory."""
+        for group, vector, mark in zip(groups, vectors, marks, strict=False):
+            running = self._sums.setdefault(group, [0.0, 0, 0])
+            running[0] += vector
+            running[1] += 1
+            running[2] += int(mark)
+        if len(self._sums) > _GROUPS_IN_MEMORY:
+            yield from self.flush()
+
+    def flush(self) -> Iterator[pa.RecordBatch]:
+        rows = [
+            {"group": group, "total": total.tobytes(), "members": members, "marked": marked}
+            for group, (total, members, marked) in self._sums.items()
+        ]
+        self._sums.clear()
+        if rows:
+            yield pa.RecordBatch.from_pylist(rows)
+
+
+def mean_vectors(sums: DataFrame) -> DataFrame:
+    """Merge the tasks' ``VectorSums`` into one row per ``group``, with its packed ``centre``.
+
+    Only those sums are shuffled, and they stream through the merge sorted by group.
     """
-    counters = [name for name in partials.columns if name not in ("group", "total")]
-    group_type = partials.schema["group"].dataType.simpleString()
-    schema = ", ".join([f"group {group_type}", "centre binary", *(f"{c} bigint" for c in counters)])
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        unfinished = {}
-        for batch in batches:
-            for row in batch.to_pylist():
-                numbers = np.append(np.frombuffer(row["total"]), [row[name] for name in counters])
-                unfinished[row["group"]] = unfinished.get(row["group"], 0) + numbers
-            finished = list(unfinished)[:-1]
-            yield from _means([(group, unfinished.pop(group)) for group in finished], counters)
-        yield from _means(unfinished.items(), counters)
-
-    return partials.repartition("group").sortWithinPartitions("group").mapInArrow(merge, schema)
-
-
-def _means(sums: Iterable[tuple], counters: list[str]) -> Iterator[pa.RecordBatch]:
-    if sums:
-        groups, numbers = zip(*sums, strict=True)
-        totals, counts = np.hsplit(np.array(numbers), [-len(counters)])
-        columns = dict(zip(counters, counts.T.astype(np.int64), strict=True))
-        centres = to_packed(totals / columns["members"][:, None])
-        yield pa.record_batch({"group": list(groups), "centre": centres} | columns)
+        rows = (row for batch in batches for row in batch.to_pylist())
+        means = (_mean(group, parts) for group, parts in groupby(rows, lambda row: row["group"]))
+        while some := list(islice(means, _GROUPS_IN_MEMORY)):
+            yield pa.RecordBatch.from_pylist(some)
+
+    schema = f"{ddl_of(sums, ['group'])}, centre binary, members bigint, marked bigint"
+    return sums.repartition("group").sortWithinPartitions("group").mapInArrow(merge, schema)
+
+
+def _mean(group: Hashable, parts: Iterator[dict]) -> dict:
+    total, members, marked = 0.0, 0, 0
+    for part in parts:
+        total += np.frombuffer(part["total"])
+        members += part["members"]
+        marked += part["marked"]
+    centre = (total / members).astype("<f4").tobytes()
+    return {"group": group, "centre": centre, "members": members, "marked": marked}

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from findling import settings
-from findling.operators.sizing import Sized, broadcast_if_small, measure
+from findling.operators.sizing import Sized, broadcast_if_small, measure, source_bytes
 
 
 def lookup_join(
@@ -53,16 +53,25 @@ def narrowed_to(stored: DataFrame, wanted: Sized) -> DataFrame:
     return stored.join(wanted.for_join(), wanted.frame.columns, "semi")
 
 
-def stored_keys(wanted: Sized, stored: DataFrame) -> DataFrame:
-    """A join side that tells which rows of ``wanted`` occur in ``stored``, once each.
+def known_rows(rows: DataFrame, stored: DataFrame, *keys: str) -> DataFrame:
+    """The rows whose ``keys`` occur in ``stored``. No key may be hot in ``rows``."""
+    return _against_stored(rows, stored, list(keys), "semi")
 
-    A small batch is sent to the stored table and only the matches come back, so that checking a
-    few thousand keys never shuffles billions.
-    """
-    found = narrowed_to(stored.select(*wanted.frame.columns), wanted).distinct()
-    return wanted.derive(found).for_join()
+
+def unknown_rows(rows: DataFrame, stored: DataFrame, *keys: str) -> DataFrame:
+    """The rows whose ``keys`` do not occur in ``stored``. No key may be hot in ``rows``."""
+    return _against_stored(rows, stored, list(keys), "anti")
 
 
-def without_stored(batch: Sized, stored: DataFrame, *keys: str) -> DataFrame:
-    """The rows of a batch, unique in ``keys``, whose keys do not occur in ``stored``."""
-    return batch.frame.join(stored_keys(batch.select(*keys), stored), list(keys), "anti")
+def _against_stored(rows: DataFrame, stored: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """A small batch is sent to a large table and only the matches come back.
+
+    Checking a few thousand keys thus never shuffles billions.
+    """
+    stored = stored.select(*keys)
+    if source_bytes(stored) <= settings.small_table_bytes(rows.sparkSession):
+        return rows.join(stored.distinct(), keys, how)
+    batch = measure(rows)
+    wanted = batch.select(*keys)
+    found = wanted.derive(narrowed_to(stored, wanted).distinct())
+    return batch.frame.join(found.for_join(), keys, how)

@@ -11,13 +11,24 @@ from pyspark.sql.types import StructType
 _GROUP_SPLITS = 64
 
 
+@cache
+def column_types(schema: str) -> dict[str, str]:
+    """The SQL type of each column of a DDL schema."""
+    return {field.name: field.dataType.simpleString() for field in StructType.fromDDL(schema)}
+
+
+def ddl_of(rows: DataFrame, columns: Iterable[str]) -> str:
+    """The DDL schema of some columns."""
+    return ", ".join(f"`{name}` {rows.schema[name].dataType.simpleString()}" for name in columns)
+
+
 def conform(rows: DataFrame, schema: str) -> DataFrame:
     """Select the columns of a DDL schema, with its types. Missing columns are null."""
     present = set(rows.columns)
     return rows.selectExpr(
         *(
             f"CAST({f'`{name}`' if name in present else 'NULL'} AS {kind}) AS `{name}`"
-            for name, kind in _column_types(schema)
+            for name, kind in column_types(schema).items()
         )
     )
 
@@ -61,8 +72,3 @@ def top_per(
     if bound > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
         rows = cut(rows, key, F.pmod(F.xxhash64(*rows.columns), F.lit(_GROUP_SPLITS)))
     return cut(rows, key)
-
-
-@cache
-def _column_types(schema: str) -> tuple[tuple[str, str], ...]:
-    return tuple((f.name, f.dataType.simpleString()) for f in StructType.fromDDL(schema))

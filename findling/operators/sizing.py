@@ -14,6 +14,10 @@ from findling.session import shared_folder
 # What a row costs in a broadcast hash table on top of its values.
 _ROW_OVERHEAD_BYTES = 32
 
+# The smallest piece into which Spark splits files, and the least that is worth a task of its own.
+_SPLIT_BYTES = 4 * 1024 * 1024
+_SMALLEST_SHARE_BYTES = 512 * 1024
+
 
 @dataclass(frozen=True)
 class Sized:
@@ -49,17 +53,21 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def observed(frame: DataFrame, **aggregates: str) -> tuple[DataFrame, Observation]:
+    """Have SQL aggregates computed on the side by the first action on the returned frame."""
+    seen = Observation()
+    columns = [F.expr(f"{sql} AS `{name}`") for name, sql in aggregates.items()]
+    return frame.observe(seen, *columns), seen
+
+
 def measure(frame: DataFrame, **metrics: str) -> Sized:
     """Materialise a frame, taking its size and the SQL aggregates ``metrics`` in the same pass."""
     sizes = {
         f"bytes_{field.name}": f"sum({_bytes_sql(f'`{field.name}`', field.dataType)})"
         for field in frame.schema
     }
-    aggregates = {"rows": "count(*)", **sizes, **metrics}
-    seen = Observation()
-    stored = materialize(
-        frame.observe(seen, *(F.expr(f"{sql} AS `{name}`") for name, sql in aggregates.items()))
-    )
+    counted, seen = observed(frame, rows="count(*)", **sizes, **metrics)
+    stored = materialize(counted)
     results = seen.get
     return Sized(
         frame=stored,
@@ -77,6 +85,26 @@ def broadcast_if_small(frame: DataFrame) -> DataFrame:
     return measure(frame).for_join()
 
 
+def total_bytes_sql(frame: DataFrame) -> str:
+    """An SQL aggregate for the size of a frame, as ``Sized.fits_broadcast`` counts it."""
+    values = " + ".join(_bytes_sql(f"`{field.name}`", field.dataType) for field in frame.schema)
+    return f"sum({_ROW_OVERHEAD_BYTES} + {values})"
+
+
+def source_bytes(frame: DataFrame) -> int:
+    """Spark's estimate of what a frame reads. Good for tuning, but no bound for a broadcast."""
+    leaves = frame._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(leaves.apply(n).computeStats().sizeInBytes())) for n in range(leaves.size()))
+
+
+def spread(frame: DataFrame) -> DataFrame:
+    """Deal a few megabytes out to all cores ahead of costly work. Larger input is split anyway."""
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    size = source_bytes(frame)
+    tasks = min(cores, size // _SMALLEST_SHARE_BYTES)
+    return frame.repartition(tasks) if tasks > 2 * math.ceil(size / _SPLIT_BYTES) else frame
+
+
 def task_count(spark: SparkSession, rows: int, fewest_rows: int, most_rows: int) -> int:
     """Enough tasks to use every core, each with between ``fewest_rows`` and ``most_rows``."""
     busy = min(spark.sparkContext.defaultParallelism, rows // fewest_rows)

@@ -1,5 +1,6 @@
 """The path that all ingestion shares: cut, drop known content, embed, analyse and store."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -47,21 +48,22 @@ class IngestResult:
 
 
 def store_documents(
-    store: ChunkStore, documents: DataFrame, order: list[str], options: IngestOptions
-) -> IngestResult:
+    store: ChunkStore, documents: DataFrame, order: Sequence[str], options: IngestOptions
+) -> Written:
     """Store the chunks of ``text`` that are new, with the documents' other chunk columns.
 
-    Among equal chunks, the first document by ``order`` wins; its last column must identify a
-    document. The outcomes have that column and ``chunks_inserted``, for the documents that added
-    anything. Known content is dropped before embedding, the most expensive step.
+    Among equal chunks, that of the first document by ``order`` wins. Known content is dropped
+    before embedding, the most expensive step, and the vectors go straight into the write.
     """
     with store.warehouse.transaction():
         new = store.unknown(chunk_documents(documents, options.chunking), [*order, "chunk_index"])
-        embedded = options.embedder.embed_chunks(store.laid_out(new))
         now = timestamp_literal(options.now or utc_now())
-        inserted = store.insert(embedded.withColumn("ingested_at", now))
-    counts = new.frame.groupBy(order[-1]).agg(F.count("*").alias("chunks_inserted"))
-    return IngestResult(inserted, counts)
+        return store.insert(options.embedder.embed_chunks(new).withColumn("ingested_at", now))
+
+
+def inserted_by(inserted: Written, column: str) -> DataFrame:
+    """The ``chunks_inserted`` for each value of a chunk column."""
+    return inserted.frame.groupBy(column).agg(F.count("*").alias("chunks_inserted"))
 
 
 def ingest_documents(
@@ -75,17 +77,15 @@ def ingest_documents(
     hashed = documents.select("doc_id", "text", sha256("text").alias("file_hash"))
     firsts = materialize(first_per(hashed.where(~is_blank("text")), ["file_hash"], ["doc_id"]))
     named = firsts.selectExpr("*", "concat(doc_id, '.txt') AS source_file", "'txt' AS source_type")
-    totals = firsts.select("doc_id", options.chunking.count("text").alias("total_chunks"))
+    totals = firsts.select("doc_id", "file_hash", options.chunking.count("text").alias("total_chunks"))
+    status = F.expr("if(blank, 'failed', nvl2(total_chunks, 'processed', 'skipped'))")
     with store.warehouse.transaction():
-        stored = store_documents(store, named, ["doc_id"], options)
+        inserted = store_documents(store, named, ["doc_id"], options)
+        counts = totals.join(inserted_by(inserted, "file_hash"), "file_hash", "left").drop("file_hash")
         outcomes = (
             hashed.select("doc_id", "file_hash", is_blank("text").alias("blank"))
-            .join(totals, "doc_id", "left")
-            .join(stored.outcomes, "doc_id", "left")
-            .withColumn(
-                "status", F.expr("if(blank, 'failed', nvl2(total_chunks, 'processed', 'skipped'))")
-            )
+            .join(counts, "doc_id", "left")
+            .withColumn("status", status)
             .fillna(0, ["total_chunks", "chunks_inserted"])
         )
-        recorded = store.warehouse.upsert(DOCUMENT_OUTCOMES, outcomes)
-    return IngestResult(stored.inserted, recorded.frame)
+        return IngestResult(inserted, store.warehouse.upsert(DOCUMENT_OUTCOMES, outcomes).frame)

@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from findling.functions.text import too_long
-from findling.operators.joins import lookup_join, stored_keys, without_stored
+from findling.operators.joins import known_rows, lookup_join, narrowed_to, unknown_rows
 from findling.operators.shaping import first_per
-from findling.operators.sizing import Sized, materialize, measure
-from findling.plans.documents import IngestOptions, IngestResult, store_documents
+from findling.operators.sizing import broadcast_if_small, materialize, measure
+from findling.plans.documents import IngestOptions, IngestResult, inserted_by, store_documents
 from findling.sources.extraction import extract_text
 from findling.sources.inbox import PENDING, scan_inbox
 from findling.storage.store import ChunkStore
@@ -57,7 +57,8 @@ def ingest_files(
     Files are left where they are: ``target_path`` tells the owner of the inbox where each belongs.
     """
     with store.warehouse.transaction():
-        triage = _triage(inbox, folder, options, lambda files: _by_hash(store, files, "anti"))
+        stored = store.chunks()
+        triage = _triage(inbox, folder, options, lambda files: unknown_rows(files, stored, "file_hash"))
         return _store_and_record(store, triage, folder, options)
 
 
@@ -69,7 +70,8 @@ def resume_interrupted_files(
     One stored chunk makes a file known, so a regular run skips what another writer left half done.
     """
     with store.warehouse.transaction():
-        triage = _triage(inbox, PENDING, options, lambda files: _by_hash(store, files, "semi"))
+        stored = store.chunks()
+        triage = _triage(inbox, PENDING, options, lambda files: known_rows(files, stored, "file_hash"))
         completed = _Triage(triage.verdicts.where("status = 'processed'"), triage.documents)
         return _store_and_record(store, completed, PENDING, options)
 
@@ -83,20 +85,18 @@ def replace_edited_files(
     ``total_chunks``.
     """
     with store.warehouse.transaction():
-        paths = measure(scan_inbox(inbox).selectExpr("file_path AS source_path", "file_hash"))
-        in_use = stored_keys(paths.select("source_path"), store.chunks())
-        returning = measure(paths.frame.join(in_use, "source_path", "semi"))
+        stored = store.chunks()
+        pending = scan_inbox(inbox).selectExpr("file_path AS source_path", "file_hash")
+        returning = measure(known_rows(pending, stored, "source_path")).for_join()
 
-        def changed(files: Sized) -> DataFrame:
-            hashes = returning.select("file_hash").derive(returning.frame.select("file_hash").distinct())
-            return _by_hash(store, files, "anti").join(hashes.for_join(), "file_hash", "semi")
+        def changed(files: DataFrame) -> DataFrame:
+            return unknown_rows(files.join(returning, "file_hash", "semi"), stored, "file_hash")
 
         documents = _triage(inbox, PENDING, options, changed).documents
-        edited = measure(
-            documents.join(returning.select("source_path").for_join(), "source_path", "semi")
-        )
+        edited = measure(documents.join(returning, "source_path", "semi"))
+        paths = edited.select("source_path")
         deleted = (
-            store.delete(edited.select("source_path"))
+            narrowed_to(stored, paths)
             .groupBy(F.col("source_path").alias("file_path"))
             .agg(F.count("*").alias("chunks_deleted"))
         )
@@ -107,15 +107,12 @@ def replace_edited_files(
             F.expr("string(NULL) AS reason"),
             F.expr("'processed' AS status"),
         ).join(deleted, "file_path")
+        store.delete(paths.frame)
         return _store_and_record(store, _Triage(verdicts, edited.frame), PENDING, options)
 
 
-def _by_hash(store: ChunkStore, files: Sized, how: str) -> DataFrame:
-    return files.frame.join(stored_keys(files.select("file_hash"), store.chunks()), "file_hash", how)
-
-
 def _triage(
-    inbox: DataFrame, folder: str, options: IngestOptions, choose: Callable[[Sized], DataFrame]
+    inbox: DataFrame, folder: str, options: IngestOptions, choose: Callable[[DataFrame], DataFrame]
 ) -> _Triage:
     """Extract the files that ``choose`` keeps, once per hash and type, and judge all files.
 
@@ -128,14 +125,14 @@ def _triage(
     )
     reading = ["file_hash", "source_type"]
     listing = materialize(files.select(*reading, "file_path", "too_long"))
-    distinct = measure(first_per(listing, reading, ["too_long", "file_path"]))
-    chosen = distinct.derive(choose(distinct)).select("file_path")
-    texts = measure(extract_text(files.join(chosen.for_join(), "file_path", "semi"), options.pdf))
+    chosen = choose(first_per(listing, reading, ["too_long", "file_path"])).select("file_path")
+    wanted = files.join(broadcast_if_small(chosen), "file_path", "semi")
+    texts = materialize(extract_text(wanted, options.pdf))
 
     # The window holds one row per file type at most.
     first_path = "min(if(error IS NULL AND NOT too_long, file_path, NULL)) OVER (PARTITION BY file_hash)"
     readings = measure(
-        texts.frame.selectExpr(*reading, "error", "file_path AS read_path", f"{first_path} AS first_path")
+        texts.selectExpr(*reading, "error", "file_path AS read_path", f"{first_path} AS first_path")
     )
     verdicts = (
         lookup_join(listing, readings, reading, "left", spread_by=["file_path"])
@@ -144,25 +141,24 @@ def _triage(
     )
     winners = readings.select("first_path").for_join().where("first_path IS NOT NULL").toDF("file_path")
     labels = {"category": F.lit(options.category), "tags": F.lit(options.tags and list(options.tags))}
-    return _Triage(verdicts, texts.frame.join(winners, "file_path", "semi").withColumns(labels))
+    return _Triage(verdicts, texts.join(winners, "file_path", "semi").withColumns(labels))
 
 
 def _store_and_record(
     store: ChunkStore, triage: _Triage, folder: str, options: IngestOptions
 ) -> IngestResult:
-    stored = store_documents(store, triage.documents, ["file_path"], options)
-    target = f"if(status = 'skipped', NULL, concat(status, '/', substr(file_path, {len(folder) + 1})))"
-    outcomes = measure(
-        triage.verdicts.join(stored.outcomes, "file_path", "left")
+    inserted = store_documents(store, triage.documents, ["file_path"], options)
+    counts = inserted_by(inserted, "source_path").withColumnRenamed("source_path", "file_path")
+    moved = f"concat(status, '/', substring(file_path, {len(folder) + 1}))"
+    outcomes = news = materialize(
+        triage.verdicts.join(counts, "file_path", "left")
         .fillna(0, "chunks_inserted")
-        .withColumn("target_path", F.expr(target))
+        .selectExpr("*", f"if(status = 'skipped', NULL, {moved}) AS target_path")
     )
-    news = outcomes.frame
     if store.warehouse.has_files(FILE_OUTCOMES):
         # Skipping a file on a later run must not erase the record of the run that processed it.
-        skips = outcomes.derive(news.where("status = 'skipped'"))
-        recorded = store.warehouse.read(FILE_OUTCOMES)
-        first_skips = without_stored(skips, recorded, "file_path", "file_hash")
-        news = news.where("status != 'skipped'").unionByName(first_skips)
+        skips, recorded = outcomes.where("status = 'skipped'"), store.warehouse.read(FILE_OUTCOMES)
+        first_skips = unknown_rows(skips, recorded, "file_path", "file_hash")
+        news = outcomes.where("status != 'skipped'").unionByName(first_skips)
     store.warehouse.upsert(FILE_OUTCOMES, news)
-    return IngestResult(stored.inserted, outcomes.frame)
+    return IngestResult(inserted, outcomes)

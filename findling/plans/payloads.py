@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame
 
+from findling.operators.shaping import first_per
 from findling.operators.sizing import materialize
-from findling.plans.documents import IngestOptions, IngestResult, store_documents
+from findling.plans.documents import IngestOptions, IngestResult, inserted_by, store_documents
 from findling.plans.files import ingest_files
 from findling.sources.payloads import parse_payloads
 from findling.storage.store import ChunkStore
@@ -21,6 +22,8 @@ REJECTED_PAYLOADS = Table(
     key=("payload_id",),
 )
 
+_ARRIVAL_ORDER = ("received_at", "payload_id")
+
 
 def receive_payloads(warehouse: Warehouse, payloads: DataFrame) -> DataFrame:
     """Parse the payloads, one row per id, and quarantine the rejected ones with their raw body."""
@@ -40,17 +43,18 @@ def ingest_payloads(
     with store.warehouse.transaction():
         parsed = receive_payloads(store.warehouse, payloads)
         accepted = parsed.where("reason IS NULL").drop("reason", "body")
-        stored = store_documents(
-            store, accepted.withColumnRenamed("content", "text"), ["received_at", "payload_id"], options
-        )
+        documents = accepted.withColumnRenamed("content", "text")
+        inserted = store_documents(store, documents, _ARRIVAL_ORDER, options)
+        # Of the payloads with one content, only the first can have added anything.
+        senders = first_per(accepted.select("file_hash", *_ARRIVAL_ORDER), ["file_hash"], _ARRIVAL_ORDER)
+        counts = senders.join(inserted_by(inserted, "file_hash"), "file_hash")
         responses = (
             parsed.withColumn("total_chunks", options.chunking.count("content"))
-            .join(stored.outcomes, "payload_id", "left")
+            .join(counts.select("payload_id", "chunks_inserted"), "payload_id", "left")
             .selectExpr("*", "nvl2(reason, 'failed', 'processed') AS status")
             .fillna(0, "chunks_inserted")
         )
-        recorded = store.warehouse.append_new(PAYLOAD_RESPONSES, responses)
-    return IngestResult(stored.inserted, recorded.frame)
+        return IngestResult(inserted, store.warehouse.append_new(PAYLOAD_RESPONSES, responses).frame)
 
 
 def ingest_both(

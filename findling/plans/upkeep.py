@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from findling.operators.embedding import Embedder
-from findling.operators.joins import lookup_join
+from findling.operators.joins import lookup_join, narrowed_to
 from findling.operators.reassembly import IS_COMPLETE, file_completeness, reassemble
 from findling.operators.shaping import first_per
 from findling.operators.sizing import materialize, measure
@@ -29,9 +29,15 @@ def delete_files(store: ChunkStore, calls: DataFrame) -> DataFrame:
     calls = calls.select("call_id", "called_at", "file_hash")
     with store.warehouse.transaction():
         firsts = measure(first_per(calls, ["file_hash"], ["called_at", "call_id"]))
-        removed = store.delete(firsts.select("file_hash"))
-        counts = removed.groupBy("file_hash").agg(F.count("*").alias("deleted_count"))
-        recorded = store.warehouse.append(FILE_DELETIONS, counts.join(firsts.for_join(), "file_hash"))
+        losses = (
+            narrowed_to(store.chunks(), firsts.select("file_hash"))
+            .groupBy("file_hash")
+            .agg(F.count("*").alias("deleted_count"))
+            .join(firsts.for_join(), "file_hash")
+        )
+        recorded = store.warehouse.append(FILE_DELETIONS, losses)
+        if recorded.rows:
+            store.delete(recorded.frame.select("file_hash"))
     return (
         calls.select("call_id", "file_hash")
         .distinct()
@@ -64,19 +70,20 @@ def purge_superseded_versions(store: ChunkStore) -> DataFrame:
             .where("n > 1")
             .selectExpr("source_path", "it.file_hash AS current_hash", "it.is_complete AS is_deleted")
         )
-        stale = measure(
+        stale = materialize(
             lookup_join(versions, current, ["source_path"], spread_by=["file_hash"])
             .where("file_hash != current_hash")
             .select(*version, "current_hash", "chunk_count", "is_deleted")
         )
-        store.delete(stale.derive(stale.frame.where("is_deleted")).select(*version))
-    return stale.frame
+        store.delete(stale.where("is_deleted").select(*version))
+    return stale
 
 
 def backfill_embeddings(store: ChunkStore, embedder: Embedder = Embedder()) -> Written:
     """Embed the chunks that have no vector, and only those, and merge them back by id."""
     with store.warehouse.transaction():
-        return store.update(embedder.embed_chunks(store.chunks().where("embedding IS NULL")))
+        missing = materialize(store.chunks().where("embedding IS NULL"))
+        return store.update_embeddings(embedder.embed_chunks(missing))
 
 
 def reembed(store: ChunkStore, embedder: Embedder = Embedder()) -> Written:
@@ -96,4 +103,4 @@ def rechunk(
     documents = reassemble(chunks, old_overlap, files).drop("chunk_count")
     with target.warehouse.transaction():
         target.warehouse.replace(INCOMPLETE_FILES, files.frame.where("NOT is_complete"))
-        return store_documents(target, documents, ["file_hash"], options).inserted
+        return store_documents(target, documents, ["file_hash"], options)

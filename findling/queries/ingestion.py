@@ -87,7 +87,7 @@ def chunk_table_setup(spark: SparkSession, data_dir: str) -> DataFrame:
     for _ in range(2):
         store.create().load(read_table(spark, data_dir, "document_chunks"))
     return store.chunks().selectExpr(
-        "* EXCEPT (content, embedding, content_tsv)",
+        "* EXCEPT (content, embedding, content_tsv, insert_id)",
         "array_size(embedding) AS embedding_size",
         "size(content_tsv) AS lexeme_count",
     )

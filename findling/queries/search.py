@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from findling.operators.embedding import Embedder
+from findling.operators.sizing import spread
 from findling.plans.payloads import ingest_payloads
 from findling.plans.upkeep import delete_files
 from findling.queries.workspace import chunks_and_requests, file_calls, search_calls, store_copy
@@ -58,7 +59,7 @@ def plain_text_search(
 ) -> DataFrame:
     """Hybrid search from question text, with chunks and questions embedded by the same model."""
     chunks, requests = chunks_and_requests(spark, data_dir)
-    hits = hybrid.plain_text_search(embedder.embed_chunks(chunks), requests, embedder)
+    hits = hybrid.plain_text_search(embedder.embed_chunks(spread(chunks)), requests, embedder)
     return hits.select("request_id", "hit_rank", "id", "source_file", *SCORE_COLUMNS)
 
 
@@ -116,7 +117,9 @@ def tagged_semantic_search(spark: SparkSession, data_dir: str) -> DataFrame:
     chunks, requests = chunks_and_requests(spark, data_dir)
     tag_requests = read_table(spark, data_dir, "tag_requests")
     narrowed = tag_requests.join(requests, "request_id").selectExpr(
-        "tag_request_id AS request_id", "tags AS filter_tags", "* EXCEPT (request_id)"
+        "tag_request_id AS request_id",
+        "coalesce(tags, array()) AS filter_tags",
+        "* EXCEPT (request_id)",
     )
     return (
         semantic.semantic_search(chunks, narrowed)
@@ -143,8 +146,8 @@ def file_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 def pattern_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chunks that fit each saved LIKE pattern."""
     chunks = read_table(spark, data_dir, "document_chunks")
-    matches = patterns.pattern_search(chunks, read_table(spark, data_dir, "pattern_requests"))
-    return matches.select("pattern_id", "id", "source_file", "chunk_index")
+    asked = read_table(spark, data_dir, "pattern_requests")
+    return patterns.pattern_search(chunks, asked, "source_file", "chunk_index")
 
 
 def search_facets(spark: SparkSession, data_dir: str) -> DataFrame:

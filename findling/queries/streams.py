@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from findling.indexes.postings import PostingsIndex
-from findling.plans.inserts import INSERT_RECEIPTS
 from findling.queries.workspace import chunks_and_requests, new_warehouse, store_copy
 from findling.sources.tables import read_table, table_path
 from findling.streaming import ingestion, monitoring, searching
@@ -36,7 +35,7 @@ def stream_chunk_inserts(spark: SparkSession, data_dir: str) -> DataFrame:
     store = store_copy(spark, data_dir)
     inserts = _arriving(spark, data_dir, "chunk_inserts")
     ingestion.append_chunk_stream(store, inserts).awaitTermination()
-    gained = store.chunks().join(store.warehouse.read(INSERT_RECEIPTS), "id")
+    gained = store.chunks().where("insert_id IS NOT NULL")
     return gained.select("content_hash", "content", "insert_id", "source_file", "file_hash")
 
 

@@ -6,7 +6,6 @@ from findling.operators.chunking import Chunking
 from findling.operators.embedding import Embedder
 from findling.plans import upkeep
 from findling.plans.documents import IngestOptions
-from findling.plans.inserts import INSERT_RECEIPTS
 from findling.plans.recovery import replay_changes
 from findling.queries.workspace import file_calls, new_store, store_copy
 from findling.sources.tables import read_table
@@ -46,8 +45,5 @@ def replay_store_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     store = store_copy(spark, data_dir)
     inserts = read_table(spark, data_dir, "chunk_inserts")
     replay_changes(store, inserts, file_calls(spark, data_dir, "delete"))
-    return (
-        store.chunks()
-        .join(store.warehouse.read(INSERT_RECEIPTS), "id", "left")
-        .select("content_hash", "insert_id", "file_hash", "source_file", "chunk_index")
-    )
+    recovered = store.chunks()
+    return recovered.select("content_hash", "insert_id", "file_hash", "source_file", "chunk_index")

@@ -17,7 +17,7 @@ def new_store(spark: SparkSession) -> ChunkStore:
 
 
 def store_copy(spark: SparkSession, data_dir: str) -> ChunkStore:
-    """A copy-on-write copy of ``document_chunks``, which costs nothing however large they are."""
+    """A store of its own that starts out as ``document_chunks``, sharing their files read-only."""
     return new_store(spark).adopt(table_path(data_dir, "document_chunks"))
 
 

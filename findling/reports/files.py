@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from findling.operators.chunking import Chunking, chunk_documents
 from findling.operators.components import connected_components
-from findling.operators.joins import lookup_join, narrowed_to, stored_keys
+from findling.operators.joins import lookup_join, narrowed_to
 from findling.operators.shaping import first_per
 from findling.operators.sizing import Sized, materialize, measure
 from findling.sources.extraction import PdfExtractor, extract_distinct_texts
@@ -36,7 +36,8 @@ def inbox_overview(chunks: DataFrame, inbox: DataFrame) -> DataFrame:
     """The pending files, whether each ``is_ingested``, and how many ``copies`` of it are pending."""
     listing = materialize(scan_inbox(inbox).drop("content", "modified_at"))
     hashes = measure(listing.groupBy("file_hash").agg(F.count("*").alias("copies")))
-    known = stored_keys(hashes.select("file_hash"), chunks).selectExpr("*", "true AS is_ingested")
+    stored = narrowed_to(chunks.select("file_hash"), hashes.select("file_hash"))
+    known = stored.distinct().selectExpr("*", "true AS is_ingested")
     marked = hashes.derive(hashes.frame.join(known, "file_hash", "left"), is_ingested=8 * hashes.rows)
     return lookup_join(listing, marked, ["file_hash"], spread_by=["file_path"]).selectExpr(
         *listing.columns, "coalesce(is_ingested, false) AS is_ingested", "copies"

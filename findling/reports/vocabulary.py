@@ -4,16 +4,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from findling.functions.analysis import lexeme_of
-from findling.functions.text import words
+from findling.operators.analysis import partial_word_counts
 from findling.operators.sizing import broadcast_if_small
 
 
 def stem_dictionary(chunks: DataFrame) -> DataFrame:
     """Each ``word`` but the stop words, with its ``lexeme`` and its ``occurrences``."""
     return (
-        chunks.select(F.explode(words("content")).alias("word"))
+        partial_word_counts(chunks)
         .groupBy("word")
-        .agg(F.count("*").alias("occurrences"))
+        .agg(F.sum("occurrences").alias("occurrences"))
         .select("word", lexeme_of("word").alias("lexeme"), "occurrences")
         .where("lexeme IS NOT NULL")
     )

@@ -4,12 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from findling.functions.analysis import query_terms
-from findling.functions.patterns import grams
-from findling.functions.text import words
-from findling.operators.analysis import with_analysed_text
-from findling.operators.joins import lookup_join, without_stored
+from findling.operators.analysis import partial_word_counts, with_analysed_text
+from findling.operators.joins import lookup_join, unknown_rows
 from findling.operators.shaping import top_per
-from findling.operators.sizing import materialize, measure
+from findling.operators.sizing import materialize, measure, spread
 from findling.search.fulltext import text_matches, with_term_counts, with_terms
 
 
@@ -42,15 +40,15 @@ def word_suggestions(
     if not 0 < min_similarity <= 1:
         raise ValueError("min_similarity must be above 0 and at most 1")
     vocabulary = materialize(
-        chunks.select(F.explode(F.array_distinct(words("content"))).alias("word"))
+        partial_word_counts(chunks)
         .groupBy("word")
-        .agg(F.count("*").alias("chunk_count"))
+        .agg(F.sum("chunk_count").alias("chunk_count"))
         .withColumn("trigrams", _padded_trigrams("word"))
     )
     stored = vocabulary.withColumn("trigram", F.explode("trigrams"))
 
-    asked = measure(requests.select(F.explode(words("search_text")).alias("word")).distinct())
-    unknown = without_stored(asked, vocabulary, "word").select(
+    asked = partial_word_counts(requests.selectExpr("search_text AS content")).select("word")
+    unknown = unknown_rows(asked.distinct(), vocabulary, "word").select(
         F.col("word").alias("query_word"), F.explode(_padded_trigrams("word")).alias("trigram")
     )
     frequencies = stored.groupBy("trigram").agg(F.count("*").alias("frequency"))
@@ -96,7 +94,7 @@ def unanswered_searches(chunks: DataFrame, calls: DataFrame) -> DataFrame:
             F.max("called_at").alias("last_called_at"),
         )
     )
-    texts = materialize(with_analysed_text(chunks).select("id", "content_tsv"))
+    texts = materialize(with_analysed_text(spread(chunks)).select("id", "content_tsv"))
     counted = measure(
         with_term_counts(searches.select("request_id", "terms"), texts)
         .groupBy("request_id", "terms")
@@ -123,4 +121,5 @@ def unanswered_searches(chunks: DataFrame, calls: DataFrame) -> DataFrame:
 
 
 def _padded_trigrams(column: str) -> Column:
-    return grams(f"concat('  ', {column}, ' ')")
+    padded = f"concat('  ', {column}, ' ')"
+    return F.expr(f"array_distinct(regexp_extract_all({padded}, '(?=(...)).', 1))")

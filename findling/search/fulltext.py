@@ -8,7 +8,7 @@ from findling.functions.ranking import holds_all_sql, text_rank_sql
 from findling.operators.analysis import with_analysed_text
 from findling.operators.joins import lookup_join
 from findling.operators.shaping import first_per
-from findling.operators.sizing import Sized, materialize
+from findling.operators.sizing import Sized, materialize, spread
 from findling.search.requests import HIT_COLUMNS, SearchBatch, prepare_requests, with_chunk_columns
 
 # Up to this many searches, a pass that counts lexemes costs more than the checks that it saves.
@@ -31,7 +31,7 @@ def fulltext_hits(chunks: DataFrame, batch: SearchBatch, tie_break: str = "id")
     """``request_id``, ``id``, ``text_rank`` and ``hit_rank`` of each hit."""
     carried = [] if tie_break == "id" else [tie_break]
     searches = with_terms(batch, "result_limit", "filter_category")
-    ranked = with_text_rank(text_matches(chunks, searches, *carried))
+    ranked = with_text_rank(text_matches(batch.within_reach(chunks), searches, *carried))
     scored = ranked.select("request_id", "result_limit", "id", *carried, "text_rank")
     return batch.best(scored, "text_rank", tie_break)
 
@@ -55,7 +55,8 @@ def text_matches(chunks: DataFrame, searches: Sized, *columns: str) -> DataFrame
     """
     filtered = "filter_category" in searches.frame.columns
     needed = dict.fromkeys(["id", "content_tsv", *columns, *(["category"] if filtered else [])])
-    texts = with_analysed_text(chunks).select(*needed)
+    texts = with_analysed_text(chunks if "content_tsv" in chunks.columns else spread(chunks))
+    texts = texts.select(*needed)
     if "anchor" in searches.frame.columns:
         anchored = searches.frame
     elif searches.rows <= _FEW_SEARCHES and searches.fits_broadcast:

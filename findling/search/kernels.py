@@ -112,7 +112,7 @@ def _slices(indexes: np.ndarray, size: int) -> Iterator[np.ndarray]:
 
 def _apply_filters(scores: np.ndarray, requests: pa.Table, chunks: pa.RecordBatch) -> None:
     for option, column in _EQUALITY_FILTERS.items():
-        if requests[option].null_count < len(requests):
+        if column in chunks.column_names and requests[option].null_count < len(requests):
             values = pc.unique(requests[option]).drop_null()
             wanted = pc.index_in(requests[option], values).fill_null(-1).to_numpy()[:, None]
             found = pc.index_in(chunks[column], values).fill_null(-1).to_numpy()

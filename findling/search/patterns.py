@@ -1,102 +1,69 @@
-"""Finding chunks by LIKE patterns, as for error codes and config keys.
+"""Finding chunks by LIKE patterns, as for error codes and config keys."""
 
-'%' stands for any run of characters, '_' for exactly one, and a backslash makes the next character
-literal. A pattern must fit the whole content. With ``ignore_case``, both are lower-cased first.
-"""
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from findling.functions.patterns import (
-    as_regex,
-    grams,
-    grams_of_runs,
-    is_complete_pattern,
-    literal_runs,
-)
-from findling.operators.joins import lookup_join
-from findling.operators.shaping import first_per
-from findling.operators.sizing import Sized, measure
+from findling.functions.patterns import fits, lower_case
+from findling.operators.blocks import score_blocks
+from findling.operators.shaping import ddl_of
+from findling.operators.sizing import Sized, measure, spread
 
-# Up to this many patterns are compiled into the scan itself.
-_FEW_PATTERNS = 256
 
+def pattern_search(chunks: DataFrame, patterns: DataFrame, *columns: str) -> DataFrame:
+    """One row per pattern and chunk that fits it: ``pattern_id``, ``id`` and ``columns``.
 
-def pattern_search(chunks: DataFrame, patterns: DataFrame) -> DataFrame:
-    """One row per pattern and chunk that fits it: ``pattern_id`` and the chunk's columns."""
-    return match_compiled(chunks, measure(compile_patterns(patterns)))
+    This reads every chunk once. ``TrigramIndex`` finds the same rows among a few candidates.
+    """
+    return scan_for_patterns(chunks, measure(given_patterns(patterns)), *columns)
 
 
-def compile_patterns(patterns: DataFrame) -> DataFrame:
-    """The patterns that can match, each with a ``regex`` and the literal ``runs`` of a match."""
-    return (
-        patterns.where(is_complete_pattern("like_pattern"))
-        .selectExpr(
-            "pattern_id",
-            "coalesce(ignore_case, false) AS ignore_case",
-            "if(ignore_case, lower(like_pattern), like_pattern) AS pattern",
-        )
-        .withColumns({"regex": as_regex("pattern"), "runs": literal_runs("pattern")})
-        .drop("pattern")
+def given_patterns(patterns: DataFrame) -> DataFrame:
+    """The patterns that are not null, with a null ``ignore_case`` read as false."""
+    return patterns.where("like_pattern IS NOT NULL").selectExpr(
+        "bigint(pattern_id) AS pattern_id", "like_pattern", "ignore_case IS TRUE AS ignore_case"
     )
 
 
-def match_compiled(chunks: DataFrame, compiled: Sized) -> DataFrame:
-    """``pattern_search`` for patterns that are compiled and measured already."""
-    if compiled.rows <= _FEW_PATTERNS and compiled.fits_broadcast:
-        return _match_in_scan(chunks, compiled)
-    return recheck(chunks, measure(_candidates_by_rarest_gram(chunks, compiled)), compiled)
-
+def scan_for_patterns(chunks: DataFrame, patterns: Sized, *columns: str) -> DataFrame:
+    """``pattern_search`` for measured ``given_patterns``."""
 
-def recheck(chunks: DataFrame, candidates: Sized, compiled: Sized) -> DataFrame:
-    """Keep the candidate pairs of ``pattern_id`` and ``id`` that really match."""
-    tests = compiled.select("pattern_id", "ignore_case", "regex").for_join()
-    return (
-        chunks.join(candidates.for_join(), "id")
-        .join(tests, "pattern_id")
-        .where("if(ignore_case, lower(content), content) RLIKE regex")
-        .select("pattern_id", *chunks.columns)
-    )
+    def scan(block: pa.Table, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        asked = block.to_pylist()
+        for batch in batches:
+            lowered = lower_case(batch["content"])
+            for pattern in asked:
+                text = pattern["like_pattern"]
+                test = (text.lower(), lowered) if pattern["ignore_case"] else (text, batch["content"])
+                found = batch.select(["id", *columns]).filter(fits(*test))
+                yield found.add_column(0, "pattern_id", pa.repeat(pattern["pattern_id"], len(found)))
 
+    texts = spread(chunks.select(*dict.fromkeys(["id", "content", *columns])))
+    return score_blocks(texts, patterns, scan, _match_schema(chunks, columns))
 
-def _match_in_scan(chunks: DataFrame, compiled: Sized) -> DataFrame:
-    """Test all patterns in one pass. A cheap ``contains`` spares most chunks the regex."""
-    tests, values = ["bigint(NULL)"], {}
-    for number, pattern in enumerate(compiled.frame.collect()):
-        text = "lowered" if pattern.ignore_case else "content"
-        tests.append(
-            f"if(contains({text}, :run{number}) AND {text} RLIKE :regex{number}, "
-            f"{pattern.pattern_id}L, NULL)"
-        )
-        values[f"run{number}"] = max(pattern.runs, key=len, default="")
-        values[f"regex{number}"] = pattern.regex
-    tested = chunks.sparkSession.sql(
-        f"SELECT explode(array_compact(array({', '.join(tests)}))) AS pattern_id, * FROM {{chunks}}",
-        args=values,
-        chunks=chunks.withColumn("lowered", F.lower("content")),
-    )
-    return tested.drop("lowered")
 
+def recheck(chunks: DataFrame, candidates: Sized, patterns: Sized, *columns: str) -> DataFrame:
+    """As ``scan_for_patterns``, but only for the candidate pairs of ``pattern_id`` and ``id``."""
 
-def _candidates_by_rarest_gram(chunks: DataFrame, compiled: Sized) -> DataFrame:
-    """Pair each pattern with the chunks that hold its rarest trigram or single character.
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ordered = batch.sort_by("pattern_id")
+            _, starts, counts = np.unique(ordered["pattern_id"], return_index=True, return_counts=True)
+            for pairs in map(ordered.slice, starts, counts):
+                pattern, texts = pairs["like_pattern"][0].as_py(), pairs["content"]
+                if pairs["ignore_case"][0].as_py():
+                    pattern, texts = pattern.lower(), lower_case(texts)
+                yield pairs.select(["pattern_id", "id", *columns]).filter(fits(pattern, texts))
 
-    A pattern of wildcards alone has only the empty sequence, which every chunk holds.
-    """
-    nothing = F.array(F.lit(""))
-    held = F.concat(grams("content", 3), grams("content", 1), nothing)
-    needed = F.concat(grams_of_runs("runs", 3), grams_of_runs("runs", 1), nothing)
-    texts = chunks.selectExpr(
-        "id", "stack(2, false, content, true, lower(content)) AS (ignore_case, content)"
-    )
-    key = ["ignore_case", "gram"]
-    occurrences = texts.select("id", "ignore_case", F.explode(held).alias("gram"))
-    counted = lookup_join(
-        compiled.frame.select("pattern_id", "ignore_case", F.explode(needed).alias("gram")),
-        occurrences.groupBy(*key).agg(F.count("*").alias("chunk_count")),
-        key,
-        "left",
-        spread_by=["pattern_id"],
+    return (
+        chunks.select(*dict.fromkeys(["id", "content", *columns]))
+        .join(candidates.for_join(), "id")
+        .join(patterns.select("pattern_id", "like_pattern", "ignore_case").for_join(), "pattern_id")
+        .mapInArrow(check, _match_schema(chunks, columns))
     )
-    anchors = first_per(counted, ["pattern_id"], ["chunk_count", "gram"]).drop("chunk_count")
-    return lookup_join(occurrences, anchors, key, spread_by=["id"]).select("pattern_id", "id")
+
+
+def _match_schema(chunks: DataFrame, columns: tuple[str, ...]) -> str:
+    return f"pattern_id bigint, {ddl_of(chunks, ['id', *columns])}"

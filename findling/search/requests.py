@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from typing import Self
 
 import pyarrow as pa
@@ -28,7 +28,8 @@ _DEFAULTS = {
 
 # A vector search may be narrowed further, to chunks with any or all of some tags.
 _REQUEST_COLUMNS = f"{schemas.SEARCH_REQUESTS}, filter_tags array<string>, match_all boolean"
-_FILTERABLE = ("category", "source_type", "tags")
+_SHAREABLE = ("category", "source_type")
+_FILTERABLE = (*_SHAREABLE, "tags")
 
 
 @dataclass(frozen=True)
@@ -36,11 +37,19 @@ class SearchBatch(Sized):
     """Answerable requests with all their options filled in.
 
     ``max_limit`` is the largest of their limits. ``filtered_columns`` are the columns of the chunks
-    that any of them filters by; the others need not be read.
+    that any of them filters by; the others need not be read. ``shared_filters`` are the values
+    that all of them ask of a column.
     """
 
     max_limit: int
-    filtered_columns: tuple[str, ...]
+    filtered_columns: tuple[str, ...] = ()
+    shared_filters: dict[str, str] = field(default_factory=dict)
+
+    def within_reach(self, chunks: DataFrame) -> DataFrame:
+        """Apply the shared filters, which Spark then pushes down to the scan."""
+        for column, value in self.shared_filters.items():
+            chunks = chunks.where(F.col(column) == value)
+        return chunks
 
     def best(self, scored: DataFrame, score: str, tie_break: str = "id") -> DataFrame:
         """Each request's ``result_limit`` rows with the highest score, numbered by ``hit_rank``."""
@@ -55,10 +64,15 @@ class SearchBatch(Sized):
             {
                 "result_limit": F.expr(f"int(least(result_limit * {factor}L, {largest}))"),
                 "min_similarity": F.lit(-1.0),
-                "filter_source_type": F.expr("string(NULL)"),
             }
         )
-        return replace(self, frame=widened, max_limit=min(self.max_limit * factor, largest))
+        return replace(
+            self,
+            frame=widened,
+            max_limit=min(self.max_limit * factor, largest),
+            filtered_columns=tuple(name for name in self.filtered_columns if name == "category"),
+            shared_filters={k: value for k, value in self.shared_filters.items() if k == "category"},
+        )
 
 
 def one_request(
@@ -95,6 +109,7 @@ def prepare_requests(requests: DataFrame, needs_vector: bool = True) -> SearchBa
         max_limit="max(result_limit)",
         rejected="count(problem)",
         **{column: f"count(filter_{column})" for column in _FILTERABLE},
+        **{f"shared_{column}": _shared_value_sql(f"filter_{column}") for column in _SHAREABLE},
     )
     if sized.metrics["rejected"]:
         _log.warning(
@@ -110,6 +125,11 @@ def prepare_requests(requests: DataFrame, needs_vector: bool = True) -> SearchBa
         metrics=sized.metrics,
         max_limit=max(sized.metrics["max_limit"] or 1, 1),
         filtered_columns=tuple(column for column in _FILTERABLE if sized.metrics[column]),
+        shared_filters={
+            column: value
+            for column in _SHAREABLE
+            if (value := sized.metrics[f"shared_{column}"]) is not None
+        },
     )
 
 
@@ -151,6 +171,10 @@ def with_defaults(requests: DataFrame) -> DataFrame:
     )
 
 
+def _shared_value_sql(column: str) -> str:
+    return f"if(count({column}) = count(*) AND min({column}) = max({column}), min({column}), NULL)"
+
+
 def _problem(spark: SparkSession, needs_vector: bool) -> Column:
     problem = F.when(F.expr("result_limit < 0"), "negative limit")
     if not needs_vector:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from findling import settings
 from findling.operators.blocks import Kernel, score_blocks
 from findling.operators.joins import lookup_join
-from findling.operators.shaping import first_per
+from findling.operators.shaping import ddl_of, first_per
 from findling.operators.sizing import materialize, measure
 from findling.search.kernels import RequestBlock
 from findling.search.requests import HIT_COLUMNS, SearchBatch, prepare_requests, with_chunk_columns
@@ -112,9 +112,8 @@ def nearest_kernel(dimension: int, columns: Sequence[str]) -> Kernel:
 
 def hit_schema(chunks: DataFrame, columns: Sequence[str]) -> str:
     """The schema of what a ``RequestBlock`` emits for these columns of the chunks."""
-    carried = ", ".join(f"{name} {chunks.schema[name].dataType.simpleString()}" for name in columns)
-    return f"{carried}, similarity double, request_id bigint, result_limit int"
+    return f"{ddl_of(chunks, columns)}, similarity double, request_id bigint, result_limit int"
 
 
 def _searched(chunks: DataFrame, batch: SearchBatch, *columns: str) -> DataFrame:
-    return chunks.select("id", "embedding", *batch.filtered_columns, *columns)
+    return batch.within_reach(chunks).select("id", "embedding", *batch.filtered_columns, *columns)

@@ -52,6 +52,11 @@ def broadcast_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.findling.broadcastBytes", str(64 * 1024 * 1024)))
 
 
+def small_table_bytes(spark: SparkSession) -> int:
+    """The size on disk up to which shuffling a table's keys is cheaper than a pass to avoid it."""
+    return int(spark.conf.get("spark.findling.smallTableBytes", str(1024 * 1024 * 1024)))
+
+
 def hot_key_rows(spark: SparkSession) -> int:
     """How many rows may share a join key before that key is split over several tasks."""
     return int(spark.conf.get("spark.findling.hotKeyRows", "100000"))
@@ -60,3 +65,8 @@ def hot_key_rows(spark: SparkSession) -> int:
 def tile_rows(spark: SparkSession) -> int:
     """How many vectors of each side meet in one task when neither side can be broadcast."""
     return int(spark.conf.get("spark.findling.tileRows", "8192"))
+
+
+def model_url(spark: SparkSession) -> str | None:
+    """The endpoint of the served embedding model, if there is one."""
+    return spark.conf.get("spark.findling.modelUrl", None)

@@ -4,6 +4,7 @@ from collections.abc import Iterator
 from contextlib import suppress
 from functools import reduce
 from pathlib import Path
+from string import ascii_lowercase, ascii_uppercase
 
 import pyarrow as pa
 from pyarrow import fs
@@ -34,7 +35,8 @@ _FILE = pa.schema([*_LISTED, ("content", pa.binary())])
 def scan_inbox(inbox: DataFrame, folder: str = PENDING) -> DataFrame:
     """The files of supported types under ``folder``, with their name, type and SHA-256."""
     name = "substring_index(file_path, '/', -1)"
-    extension = f"if(contains({name}, '.'), lower(substring_index(file_path, '.', -1)), NULL)"
+    lowered = f"translate(substring_index({name}, '.', -1), '{ascii_uppercase}', '{ascii_lowercase}')"
+    extension = f"if(contains({name}, '.'), {lowered}, NULL)"
     return (
         inbox.where(F.col("file_path").startswith(folder))
         .select(

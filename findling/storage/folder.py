@@ -6,12 +6,6 @@ from urllib.parse import unquote, urlsplit
 from pyspark.sql import SparkSession
 
 
-def plain_uri(uri: str) -> str:
-    """One spelling for the differently escaped URIs that Spark and Hadoop report for a file."""
-    parts = urlsplit(uri)
-    return f"{parts.scheme}://{parts.netloc}{unquote(parts.path)}"
-
-
 class Folder:
     """The library's only direct use of the Hadoop file system API."""
 
@@ -20,7 +14,8 @@ class Folder:
         self._path_type = self._jvm.org.apache.hadoop.fs.Path
         self._path = self._path_type(str(path))
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
-        self.uri = plain_uri(self._files.makeQualified(self._path).toUri().toString())
+        parts = urlsplit(self._files.makeQualified(self._path).toUri().toString())
+        self.uri = f"{parts.scheme}://{parts.netloc}{unquote(parts.path)}"
 
     def create_temporary(self) -> None:
         """Create the folder, which must be new, and have it removed when the application ends."""

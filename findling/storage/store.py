@@ -1,5 +1,6 @@
 """The chunk store: one table of chunks with unique ids and content hashes, and its indexes."""
 
+from collections.abc import Callable, Sequence
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,17 +12,17 @@ from findling.indexes.postings import PostingsIndex
 from findling.indexes.trigrams import TrigramIndex
 from findling.indexes.vectors import VectorIndex
 from findling.operators.analysis import with_analysed_text
-from findling.operators.joins import lookup_join, without_stored
+from findling.operators.joins import lookup_join, unknown_rows
 from findling.operators.shaping import conform, first_per
-from findling.operators.sizing import Sized, measure, task_count
-from findling.storage.warehouse import Table, Transform, Warehouse, Written
+from findling.operators.sizing import measure, spread, task_count
+from findling.storage.warehouse import Table, Warehouse, Written
 
 CHUNKS = Table("chunks", schemas.STORED_CHUNKS, key=("id",))
 _ADOPTED = Table("adopted_chunks", schemas.DOCUMENT_CHUNKS, key=("id",))
 
-# The bounds on the chunks that one task writes into one data file.
-_FEWEST_CHUNKS_PER_TASK = 256
-_MOST_CHUNKS_PER_TASK = 50_000
+# The bounds on the chunks in one data file after compaction.
+_FEWEST_CHUNKS_PER_FILE = 1000
+_MOST_CHUNKS_PER_FILE = 50_000
 
 
 class ChunkStore:
@@ -34,20 +35,31 @@ class ChunkStore:
         self.trigrams = TrigramIndex(self.warehouse)
         self.vectors = VectorIndex(self.warehouse)
 
+    def exists(self) -> bool:
+        return self.warehouse.note("chunk_schema") is not None
+
     def create(self) -> Self:
         """Create the store with its declared schema, unless it exists."""
-        self.warehouse.set_note("chunk_schema", CHUNKS.schema)
+        if not self.exists():
+            self.warehouse.set_note("chunk_schema", CHUNKS.schema)
         return self
 
     def chunks(self) -> DataFrame:
         """All chunks as they are now, with their analysed text in ``content_tsv``."""
-        own = self.warehouse.read(CHUNKS)
-        if not self.warehouse.has_files(_ADOPTED):
-            return own
-        return own.union(with_analysed_text(self.warehouse.read(_ADOPTED)))
+        with self.warehouse.transaction():
+            if not self.warehouse.has_files(_ADOPTED):
+                return self.warehouse.read(CHUNKS)
+            adopted = conform(with_analysed_text(self.warehouse.read(_ADOPTED)), CHUNKS.schema)
+            if not self.warehouse.has_files(CHUNKS):
+                return adopted
+            return adopted.union(self.warehouse.read(CHUNKS))
+
+    def next_id(self) -> int:
+        """All chunks stored so far have a lower id, and all later ones this id or a higher one."""
+        return self.warehouse.note("next_id", 1)
 
     def adopt(self, path: str) -> Self:
-        """Start an empty store as a copy-on-write copy of a Parquet export of another one.
+        """Start an empty store from a Parquet export of another one, without copying its files.
 
         The export is never changed, and it must stay in place until ``compact`` has run. Until
         then its text is analysed whenever a query needs it.
@@ -56,7 +68,9 @@ class ChunkStore:
             if not self._is_empty():
                 raise ValueError("Only an empty store can adopt an export; load it instead.")
             self.create().warehouse.link(_ADOPTED, path)
-            self._reserve_ids(self.warehouse.read(_ADOPTED).agg(F.max("id")).first()[0])
+            last = self.warehouse.read(_ADOPTED).select("id").orderBy(F.desc("id")).first()
+            if last:
+                self._reserve_ids(last.id)
         return self
 
     def load(self, chunks: DataFrame) -> Written:
@@ -70,27 +84,16 @@ class ChunkStore:
             offered, ids = rows.agg(F.count("*"), F.count_distinct("id")).first()
             if ids < offered:
                 raise ValueError("Every chunk to load needs an id of its own.")
-            new = self.unknown(rows.select("id", "content_hash"), ["id"])
-            if new.rows and not self._is_empty():
-                new = measure(without_stored(new, self.chunks(), "id"))
+            fresh = self.unknown(rows.select("id", "content_hash"), ["id"]).select("id")
+            new = measure(unknown_rows(fresh, self.chunks(), "id"))
             if new.rows < offered:
-                rows = rows.join(new.select("id").for_join(), "id", "semi")
-            return self._write(rows)
+                rows = rows.join(new.for_join(), "id", "semi")
+            return self._write(spread(rows))
 
-    def unknown(self, chunks: DataFrame, order: list[str]) -> Sized:
+    def unknown(self, chunks: DataFrame, order: Sequence[str]) -> DataFrame:
         """The first chunk by ``order`` of each ``content_hash`` that is not stored yet."""
-        firsts = measure(first_per(chunks, ["content_hash"], order))
-        if self._is_empty() or not firsts.rows:
-            return firsts
-        return measure(without_stored(firsts, self.chunks(), "content_hash"))
-
-    def laid_out(self, chunks: Sized) -> DataFrame:
-        """Arrange chunks for ``insert`` so that deleting a file later rewrites few data files."""
-        tasks = task_count(self.spark, chunks.rows, _FEWEST_CHUNKS_PER_TASK, _MOST_CHUNKS_PER_TASK)
-        if tasks == 1:
-            return chunks.frame.coalesce(1)
-        place = ["file_hash", "chunk_index", "content_hash"]
-        return chunks.frame.repartitionByRange(tasks, *place).sortWithinPartitions(*place)
+        firsts = first_per(chunks, ["content_hash"], order)
+        return firsts if self._is_empty() else unknown_rows(firsts, self.chunks(), "content_hash")
 
     def insert(self, chunks: DataFrame) -> Written:
         """Write chunks that ``unknown`` has found, under ids that were never used before."""
@@ -98,31 +101,26 @@ class ChunkStore:
             new_id = F.monotonically_increasing_id() + self.next_id()
             return self._write(chunks.withColumn("id", new_id))
 
-    def next_id(self) -> int:
-        """All chunks stored so far have a lower id, and all later ones this id or a higher one."""
-        return self.warehouse.note("next_id", 1)
-
-    def update(self, chunks: DataFrame) -> Written:
-        """Replace stored chunks by these rows with the same ``id`` and ``content_hash``."""
+    def update_embeddings(self, chunks: DataFrame) -> Written:
+        """Merge rows of ``chunks()`` back by ``id``, after only their embedding has changed."""
         with self.warehouse.transaction():
-            changed = measure(chunks)
-            self.delete(changed.select("id"))
-            return self._write(changed.frame)
+            self._remove_rows(chunks.select("id"))
+            written = self.warehouse.append(CHUNKS, chunks)
+            if written.rows and self.vectors.exists():
+                self.vectors.remove(written.frame.select("id"))
+                self.vectors.add(written.frame)
+        return written
 
-    def delete(self, doomed: Sized) -> DataFrame:
-        """Remove the chunks that equal a row of ``doomed`` in its columns, and return them."""
+    def delete(self, doomed: DataFrame) -> None:
+        """Remove the chunks that equal some row of ``doomed`` in all of its columns."""
         with self.warehouse.transaction():
-            on = doomed.frame.columns
-            removed = lookup_join(self.chunks(), doomed, on, "semi", spread_by=["id"])
             if indexes := self._built_indexes():
-                ids = measure(removed.select("id"))
+                going = lookup_join(self.chunks(), doomed, doomed.columns, "semi", spread_by=["id"])
                 for index in indexes:
-                    index.remove(ids)
-            self.warehouse.remove(CHUNKS, doomed)
-            self.warehouse.remove(_ADOPTED, doomed)
-        return removed
+                    index.remove(going.select("id"))
+            self._remove_rows(doomed)
 
-    def rewrite(self, change: Transform) -> Written:
+    def rewrite(self, change: Callable[[DataFrame], DataFrame]) -> Written:
         """Replace all chunks by ``change`` of them, and build the indexes again."""
         with self.warehouse.transaction():
             written = self.warehouse.replace(CHUNKS, change(self.chunks()))
@@ -132,8 +130,14 @@ class ChunkStore:
         return written
 
     def compact(self) -> Written:
-        """Rewrite the store into well-sized files, as after many small batches."""
-        return self.rewrite(lambda chunks: self.laid_out(measure(chunks)))
+        """Rewrite the store into well-sized files, sorted so that a lookup by hash skips most."""
+
+        def by_file(chunks: DataFrame) -> DataFrame:
+            files = task_count(self.spark, chunks.count(), _FEWEST_CHUNKS_PER_FILE, _MOST_CHUNKS_PER_FILE)
+            place = ["file_hash", "chunk_index", "id"]
+            return chunks.repartitionByRange(files, *place).sortWithinPartitions(*place)
+
+        return self.rewrite(by_file)
 
     def _write(self, chunks: DataFrame) -> Written:
         written = self.create().warehouse.append(CHUNKS, with_analysed_text(chunks), last_id="max(id)")
@@ -143,8 +147,12 @@ class ChunkStore:
                 index.add(written.frame)
         return written
 
-    def _reserve_ids(self, last_id: int | None) -> None:
-        self.warehouse.set_note("next_id", max(self.next_id(), (last_id or 0) + 1))
+    def _remove_rows(self, doomed: DataFrame) -> None:
+        self.warehouse.remove(CHUNKS, doomed)
+        self.warehouse.remove(_ADOPTED, doomed)
+
+    def _reserve_ids(self, last_id: int) -> None:
+        self.warehouse.set_note("next_id", max(self.next_id(), last_id + 1))
 
     def _is_empty(self) -> bool:
         return not self.warehouse.has_files(CHUNKS) and not self.warehouse.has_files(_ADOPTED)

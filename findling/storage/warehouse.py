@@ -1,27 +1,34 @@
 """A folder of Parquet tables that change together or not at all.
 
-Spark writes every change into a new batch folder. A small numbered manifest then names the
-folders and files that make up each table. Readers follow the newest manifest, so a job that
-stops early leaves nothing visible, and a DataFrame stays valid whatever is committed later.
-No file is ever overwritten or deleted. One job writes at a time.
+Spark writes every change into a new batch folder, and a small numbered manifest then names the
+batches that make up each table. Readers follow the newest manifest, so a job that stops early
+leaves nothing visible, and a DataFrame stays valid whatever is committed later. No file is ever
+overwritten or deleted. One job writes at a time.
 """
 
 import json
+import threading
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import reduce
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from findling.operators.joins import lookup_join, without_stored
-from findling.operators.shaping import conform
-from findling.operators.sizing import Sized, measure
-from findling.storage.folder import Folder, plain_uri
+from findling import settings
+from findling.operators.joins import known_rows, unknown_rows
+from findling.operators.shaping import column_types, conform
+from findling.operators.sizing import materialize, observed, total_bytes_sql
+from findling.storage.folder import Folder
 
-Transform = Callable[[DataFrame], DataFrame]
+# Statistics on single numbers of an embedding are of no use, and take a quarter of the write.
+_WRITE_OPTIONS = {
+    "parquet.size.statistics.enabled": "false",
+    "parquet.column.statistics.enabled#embedding.list.element": "false",
+}
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -37,6 +44,11 @@ class Table:
     key: tuple[str, ...] = ()
     partition_by: str | None = None
 
+    def removals(self, columns: Sequence[str]) -> "Table":
+        """The table of the values by which rows were removed from this one."""
+        schema = ", ".join(f"{name} {column_types(self.schema)[name]}" for name in columns)
+        return Table(f"{self.name}_removed_by_{'_'.join(columns)}", schema)
+
 
 @dataclass(frozen=True)
 class Written:
@@ -52,9 +64,9 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.path = Folder(spark, path).uri
-        self._manifests = Folder(spark, f"{self.path}/manifests")
-        self._draft: dict | None = None
+        self._manifests = Folder(spark, f"{path}/manifests")
+        self.path = self._manifests.uri.removesuffix("/manifests")
+        self._this_thread = threading.local()
 
     @contextmanager
     def transaction(self) -> Iterator[None]:
@@ -62,14 +74,14 @@ class Warehouse:
         if self._draft is not None:
             yield
             return
-        self._draft = self._manifest()
+        self._this_thread.draft = self._manifest()
         unchanged = json.dumps(self._draft)
         try:
             yield
             if json.dumps(self._draft) != unchanged:
                 self._commit(self._draft)
         finally:
-            self._draft = None
+            self._this_thread.draft = None
 
     def note(self, name: str, default: Any = None) -> Any:
         """A small value kept with the tables, such as a counter or a stream's progress."""
@@ -80,46 +92,57 @@ class Warehouse:
             self._draft["notes"][name] = value
 
     def has_files(self, table: Table) -> bool:
-        return bool(self._entries(table))
+        return table.name in self._manifest()["tables"]
 
     def read(self, table: Table) -> DataFrame:
         """The table as it is now, including the changes of an open transaction."""
-        return self._scan(table, self._entries(table))
+        manifest = self._manifest()
+        state = manifest["tables"].get(table.name, {})
+        rows = self._scan(table, state.get("batches", []))
+        hint = "merge" if self._outgrows_broadcast(state) else "broadcast"
+        for columns in state.get("removed_by", []):
+            removals = table.removals(columns)
+            removed = self._scan(removals, manifest["tables"][removals.name]["batches"])
+            removed = removed.toDF(*(f"removed_{name}" for name in removed.columns))
+            equal = " AND ".join(f"{name} = removed_{name}" for name in columns)
+            written_before = "coalesce(batch < removed_batch, true)"
+            rows = rows.join(removed.hint(hint), F.expr(f"{equal} AND {written_before}"), "anti")
+        return rows.drop("batch")
 
     def link(self, table: Table, path: str) -> None:
-        """Count existing, unpartitioned Parquet data as part of a table, without copying it."""
+        """Make existing Parquet data the content of a table, without copying or ever changing it."""
         with self.transaction():
-            self._set_entries(table, [*self._entries(table), Folder(self.spark, path).uri])
+            self.clear(table)
+            self._draft["tables"][table.name] = {"batches": [Folder(self.spark, path).uri]}
 
     def append(self, table: Table, rows: DataFrame, **metrics: str) -> Written:
         """Add rows. ``metrics`` are SQL aggregates that are computed during the write."""
-        batch = f"batch=b{uuid.uuid4().hex}"
-        seen = Observation()
-        aggregates = {"rows": "count(*)", **metrics}
-        conform(rows, table.schema).observe(
-            seen, *(F.expr(f"{sql} AS {name}") for name, sql in aggregates.items())
-        ).write.parquet(f"{self._folder(table)}/{batch}", partitionBy=table.partition_by)
-        results = seen.get
-        added = [batch] if results["rows"] else []
-        if added:
-            with self.transaction():
-                self._set_entries(table, self._entries(table) + added)
-        return Written(self._scan(table, added), results["rows"], results)
+        with self.transaction():
+            batch = f"batch={self._draft['writes']:012d}x{uuid.uuid4().hex}"
+            counted, seen = observed(conform(rows, table.schema), rows="count(*)", **metrics)
+            counted.write.options(**_WRITE_OPTIONS).parquet(
+                f"{self.path}/{table.name}/{batch}", partitionBy=table.partition_by
+            )
+            results = seen.get
+            if results["rows"]:
+                self._draft["writes"] += 1
+                self._draft["tables"].setdefault(table.name, {"batches": []})["batches"].append(batch)
+        written = self._scan(table, [batch] if results["rows"] else []).drop("batch")
+        return Written(written, results["rows"], results)
 
     def append_new(self, table: Table, rows: DataFrame) -> Written:
         """Add the rows whose key the table does not hold yet. Keys must be unique in ``rows``."""
         with self.transaction():
             if self.has_files(table):
-                rows = without_stored(measure(rows), self.read(table), *table.key)
+                rows = unknown_rows(rows, self.read(table), *table.key)
             return self.append(table, rows)
 
     def upsert(self, table: Table, rows: DataFrame) -> Written:
         """Add rows in place of those with the same key. Keys must be unique in ``rows``."""
         with self.transaction():
             if self.has_files(table):
-                sized = measure(rows)
-                self.remove(table, sized.select(*table.key))
-                rows = sized.frame
+                rows = materialize(rows)
+                self.remove(table, known_rows(rows.select(*table.key), self.read(table), *table.key))
             return self.append(table, rows)
 
     def replace(self, table: Table, rows: DataFrame) -> Written:
@@ -130,38 +153,41 @@ class Warehouse:
 
     def clear(self, table: Table) -> None:
         with self.transaction():
-            self._set_entries(table, [])
-
-    def remove(self, table: Table, doomed: Sized) -> None:
-        """Remove the rows that equal some row of ``doomed`` in all of its columns."""
-        on = doomed.frame.columns
-        if doomed.rows:
-            self.rewrite(
-                table,
-                affected=lambda rows: lookup_join(rows, doomed, on, "semi", spread_by=table.key),
-                change=lambda rows: lookup_join(rows, doomed, on, "anti", spread_by=table.key),
-            )
+            for columns in self._draft["tables"].pop(table.name, {}).get("removed_by", []):
+                self.clear(table.removals(columns))
 
-    def rewrite(self, table: Table, affected: Transform, change: Transform) -> None:
-        """Replace only the files that hold ``affected`` rows, by ``change`` of all their rows."""
+    def remove(self, table: Table, doomed: DataFrame) -> None:
+        """Remove the present rows that equal some row of ``doomed`` in all of its columns.
+
+        Only the doomed values are written, and every read leaves their rows out. The table itself
+        is rewritten without them once the values have become too many to broadcast.
+        """
         with self.transaction():
-            if not self.has_files(table):
+            state, columns = self._draft["tables"].get(table.name), doomed.columns
+            if state is None:
+                return
+            written = self.append(table.removals(columns), doomed, size=total_bytes_sql(doomed))
+            if not written.rows:
                 return
-            current = self.read(table)
-            located = affected(current.withColumn("file", F.col("_metadata.file_path")))
-            stale = {
-                self._entry(table, row.file) for row in located.select("file").distinct().collect()
-            }
-            if stale:
-                files = {self._entry(table, uri) for uri in current.inputFiles()}
-                self._set_entries(table, _entries_without(self._entries(table), files, stale))
-                self.append(table, change(self._scan(table, sorted(stale))))
+            if columns not in state.setdefault("removed_by", []):
+                state["removed_by"].append(columns)
+            state["removed_bytes"] = state.get("removed_bytes", 0) + written.metrics["size"]
+            if self._outgrows_broadcast(state):
+                self.replace(table, self.read(table))
+
+    @property
+    def _draft(self) -> dict | None:
+        """The manifest of the open transaction, which a stream's thread keeps to itself."""
+        return getattr(self._this_thread, "draft", None)
+
+    def _outgrows_broadcast(self, state: dict) -> bool:
+        return state.get("removed_bytes", 0) > settings.broadcast_bytes(self.spark)
 
     def _manifest(self) -> dict:
         if self._draft is not None:
             return self._draft
         text = self._manifests.read_last("*.json")
-        return json.loads(text) if text else {"version": 0, "tables": {}, "notes": {}}
+        return json.loads(text) if text else {"version": 0, "writes": 0, "tables": {}, "notes": {}}
 
     def _commit(self, manifest: dict) -> None:
         manifest["version"] += 1
@@ -170,35 +196,14 @@ class Warehouse:
         except FileExistsError as clash:
             raise ConcurrentWriteError(f"{self.path} was changed by another job") from clash
 
-    def _folder(self, table: Table) -> str:
-        return f"{self.path}/{table.name}"
-
-    def _entries(self, table: Table) -> list[str]:
-        return self._manifest()["tables"].get(table.name, [])
-
-    def _set_entries(self, table: Table, entries: list[str]) -> None:
-        self._draft["tables"][table.name] = entries
-
-    def _entry(self, table: Table, uri: str) -> str:
-        """Own files are named relative to their table, so that a warehouse can be moved."""
-        return plain_uri(uri).removeprefix(f"{self._folder(table)}/")
-
-    def _scan(self, table: Table, entries: list[str]) -> DataFrame:
-        if not entries:
-            return conform(self.spark.sql("SELECT 1 LIMIT 0"), table.schema)
-        reader = self.spark.read.schema(table.schema)
-        if table.partition_by:
-            reader = reader.option("basePath", self._folder(table))
-        paths = [entry if "://" in entry else f"{self._folder(table)}/{entry}" for entry in entries]
-        return reader.parquet(*paths).drop("batch")
-
-
-def _entries_without(entries: list[str], files: set[str], stale: set[str]) -> list[str]:
-    """Keep untouched folders as single entries, and list the other remaining files one by one."""
-
-    def lineage(file: str) -> set[str]:
-        folder = file.rpartition("/")[0]
-        return {file, folder, folder.rpartition("/")[0]}
-
-    intact = set(entries).difference(*map(lineage, stale))
-    return sorted(intact | {file for file in files - stale if not lineage(file) & intact})
+    def _scan(self, table: Table, batches: list[str]) -> DataFrame:
+        """The rows of some batches, with the name of their ``batch``, which sorts by age."""
+        schema, folder = f"{table.schema}, batch string", f"{self.path}/{table.name}"
+        linked = [batch for batch in batches if "://" in batch]
+        own = [f"{folder}/{batch}" for batch in batches if batch not in linked]
+        parts = [self.spark.read.schema(schema).parquet(path) for path in linked]
+        if own:
+            parts.append(self.spark.read.schema(schema).option("basePath", folder).parquet(*own))
+        if not parts:
+            return conform(self.spark.sql("SELECT 1 LIMIT 0"), schema)
+        return reduce(DataFrame.unionByName, parts)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from findling.indexes.postings import PostingsIndex
-from findling.operators.joins import without_stored
+from findling.operators.joins import unknown_rows
 from findling.operators.shaping import conform
 from findling.operators.sizing import measure
 from findling.operators.validation import validate_chunks
@@ -64,8 +64,8 @@ def alert_stream(
 
     def alert(batch: DataFrame) -> None:
         valid = validate_chunks(batch).where("is_valid")
-        contents = measure(valid.select("content_hash", "content").distinct())
-        new = without_stored(contents, known_chunks, "content_hash")
+        contents = valid.select("content_hash", "content").distinct()
+        new = unknown_rows(contents, known_chunks, "content_hash")
         matches = text_matches(new.withColumnRenamed("content_hash", "id"), searches)
         ranked = with_text_rank(matches).selectExpr("request_id", "id AS content_hash", "text_rank")
         alerts.append_new(ALERTS, ranked)

@@ -135,6 +135,14 @@ def embed_queries(data_dir, name="search_log"):
     ]
 
 
+def embed_with_served_model(data_dir):
+    questions = [
+        {"kind": "question", "id": request["request_id"], "embedding": request["query_embedding"]}
+        for request in embed_queries(data_dir, "search_requests")
+    ]
+    return [{"kind": "chunk", "model": "dry-run"} | row for row in embed_chunks(data_dir) + questions]
+
+
 def text_analyze(data_dir):
     return [
         pick(chunk, "id", "file_hash") | {"lexeme": lexeme, "positions": positions}
@@ -234,7 +242,8 @@ def valid_inserts(data_dir):
 def chunk_append(data_dir):
     known = values(stored(data_dir), "content_hash")
     offers = grouped(valid_inserts(data_dir), "content_hash")
-    return [inserts[0] for content_hash, inserts in offers.items() if content_hash not in known]
+    firsts = [inserts[0] for content_hash, inserts in offers.items() if content_hash not in known]
+    return [insert | {"has_embedding": insert["embedding"] is not None} for insert in firsts]
 
 
 def delete_file_chunks(data_dir):

@@ -13,6 +13,8 @@ from tests.odd_tables import odd_tables, write_tables
 # Models and readers that tests define travel with their tasks.
 cloudpickle.register_pickle_by_value(tests)
 
+_QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -21,6 +23,9 @@ def spark():
         {
             "spark.sql.shuffle.partitions": "4",
             "spark.driver.memory": "4g",
+            # Tests are many tiny jobs, which start sooner without the optimising compiler.
+            "spark.driver.extraJavaOptions": _QUICK_START,
+            "spark.sql.codegen.cache.maxEntries": "5000",
             # Results must not depend on the zone, so tests run in one with daylight saving.
             "spark.sql.session.timeZone": "Europe/Berlin",
         },

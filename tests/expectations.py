@@ -6,16 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from findling.queries import (
-    indexes,
-    ingestion,
-    learning,
-    preparation,
-    reports,
-    search,
-    streams,
-    upkeep,
-)
+from findling.queries.catalog import RUNS
 from tests.brute_force import ingestion as slow_ingestion
 from tests.brute_force import reports as slow_reports
 from tests.brute_force import rules
@@ -24,13 +15,6 @@ from tests.brute_force.data import grouped, logged, ordered, stored, values
 from tests.brute_force.search import Corpus, corpus, option, requests
 from tests.helpers import assert_same_rows, rows_of
 
-RUNS = {
-    name: function
-    for module in (preparation, ingestion, upkeep, reports, search, indexes, learning, streams)
-    for name, function in vars(module).items()
-    if getattr(function, "__module__", None) == module.__name__ and not name.startswith("_")
-}
-
 _BRUTE_FORCE = vars(slow_ingestion) | vars(slow_reports) | vars(slow_search)
 
 # Columns whose values are the library's choice.
@@ -223,7 +207,10 @@ def _recall_grows_to_one(rows, data_dir):
     found = [row["found_hits"] for row in rows]
     assert [row["probe_percent"] for row in rows] == [5, 10, 25, 50, 100]
     assert values(rows, "exact_hits") == {exact}
-    assert found == sorted(found) and found[3] >= 0.8 * exact and found[4] == exact
+    assert found == sorted(found) and found[4] == exact
+    # Half of the lists cannot hold most of the hits of a request that asks for the whole store.
+    if all(option(r, "result_limit") < len(stored(data_dir)) for r in requests(data_dir)):
+        assert found[3] >= 0.8 * exact
     assert [row["recall"] for row in rows] == [hits / exact if exact else None for hits in found]
 
 

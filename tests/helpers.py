@@ -1,7 +1,8 @@
 """Building small inputs and comparing results."""
 
+import io
 import zlib
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta
 
 import pyarrow as pa
@@ -12,6 +13,7 @@ from pyspark.sql.types import StructType
 # Settings under which a few rows take the routes that are meant for the largest inputs.
 AS_IF_HUGE = {
     "spark.findling.broadcastBytes": "-1",
+    "spark.findling.smallTableBytes": "-1",
     "spark.findling.hotKeyRows": "3",
     "spark.findling.tileRows": "16",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -19,6 +21,7 @@ AS_IF_HUGE = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
 }
+AS_IF_LARGE_STORE = {"spark.findling.smallTableBytes": "-1"}
 
 
 def at(minutes):
@@ -34,6 +37,20 @@ def frame(spark, schema, rows):
     return spark.createDataFrame(arrow_table(schema, rows), StructType.fromDDL(schema))
 
 
+def write_files(root, contents):
+    for path, content in contents.items():
+        (root / path).parent.mkdir(parents=True, exist_ok=True)
+        (root / path).write_bytes(content)
+    return root
+
+
+def plan_of(result):
+    with settings_of(result.sparkSession, {"spark.sql.maxMetadataStringLength": "10000"}):
+        with redirect_stdout(io.StringIO()) as printed:
+            result.explain()
+    return printed.getvalue()
+
+
 def rows_of(result):
     return result.toArrow().to_pylist()
 
