@@ -24,7 +24,7 @@ def watch_inbox(spark: SparkSession, root: str, files_per_batch: int = 100_000)
     depth = Folder(spark, root).uri.partition("://")[2].rstrip("/").count("/")
     below_root = rf"regexp_replace(path, r'^[^/]*(//[^/]*)?(/[^/]+){{{depth}}}/', '')"
     return _watch_files(spark, root, files_per_batch).select(
-        F.expr(f"url_decode(replace({below_root}, '+', '%2B')) AS file_path"),
+        F.expr(f"{below_root} AS file_path"),
         instant_in_utc("modificationTime").alias("modified_at"),
         F.col("length").alias("size_bytes"),
         "content",

@@ -25,7 +25,6 @@ def spark():
             "spark.driver.memory": "4g",
             # Tests are many tiny jobs, which start sooner without the optimising compiler.
             "spark.driver.extraJavaOptions": _QUICK_START,
-            "spark.sql.codegen.cache.maxEntries": "5000",
             # Results must not depend on the zone, so tests run in one with daylight saving.
             "spark.sql.session.timeZone": "Europe/Berlin",
         },

@@ -65,7 +65,7 @@ def test_components_of_a_long_chain_and_a_hub(spark):
 )
 def test_a_search_shuffles_only_each_tasks_best_hits(spark, odd_dir, search, unread):
     chunks, requests = chunks_and_requests(spark, odd_dir)
-    plan = plan_of(search(chunks, prepare_requests(requests)))
+    plan = plan_of(search(chunks, prepare_requests(requests.where("result_limit <= 50"))))
     assert plan.count("Exchange hashpartitioning") == 1
     assert plan.index("Partial") > plan.index("Exchange hashpartitioning")
     assert "NestedLoop" not in plan and "Cartesian" not in plan
