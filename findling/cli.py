@@ -63,7 +63,8 @@ def ingest(spark: SparkSession, args: Namespace) -> DataFrame:
     if args.inbox:
         _report("files", _ingest_inbox(store, args, options))
     if args.payloads:
-        _report("payloads", ingest_payloads(store, read_payload_folder(spark, args.payloads), options))
+        payloads = read_payload_folder(spark, args.payloads)
+        _report("payloads", ingest_payloads(store, payloads, options))
     if args.payload_table:
         payloads = spark.read.schema(schemas.WEBHOOK_PAYLOADS).parquet(args.payload_table)
         _report("payloads", ingest_payloads(store, payloads, options))
@@ -91,7 +92,8 @@ def watch(spark: SparkSession, args: Namespace) -> None:
             query = streams.append_chunk_stream(store, arriving, args.every)
         case _:
             arriving = watch_table(spark, args.folder, schemas.FILE_CALLS)
-            query = streams.delete_file_stream(store, arriving.where("call_kind = 'delete'"), args.every)
+            deletes = arriving.where("call_kind = 'delete'")
+            query = streams.delete_file_stream(store, deletes, args.every)
     query.awaitTermination()
 
 
@@ -153,6 +155,12 @@ def maintain(spark: SparkSession, args: Namespace) -> DataFrame:
     return ingest_summary(store.chunks())
 
 
+def obsolete(spark: SparkSession, args: Namespace) -> None:
+    """List the folders of the store that can be deleted while no job is running."""
+    for batch in _store(spark, args).warehouse.obsolete_batches():
+        print(batch)
+
+
 def run(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a ready-made job over a data folder."""
     return RUNS[args.name](spark, args.data_dir)
@@ -208,7 +216,8 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def add(command: Command, *shared: Callable) -> argparse.ArgumentParser:
-        own = commands.add_parser(command.__name__, help=command.__doc__, description=command.__doc__)
+        about = command.__doc__
+        own = commands.add_parser(command.__name__, help=about, description=about)
         own.set_defaults(command=command)
         own.add_argument("--output", help="write the result to this new Parquet folder")
         if command is not run:
@@ -223,13 +232,15 @@ def _parser() -> argparse.ArgumentParser:
     add(search, _search_arguments, _model_arguments)
     add(sql).add_argument("statement")
     add(summary)
+    add(obsolete)
     add(check).add_argument("hashes", nargs="+", metavar="HASH")
     add(delete).add_argument("hashes", nargs="+", metavar="HASH")
     add(index).add_argument("names", nargs="+", choices=["postings", "trigrams", "vectors"])
     tasks = ["compact", "purge", "backfill", "reembed"]
     add(maintain, _model_arguments).add_argument("task", choices=tasks)
     ready_made = add(run)
-    ready_made.add_argument("name", choices=sorted(RUNS), metavar="NAME", help=", ".join(sorted(RUNS)))
+    names = sorted(RUNS)
+    ready_made.add_argument("name", choices=names, metavar="NAME", help=", ".join(names))
     ready_made.add_argument("data_dir")
     return parser
 
@@ -251,7 +262,7 @@ def _input_arguments(parser: argparse.ArgumentParser) -> None:
 def _watch_arguments(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("kind", choices=["inbox", "payloads", "chunks", "deletes"])
     parser.add_argument("folder")
-    parser.add_argument("--every", help="poll at this interval, as in '5 minutes'; else drain and end")
+    parser.add_argument("--every", help="poll this often, as in '5 minutes'; else drain and end")
 
 
 def _ingest_arguments(parser: argparse.ArgumentParser) -> None:

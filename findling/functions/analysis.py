@@ -74,7 +74,8 @@ def lexeme_of(column: Column | str) -> Column:
 
 
 def _lexemes(words: list[str], ignored: frozenset[str]) -> list[str | None]:
-    return [None if word in ignored else stem for word, stem in zip(words, stems(words), strict=True)]
+    stemmed = zip(words, stems(words), strict=True)
+    return [None if word in ignored else stem for word, stem in stemmed]
 
 
 def _positions_by_lexeme(tokens: Tokens, lexeme_of_word: pa.Array, texts: int) -> pa.MapArray:

@@ -7,7 +7,8 @@ _WORD = r"[\p{L}\p{N}]++"
 _WORD_END = r"(?![\p{L}\p{N}])"
 _NAME = r"[\p{L}\p{N}_]++"
 _DOTTED_NAME = rf"{_NAME}(?:[.-]{_NAME})*+"
-_HOST = rf"(?:[A-Za-z0-9]++(?:-[A-Za-z0-9]++)*+\.(?=[A-Za-z0-9]))++[A-Za-z]{{2,}}+{_WORD_END}(?::\d++)?"
+_LABEL = "[A-Za-z0-9]++(?:-[A-Za-z0-9]++)*+"
+_HOST = rf"(?:{_LABEL}\.(?=[A-Za-z0-9]))++[A-Za-z]{{2,}}+{_WORD_END}(?::\d++)?"
 _PROTOCOL = "[A-Za-z]++://"
 
 # The shapes of a token. At each place in the text, the first one that fits is taken.

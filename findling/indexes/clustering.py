@@ -20,8 +20,8 @@ _log = logging.getLogger(__name__)
 _GRID_RADIUS = 4000
 
 # Lists have settled when this share of the vectors has no centre nearer by more than the slack.
-_SETTLED_SHARE = 0.92
-_SETTLED_SLACK = 0.0005
+_SETTLED_SHARE = 0.91
+_SETTLED_SLACK = 0.0007
 _MAX_PASSES = 50
 
 
@@ -71,7 +71,7 @@ def settle(vectors: DataFrame, centres: np.ndarray) -> Clustering:
     """
     pivots = centres
     for done in range(_MAX_PASSES):
-        sums = _assign_and_sum(vectors, pivots, centres).toArrow().sort_by("group")
+        sums = _assign_and_sum(vectors, pivots, centres)
         settled = sums["marked"].to_numpy().sum() / sums["members"].to_numpy().sum()
         if done and settled >= _SETTLED_SHARE:
             break
@@ -82,7 +82,8 @@ def settle(vectors: DataFrame, centres: np.ndarray) -> Clustering:
     return Clustering(pivots, centres)
 
 
-def _assign_and_sum(vectors: DataFrame, pivots: np.ndarray, centres: np.ndarray) -> DataFrame:
+def _assign_and_sum(vectors: DataFrame, pivots: np.ndarray, centres: np.ndarray) -> pa.Table:
+    """One row per non-empty list, so no more than there are centres. Settled vectors are marked."""
     shared = vectors.sparkSession.sparkContext.broadcast(
         (on_grid(unit_rows(pivots)), on_grid(unit_rows(centres)))
     )
@@ -103,4 +104,6 @@ def _assign_and_sum(vectors: DataFrame, pivots: np.ndarray, centres: np.ndarray)
         yield from sums.flush()
 
     schema = f"group bigint, {SUM_COLUMNS}"
-    return mean_vectors(vectors.select("embedding").mapInArrow(assign, schema))
+    means = mean_vectors(vectors.select("embedding").mapInArrow(assign, schema)).toArrow()
+    shared.unpersist()
+    return means.sort_by("group")

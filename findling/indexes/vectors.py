@@ -70,7 +70,8 @@ class VectorIndex(Index):
             if vectors.rows:
                 found = self._cluster(vectors, count)
                 centres = {"list_id": range(len(found.centres)), "centre": to_packed(found.centres)}
-                self.warehouse.append(_CENTRES, self.spark.createDataFrame(pa.table(centres)).coalesce(1))
+                numbered = self.spark.createDataFrame(pa.table(centres))
+                self.warehouse.append(_CENTRES, numbered.coalesce(1))
                 self._write_lists(vectors.frame, found)
 
     def add(self, chunks: DataFrame) -> None:
@@ -84,7 +85,7 @@ class VectorIndex(Index):
         self.warehouse.remove(self.table, ids)
 
     def centres(self) -> np.ndarray:
-        """The mean unit vector of each list, by ``list_id``."""
+        """The mean unit vector of each list, by ``list_id``. There are at most ``MAX_LISTS``."""
         self._layout()
         stored = self.warehouse.read(_CENTRES).toArrow().sort_by("list_id")["centre"]
         return unpacked(stored, settings.dimension(self.spark))
@@ -104,7 +105,7 @@ class VectorIndex(Index):
         By default a request probes the square root of the number of lists, at least 8, and more if
         it wants many hits or has a filter.
         """
-        centres = unit_rows(self.centres())
+        centres = clustering.on_grid(unit_rows(self.centres()))
         if probes is None:
             usual = max(_MIN_PROBES, math.ceil(math.sqrt(len(centres))))
             lists_per_hit = _MEMBERS_PER_HIT / self._layout()["per_list"]
@@ -119,7 +120,9 @@ class VectorIndex(Index):
         size = (24 + 8 * min(probes, len(centres))) * batch.rows
         return batch.derive(batch.frame.withColumn("lists", lists), lists=size)
 
-    def hits(self, batch: SearchBatch, probes: int | None = None, tie_break: str = "id") -> DataFrame:
+    def hits(
+        self, batch: SearchBatch, probes: int | None = None, tie_break: str = "id"
+    ) -> DataFrame:
         """As ``semantic_hits``, within the probed lists. More ``probes`` find more of its rows."""
         columns = list(dict.fromkeys([tie_break, "id"]))
 
@@ -187,8 +190,9 @@ def _nearest_lists(centres: Broadcast):
     def nearest_lists(column: pa.Array, counts: pa.Array) -> pa.Array:
         lists = [[]] * len(column)
         for start in range(0, len(column), VECTORS_PER_STEP):
-            usable, vectors = usable_rows(column.slice(start, VECTORS_PER_STEP), centres.value.shape[1])
-            distances = -np.round(unit_rows(vectors) @ centres.value.T, settings.SCORE_DECIMALS)
+            some = column.slice(start, VECTORS_PER_STEP)
+            usable, vectors = usable_rows(some, centres.value.shape[1])
+            distances = -clustering.on_grid(unit_rows(vectors)) @ centres.value.T
             for row, distance in zip(start + usable, distances, strict=True):
                 if count := counts[row].as_py():
                     nearest = np.argpartition(distance, count - 1)[:count]

@@ -26,7 +26,7 @@ def latest_grades(labels: DataFrame) -> DataFrame:
 
 
 def quality_report(chunks: DataFrame, requests: DataFrame, labels: DataFrame) -> DataFrame:
-    """Hits, relevant hits, NDCG and reciprocal rank of the three searches for each judged request."""
+    """Hits, relevant hits, NDCG and reciprocal rank of each search for each judged request."""
     relevant = _relevant(chunks, labels)
     judged = _judged(requests, relevant)
     batch = prepare_requests(judged.frame)
@@ -119,7 +119,7 @@ def _relevant(chunks: DataFrame, labels: DataFrame) -> Sized:
     """The positive grades of chunks that still exist."""
     existing = known_rows(labels.selectExpr("chunk_id AS id").distinct(), chunks, "id")
     positive = latest_grades(labels).where("grade > 0")
-    return measure(lookup_join(positive, existing, ["id"], "semi", spread_by=["request_id"]))
+    return measure(lookup_join(positive, existing, "id", "semi", spread_by="request_id"))
 
 
 def _judged(requests: DataFrame, relevant: Sized) -> Sized:
@@ -130,7 +130,7 @@ def _judged(requests: DataFrame, relevant: Sized) -> Sized:
     counts = relevant.frame.groupBy("request_id").agg(
         F.expr("count(*) AS useful"), F.expr("count_if(grade = 2) AS very_useful")
     )
-    ideal = """aggregate(sequence(1L, least(result_limit, useful)), 0D,
-                         (gain, place) -> gain + if(place <= very_useful, 2, 1) / log2(place + 1))"""
+    ideal = """aggregate(sequence(1L, least(result_limit, useful)), 0D, (gain, place) ->
+                         gain + if(place <= very_useful, 2, 1) / log2(place + 1))"""
     asking = with_defaults(requests).where("result_limit > 0")
     return measure(asking.join(counts, "request_id").withColumn("ideal_gain", F.expr(ideal)))

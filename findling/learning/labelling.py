@@ -55,11 +55,13 @@ class LabelModel:
                 yield from sums.add(given.flatten().to_pylist(), (units[n] for n in carriers))
             yield from sums.flush()
 
-        labelled = chunks.select("embedding", F.array_distinct(F.array_compact(labels)).alias("labels"))
-        totals = labelled.where("size(labels) > 0").mapInArrow(
-            sum_by_label, f"group string, {SUM_COLUMNS}"
+        totals = (
+            chunks.select("embedding", F.array_distinct(F.array_compact(labels)).alias("labels"))
+            .where("size(labels) > 0")
+            .mapInArrow(sum_by_label, f"group string, {SUM_COLUMNS}")
         )
-        self._warehouse.replace(self._table, mean_vectors(totals).withColumnRenamed("group", "label"))
+        centres = mean_vectors(totals).withColumnRenamed("group", "label")
+        self._warehouse.replace(self._table, centres)
         return self
 
     def suggest(self, chunks: DataFrame, count: int = 3) -> DataFrame:
@@ -69,7 +71,9 @@ class LabelModel:
         """
         dimension = self._dimension
 
-        def best_labels(model: pa.Table, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def best_labels(
+            model: pa.Table, batches: Iterator[pa.RecordBatch]
+        ) -> Iterator[pa.RecordBatch]:
             model = model.sort_by("label")
             centres = unit_rows(unpacked(model["centre"], dimension))
             head_start = np.log(model["members"].to_numpy()) / _CONCENTRATION

@@ -59,7 +59,9 @@ class Reranker:
 
     def rerank(self, candidates: DataFrame) -> DataFrame:
         """Add ``probability``, and the ``new_rank`` that it gives within each request."""
-        terms = " + ".join(f"{w!r}D * double({_FEATURES[name]})" for name, w in self.weights.items())
+        terms = " + ".join(
+            f"{weight!r}D * double({_FEATURES[name]})" for name, weight in self.weights.items()
+        )
         ranking = Window.partitionBy("request_id").orderBy(F.desc("probability"), "id")
         return candidates.withColumn(
             "probability", F.expr(f"1 / (1 + exp(-({self.intercept!r}D + {terms})))")

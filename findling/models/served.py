@@ -41,7 +41,7 @@ class ServedModel:
 
     @classmethod
     def dry_run(cls, dimension: int) -> Self:
-        """A client that reaches no server: ``HashingModel`` answers its requests within the task."""
+        """A client that reaches no server: ``HashingModel`` answers it within the task."""
 
         def answer(url: str, body: dict, timeout: float) -> dict:
             return {"embeddings": HashingModel(dimension)(body["input"])}

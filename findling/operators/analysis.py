@@ -43,7 +43,8 @@ def partial_word_counts(chunks: DataFrame, *groups: str) -> DataFrame:
             counts = occurrences.group_by([*groups, "word"], use_threads=False).aggregate(
                 [("chunk", "count"), ("chunk", "count_distinct")]
             )
-            yield from counts.rename_columns([*groups, "word", "occurrences", "chunk_count"]).to_batches()
+            named = counts.rename_columns([*groups, "word", "occurrences", "chunk_count"])
+            yield from named.to_batches()
 
     counted = ["word string", "occurrences bigint", "chunk_count bigint"]
     schema = ", ".join([*(ddl_of(chunks, [name]) for name in groups), *counted])

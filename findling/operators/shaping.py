@@ -39,6 +39,17 @@ def is_one_of(column: str, numbers: Iterable[int]) -> Column:
     return F.expr(f"{column} IN ({listed})" if listed else "false")
 
 
+def names_where(tests: dict[str, Column]) -> Column:
+    """An array of the names whose test is true, in the given order."""
+    names = [F.when(test, name).otherwise("") for name, test in tests.items()]
+    return F.array_remove(F.array(*names), "")
+
+
+def computed_once(value: Column) -> Column:
+    """The value, behind a step through which Spark copies it into no later filter or column."""
+    return F.explode(F.array(value))
+
+
 def first_per(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The lowest row of each group by ``order``.
 

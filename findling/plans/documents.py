@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from findling.functions.text import is_blank, sha256
 from findling.functions.times import timestamp_literal, utc_now
+from findling.operators.analysis import with_analysed_text
 from findling.operators.chunking import Chunking, chunk_documents
 from findling.operators.embedding import Embedder
 from findling.operators.shaping import first_per
@@ -58,7 +59,8 @@ def store_documents(
     with store.warehouse.transaction():
         new = store.unknown(chunk_documents(documents, options.chunking), [*order, "chunk_index"])
         now = timestamp_literal(options.now or utc_now())
-        return store.insert(options.embedder.embed_chunks(new).withColumn("ingested_at", now))
+        embedded = options.embedder.embed_chunks(with_analysed_text(new))
+        return store.insert(embedded.withColumn("ingested_at", now))
 
 
 def inserted_by(inserted: Written, column: str) -> DataFrame:
@@ -77,14 +79,14 @@ def ingest_documents(
     hashed = documents.select("doc_id", "text", sha256("text").alias("file_hash"))
     firsts = materialize(first_per(hashed.where(~is_blank("text")), ["file_hash"], ["doc_id"]))
     named = firsts.selectExpr("*", "concat(doc_id, '.txt') AS source_file", "'txt' AS source_type")
-    totals = firsts.select("doc_id", "file_hash", options.chunking.count("text").alias("total_chunks"))
+    totals = firsts.withColumn("total_chunks", options.chunking.count("text")).drop("text")
     status = F.expr("if(blank, 'failed', nvl2(total_chunks, 'processed', 'skipped'))")
     with store.warehouse.transaction():
         inserted = store_documents(store, named, ["doc_id"], options)
-        counts = totals.join(inserted_by(inserted, "file_hash"), "file_hash", "left").drop("file_hash")
+        counts = totals.join(inserted_by(inserted, "file_hash"), "file_hash", "left")
         outcomes = (
             hashed.select("doc_id", "file_hash", is_blank("text").alias("blank"))
-            .join(counts, "doc_id", "left")
+            .join(counts.drop("file_hash"), "doc_id", "left")
             .withColumn("status", status)
             .fillna(0, ["total_chunks", "chunks_inserted"])
         )

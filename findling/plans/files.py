@@ -1,4 +1,4 @@
-"""Ingesting inbox files: the regular run, retries, half-stored files and edited files."""
+"""Ingesting inbox files: the regular run, retries, and repairs of stored and edited files."""
 
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -11,10 +11,11 @@ from findling.operators.joins import known_rows, lookup_join, narrowed_to, unkno
 from findling.operators.shaping import first_per
 from findling.operators.sizing import broadcast_if_small, materialize, measure
 from findling.plans.documents import IngestOptions, IngestResult, inserted_by, store_documents
+from findling.plans.upkeep import FILE_DELETIONS
 from findling.sources.extraction import extract_text
-from findling.sources.inbox import PENDING, scan_inbox
+from findling.sources.inbox import PENDING, PROCESSED, scan_inbox
 from findling.storage.store import ChunkStore
-from findling.storage.warehouse import Table
+from findling.storage.warehouse import Table, Written
 
 FILE_OUTCOMES = Table(
     "file_outcomes",
@@ -24,8 +25,14 @@ FILE_OUTCOMES = Table(
     partition_by="status",
 )
 
+_Choice = Callable[[DataFrame], DataFrame]
+
+# The window holds one row per file type at most.
+_FIRST_PATH = """
+    min(if(error IS NULL AND NOT too_long, file_path, NULL))
+        OVER (PARTITION BY file_hash) AS first_path"""
 _REASON = """
-    CASE WHEN read_path IS NULL THEN 'known'
+    CASE WHEN was_read IS NULL THEN 'known'
          WHEN error IS NOT NULL THEN error
          WHEN too_long THEN 'too long'
          WHEN file_path != first_path THEN 'copy'
@@ -57,8 +64,7 @@ def ingest_files(
     Files are left where they are: ``target_path`` tells the owner of the inbox where each belongs.
     """
     with store.warehouse.transaction():
-        stored = store.chunks()
-        triage = _triage(inbox, folder, options, lambda files: unknown_rows(files, stored, "file_hash"))
+        triage = _triage(inbox, folder, options, _with_hash_not_in(store.chunks()))
         return _store_and_record(store, triage, folder, options)
 
 
@@ -70,12 +76,26 @@ def resume_interrupted_files(
     One stored chunk makes a file known, so a regular run skips what another writer left half done.
     """
     with store.warehouse.transaction():
-        stored = store.chunks()
-        triage = _triage(inbox, PENDING, options, lambda files: known_rows(files, stored, "file_hash"))
+        triage = _triage(inbox, PENDING, options, _with_hash_in(store.chunks()))
         completed = _Triage(triage.verdicts.where("status = 'processed'"), triage.documents)
         return _store_and_record(store, completed, PENDING, options)
 
 
+def restore_processed_files(
+    store: ChunkStore, inbox: DataFrame, options: IngestOptions = IngestOptions()
+) -> IngestResult:
+    """Add whatever the store lacks of the processed files, except those that were deleted.
+
+    A shared chunk is stored once, so deleting its owner takes it from the other files too. This
+    gives it back to the first of them.
+    """
+    with store.warehouse.transaction():
+        deleted = store.warehouse.read(FILE_DELETIONS)
+        triage = _triage(inbox, PROCESSED, options, _with_hash_not_in(deleted))
+        inserted = store_documents(store, triage.documents, ["file_path"], options)
+    return IngestResult(inserted, _with_counts(triage.verdicts, inserted))
+
+
 def replace_edited_files(
     store: ChunkStore, inbox: DataFrame, options: IngestOptions = IngestOptions()
 ) -> IngestResult:
@@ -111,9 +131,15 @@ def replace_edited_files(
         return _store_and_record(store, _Triage(verdicts, edited.frame), PENDING, options)
 
 
-def _triage(
-    inbox: DataFrame, folder: str, options: IngestOptions, choose: Callable[[DataFrame], DataFrame]
-) -> _Triage:
+def _with_hash_in(stored: DataFrame) -> _Choice:
+    return lambda files: known_rows(files, stored, "file_hash")
+
+
+def _with_hash_not_in(stored: DataFrame) -> _Choice:
+    return lambda files: unknown_rows(files, stored, "file_hash")
+
+
+def _triage(inbox: DataFrame, folder: str, options: IngestOptions, choose: _Choice) -> _Triage:
     """Extract the files that ``choose`` keeps, once per hash and type, and judge all files.
 
     All decisions are made on names and hashes. The bytes are touched again only for extraction.
@@ -129,32 +155,30 @@ def _triage(
     wanted = files.join(broadcast_if_small(chosen), "file_path", "semi")
     texts = materialize(extract_text(wanted, options.pdf))
 
-    # The window holds one row per file type at most.
-    first_path = "min(if(error IS NULL AND NOT too_long, file_path, NULL)) OVER (PARTITION BY file_hash)"
-    readings = measure(
-        texts.selectExpr(*reading, "error", "file_path AS read_path", f"{first_path} AS first_path")
-    )
+    readings = measure(texts.selectExpr(*reading, "error", "true AS was_read", _FIRST_PATH))
     verdicts = (
-        lookup_join(listing, readings, reading, "left", spread_by=["file_path"])
+        lookup_join(listing, readings, reading, "left", spread_by="file_path")
         .selectExpr("file_path", "file_hash", _REASON)
         .selectExpr("*", _STATUS)
     )
-    winners = readings.select("first_path").for_join().where("first_path IS NOT NULL").toDF("file_path")
-    labels = {"category": F.lit(options.category), "tags": F.lit(options.tags and list(options.tags))}
+    winners = readings.select("first_path").for_join().dropna().toDF("file_path")
+    tags = None if options.tags is None else list(options.tags)
+    labels = {"category": F.lit(options.category), "tags": F.lit(tags)}
     return _Triage(verdicts, texts.join(winners, "file_path", "semi").withColumns(labels))
 
 
+def _with_counts(verdicts: DataFrame, inserted: Written) -> DataFrame:
+    counts = inserted_by(inserted, "source_path").withColumnRenamed("source_path", "file_path")
+    return verdicts.join(counts, "file_path", "left").fillna(0, "chunks_inserted")
+
+
 def _store_and_record(
     store: ChunkStore, triage: _Triage, folder: str, options: IngestOptions
 ) -> IngestResult:
     inserted = store_documents(store, triage.documents, ["file_path"], options)
-    counts = inserted_by(inserted, "source_path").withColumnRenamed("source_path", "file_path")
     moved = f"concat(status, '/', substring(file_path, {len(folder) + 1}))"
-    outcomes = news = materialize(
-        triage.verdicts.join(counts, "file_path", "left")
-        .fillna(0, "chunks_inserted")
-        .selectExpr("*", f"if(status = 'skipped', NULL, {moved}) AS target_path")
-    )
+    target = f"if(status = 'skipped', NULL, {moved}) AS target_path"
+    outcomes = news = materialize(_with_counts(triage.verdicts, inserted).selectExpr("*", target))
     if store.warehouse.has_files(FILE_OUTCOMES):
         # Skipping a file on a later run must not erase the record of the run that processed it.
         skips, recorded = outcomes.where("status = 'skipped'"), store.warehouse.read(FILE_OUTCOMES)

@@ -46,7 +46,8 @@ def ingest_payloads(
         documents = accepted.withColumnRenamed("content", "text")
         inserted = store_documents(store, documents, _ARRIVAL_ORDER, options)
         # Of the payloads with one content, only the first can have added anything.
-        senders = first_per(accepted.select("file_hash", *_ARRIVAL_ORDER), ["file_hash"], _ARRIVAL_ORDER)
+        arrivals = accepted.select("file_hash", *_ARRIVAL_ORDER)
+        senders = first_per(arrivals, ["file_hash"], _ARRIVAL_ORDER)
         counts = senders.join(inserted_by(inserted, "file_hash"), "file_hash")
         responses = (
             parsed.withColumn("total_chunks", options.chunking.count("content"))
@@ -54,7 +55,8 @@ def ingest_payloads(
             .selectExpr("*", "nvl2(reason, 'failed', 'processed') AS status")
             .fillna(0, "chunks_inserted")
         )
-        return IngestResult(inserted, store.warehouse.append_new(PAYLOAD_RESPONSES, responses).frame)
+        recorded = store.warehouse.append_new(PAYLOAD_RESPONSES, responses)
+    return IngestResult(inserted, recorded.frame)
 
 
 def ingest_both(

@@ -15,9 +15,10 @@ from findling.storage.warehouse import Table, Written
 
 # One row for each time that a file really lost chunks.
 FILE_DELETIONS = Table(
-    "file_deletions", "call_id bigint, called_at timestamp_ntz, file_hash string, deleted_count bigint"
+    "file_deletions",
+    "call_id bigint, called_at timestamp_ntz, file_hash string, deleted_count bigint",
 )
-INCOMPLETE_FILES = Table("incomplete_files", "file_hash string, chunk_count bigint", key=("file_hash",))
+INCOMPLETE_FILES = Table("incomplete_files", "file_hash string, chunk_count bigint")
 
 
 def delete_files(store: ChunkStore, calls: DataFrame) -> DataFrame:
@@ -66,12 +67,17 @@ def purge_superseded_versions(store: ChunkStore) -> DataFrame:
         )
         current = (
             versions.groupBy("source_path")
-            .agg(F.expr("max(struct(newest, file_hash, is_complete)) AS it"), F.expr("count(*) AS n"))
-            .where("n > 1")
-            .selectExpr("source_path", "it.file_hash AS current_hash", "it.is_complete AS is_deleted")
+            .agg(
+                F.expr("max(struct(newest, file_hash, is_complete)) AS last"),
+                F.expr("count(*) AS version_count"),
+            )
+            .where("version_count > 1")
+            .selectExpr(
+                "source_path", "last.file_hash AS current_hash", "last.is_complete AS is_deleted"
+            )
         )
         stale = materialize(
-            lookup_join(versions, current, ["source_path"], spread_by=["file_hash"])
+            lookup_join(versions, current, "source_path", spread_by="file_hash")
             .where("file_hash != current_hash")
             .select(*version, "current_hash", "chunk_count", "is_deleted")
         )

@@ -16,7 +16,8 @@ POSTINGS_INDEX_REFRESH = f"""
                    UNION ALL SELECT content_hash, content, file_hash FROM {NEW_INSERTS}),
     remaining AS {after_deletes("grown")}
     SELECT lexeme,
-           count(DISTINCT key) FILTER (key IN (SELECT content_hash FROM document_chunks)) AS chunks_before,
+           count(DISTINCT key) FILTER (key IN (SELECT content_hash FROM document_chunks))
+               AS chunks_before,
            count(DISTINCT key) FILTER (key IN (SELECT content_hash FROM remaining)) AS chunks_after
     FROM {lexemes("SELECT content_hash, content FROM grown")}
     GROUP BY lexeme HAVING chunks_before != chunks_after"""

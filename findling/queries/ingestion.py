@@ -82,7 +82,7 @@ def ingest_document_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def chunk_table_setup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create a store and load the chunk table, twice to show that this is safe, and read it back."""
+    """Create a store, load the chunk table and read it back. Doing it twice changes nothing."""
     store = new_store(spark)
     for _ in range(2):
         store.create().load(read_table(spark, data_dir, "document_chunks"))
@@ -95,10 +95,10 @@ def chunk_table_setup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chunk_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the ready-made chunks into the store, and return those that were new."""
-    inserted = append_chunks(store_copy(spark, data_dir), read_table(spark, data_dir, "chunk_inserts"))
-    return inserted.frame.selectExpr(
-        *_CHUNK, *_PLACE, "category", "tags", "ingested_at", "embedding IS NOT NULL AS has_embedding"
-    )
+    inserts = read_table(spark, data_dir, "chunk_inserts")
+    has_embedding = F.isnotnull("embedding").alias("has_embedding")
+    inserted = append_chunks(store_copy(spark, data_dir), inserts)
+    return inserted.frame.select(*_CHUNK, *_PLACE, "category", "tags", "ingested_at", has_embedding)
 
 
 def _inbox(spark: SparkSession, data_dir: str) -> DataFrame:

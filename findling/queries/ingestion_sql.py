@@ -10,7 +10,8 @@ INGEST_DOCUMENT_TABLE = rf"""
                    ELSE 'processed' END AS status
         FROM documents),
     chunks AS (
-        SELECT key, row_number() OVER (PARTITION BY content_hash ORDER BY key, chunk_index) AS arrival
+        SELECT key,
+               row_number() OVER (PARTITION BY content_hash ORDER BY key, chunk_index) AS arrival
         FROM {cut("SELECT doc_id, text FROM judged WHERE status = 'processed'")})
     SELECT doc_id, sha256(text) AS file_hash, status, count(key)::INT AS total_chunks,
            count(*) FILTER (arrival = 1) AS chunks_inserted

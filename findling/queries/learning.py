@@ -43,10 +43,9 @@ def learned_reranking(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     models = new_warehouse(spark)
     Reranker.train(candidates.where("grade IS NOT NULL AND NOT held_out")).save(models)
-    return (
-        Reranker.load(models)
-        .rerank(candidates)
-        .select("request_id", "id", "combined_score", "grade", "held_out", "probability", "new_rank")
+    reranked = Reranker.load(models).rerank(candidates)
+    return reranked.select(
+        "request_id", "id", "combined_score", "grade", "held_out", "probability", "new_rank"
     )
 
 

@@ -70,9 +70,8 @@ def chunk_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def chunk_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the incoming chunks to the store's schema, and name every constraint that one breaks."""
     checked = stage_chunks(new_warehouse(spark), read_table(spark, data_dir, "chunk_inserts"))
-    return checked.select(
-        "insert_id", "is_valid", "faults", "source_type", "chunk_index", "ingested_at", "content_hash"
-    )
+    filled = ("source_type", "chunk_index", "ingested_at", "content_hash")
+    return checked.select("insert_id", "is_valid", "faults", *filled)
 
 
 def embed_chunks(spark: SparkSession, data_dir: str, embedder: Embedder = Embedder()) -> DataFrame:
@@ -145,5 +144,5 @@ def _pdfs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _stored_analysis(spark: SparkSession, data_dir: str, analysed: Column) -> DataFrame:
     chunks = spread(read_table(spark, data_dir, "document_chunks"))
-    stored = new_warehouse(spark).append(_ANALYSED_CHUNKS, chunks.withColumn("content_tsv", analysed))
-    return postings(stored.frame)
+    rows = chunks.withColumn("content_tsv", analysed)
+    return postings(new_warehouse(spark).append(_ANALYSED_CHUNKS, rows).frame)

@@ -71,7 +71,8 @@ def lexemes(texts: str) -> str:
 def hashed_vectors(texts: str) -> str:
     """``key`` and the hashing model's ``vector`` for a query that gives a key and a text."""
     return f"""(
-        SELECT key, list_transform(range(1024), lambda slot: coalesce(counts[slot], 0)::FLOAT) AS vector
+        SELECT key,
+               list_transform(range(1024), lambda slot: coalesce(counts[slot], 0)::FLOAT) AS vector
         FROM (SELECT key, histogram(('0x' || left(sha256(word), 8))::BIGINT % 1024) AS counts
               FROM {tokens(texts)} GROUP BY key))"""
 
@@ -94,7 +95,8 @@ def cut(texts: str, size: int = 800, overlap: int = 320) -> str:
             UNION ALL
             SELECT key, body, {following}, {chunk_at(following)}
             FROM pieces WHERE length(body) - start_offset > {size})
-        SELECT key, (row_number() OVER (PARTITION BY key ORDER BY start_offset) - 1)::INT AS chunk_index,
+        SELECT key,
+               (row_number() OVER (PARTITION BY key ORDER BY start_offset) - 1)::INT AS chunk_index,
                (count(*) OVER (PARTITION BY key))::INT AS total_chunks,
                start_offset::INT AS start_offset, content, sha256(content) AS content_hash
         FROM pieces)"""
@@ -121,7 +123,8 @@ INBOX_SCAN = r"""
           FROM inbox_files WHERE starts_with(file_path, 'pending/')) AS files
     WHERE source_type IN ('pdf', 'txt', 'docx', 'md')"""
 
-CHUNK_DOCUMENTS = f"SELECT * RENAME (key AS doc_id) FROM {cut('SELECT doc_id, text FROM documents')}"
+CHUNK_DOCUMENTS = f"""
+    SELECT * RENAME (key AS doc_id) FROM {cut("SELECT doc_id, text FROM documents")}"""
 
 VALIDATED_INSERTS = f"""(
     SELECT * REPLACE (coalesce(source_type, 'unknown') AS source_type,
@@ -134,7 +137,8 @@ VALIDATED_INSERTS = f"""(
               if(length(source_path) > 1000, 'source_path', NULL),
               if(length(source_type) > 20, 'source_type', NULL),
               if(length(file_hash) > 64, 'file_hash', NULL),
-              if(length(category) > 100, 'category', NULL)], lambda name: name IS NOT NULL) AS faults
+              if(length(category) > 100, 'category', NULL)
+          ], lambda name: name IS NOT NULL) AS faults
           FROM chunk_inserts))"""
 
 NEW_INSERTS = f"""(
@@ -150,9 +154,10 @@ EMBED_CHUNKS = f"""
     SELECT key AS id, vector AS embedding
     FROM {hashed_vectors("SELECT id, 'search_document: ' || content FROM document_chunks")}"""
 
+_QUESTIONS = "SELECT DISTINCT search_id, 'search_query: ' || search_text FROM search_log"
+
 EMBED_QUERIES = f"""
-    SELECT key AS search_id, vector AS query_embedding
-    FROM {hashed_vectors("SELECT DISTINCT search_id, 'search_query: ' || search_text FROM search_log")}"""
+    SELECT key AS search_id, vector AS query_embedding FROM {hashed_vectors(_QUESTIONS)}"""
 
 TEXT_ANALYZE = f"""
     SELECT key AS id, lexeme, list(spot ORDER BY spot) AS positions

@@ -13,8 +13,10 @@ INGEST_SUMMARY = """
     FROM document_chunks"""
 
 INGEST_SUMMARY_BY_GROUP = """
-    SELECT ['both', 'category', 'source_type', 'none'][grouping(category, source_type) + 1] AS grouped_by,
-           category, source_type, count(*) AS total_chunks, count(DISTINCT file_hash) AS total_files,
+    SELECT ['both', 'category', 'source_type', 'none'][grouping(category, source_type) + 1]
+               AS grouped_by,
+           category, source_type,
+           count(*) AS total_chunks, count(DISTINCT file_hash) AS total_files,
            count(embedding) AS embedded_chunks, max(ingested_at) AS newest
     FROM document_chunks GROUP BY CUBE (category, source_type)"""
 
@@ -62,7 +64,8 @@ FILE_CATALOG = """
            first(source_type ORDER BY id) AS source_type, first(category ORDER BY id) AS category,
            count(*) AS chunk_count, count(*) - count(embedding) AS unembedded_chunks,
            total AS total_chunks,
-           len(range(total)) - count(DISTINCT chunk_index) FILTER (chunk_index BETWEEN 0 AND total - 1)
+           len(range(total))
+               - count(DISTINCT chunk_index) FILTER (chunk_index BETWEEN 0 AND total - 1)
                AS missing_chunks,
            min(ingested_at) AS first_ingested_at, max(ingested_at) AS last_ingested_at
     FROM (SELECT *, max(total_chunks) OVER (PARTITION BY file_hash) AS total FROM document_chunks)

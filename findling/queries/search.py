@@ -40,7 +40,7 @@ def hybrid_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hybrid_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Explain hybrid search: both sides' candidates with places and scores, before the final cut."""
+    """Explain hybrid search: both sides' candidates with their scores, before the final cut."""
     chunks, requests = chunks_and_requests(spark, data_dir)
     return hybrid.fuse(hybrid.hybrid_candidates(chunks, prepare_requests(requests))).select(
         "request_id", "id", "vector_place", "text_place", *SCORE_COLUMNS, "is_returned"
@@ -163,4 +163,5 @@ def fuzzy_word_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
 def unanswered_searches(spark: SparkSession, data_dir: str) -> DataFrame:
     """What people searched for in vain, which reveals gaps in the knowledge base."""
     chunks = read_table(spark, data_dir, "document_chunks")
-    return assistance.unanswered_searches(chunks, search_calls(spark, data_dir, "fulltext", "hybrid"))
+    calls = search_calls(spark, data_dir, "fulltext", "hybrid")
+    return assistance.unanswered_searches(chunks, calls)

@@ -18,7 +18,8 @@ _IN_CATEGORY = "(filter_category IS NULL OR filter_category = category)"
 
 def best(scored: str, score: str, limit: str = "k", per: str = "request_id") -> str:
     return f"""(
-        SELECT *, (row_number() OVER (PARTITION BY {per} ORDER BY {score} DESC, id))::INT AS hit_rank
+        SELECT *,
+               (row_number() OVER (PARTITION BY {per} ORDER BY {score} DESC, id))::INT AS hit_rank
         FROM {scored} QUALIFY hit_rank <= {limit})"""
 
 
@@ -49,12 +50,15 @@ def text_matches(requests: str = "search_requests", chunks: str = "document_chun
         matched AS (
             SELECT request_id, id, term_count, count(*)::INT AS occurrences,
                    sum(0.1::DOUBLE / j / j) / 1.64493406685 AS repetition
-            FROM spots GROUP BY request_id, id, term_count HAVING count(DISTINCT lexeme) = term_count),
+            FROM spots GROUP BY request_id, id, term_count
+            HAVING count(DISTINCT lexeme) = term_count),
         pairs AS (
             SELECT request_id, id, 1 - product(
-                       1 - 0.1 * sqrt(1 / (1.005 + 0.05 * exp((b.spot - a.spot) / 1.5 - 2)))) AS nearness
+                       1 - 0.1 * sqrt(1 / (1.005 + 0.05 * exp((b.spot - a.spot) / 1.5 - 2)))
+                   ) AS nearness
             FROM spots a JOIN spots b USING (request_id, id)
-            WHERE a.lexeme != b.lexeme AND b.spot - a.spot BETWEEN 1 AND 100 GROUP BY request_id, id)
+            WHERE a.lexeme != b.lexeme AND b.spot - a.spot BETWEEN 1 AND 100
+            GROUP BY request_id, id)
         SELECT request_id, id, occurrences, coalesce(result_limit, 5)::BIGINT AS k,
                round(if(term_count = 1, repetition, coalesce(nearness, 0)), 9) AS text_rank
         FROM matched LEFT JOIN pairs USING (request_id, id)
@@ -84,7 +88,8 @@ SEMANTIC_SEARCH = f"""
     FROM {best(_QUALIFYING, "similarity")} JOIN document_chunks USING (id)"""
 
 FULLTEXT_SEARCH = f"""
-    SELECT {_HIT}, text_rank FROM {best(text_matches(), "text_rank")} JOIN document_chunks USING (id)"""
+    SELECT {_HIT}, text_rank
+    FROM {best(text_matches(), "text_rank")} JOIN document_chunks USING (id)"""
 
 HYBRID_SEARCH = f"""
     SELECT {_HIT}, {_SCORES} FROM {_fused()} JOIN document_chunks USING (id) WHERE hit_rank <= k"""
@@ -96,7 +101,8 @@ HYBRID_CANDIDATES = f"""
 REJECTED_SEARCH_REQUESTS = f"""
     SELECT DISTINCT search_id, if(result_limit < 0, 'negative limit', 'unusable vector') AS problem
     FROM search_log
-    WHERE search_kind IN ('semantic', 'hybrid') AND (result_limit < 0 OR NOT {usable("query_embedding")})"""
+    WHERE search_kind IN ('semantic', 'hybrid')
+      AND (result_limit < 0 OR NOT {usable("query_embedding")})"""
 
 _QUESTIONS = "SELECT request_id, 'search_query: ' || search_text FROM search_requests"
 
@@ -134,7 +140,8 @@ SEARCH_WITH_CONTEXT = f"""
                           AND after.chunk_index = hit.chunk_index + 1"""
 
 _BEST_OF_EACH_FILE = f"""(
-    SELECT DISTINCT ON (request_id, file_hash) request_id, k, file_hash, source_file, id, similarity,
+    SELECT DISTINCT ON (request_id, file_hash)
+           request_id, k, file_hash, source_file, id, similarity,
            count(*) OVER (PARTITION BY request_id, file_hash) AS matching_chunks
     FROM {_QUALIFYING} JOIN document_chunks USING (id)
     WHERE file_hash IS NOT NULL ORDER BY similarity DESC, id)"""
@@ -149,7 +156,8 @@ TAG_FILTER = """
       ON list_has_any(c.tags, r.tags) AND (match_all IS NOT TRUE OR list_has_all(c.tags, r.tags))"""
 
 _TAGGED = f"""(
-    FROM ({TAG_FILTER}) JOIN (SELECT tag_request_id, request_id FROM tag_requests) USING (tag_request_id)
+    FROM ({TAG_FILTER})
+    JOIN (SELECT tag_request_id, request_id FROM tag_requests) USING (tag_request_id)
     JOIN {_QUALIFYING} USING (request_id, id))"""
 
 TAGGED_SEMANTIC_SEARCH = f"""
@@ -181,21 +189,25 @@ SEARCH_FACETS = f"""
     WHERE facet_value IS NOT NULL GROUP BY ALL"""
 
 FUZZY_WORD_SUGGESTIONS = f"""
-    WITH stored AS (SELECT word, count(DISTINCT key) AS chunk_count FROM {tokens(CHUNK_TEXTS)} GROUP BY word),
+    WITH stored AS (
+        SELECT word, count(DISTINCT key) AS chunk_count FROM {tokens(CHUNK_TEXTS)} GROUP BY word),
     unknown AS (SELECT word FROM {tokens("SELECT request_id, search_text FROM search_requests")}
                 EXCEPT SELECT word FROM stored),
     grams AS (
         SELECT *, count(*) OVER (PARTITION BY word) AS size
-        FROM (SELECT DISTINCT word, substring('  ' || word || ' ', unnest(range(1, length(word) + 2)), 3) AS gram
+        FROM (SELECT DISTINCT word,
+                     substring('  ' || word || ' ', unnest(range(1, length(word) + 2)), 3) AS gram
               FROM (SELECT word FROM stored UNION ALL FROM unknown))),
     alike AS (
         SELECT q.word AS query_word, s.word AS suggestion, chunk_count,
                count(*) / (q.size + s.size - count(*)) AS similarity
-        FROM (FROM grams JOIN unknown USING (word)) q JOIN (FROM grams JOIN stored USING (word)) s USING (gram)
+        FROM (FROM grams JOIN unknown USING (word)) q
+        JOIN (FROM grams JOIN stored USING (word)) s USING (gram)
         GROUP BY q.word, s.word, chunk_count, q.size, s.size)
     SELECT query_word,
            (row_number() OVER (PARTITION BY query_word
-                               ORDER BY similarity DESC, chunk_count DESC, suggestion))::INT AS suggestion_rank,
+                               ORDER BY similarity DESC, chunk_count DESC, suggestion)
+           )::INT AS suggestion_rank,
            suggestion, similarity, chunk_count
     FROM alike WHERE similarity >= 0.3 QUALIFY suggestion_rank <= 3"""
 

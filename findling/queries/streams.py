@@ -15,7 +15,8 @@ def stream_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the inbox files as they arrive, and return the chunks that the store gained."""
     store = store_copy(spark, data_dir)
     is_new = f"id >= {store.next_id()}"
-    ingestion.ingest_file_stream(store, _arriving(spark, data_dir, "inbox_files")).awaitTermination()
+    files = _arriving(spark, data_dir, "inbox_files")
+    ingestion.ingest_file_stream(store, files).awaitTermination()
     gained = store.chunks().where(is_new)
     return gained.select("content_hash", "content", "source_path", "file_hash", "chunk_index")
 
@@ -81,7 +82,9 @@ def stream_payload_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.read(monitoring.HOURLY_TRAFFIC)
 
 
-def _arriving(spark: SparkSession, data_dir: str, name: str, without: Sequence[str] = ()) -> DataFrame:
+def _arriving(
+    spark: SparkSession, data_dir: str, name: str, without: Sequence[str] = ()
+) -> DataFrame:
     """A table as a stream. Spark prunes no columns for a micro-batch, so they are left out here."""
     schema = read_table(spark, data_dir, name).drop(*without).schema
     return replay_table(spark, table_path(data_dir, name), schema)

@@ -8,8 +8,9 @@ STREAM_FILE_DELETES = f"""
     SELECT id, content_hash, file_hash, chunk_index FROM {after_deletes("document_chunks")}"""
 
 STREAM_SEARCH_CALLS = f"""
-    WITH calls AS (SELECT DISTINCT search_id AS request_id, search_text, result_limit, filter_category
-                   FROM search_log WHERE search_kind = 'fulltext')
+    WITH calls AS (
+        SELECT DISTINCT search_id AS request_id, search_text, result_limit, filter_category
+        FROM search_log WHERE search_kind = 'fulltext')
     SELECT request_id AS search_id, hit_rank, id, source_file, text_rank
     FROM {best(text_matches("calls"), "text_rank")} JOIN document_chunks USING (id)"""
 

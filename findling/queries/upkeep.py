@@ -6,8 +6,9 @@ from findling.operators.chunking import Chunking
 from findling.operators.embedding import Embedder
 from findling.plans import upkeep
 from findling.plans.documents import IngestOptions
+from findling.plans.files import restore_processed_files
 from findling.plans.recovery import replay_changes
-from findling.queries.workspace import file_calls, new_store, store_copy
+from findling.queries.workspace import apply_changes, file_calls, new_store, store_copy
 from findling.sources.tables import read_table
 
 
@@ -16,6 +17,25 @@ def delete_file_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     return upkeep.delete_files(store_copy(spark, data_dir), file_calls(spark, data_dir, "delete"))
 
 
+def restore_after_delete(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the delete calls, then give the other processed files the chunks that they lack."""
+    store = store_copy(spark, data_dir)
+    upkeep.delete_files(store, file_calls(spark, data_dir, "delete"))
+    restored = restore_processed_files(store, read_table(spark, data_dir, "inbox_files"))
+    return restored.inserted.frame.select(
+        "content_hash", "file_hash", "source_path", "chunk_index", "total_chunks", "content"
+    )
+
+
+def compact_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the inserts and deletes, rewrite the store into tidy files, and read it back."""
+    store = store_copy(spark, data_dir)
+    apply_changes(store, data_dir)
+    return store.compact().frame.selectExpr(
+        "content_hash", "file_hash", "chunk_index", "size(content_tsv) AS lexeme_count"
+    )
+
+
 def purge_superseded_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the stale versions that edited files left behind, and delete those that can go."""
     return upkeep.purge_superseded_versions(store_copy(spark, data_dir))

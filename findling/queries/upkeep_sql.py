@@ -23,7 +23,8 @@ PURGE_SUPERSEDED_VERSIONS = f"""
                  {IS_COMPLETE} AS is_complete
           FROM document_chunks WHERE source_path IS NOT NULL AND file_hash IS NOT NULL
           GROUP BY source_path, file_hash)
-    WINDOW newest_first AS (PARTITION BY source_path ORDER BY newest DESC NULLS LAST, file_hash DESC)
+    WINDOW newest_first AS (
+        PARTITION BY source_path ORDER BY newest DESC NULLS LAST, file_hash DESC)
     QUALIFY file_hash != current_hash"""
 
 BACKFILL_MISSING_EMBEDDINGS = f"""

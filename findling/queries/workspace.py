@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from findling.plans.inserts import append_chunks
+from findling.plans.upkeep import delete_files
 from findling.session import work_folder
 from findling.sources.tables import read_table, table_path
 from findling.storage.store import ChunkStore
@@ -21,6 +23,13 @@ def store_copy(spark: SparkSession, data_dir: str) -> ChunkStore:
     return new_store(spark).adopt(table_path(data_dir, "document_chunks"))
 
 
+def apply_changes(store: ChunkStore, data_dir: str) -> None:
+    """Apply all inserts and then all delete calls to a store and its indexes, in one commit."""
+    with store.warehouse.transaction():
+        append_chunks(store, read_table(store.spark, data_dir, "chunk_inserts"))
+        delete_files(store, file_calls(store.spark, data_dir, "delete"))
+
+
 def file_calls(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
     """The housekeeping calls of one kind: 'check', 'delete' or 'lookup'."""
     calls = read_table(spark, data_dir, "file_calls")

@@ -23,7 +23,7 @@ def check_files(chunks: DataFrame, calls: DataFrame) -> DataFrame:
         .agg(F.expr("count(*) AS chunk_count"), F.expr("min(ingested_at) AS ingested_at"))
     )
     answers = asked.derive(stored, ingested_at=8 * asked.rows)
-    return lookup_join(asked.frame, answers, ["file_hash"], "left", spread_by=["call_id"]).selectExpr(
+    return lookup_join(asked.frame, answers, "file_hash", "left", spread_by="call_id").selectExpr(
         "call_id",
         "file_hash",
         "chunk_count IS NOT NULL AS is_ingested",
@@ -33,13 +33,14 @@ def check_files(chunks: DataFrame, calls: DataFrame) -> DataFrame:
 
 
 def inbox_overview(chunks: DataFrame, inbox: DataFrame) -> DataFrame:
-    """The pending files, whether each ``is_ingested``, and how many ``copies`` of it are pending."""
+    """The pending files, whether each ``is_ingested``, and how many ``copies`` are pending."""
     listing = materialize(scan_inbox(inbox).drop("content", "modified_at"))
     hashes = measure(listing.groupBy("file_hash").agg(F.count("*").alias("copies")))
     stored = narrowed_to(chunks.select("file_hash"), hashes.select("file_hash"))
     known = stored.distinct().selectExpr("*", "true AS is_ingested")
-    marked = hashes.derive(hashes.frame.join(known, "file_hash", "left"), is_ingested=8 * hashes.rows)
-    return lookup_join(listing, marked, ["file_hash"], spread_by=["file_path"]).selectExpr(
+    flagged = hashes.frame.join(known, "file_hash", "left")
+    marked = hashes.derive(flagged, is_ingested=8 * hashes.rows)
+    return lookup_join(listing, marked, "file_hash", spread_by="file_path").selectExpr(
         *listing.columns, "coalesce(is_ingested, false) AS is_ingested", "copies"
     )
 
@@ -61,7 +62,7 @@ def file_catalog(chunks: DataFrame) -> DataFrame:
     )
     places = owned.select("id", "file_hash", "chunk_index")
     present = (
-        lookup_join(places, files.select("file_hash", "total_chunks"), ["file_hash"], spread_by=["id"])
+        lookup_join(places, files.select("file_hash", "total_chunks"), "file_hash", spread_by="id")
         .where("chunk_index >= 0 AND chunk_index < total_chunks")
         .groupBy("file_hash")
         .agg(F.count_distinct("chunk_index").alias("present"))
@@ -92,7 +93,7 @@ def reconcile_processed(
         expected.select("content_hash"),
     )
     counts = (
-        lookup_join(expected.frame, owners, ["content_hash"], "left", spread_by=["file_hash"])
+        lookup_join(expected.frame, owners, "content_hash", "left", spread_by="file_hash")
         .groupBy(*_READING)
         .agg(
             F.expr("count_if(owner = file_hash) AS own_chunks"),
@@ -107,8 +108,9 @@ def reconcile_processed(
              WHEN own_chunks + borrowed_chunks = 0 THEN 'absent'
              ELSE 'partial'
         END AS verdict"""
+    listing = files.select("file_path", *_READING)
     return (
-        lookup_join(files.select("file_path", *_READING), counts, _READING, "left", spread_by=["file_path"])
+        lookup_join(listing, counts, _READING, "left", spread_by="file_path")
         .fillna(0, numbers)
         .selectExpr("file_path", "file_hash", *numbers, verdict)
     )
@@ -124,20 +126,21 @@ def delete_impact(
     """The other processed files that would lose shared chunks if the calls' files were deleted."""
     doomed = measure(calls.select("file_hash").dropna().distinct())
     staying = lookup_join(
-        scan_inbox(inbox, PROCESSED), doomed, ["file_hash"], "anti", spread_by=["file_path"]
+        scan_inbox(inbox, PROCESSED), doomed, "file_hash", "anti", spread_by="file_path"
     )
     needed = _distinct_chunks(extract_distinct_texts(staying, pdf), chunking).frame
-    vanishing = lookup_join(
-        chunks.select("id", "content_hash", "file_hash"), doomed, ["file_hash"], "semi", spread_by=["id"]
-    ).selectExpr("content_hash", "file_hash AS deleted_hash")
+    owned = chunks.select("id", "content_hash", "file_hash")
+    vanishing = lookup_join(owned, doomed, "file_hash", "semi", spread_by="id").selectExpr(
+        "content_hash", "file_hash AS deleted_hash"
+    )
     losses = (
-        lookup_join(needed, vanishing, ["content_hash"], spread_by=["file_hash"])
+        lookup_join(needed, vanishing, "content_hash", spread_by="file_hash")
         .groupBy(*_READING, "deleted_hash")
         .agg(F.count("*").alias("lost_chunks"))
         .join(needed.groupBy(*_READING).agg(F.count("*").alias("file_chunks")), _READING)
     )
     return lookup_join(
-        staying.select("file_path", *_READING), losses, _READING, spread_by=["file_path"]
+        staying.select("file_path", *_READING), losses, _READING, spread_by="file_path"
     ).drop(*_READING)
 
 
@@ -156,15 +159,18 @@ def linked_groups(
         .agg(F.min("file_hash").alias("hub"), F.count("*").alias("holders"))
         .where("holders > 1")
     )
-    linked = lookup_join(held, hubs, ["content_hash"], "left", spread_by=["file_hash"])
+    linked = lookup_join(held, hubs, "content_hash", "left", spread_by="file_hash")
     edges = linked.where("file_hash != hub").selectExpr("file_hash AS a", "hub AS b")
+    components = connected_components(edges).withColumnRenamed("node", "file_hash")
     files = materialize(
         linked.groupBy("file_hash")
         .agg(F.count("hub").alias("shared_chunks"))
-        .join(connected_components(edges).withColumnRenamed("node", "file_hash"), "file_hash", "left")
+        .join(components, "file_hash", "left")
+    )
+    groups = files.groupBy("component").agg(
+        F.min("file_hash").alias("lowest"), F.count("*").alias("size")
     )
-    groups = files.groupBy("component").agg(F.min("file_hash").alias("lowest"), F.count("*").alias("size"))
-    return lookup_join(files, groups, ["component"], "left", spread_by=["file_hash"]).selectExpr(
+    return lookup_join(files, groups, "component", "left", spread_by="file_hash").selectExpr(
         "file_hash",
         "coalesce(lowest, file_hash) AS group_hash",
         "coalesce(size, 1) AS group_size",

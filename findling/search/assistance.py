@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from findling.functions.analysis import query_terms
 from findling.operators.analysis import partial_word_counts, with_analysed_text
 from findling.operators.joins import lookup_join, unknown_rows
-from findling.operators.shaping import top_per
+from findling.operators.shaping import computed_once, top_per
 from findling.operators.sizing import materialize, measure, spread
 from findling.search.fulltext import text_matches, with_term_counts, with_terms
 
@@ -54,7 +54,7 @@ def word_suggestions(
     frequencies = stored.groupBy("trigram").agg(F.count("*").alias("frequency"))
     spare = f"ceil({min_similarity}BD * size(rarest_first)) - 1"
     probes = (
-        lookup_join(unknown, frequencies, ["trigram"], "left", spread_by=["query_word"])
+        lookup_join(unknown, frequencies, "trigram", "left", spread_by="query_word")
         .groupBy("query_word")
         .agg(F.expr("sort_array(collect_list(struct(frequency, trigram))).trigram AS rarest_first"))
         .selectExpr(
@@ -62,8 +62,8 @@ def word_suggestions(
         )
     )
     alike = (
-        lookup_join(stored, probes, ["trigram"], spread_by=["word"])
-        .withColumn("shared", F.array_intersect("rarest_first", "trigrams"))
+        lookup_join(stored, probes, "trigram", spread_by="word")
+        .withColumn("shared", computed_once(F.array_intersect("rarest_first", "trigrams")))
         .where("trigram = get(shared, 0)")
         .selectExpr(
             "query_word",

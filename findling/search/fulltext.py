@@ -7,7 +7,7 @@ from findling.functions.analysis import query_terms
 from findling.functions.ranking import holds_all_sql, text_rank_sql
 from findling.operators.analysis import with_analysed_text
 from findling.operators.joins import lookup_join
-from findling.operators.shaping import first_per
+from findling.operators.shaping import computed_once, first_per
 from findling.operators.sizing import Sized, materialize, spread
 from findling.search.requests import HIT_COLUMNS, SearchBatch, prepare_requests, with_chunk_columns
 
@@ -61,7 +61,7 @@ def text_matches(chunks: DataFrame, searches: Sized, *columns: str) -> DataFrame
         anchored = searches.frame
     elif searches.rows <= _FEW_SEARCHES and searches.fits_broadcast:
         longest = "array_max(transform(terms, term -> struct(length(term), term AS term))).term"
-        anchored = searches.frame.withColumn("anchor", F.explode(F.array(F.expr(longest))))
+        anchored = searches.frame.withColumn("anchor", computed_once(F.expr(longest)))
     else:
         texts = materialize(texts)
         anchored = _with_rarest_anchor(searches, texts)
@@ -71,7 +71,7 @@ def text_matches(chunks: DataFrame, searches: Sized, *columns: str) -> DataFrame
         side = searches.derive(anchored).for_join()
         candidates = texts.select("*", each_lexeme).join(side, "anchor")
     else:
-        pairs = lookup_join(texts.select("id", each_lexeme), anchored, ["anchor"], spread_by=["id"])
+        pairs = lookup_join(texts.select("id", each_lexeme), anchored, "anchor", spread_by="id")
         candidates = pairs.join(texts, "id")
     if filtered:
         candidates = candidates.where("filter_category IS NULL OR filter_category = category")
@@ -85,15 +85,16 @@ def with_text_rank(matches: DataFrame) -> DataFrame:
 
 def with_term_counts(searches: Sized, chunks: DataFrame) -> DataFrame:
     """One row per search and ``lexeme`` of its terms, with the ``chunk_count`` of that lexeme."""
-    terms = searches.frame.withColumn("lexeme", F.explode_outer("terms")).where("lexeme IS NOT NULL")
-    lexemes = with_analysed_text(chunks).selectExpr("id", "explode(map_keys(content_tsv)) AS lexeme")
+    terms = searches.frame.withColumn("lexeme", F.explode_outer("terms")).dropna(subset="lexeme")
+    texts = with_analysed_text(chunks)
+    lexemes = texts.selectExpr("id", "explode(map_keys(content_tsv)) AS lexeme")
     wanted = terms.select("lexeme").distinct()
     counts = (
-        lookup_join(lexemes, wanted, ["lexeme"], "semi", spread_by=["id"])
+        lookup_join(lexemes, wanted, "lexeme", "semi", spread_by="id")
         .groupBy("lexeme")
         .agg(F.count("*").alias("chunk_count"))
     )
-    counted = lookup_join(terms, counts, ["lexeme"], "left", spread_by=["request_id"])
+    counted = lookup_join(terms, counts, "lexeme", "left", spread_by="request_id")
     return counted.fillna(0, "chunk_count")
 
 

@@ -93,9 +93,8 @@ class RequestBlock:
         )
 
     def _cut(self, hits: pa.Table) -> pa.Table:
-        ranked = hits.sort_by(
-            [("request", "ascending"), ("similarity", "descending"), (self._columns[0], "ascending")]
-        )
+        order = {"request": "ascending", "similarity": "descending", self._columns[0]: "ascending"}
+        ranked = hits.sort_by(list(order.items()))
         request = ranked["request"].to_numpy()
         place = np.arange(len(request)) - np.searchsorted(request, request)
         return ranked.filter(place < self._limits[request])

@@ -35,10 +35,13 @@ def scan_for_patterns(chunks: DataFrame, patterns: Sized, *columns: str) -> Data
         for batch in batches:
             lowered = lower_case(batch["content"])
             for pattern in asked:
-                text = pattern["like_pattern"]
-                test = (text.lower(), lowered) if pattern["ignore_case"] else (text, batch["content"])
-                found = batch.select(["id", *columns]).filter(fits(*test))
-                yield found.add_column(0, "pattern_id", pa.repeat(pattern["pattern_id"], len(found)))
+                if pattern["ignore_case"]:
+                    fitting = fits(pattern["like_pattern"].lower(), lowered)
+                else:
+                    fitting = fits(pattern["like_pattern"], batch["content"])
+                found = batch.select(["id", *columns]).filter(fitting)
+                pattern_ids = pa.repeat(pattern["pattern_id"], len(found))
+                yield found.add_column(0, "pattern_id", pattern_ids)
 
     texts = spread(chunks.select(*dict.fromkeys(["id", "content", *columns])))
     return score_blocks(texts, patterns, scan, _match_schema(chunks, columns))
@@ -50,7 +53,9 @@ def recheck(chunks: DataFrame, candidates: Sized, patterns: Sized, *columns: str
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ordered = batch.sort_by("pattern_id")
-            _, starts, counts = np.unique(ordered["pattern_id"], return_index=True, return_counts=True)
+            _, starts, counts = np.unique(
+                ordered["pattern_id"], return_index=True, return_counts=True
+            )
             for pairs in map(ordered.slice, starts, counts):
                 pattern, texts = pairs["like_pattern"][0].as_py(), pairs["content"]
                 if pairs["ignore_case"][0].as_py():

@@ -71,7 +71,7 @@ class SearchBatch(Sized):
             frame=widened,
             max_limit=min(self.max_limit * factor, largest),
             filtered_columns=tuple(name for name in self.filtered_columns if name == "category"),
-            shared_filters={k: value for k, value in self.shared_filters.items() if k == "category"},
+            shared_filters={k: v for k, v in self.shared_filters.items() if k == "category"},
         )
 
 
@@ -154,8 +154,8 @@ def answer_once_each(requests: DataFrame, answer: Callable[[DataFrame], DataFram
     return lookup_join(
         signed.select("request_id", "signature").distinct(),
         shared.drop("request_id"),
-        ["signature"],
-        spread_by=["request_id"],
+        "signature",
+        spread_by="request_id",
     ).drop("signature")
 
 

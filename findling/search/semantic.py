@@ -84,7 +84,7 @@ def with_context(
         "file_hash", "explode(array(chunk_index - 1L, chunk_index + 1L)) AS chunk_index"
     )
     nearby = lookup_join(
-        chunks.select("id", "content", *place), wanted.distinct(), place, "semi", spread_by=["id"]
+        chunks.select("id", "content", *place), wanted.distinct(), place, "semi", spread_by="id"
     )
     neighbours = measure(first_per(nearby, place, ["id"])).for_join()
 
@@ -100,7 +100,10 @@ def with_context(
         located.join(beside(-1, "before"), place, "left")
         .join(beside(1, "after"), place, "left")
         .selectExpr(
-            *hits.columns, "before.id AS previous_id", "after.id AS next_id", f"{passage} AS passage"
+            *hits.columns,
+            "before.id AS previous_id",
+            "after.id AS next_id",
+            f"{passage} AS passage",
         )
     )
 

@@ -87,7 +87,7 @@ def extract_text(files: DataFrame, extractor: PdfExtractor = PdfExtractor()) ->
 
 
 def extract_distinct_texts(files: DataFrame, extractor: PdfExtractor = PdfExtractor()) -> DataFrame:
-    """As ``extract_text``, but one row per ``file_hash`` and type, however many copies there are."""
+    """As ``extract_text``, but once per ``file_hash`` and type, however many copies there are."""
     contents = files.select("file_hash", "source_type", "file_path", "content")
     distinct = first_per(contents, ["file_hash", "source_type"], ["file_path"])
     return extract_text(distinct, extractor).drop("pages")

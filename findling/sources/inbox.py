@@ -35,7 +35,8 @@ _FILE = pa.schema([*_LISTED, ("content", pa.binary())])
 def scan_inbox(inbox: DataFrame, folder: str = PENDING) -> DataFrame:
     """The files of supported types under ``folder``, with their name, type and SHA-256."""
     name = "substring_index(file_path, '/', -1)"
-    lowered = f"translate(substring_index({name}, '.', -1), '{ascii_uppercase}', '{ascii_lowercase}')"
+    suffix = "substring_index(file_path, '.', -1)"
+    lowered = f"translate({suffix}, '{ascii_uppercase}', '{ascii_lowercase}')"
     extension = f"if(contains({name}, '.'), {lowered}, NULL)"
     return (
         inbox.where(F.col("file_path").startswith(folder))

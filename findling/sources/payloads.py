@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from findling import schemas
 from findling.functions.text import is_blank, sha256, too_long
 from findling.functions.times import instant_in_utc
+from findling.operators.shaping import computed_once
 from findling.settings import UNKNOWN_TYPE
 
 _STRICT_JSON = {
@@ -31,9 +32,8 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
     """
     document = F.from_json("body", f"{schemas.PAYLOAD_BODY}, unparsed string", _STRICT_JSON)
     well_formed = f"{_IS_ONE_OBJECT} AND document IS NOT NULL AND document.unparsed IS NULL"
-    # Unnesting makes Spark parse each body once and against the whole schema. Left to prune the
-    # schema to the columns in use, it would overlook a wrong shape in the others.
-    fields = payloads.withColumn("document", F.explode(F.array(document))).selectExpr(
+    # Left to prune the schema to the fields in use, Spark would overlook a wrong shape in others.
+    fields = payloads.withColumn("document", computed_once(document)).selectExpr(
         "payload_id",
         "received_at",
         "body",

@@ -24,6 +24,12 @@ class Folder:
         self._files.mkdirs(self._path)
         self._files.deleteOnExit(self._path)
 
+    def find(self, pattern: str) -> list[str]:
+        """The paths that fit a glob, relative to this folder."""
+        depth = pattern.count("/") + 1
+        found = self._files.globStatus(self._child(pattern)) or []
+        return ["/".join(entry.getPath().toString().split("/")[-depth:]) for entry in found]
+
     def read_last(self, pattern: str) -> str | None:
         """The text of the file whose name sorts last among those that fit the glob, if any."""
         found = self._files.globStatus(self._child(pattern))

@@ -115,7 +115,7 @@ class ChunkStore:
         """Remove the chunks that equal some row of ``doomed`` in all of its columns."""
         with self.warehouse.transaction():
             if indexes := self._built_indexes():
-                going = lookup_join(self.chunks(), doomed, doomed.columns, "semi", spread_by=["id"])
+                going = lookup_join(self.chunks(), doomed, doomed.columns, "semi", spread_by="id")
                 for index in indexes:
                     index.remove(going.select("id"))
             self._remove_rows(doomed)
@@ -133,14 +133,16 @@ class ChunkStore:
         """Rewrite the store into well-sized files, sorted so that a lookup by hash skips most."""
 
         def by_file(chunks: DataFrame) -> DataFrame:
-            files = task_count(self.spark, chunks.count(), _FEWEST_CHUNKS_PER_FILE, _MOST_CHUNKS_PER_FILE)
+            count = chunks.count()
+            files = task_count(self.spark, count, _FEWEST_CHUNKS_PER_FILE, _MOST_CHUNKS_PER_FILE)
             place = ["file_hash", "chunk_index", "id"]
             return chunks.repartitionByRange(files, *place).sortWithinPartitions(*place)
 
         return self.rewrite(by_file)
 
     def _write(self, chunks: DataFrame) -> Written:
-        written = self.create().warehouse.append(CHUNKS, with_analysed_text(chunks), last_id="max(id)")
+        self.create()
+        written = self.warehouse.append(CHUNKS, with_analysed_text(chunks), last_id="max(id)")
         if written.rows:
             self._reserve_ids(written.metrics["last_id"])
             for index in self._built_indexes():

@@ -110,7 +110,7 @@ class Warehouse:
         return rows.drop("batch")
 
     def link(self, table: Table, path: str) -> None:
-        """Make existing Parquet data the content of a table, without copying or ever changing it."""
+        """Make existing Parquet data the content of a table, without copying or changing it."""
         with self.transaction():
             self.clear(table)
             self._draft["tables"][table.name] = {"batches": [Folder(self.spark, path).uri]}
@@ -126,7 +126,8 @@ class Warehouse:
             results = seen.get
             if results["rows"]:
                 self._draft["writes"] += 1
-                self._draft["tables"].setdefault(table.name, {"batches": []})["batches"].append(batch)
+                state = self._draft["tables"].setdefault(table.name, {"batches": []})
+                state["batches"].append(batch)
         written = self._scan(table, [batch] if results["rows"] else []).drop("batch")
         return Written(written, results["rows"], results)
 
@@ -142,7 +143,8 @@ class Warehouse:
         with self.transaction():
             if self.has_files(table):
                 rows = materialize(rows)
-                self.remove(table, known_rows(rows.select(*table.key), self.read(table), *table.key))
+                replaced = known_rows(rows.select(*table.key), self.read(table), *table.key)
+                self.remove(table, replaced)
             return self.append(table, rows)
 
     def replace(self, table: Table, rows: DataFrame) -> Written:
@@ -175,6 +177,16 @@ class Warehouse:
             if self._outgrows_broadcast(state):
                 self.replace(table, self.read(table))
 
+    def obsolete_batches(self) -> list[str]:
+        """The batch folders that no table uses any more, or that a stopped job never committed.
+
+        They can be deleted to free their space and erase removed rows, while no job is running.
+        """
+        tables = self._manifest()["tables"]
+        used = {f"{name}/{batch}" for name in tables for batch in tables[name]["batches"]}
+        written = Folder(self.spark, self.path).find("*/batch=*")
+        return [f"{self.path}/{batch}" for batch in written if batch not in used]
+
     @property
     def _draft(self) -> dict | None:
         """The manifest of the open transaction, which a stream's thread keeps to itself."""

@@ -51,7 +51,9 @@ def append_chunk_stream(
     )
 
 
-def delete_file_stream(store: ChunkStore, calls: DataFrame, every: str | None = None) -> StreamingQuery:
+def delete_file_stream(
+    store: ChunkStore, calls: DataFrame, every: str | None = None
+) -> StreamingQuery:
     """Delete the files that arriving calls name, and record what each file lost."""
     return for_each_batch(
         calls, store.warehouse, "deletes", lambda batch: delete_files(store, batch), every

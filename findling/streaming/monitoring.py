@@ -25,11 +25,15 @@ _SEEN_FILES = Table(
     "seen_files", "source_type string, file_hash string", key=("source_type", "file_hash")
 )
 _SEEN_PAYLOADS = Table(
-    "seen_payloads", "payload_id bigint, hour_start timestamp_ntz, reason string", key=("payload_id",)
+    "seen_payloads",
+    "payload_id bigint, hour_start timestamp_ntz, reason string",
+    key=("payload_id",),
 )
 
 
-def summary_stream(reports: Warehouse, chunks: DataFrame, every: str | None = None) -> StreamingQuery:
+def summary_stream(
+    reports: Warehouse, chunks: DataFrame, every: str | None = None
+) -> StreamingQuery:
     """Keep the exact numbers of chunks and files per file type current as chunks are added."""
 
     def update(batch: DataFrame) -> None:
@@ -50,7 +54,9 @@ def summary_stream(reports: Warehouse, chunks: DataFrame, every: str | None = No
     return for_each_batch(chunks, reports, "summary", update, every)
 
 
-def traffic_stream(reports: Warehouse, payloads: DataFrame, every: str | None = None) -> StreamingQuery:
+def traffic_stream(
+    reports: Warehouse, payloads: DataFrame, every: str | None = None
+) -> StreamingQuery:
     """Count deliveries and distinct payloads by the hour. A late row corrects its own hour."""
 
     def update(batch: DataFrame) -> None:

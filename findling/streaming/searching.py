@@ -44,7 +44,8 @@ def answer_search_stream(
         return with_chunk_columns(hits, chunks, "source_file")
 
     def answer(batch: DataFrame) -> None:
-        fresh = results.append_new(_ANSWERED_CALLS, conform(batch, _ANSWERED_CALLS.schema).distinct())
+        distinct = conform(batch, _ANSWERED_CALLS.schema).distinct()
+        fresh = results.append_new(_ANSWERED_CALLS, distinct)
         hits = answer_once_each(fresh.frame.withColumnRenamed("search_id", "request_id"), search)
         results.append(SEARCH_HITS, hits.withColumnRenamed("request_id", "search_id"))
 

@@ -105,7 +105,7 @@ def pdf_extract(data_dir):
     for file in table(data_dir, "inbox_files"):
         if file["file_path"].lower().endswith(".pdf"):
             text, pages = rules.read_pdf(file["content"]) or (None, None)
-            yield {"file_path": file["file_path"], "ok": text is not None, "text": text, "pages": pages}
+            yield file | {"ok": text is not None, "text": text, "pages": pages}
 
 
 def payload_parse(data_dir):
@@ -140,7 +140,8 @@ def embed_with_served_model(data_dir):
         {"kind": "question", "id": request["request_id"], "embedding": request["query_embedding"]}
         for request in embed_queries(data_dir, "search_requests")
     ]
-    return [{"kind": "chunk", "model": "dry-run"} | row for row in embed_chunks(data_dir) + questions]
+    rows = embed_chunks(data_dir) + questions
+    return [{"kind": "chunk", "model": "dry-run"} | row for row in rows]
 
 
 def text_analyze(data_dir):
@@ -257,11 +258,23 @@ def stream_file_deletes(data_dir):
     return after_deletes(data_dir, stored(data_dir))
 
 
+def restore_after_delete(data_dir):
+    deleted = doomed(data_dir) & values(stored(data_dir), "file_hash")
+    return ingest(judged(data_dir, deleted, "processed/"), stream_file_deletes(data_dir))
+
+
+def compact_store(data_dir):
+    chunks = after_deletes(data_dir, stored(data_dir) + chunk_append(data_dir))
+    return [chunk | {"lexeme_count": len(rules.analyse(chunk["content"]))} for chunk in chunks]
+
+
 def purge_superseded_versions(data_dir):
     for path, chunks in grouped(stored(data_dir), "source_path").items():
         versions = grouped(chunks, "file_hash")
-        times = {h: max(values(v, "ingested_at"), default=datetime.min) for h, v in versions.items()}
-        by_age = sorted((times[file_hash], file_hash) for file_hash in values(chunks, "file_hash"))
+        by_age = sorted(
+            (max(values(versions[file_hash], "ingested_at"), default=datetime.min), file_hash)
+            for file_hash in values(chunks, "file_hash")
+        )
         for _, old in by_age[:-1] if path is not None else []:
             yield {
                 "source_path": path,
@@ -302,5 +315,5 @@ def replay_store_changes(data_dir):
         if "insert_id" in change:
             store.setdefault(change["content_hash"], change)
         elif change["file_hash"] is not None:
-            store = {key: row for key, row in store.items() if row["file_hash"] != change["file_hash"]}
+            store = {h: row for h, row in store.items() if row["file_hash"] != change["file_hash"]}
     return store.values()

@@ -144,7 +144,8 @@ def delete_impact_preview(data_dir):
         needed = set() if file["file_hash"] in gone else hashes_in(file)
         for deleted, lost in Counter(map(owner.get, needed)).items():
             if deleted in gone:
-                yield file | {"deleted_hash": deleted, "lost_chunks": lost, "file_chunks": len(needed)}
+                counts = {"lost_chunks": lost, "file_chunks": len(needed)}
+                yield file | {"deleted_hash": deleted} | counts
 
 
 def linked_file_groups(data_dir):
@@ -198,4 +199,5 @@ def trigram_index_build(data_dir):
         for trigram in {text[start : start + 3] for start in range(len(text) - 2)}:
             holders.setdefault(trigram, []).append(chunk["id"])
     for trigram, ids in holders.items():
-        yield {"trigram": trigram, "chunk_count": len(ids), "first_id": min(ids), "last_id": max(ids)}
+        span = {"first_id": min(ids), "last_id": max(ids)}
+        yield {"trigram": trigram, "chunk_count": len(ids)} | span

@@ -174,7 +174,9 @@ def read_pdf(data):
         stream = data[header.end() : header.end() + int(header[1])]
         lines = re.findall(rb"^\((.*)\) Tj", zlib.decompress(stream) if header[2] else stream, re.M)
         text = re.sub(
-            rb"\\(\d{3})|\\(.)", lambda found: found[2] or bytes([int(found[1], 8)]), b"\n".join(lines)
+            rb"\\(\d{3})|\\(.)",
+            lambda found: found[2] or bytes([int(found[1], 8)]),
+            b"\n".join(lines),
         )
         pages.append(text.decode("cp1252"))
     text = "\n\n".join(pages)

@@ -99,8 +99,8 @@ def fused(candidates, request):
 def hits_by_percent(data_dir, request):
     candidates = corpus(data_dir).candidates(request)
     return {
-        percent: ranked(request, fused(candidates, {"vector_weight": percent / 100}), "combined_score")
-        for percent in PERCENTS
+        share: ranked(request, fused(candidates, {"vector_weight": share / 100}), "combined_score")
+        for share in PERCENTS
     }
 
 
@@ -166,7 +166,8 @@ def sql_search_functions(data_dir):
 
 def search_after_ingest(data_dir):
     after = Corpus(stored(data_dir) + ingestion.ingest_payloads(data_dir), "content_hash")
-    return [hit | {"is_new": "id" not in hit} for hit in answers(after.fulltext, requests(data_dir))]
+    hits = answers(after.fulltext, requests(data_dir))
+    return [hit | {"is_new": "id" not in hit} for hit in hits]
 
 
 def search_after_delete(data_dir):
@@ -182,7 +183,8 @@ def search_with_context(data_dir):
         )
         first, *later = (chunk["content"] for chunk in (before, hit, after) if chunk)
         passage = first + "".join(content[320:] for content in later)
-        yield hit | {"previous_id": before.get("id"), "next_id": after.get("id"), "passage": passage}
+        neighbours = {"previous_id": before.get("id"), "next_id": after.get("id")}
+        yield hit | neighbours | {"passage": passage}
 
 
 def file_level_search(data_dir):
@@ -242,7 +244,7 @@ def trigram_search(data_dir):
 def postings_search(data_dir):
     for request in requests(data_dir):
         for chunk in corpus(data_dir).matching(request):
-            spots = [rules.analyse(chunk["content"])[t] for t in rules.analyse(request["search_text"])]
+            spots = map(rules.analyse(chunk["content"]).get, rules.analyse(request["search_text"]))
             yield request | chunk | {"occurrences": sum(map(len, spots))}
 
 
@@ -255,7 +257,8 @@ def search_facets(data_dir):
                 facets.setdefault(facet, []).append(chunk)
         for (facet, value), chunks in facets.items():
             if value is not None:
-                counts = {"chunk_count": len(chunks), "file_count": len(values(chunks, "file_hash"))}
+                files = values(chunks, "file_hash")
+                counts = {"chunk_count": len(chunks), "file_count": len(files)}
                 yield request | {"facet": facet, "facet_value": value} | counts
 
 
@@ -282,7 +285,7 @@ def fuzzy_word_suggestions(data_dir):
 
 def unanswered_searches(data_dir):
     known = values(ingestion.text_analyze(data_dir), "lexeme")
-    searches = [call | {"terms": " ".join(call["terms"])} for call in ingestion.query_terms(data_dir)]
+    searches = [c | {"terms": " ".join(c["terms"])} for c in ingestion.query_terms(data_dir)]
     for terms, same in grouped(searches, "terms").items():
         if terms and not corpus(data_dir).matching(pick(same[0], "search_text")):
             yield {

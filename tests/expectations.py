@@ -156,7 +156,8 @@ def _assert_true_hits(rows, chunks, asked, asker="request_id"):
     for request_id, hits in grouped(rows, asker).items():
         [request] = by_id[request_id]
         cosines = chunks.cosines(request["query_embedding"])
-        assert_same_rows(hits, slow_search.ranked(request, hits, "similarity", key), [key, "hit_rank"])
+        in_order = slow_search.ranked(request, hits, "similarity", key)
+        assert_same_rows(hits, in_order, [key, "hit_rank"])
         for hit in hits:
             index = index_of[hit[key]]
             assert hit["similarity"] == pytest.approx(cosines[index], abs=1e-9)
@@ -218,7 +219,10 @@ def _recall_grows_to_one(rows, data_dir):
 def _graph_has_most_links(rows, data_dir):
     chunks = corpus(data_dir)
     options = {"result_limit": 16, "min_similarity": -1}
-    asked = [options | {"request_id": c["id"], "query_embedding": c["embedding"]} for c in chunks.embedded]
+    asked = [
+        options | {"request_id": chunk["id"], "query_embedding": chunk["embedding"]}
+        for chunk in chunks.embedded
+    ]
     links = [
         row | {"request_id": row["id"], "id": row["neighbor_id"], "hit_rank": row["neighbor_rank"]}
         for row in rows

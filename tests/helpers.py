@@ -71,7 +71,8 @@ def assert_same_rows(actual, expected, columns):
     exact = [index for index, column in enumerate(columns) if column not in scores]
     for found, wanted in zip(in_order(actual), in_order(expected), strict=False):
         if found != wanted:
-            assert found == [pytest.approx(v, abs=2e-9) if isinstance(v, float) else v for v in wanted]
+            close = [pytest.approx(v, abs=2e-9) if isinstance(v, float) else v for v in wanted]
+            assert found == close
     assert len(actual) == len(expected)
 
 
@@ -99,9 +100,10 @@ def make_pdf(pages, compress=False, trailer=b""):
     ]
     for page in pages:
         stream = page if isinstance(page, bytes) else _shown(page)
-        stream, filters = (zlib.compress(stream), b" /Filter /FlateDecode") if compress else (stream, b"")
+        stream = zlib.compress(stream) if compress else stream
+        header = b"<< /Length %d%s >>" % (len(stream), b" /Filter /FlateDecode" * compress)
         objects.append(b"<< /Type /Page /Parent 2 0 R /Contents %d 0 R >>" % (len(objects) + 2))
-        objects.append(b"<< /Length %d%s >>\nstream\n%s\nendstream" % (len(stream), filters, stream))
+        objects.append(b"%s\nstream\n%s\nendstream" % (header, stream))
     body = b"".join(b"%d 0 obj\n%s\nendobj\n" % numbered for numbered in enumerate(objects, 1))
     return b"%PDF-1.4\n" + body + b"trailer\n<< /Root 1 0 R" + trailer + b" >>\n%%EOF\n"
 

@@ -1,4 +1,4 @@
-"""A small knowledge base full of odd rows. All its texts, files and bodies are made up for tests."""
+"""A small knowledge base full of odd rows. Its texts, files and bodies are made up for tests."""
 
 import json
 import random
@@ -87,7 +87,10 @@ def _stored_file(seed, length=1500, **overrides):
         "tags": [subject(seed), f"stufe{seed % 2}"],
     }
     return [
-        piece | shared | {"embedding": vector(seed, n), "ingested_at": at(-700 * seed + 400 * n)} | overrides
+        piece
+        | shared
+        | {"embedding": vector(seed, n), "ingested_at": at(-700 * seed + 400 * n)}
+        | overrides
         for n, piece in enumerate(cut(text))
     ]
 
@@ -209,9 +212,11 @@ def _file_calls():
     calls = [("check", 0, file_hash, None) for file_hash in hashes]
     calls += [("delete", minute, sha256(file), None) for minute, file in deletes]
     calls += [("delete", 1, None, None), ("delete", 1, big.upper(), None), ("Delete", 1, big, None)]
-    calls += [("lookup", 0, h, name) for h in hashes[3:] for name in (None, "notiz3.md", "notiz3.md")]
+    names = (None, "notiz3.md", "notiz3.md")
+    calls += [("lookup", 0, file_hash, name) for file_hash in hashes[3:] for name in names]
     rows = [
-        {"call_id": n, "call_kind": kind, "called_at": at(minute), "file_hash": h, "source_file": name}
+        {"call_id": n, "call_kind": kind, "called_at": at(minute)}
+        | {"file_hash": h, "source_file": name}
         for n, (kind, minute, h, name) in enumerate(calls)
     ]
     return rows + rows[::3]
@@ -229,7 +234,7 @@ def _requests():
     return [
         {
             "request_id": number,
-            "search_text": _SEARCH_TEXTS[number % 4 if number < 12 else number % len(_SEARCH_TEXTS)],
+            "search_text": _SEARCH_TEXTS[number % (4 if number < 12 else len(_SEARCH_TEXTS))],
             "query_embedding": embedding,
             "result_limit": [None, 3, 12, None, 1, 2**31 - 1, None, 0, 50, -1][number % 10],
             "min_similarity": chance.choice([None, None, -1.0, 0.64]),
@@ -266,9 +271,9 @@ def _tag_requests():
     wanted = [None, [], [None], [""], ["druck"], ["Druck"], ["druck", "stufe1", "druck", None]]
     wanted += [["netz", "stufe1"], ["bau", "nirgends"]]
     return [
-        {"tag_request_id": 3 * n + offset, "tags": tags, "match_all": flag, "request_id": request_id}
+        {"tag_request_id": 3 * n + offset, "tags": tags, "match_all": flag, "request_id": saved}
         for n, tags in enumerate(wanted)
-        for offset, (flag, request_id) in enumerate([(True, 1), (False, n), (None, [None, 99][n % 2])])
+        for offset, (flag, saved) in enumerate([(True, 1), (False, n), (None, [None, 99][n % 2])])
     ]
 
 
@@ -280,7 +285,9 @@ def _labels(chunks):
             "label_id": number,
             "request_id": request_id,
             "chunk_id": chunk["id"] + (number % 50 == 0),
-            "grade": chance.choice([2, 2, 1] if chunk["category"] == subject(request_id) else [0, 7, None]),
+            "grade": chance.choice(
+                [2, 2, 1] if chunk["category"] == subject(request_id) else [0, 7, None]
+            ),
             "judged_at": at(chance.randrange(3)),
         }
         for number, (request_id, chunk) in enumerate(pairs)

@@ -81,10 +81,11 @@ def test_reported_recall_is_that_of_a_real_search(changed, requests):
 
 
 def test_lists_settle_when_a_sample_goes_first(spark, store):
-    chunks = spark.range(3000).selectExpr("id", "array(cos(id % 2 * 3 + id / 9e3), sin(id / 9e3)) AS embedding")
+    two_fans = "array(cos(id % 2 * 3 + id / 9e3), sin(id / 9e3)) AS embedding"
+    chunks = spark.range(3000).selectExpr("id", two_fans)
     with settings_of(spark, {"spark.findling.dimension": "2"}):
         store.vectors.build(chunks, lists=2)
-    sides = store.vectors.members().selectExpr("id % 2 AS side", "list_id").groupBy("side", "list_id")
+    sides = store.vectors.members().selectExpr("id % 2 AS fan", "list_id").groupBy("fan", "list_id")
     assert column_of(sides.count(), "count") == [1500, 1500]
     assert store.vectors.members([0]).count() == 1500
 

@@ -36,7 +36,7 @@ def inbox(spark, **texts):
 
 
 def outcomes(store):
-    return sorted(map(tuple, store.warehouse.read(FILE_OUTCOMES).select("file_path", "status").collect()))
+    return sorted(store.warehouse.read(FILE_OUTCOMES).select("file_path", "status").collect())
 
 
 def test_files_are_stored_and_recorded_once_despite_a_stop(spark, store):
@@ -97,7 +97,8 @@ def test_a_deleted_file_can_return_under_new_ids(spark, store):
     assert ingest_summary(store.chunks()).collect() == [(0, 0, None, None)]
 
     ingest_documents(store, documents)
-    assert len(set(column_of(store.chunks(), "id")) - set(column_of(first.frame, "id"))) == first.rows
+    new_ids = set(column_of(store.chunks(), "id")) - set(column_of(first.frame, "id"))
+    assert len(new_ids) == first.rows
 
 
 def test_backfill_changes_only_missing_vectors_and_reembedding_all(spark, store):
@@ -134,7 +135,8 @@ def test_replay_follows_long_chains_of_inserts_and_deletions(spark, tmp_path):
     def change(number):
         moment = at(chance.randrange(400) / 40)
         names = {"file_hash": chance.choice("abcd"), "source_file": "f", "call_kind": "delete"}
-        return names | {"insert_id": number, "call_id": number, "sent_at": moment, "called_at": moment}
+        times = {"sent_at": moment, "called_at": moment}
+        return names | times | {"insert_id": number, "call_id": number}
 
     tables = {
         "chunk_inserts": [change(n) | {"content": chance.choice("uuuvwxyz")} for n in range(600)],

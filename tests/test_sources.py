@@ -43,7 +43,8 @@ def test_full_reader_gives_the_text_of_each_page(monkeypatch):
 
 
 def extracted(spark, contents, extractor):
-    files = frame(spark, "name string, content binary", [{"name": n, "content": c} for n, c in contents.items()])
+    rows = [{"name": name, "content": content} for name, content in contents.items()]
+    files = frame(spark, "name string, content binary", rows)
     return {row.name: row for row in extract_pdfs(files.coalesce(1), extractor).collect()}
 
 
@@ -60,7 +61,8 @@ def test_bad_pdfs_become_error_rows(spark):
     rows = extracted(spark, contents, PdfExtractor(max_text_bytes=100))
     assert tuple(rows.pop("just fits"))[1:] == (True, "ä" * 49 + "\n\n", 2, None)
     assert len(rows) == 6
-    assert all(row.error and (row.ok, row.text, row.pages) == (False, None, None) for row in rows.values())
+    for row in rows.values():
+        assert row.error and (row.ok, row.text, row.pages) == (False, None, None)
 
 
 def test_a_reader_that_hangs_or_crashes_costs_one_file(spark):
@@ -72,7 +74,8 @@ def test_a_reader_that_hangs_or_crashes_costs_one_file(spark):
         return [data.decode()]
 
     names = ["first", "hang", "second", "crash", "third"]
-    rows = extracted(spark, {name: name.encode() for name in names}, PdfExtractor(reader, timeout=3))
+    contents = {name: name.encode() for name in names}
+    rows = extracted(spark, contents, PdfExtractor(reader, timeout=3))
     assert [rows[name].text for name in names] == ["first", None, "second", None, "third"]
     assert "3 seconds" in rows["hang"].error and "crashed" in rows["crash"].error
 
@@ -106,7 +109,8 @@ def test_a_real_folder_is_listed_completely(spark, tmp_path):
 
 
 def test_a_folder_of_bodies_is_read_as_payloads(spark, tmp_path):
-    bodies = {"a.json": b'{"content": "Text",\n "metadata": {"source_file": "a"}}', "x/b.json": b"\xff"}
+    good = b'{"content": "Text",\n "metadata": {"source_file": "a"}}'
+    bodies = {"a.json": good, "x/b.json": b"\xff"}
     root = write_files(tmp_path, bodies)
     os.utime(root / "a.json", (0, 86_400))
     parsed = parse_payloads(read_payload_folder(spark, str(root))).orderBy("received_at").collect()

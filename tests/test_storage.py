@@ -37,6 +37,8 @@ def test_a_failed_transaction_leaves_nothing_visible(spark, warehouse):
         assert ids(warehouse.read(NUMBERS)) == [1]
         raise KeyboardInterrupt
     assert (ids(warehouse.read(NUMBERS)), ids(warehouse.read(OTHERS))) == ([0, 1], [])
+    tables = [batch.split("/")[-2] for batch in warehouse.obsolete_batches()]
+    assert sorted(tables) == ["numbers_removed_by_id", "others"]
 
 
 def test_the_second_of_two_writers_fails(spark, warehouse):
