@@ -19,9 +19,10 @@ from findling.plans.payloads import ingest_payloads
 from findling.queries.catalog import RUNS
 from findling.reports.files import check_files
 from findling.reports.store import ingest_summary
+from findling.search.approximate import approximate_hits, approximate_hybrid_hits
 from findling.search.fulltext import fulltext_search
-from findling.search.hybrid import hybrid_search
-from findling.search.requests import one_request
+from findling.search.hybrid import SCORE_COLUMNS, hybrid_search
+from findling.search.requests import HIT_COLUMNS, one_request, prepare_requests, with_chunk_columns
 from findling.search.semantic import semantic_search
 from findling.search.sql_functions import register_functions
 from findling.session import build_session
@@ -106,7 +107,12 @@ def search(spark: SparkSession, args: Namespace) -> DataFrame:
         requests = one_request(spark, args.text, None, *options)
         if args.kind != "fulltext":
             requests = _embedder(spark, args).embed_queries(requests)
-    hits = _SEARCHES[args.kind](_store(spark, args).chunks(), requests)
+    store = _store(spark, args)
+    if args.indexed:
+        ranked = _indexed_hits(store, requests, args)
+        hits = with_chunk_columns(ranked, store.chunks(), *HIT_COLUMNS)
+    else:
+        hits = _SEARCHES[args.kind](store.chunks(), requests)
     return hits.orderBy("request_id", "hit_rank")
 
 
@@ -177,6 +183,16 @@ def _ingest_inbox(store: ChunkStore, args: Namespace, options: IngestOptions) ->
     return files.ingest_files(store, inbox, options, folder)
 
 
+def _indexed_hits(store: ChunkStore, requests: DataFrame, args: Namespace) -> DataFrame:
+    match args.kind:
+        case "semantic":
+            return approximate_hits(store.vectors, requests, args.probes)
+        case "fulltext":
+            return store.postings.hits(prepare_requests(requests, needs_vector=False))
+    hits = approximate_hybrid_hits(store.vectors, store.postings, requests, args.probes)
+    return hits.select("request_id", "hit_rank", "id", *SCORE_COLUMNS)
+
+
 def _report(kind: str, result: IngestResult) -> None:
     statuses = result.outcomes.groupBy("status").count().orderBy("status").collect()
     counts = "".join(f"{count} {status}, " for status, count in statuses)
@@ -285,6 +301,8 @@ def _search_arguments(parser: argparse.ArgumentParser) -> None:
     asked.add_argument("text", nargs="?")
     asked.add_argument("--requests", metavar="TABLE")
     parser.add_argument("--kind", choices=_SEARCHES, default="hybrid")
+    parser.add_argument("--indexed", action="store_true", help="use the indexes, not a scan")
+    parser.add_argument("--probes", type=int, help="vector lists to look into, if indexed")
     parser.add_argument("--limit", type=int)
     parser.add_argument("--min-similarity", type=float)
     parser.add_argument("--vector-weight", type=float)

@@ -10,8 +10,16 @@ _MAX_DISTANCE = 100
 
 
 def holds_all_sql(analysed: str, terms: str) -> str:
-    """Whether analysed text holds every one of the terms."""
-    return f"size(array_except({terms}, map_keys({analysed}))) = 0"
+    """Whether analysed text holds every one of the terms; false if there are none.
+
+    Most searches have one or two terms, which two lookups settle without building a set. Being
+    never null keeps Spark from adding a null check that would analyse the text a second time.
+    """
+    return f"""coalesce(
+        map_contains_key({analysed}, try_element_at({terms}, 1))
+        AND map_contains_key({analysed}, try_element_at({terms}, -1))
+        AND (size({terms}) <= 2 OR size(array_except({terms}, map_keys({analysed}))) = 0),
+        false)"""
 
 
 def text_rank_sql(analysed: str, terms: str) -> str:

@@ -27,8 +27,7 @@ def is_usable(column: str, dimension: int) -> Column:
 
 def usable_sql(column: str, dimension: int) -> str:
     """``is_usable`` as SQL text."""
-    has_direction = f"(array_max({column}) != 0 OR array_min({column}) != 0)"
-    return f"{_well_formed_sql(column, dimension)} AND {has_direction}"
+    return f"{_well_formed_sql(column, dimension)} AND exists({column}, x -> x != 0)"
 
 
 def cosine_sql(left: str, right: str, dimension: int) -> str:
@@ -112,11 +111,8 @@ def cosines(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 
 def _well_formed_sql(column: str, dimension: int) -> str:
-    # array_contains is null rather than false for an array that holds a null.
-    return f"""coalesce(
-        array_size({column}) = {dimension} AND NOT array_contains({column}, float('nan'))
-        AND array_min({column}) > float('-inf') AND array_max({column}) < float('inf'),
-        false)"""
+    finite = f"forall({column}, x -> abs(x) < float('inf'))"
+    return f"coalesce(array_size({column}) = {dimension} AND {finite}, false)"
 
 
 def _take(values: pa.Array, rows: np.ndarray) -> pa.Array:

@@ -6,9 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from findling.operators.shaping import is_one_of
-from findling.operators.sizing import Sized, spread
+from findling.operators.sizing import Sized, source_bytes, spread
 from findling.storage.warehouse import Table, Warehouse
 
+_BUCKETS_PER_CORE = 4
+_SMALLEST_BUCKET_BYTES = 512 * 1024
+
 
 class IndexNotBuiltError(RuntimeError):
     """An index was used before ``build``."""
@@ -56,8 +59,10 @@ class TermIndex(Index):
     term: str
 
     def build(self, chunks: DataFrame, buckets: int | None = None) -> None:
-        """Index the chunks anew. By default there are as many buckets as the cluster has cores."""
-        layout = {"buckets": buckets or self.spark.sparkContext.defaultParallelism, "removed": 0}
+        """Index the chunks anew. By default the buckets grow with the input and the cluster."""
+        most = _BUCKETS_PER_CORE * self.spark.sparkContext.defaultParallelism
+        fitting = min(most, 1 + source_bytes(chunks) // _SMALLEST_BUCKET_BYTES)
+        layout = {"buckets": buckets or fitting, "removed": 0}
         with self.warehouse.transaction():
             self.warehouse.clear(self.table)
             self.warehouse.clear(self._removed)

@@ -3,15 +3,18 @@
 import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from findling import settings
 from findling.functions.vectors import VECTORS_PER_STEP, score_slices, unit_rows, unpacked
 from findling.operators.blocks import in_slices
 from findling.operators.centroids import SUM_COLUMNS, VectorSums, mean_vectors
+from findling.operators.sizing import Sized, materialize
 
 _log = logging.getLogger(__name__)
 
@@ -24,6 +27,9 @@ _SETTLED_SHARE = 0.91
 _SETTLED_SLACK = 0.0007
 _MAX_PASSES = 50
 
+_SAMPLE_PER_LIST = 128
+_LARGEST_SAMPLE_SHARE = 0.2
+
 
 @dataclass(frozen=True)
 class Clustering:
@@ -31,6 +37,12 @@ class Clustering:
 
     pivots: np.ndarray
     centres: np.ndarray
+    sizes: np.ndarray
+
+    @classmethod
+    def around(cls, centres: np.ndarray) -> Self:
+        """Lists that have yet to gather around some centres."""
+        return cls(centres, centres, np.ones(len(centres)))
 
 
 def on_grid(units: np.ndarray) -> np.ndarray:
@@ -52,34 +64,42 @@ def nearest_of(points: np.ndarray, targets: np.ndarray) -> np.ndarray:
     return nearest
 
 
-def choose_seeds(vectors: DataFrame, count: int, directions: int, dimension: int) -> np.ndarray:
-    """Up to ``count`` vectors of different ``direction``, of which there are about ``directions``.
+def draw_directions(vectors: Sized, count: int) -> np.ndarray:
+    """Up to ``count`` vectors of different ``direction``, given the metric ``directions``.
 
-    The lowest hashes win, so the choice does not depend on the partitioning, and all but a few
-    times ``count`` of them can be ruled out before the shuffle.
+    The lowest hashes win, so the draw does not depend on the partitioning, and all but a few times
+    ``count`` of them are ruled out before the shuffle.
     """
-    share = min(1.0, (2 * count + 100) / max(directions, 1))
-    contenders = vectors.where(F.col("direction") <= int(share * 2**64) - 2**63 - 1)
+    share = min(1.0, (2 * count + 100) / max(vectors.metrics["directions"], 1))
+    contenders = vectors.frame.where(F.col("direction") <= int(share * 2**64) - 2**63 - 1)
     distinct = contenders.groupBy("direction").agg(F.min("embedding").alias("embedding"))
-    return unpacked(distinct.orderBy("direction").limit(count).toArrow()["embedding"], dimension)
+    drawn = distinct.orderBy("direction").limit(count).toArrow()
+    return unpacked(drawn["embedding"], settings.dimension(vectors.frame.sparkSession))
+
+
+def cluster(vectors: Sized, seeds: np.ndarray) -> Clustering:
+    """Let the lists settle: on a large store first on a sample, which leaves few full passes."""
+    share = _SAMPLE_PER_LIST * len(seeds) / vectors.rows
+    if share <= _LARGEST_SAMPLE_SHARE:
+        seeds = _settle(materialize(vectors.frame.sample(share, seed=0)), seeds).centres
+    return _settle(vectors.frame, seeds)
 
 
-def settle(vectors: DataFrame, centres: np.ndarray) -> Clustering:
+def _settle(vectors: DataFrame, seeds: np.ndarray) -> Clustering:
     """Move the centres to the means of their lists until hardly any vector would change lists.
 
     One pass both checks the lists of the pass before and computes the next means.
     """
-    pivots = centres
+    lists = Clustering.around(seeds)
     for done in range(_MAX_PASSES):
-        sums = _assign_and_sum(vectors, pivots, centres)
-        settled = sums["marked"].to_numpy().sum() / sums["members"].to_numpy().sum()
-        if done and settled >= _SETTLED_SHARE:
-            break
-        pivots = centres[sums["group"].to_numpy()]
-        centres = unpacked(sums["centre"], pivots.shape[1])
-    else:
-        _log.warning("The vector lists have not settled after %d passes.", _MAX_PASSES)
-    return Clustering(pivots, centres)
+        sums = _assign_and_sum(vectors, lists.pivots, lists.centres)
+        sizes = sums["members"].to_numpy()
+        if done and sums["marked"].to_numpy().sum() >= _SETTLED_SHARE * sizes.sum():
+            return lists
+        means = unpacked(sums["centre"], seeds.shape[1])
+        lists = Clustering(lists.centres[sums["group"].to_numpy()], means, sizes)
+    _log.warning("The vector lists have not settled after %d passes.", _MAX_PASSES)
+    return lists
 
 
 def _assign_and_sum(vectors: DataFrame, pivots: np.ndarray, centres: np.ndarray) -> pa.Table:

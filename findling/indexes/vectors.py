@@ -5,23 +5,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from findling import settings
-from findling.functions.vectors import (
-    VECTORS_PER_STEP,
-    to_packed,
-    unit_rows,
-    unpacked,
-    usable_rows,
-)
+from findling.functions.vectors import VECTORS_PER_STEP, to_packed, unit_rows, unpacked, usable_rows
 from findling.indexes import clustering
 from findling.indexes.base import Index
+from findling.indexes.probing import TRIAL_SEARCHES, calibrated_probes, nearest_lists
 from findling.operators.blocks import in_slices, score_lists
 from findling.operators.shaping import conform, is_one_of
-from findling.operators.sizing import Sized, materialize, measure
+from findling.operators.sizing import Sized, measure
 from findling.search.requests import SearchBatch
 from findling.search.semantic import hit_schema, nearest_kernel
 from findling.storage.warehouse import Table
@@ -29,17 +23,17 @@ from findling.storage.warehouse import Table
 # The centres are broadcast, so their number is bounded: 256 MiB at 1024 dimensions.
 MAX_LISTS = 65536
 
-# On a large store the lists first settle on a sample, which leaves few passes over all vectors.
-_SAMPLE_PER_LIST = 128
-_LARGEST_SAMPLE_SHARE = 0.2
-
-# Small lists share a folder, so that a small index does not consist of tiny files.
+# Small lists share a folder, so that a small index does not consist of tiny files. A list that is
+# larger than a part is written by several tasks.
 _VECTORS_PER_SHELF = 16384
+_VECTORS_PER_PART = 4096
 
-# The default effort. A filter thins the lists out, so a search with one probes several times more.
+# The default effort. Questions lie further from the centres than the chunks that the index was
+# calibrated on, and a filter thins the lists out.
 _MIN_PROBES = 8
+_QUESTION_FACTOR = 2
+_FILTER_FACTOR = 4
 _MEMBERS_PER_HIT = 8
-_FILTERED_PROBE_FACTOR = 4
 
 _DETAILS = "id bigint, content_hash string, category string, source_type string, tags array<string>"
 _MEMBER = f"{_DETAILS}, embedding binary, list_id int, centre_similarity double"
@@ -60,30 +54,32 @@ class VectorIndex(Index):
         """Index the chunks anew, in ``lists`` lists or else the square root of their number."""
         vectors = measure(self._packed(chunks), directions="approx_count_distinct(direction)")
         count = max(1, min(lists or math.ceil(math.sqrt(vectors.rows)), MAX_LISTS))
-        shelves = max(1, min(count, vectors.rows // _VECTORS_PER_SHELF))
+        layout = {
+            "shelves": max(1, min(count, vectors.rows // _VECTORS_PER_SHELF)),
+            "per_list": max(1, vectors.rows // count),
+            "probes": 1,
+        }
         with self.warehouse.transaction():
             self.warehouse.clear(self.table)
             self.warehouse.clear(_CENTRES)
-            self.warehouse.set_note(
-                self.table.name, {"shelves": shelves, "per_list": max(1, vectors.rows // count)}
-            )
+            self.warehouse.set_note(self.table.name, layout)
             if vectors.rows:
-                found = self._cluster(vectors, count)
-                centres = {"list_id": range(len(found.centres)), "centre": to_packed(found.centres)}
-                numbered = self.spark.createDataFrame(pa.table(centres))
-                self.warehouse.append(_CENTRES, numbered.coalesce(1))
-                self._write_lists(vectors.frame, found)
+                self._fill(vectors, count)
 
     def add(self, chunks: DataFrame) -> None:
         centres = self.centres()
         if len(centres):
-            self._write_lists(self._packed(chunks), clustering.Clustering(centres, centres))
+            self._write_lists(self._packed(chunks), clustering.Clustering.around(centres))
         else:
             self.build(chunks)
 
     def remove(self, ids: DataFrame) -> None:
         self.warehouse.remove(self.table, ids)
 
+    def probes_for_neighbors(self) -> int:
+        """How many lists held 95% of a chunk's nearest neighbours when the index was built."""
+        return self._layout()["probes"]
+
     def centres(self) -> np.ndarray:
         """The mean unit vector of each list, by ``list_id``. There are at most ``MAX_LISTS``."""
         self._layout()
@@ -102,22 +98,13 @@ class VectorIndex(Index):
     def probe(self, batch: SearchBatch, probes: int | None = None) -> SearchBatch:
         """Add ``lists``: the ``probes`` lists with the nearest centres, nearest first.
 
-        By default a request probes the square root of the number of lists, at least 8, and more if
-        it wants many hits or has a filter.
+        The default follows the calibration, and is higher for many hits and for a filter.
         """
-        centres = clustering.on_grid(unit_rows(self.centres()))
-        if probes is None:
-            usual = max(_MIN_PROBES, math.ceil(math.sqrt(len(centres))))
-            lists_per_hit = _MEMBERS_PER_HIT / self._layout()["per_list"]
-            filters = ["false", *(f"filter_{name} IS NOT NULL" for name in batch.filtered_columns)]
-            wanted = f"""greatest({usual}, ceil(result_limit * {lists_per_hit}D))
-                * if({" OR ".join(filters)}, {_FILTERED_PROBE_FACTOR}, 1)"""
-            probes = max(usual, math.ceil(batch.max_limit * lists_per_hit)) * _FILTERED_PROBE_FACTOR
-        else:
-            wanted = str(probes)
+        centres = self.centres()
+        wanted, most = self._default_probes(batch) if probes is None else (probes, probes)
         count = F.expr(f"least({wanted}, {len(centres)})")
-        lists = _nearest_lists(self.spark.sparkContext.broadcast(centres))("query_embedding", count)
-        size = (24 + 8 * min(probes, len(centres))) * batch.rows
+        lists = nearest_lists(self.spark, centres, "query_embedding", count)
+        size = (24 + 4 * min(most, len(centres))) * batch.rows
         return batch.derive(batch.frame.withColumn("lists", lists), lists=size)
 
     def hits(
@@ -128,21 +115,33 @@ class VectorIndex(Index):
 
         def searched(list_ids: list[int] | None) -> DataFrame:
             scored = ("embedding", "list_id", *batch.filtered_columns)
-            return self.members(list_ids).select(*columns, *scored)
+            return batch.within_reach(self.members(list_ids)).select(*columns, *scored)
 
         kernel = nearest_kernel(settings.dimension(self.spark), columns)
         schema = hit_schema(self.members(), columns)
         found = score_lists(searched, self.probe(batch, probes), kernel, schema)
         return batch.best(found, "similarity", tie_break)
 
-    def _cluster(self, vectors: Sized, count: int) -> clustering.Clustering:
-        directions, dimension = vectors.metrics["directions"], settings.dimension(self.spark)
-        centres = clustering.choose_seeds(vectors.frame, count, directions, dimension)
-        share = _SAMPLE_PER_LIST * count / vectors.rows
-        if share <= _LARGEST_SAMPLE_SHARE:
-            sample = materialize(vectors.frame.sample(share, seed=0))
-            centres = clustering.settle(sample, centres).centres
-        return clustering.settle(vectors.frame, centres)
+    def _default_probes(self, batch: SearchBatch) -> tuple[str, int]:
+        """SQL for the number of lists that a request probes, and its largest value."""
+        layout = self._layout()
+        usual = max(_MIN_PROBES, _QUESTION_FACTOR * layout["probes"])
+        lists_per_hit = _MEMBERS_PER_HIT / layout["per_list"]
+        filters = ["false", *(f"filter_{name} IS NOT NULL" for name in batch.filtered_columns)]
+        factor = f"if({' OR '.join(filters)}, {_FILTER_FACTOR}, 1)"
+        return (
+            f"greatest({usual}, ceil(result_limit * {lists_per_hit}D)) * {factor}",
+            max(usual, math.ceil(batch.max_limit * lists_per_hit)) * _FILTER_FACTOR,
+        )
+
+    def _fill(self, vectors: Sized, count: int) -> None:
+        drawn = clustering.draw_directions(vectors, count + TRIAL_SEARCHES)
+        found = clustering.cluster(vectors, seeds=drawn[:count])
+        centres = {"list_id": range(len(found.centres)), "centre": to_packed(found.centres)}
+        self.warehouse.append(_CENTRES, self.spark.createDataFrame(pa.table(centres)).coalesce(1))
+        self._write_lists(vectors.frame, found)
+        probes = calibrated_probes(self.members(), found.centres, drawn[-TRIAL_SEARCHES:])
+        self.warehouse.set_note(self.table.name, self._layout() | {"probes": probes})
 
     def _packed(self, chunks: DataFrame) -> DataFrame:
         dimension = settings.dimension(self.spark)
@@ -162,41 +161,29 @@ class VectorIndex(Index):
         )
 
     def _write_lists(self, vectors: DataFrame, found: clustering.Clustering) -> None:
+        parts = np.ceil(found.sizes / max(_VECTORS_PER_PART, self._layout()["per_list"]))
         shared = self.spark.sparkContext.broadcast(
-            (clustering.on_grid(unit_rows(found.pivots)), found.centres)
+            (clustering.on_grid(unit_rows(found.pivots)), found.centres, parts.astype(np.int32))
         )
 
         def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            pivots, centres = shared.value
+            pivots, centres, parts_of_list = shared.value
             for batch in in_slices(batches, VECTORS_PER_STEP):
                 units = unit_rows(unpacked(batch["embedding"], pivots.shape[1]))
                 lists = clustering.nearest_of(clustering.on_grid(units), pivots)
                 similarities = np.einsum("ij,ij->i", units, unit_rows(centres[lists]))
-                placed = batch.append_column("list_id", pa.array(lists, pa.int32()))
-                yield placed.append_column("centre_similarity", pa.array(similarities))
+                yield (
+                    batch.append_column("list_id", pa.array(lists, pa.int32()))
+                    .append_column("centre_similarity", pa.array(similarities))
+                    .append_column("parts", pa.array(parts_of_list[lists]))
+                )
 
         laid_out = (
             vectors.drop("direction")
-            .mapInArrow(place, _MEMBER)
-            .withColumn("shelf", F.expr(f"list_id % {self._layout()['shelves']}"))
-            .hint("rebalance", "list_id")
+            .mapInArrow(place, f"{_MEMBER}, parts int")
+            .selectExpr("*", f"list_id % {self._layout()['shelves']} AS shelf")
+            .selectExpr("*", "pmod(xxhash64(id), parts) AS part")
+            .hint("rebalance", "list_id", "part")
             .sortWithinPartitions("shelf", "list_id")
         )
         self.warehouse.append(self.table, laid_out)
-
-
-def _nearest_lists(centres: Broadcast):
-    @F.arrow_udf("array<int>")
-    def nearest_lists(column: pa.Array, counts: pa.Array) -> pa.Array:
-        lists = [[]] * len(column)
-        for start in range(0, len(column), VECTORS_PER_STEP):
-            some = column.slice(start, VECTORS_PER_STEP)
-            usable, vectors = usable_rows(some, centres.value.shape[1])
-            distances = -clustering.on_grid(unit_rows(vectors)) @ centres.value.T
-            for row, distance in zip(start + usable, distances, strict=True):
-                if count := counts[row].as_py():
-                    nearest = np.argpartition(distance, count - 1)[:count]
-                    lists[row] = nearest[np.lexsort((nearest, distance[nearest]))]
-        return pa.array(lists, pa.list_(pa.int32()))
-
-    return nearest_lists

@@ -26,7 +26,7 @@ def score_blocks(rows: DataFrame, probes: Sized, kernel: Kernel, schema: str) ->
     are cut into tiles of bounded size. The first column of either side must be its key.
     """
     if probes.fits_broadcast:
-        return _score_in_place(rows, probes.frame.toArrow(), kernel, schema)
+        return score_in_place(rows, probes.frame.toArrow(), kernel, schema)
     one_list = {"list_id": F.lit(0)}
     return _score_tiles(
         rows.withColumns(one_list), probes.frame.withColumns(one_list), kernel, schema
@@ -44,7 +44,7 @@ def score_lists(
     if probes.fits_broadcast:
         table = probes.frame.toArrow()
         wanted = pc.unique(pc.list_flatten(table["lists"])).to_pylist()
-        return _score_in_place(read_lists(wanted), table, kernel, schema)
+        return score_in_place(read_lists(wanted), table, kernel, schema)
     per_list = materialize(probes.frame).withColumn("list_id", F.explode("lists")).drop("lists")
     return _score_tiles(read_lists(None), per_list, kernel, schema)
 
@@ -56,7 +56,8 @@ def in_slices(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Recor
             yield batch.slice(start, rows)
 
 
-def _score_in_place(rows: DataFrame, probes: pa.Table, kernel: Kernel, schema: str) -> DataFrame:
+def score_in_place(rows: DataFrame, probes: pa.Table, kernel: Kernel, schema: str) -> DataFrame:
+    """Send probes of a bounded size to every task."""
     shared = rows.sparkSession.sparkContext.broadcast(probes)
     return rows.mapInArrow(lambda batches: kernel(shared.value, batches), schema)
 

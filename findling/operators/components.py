@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from findling.operators.joins import lookup_join
-from findling.operators.sizing import Sized, measure
+from findling.operators.sizing import Sized, materialize_as_table, measure
 
 # How many nodes a task keeps in memory before it hands on what it has merged.
 _NODES_IN_MEMORY = 500_000
@@ -28,7 +28,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         levels.append(groups)
         renamed = _renamed(_renamed(remaining.frame, "a", groups, "b"), "b", groups, "a")
         between = renamed.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-        remaining = measure(between.distinct())
+        remaining = measure(between.distinct(), materialize_as_table)
 
     components = levels[-1]
     for groups in reversed(levels[:-1]):

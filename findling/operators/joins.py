@@ -63,13 +63,24 @@ def unknown_rows(rows: DataFrame, stored: DataFrame, *keys: str) -> DataFrame:
     return _against_stored(rows, stored, list(keys), "anti")
 
 
+def new_by_unique_key(rows: DataFrame, stored: DataFrame, *keys: str) -> DataFrame:
+    """``unknown_rows`` for keys that are unique in ``stored``, which saves aggregating them."""
+    if _is_small(stored):
+        return rows.join(stored.select(*keys), list(keys), "anti")
+    return unknown_rows(rows, stored, *keys)
+
+
+def _is_small(stored: DataFrame) -> bool:
+    return source_bytes(stored) <= settings.small_table_bytes(stored.sparkSession)
+
+
 def _against_stored(rows: DataFrame, stored: DataFrame, keys: list[str], how: str) -> DataFrame:
     """A small batch is sent to a large table and only the matches come back.
 
     Checking a few thousand keys thus never shuffles billions.
     """
     stored = stored.select(*keys)
-    if source_bytes(stored) <= settings.small_table_bytes(rows.sparkSession):
+    if _is_small(stored):
         return rows.join(stored.distinct(), keys, how)
     batch = measure(rows)
     wanted = batch.select(*keys)

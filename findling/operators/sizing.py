@@ -1,6 +1,7 @@
 """Materialising intermediate results and measuring them, so that no broadcast rests on a guess."""
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 from typing import Any, Self
 
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from findling import settings
-from findling.session import shared_folder
+from findling.session import shared_folder, work_folder
 
 # What a row costs in a broadcast hash table on top of its values.
 _ROW_OVERHEAD_BYTES = 32
@@ -53,6 +54,17 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def materialize_as_table(frame: DataFrame) -> DataFrame:
+    """``materialize`` for the state of a loop.
+
+    A checkpoint inherits its plan's size estimate, whose digits multiply with every pass of joins
+    until planning takes longer than the work. A written table has its real size.
+    """
+    path = f"{work_folder(frame.sparkSession)}/rows"
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def observed(frame: DataFrame, **aggregates: str) -> tuple[DataFrame, Observation]:
     """Have SQL aggregates computed on the side by the first action on the returned frame."""
     seen = Observation()
@@ -60,14 +72,16 @@ def observed(frame: DataFrame, **aggregates: str) -> tuple[DataFrame, Observatio
     return frame.observe(seen, *columns), seen
 
 
-def measure(frame: DataFrame, **metrics: str) -> Sized:
+def measure(
+    frame: DataFrame, keep: Callable[[DataFrame], DataFrame] = materialize, /, **metrics: str
+) -> Sized:
     """Materialise a frame, taking its size and the SQL aggregates ``metrics`` in the same pass."""
     sizes = {
         f"bytes_{field.name}": f"sum({_bytes_sql(f'`{field.name}`', field.dataType)})"
         for field in frame.schema
     }
     counted, seen = observed(frame, rows="count(*)", **sizes, **metrics)
-    stored = materialize(counted)
+    stored = keep(counted)
     results = seen.get
     return Sized(
         frame=stored,
@@ -112,12 +126,14 @@ def task_count(spark: SparkSession, rows: int, fewest_rows: int, most_rows: int)
 
 
 def _bytes_sql(value: str, kind: T.DataType) -> str:
-    """SQL for an upper bound on the memory that one value takes."""
+    """SQL for an upper bound on the memory that one value takes, null flags included."""
     match kind:
         case T.StringType() | T.BinaryType():
             return f"16L + coalesce(octet_length({value}), 0)"
+        case T.ArrayType(elementType=T.FloatType() | T.IntegerType()):
+            return f"24L + 5L * coalesce(array_size({value}), 0)"
         case T.ArrayType(elementType=T.NumericType()):
-            return f"24L + 8L * coalesce(array_size({value}), 0)"
+            return f"24L + 9L * coalesce(array_size({value}), 0)"
         case T.ArrayType(elementType=element):
             step = f"(total, item) -> total + {_bytes_sql('item', element)}"
             return f"24L + coalesce(aggregate({value}, 0L, {step}), 0)"

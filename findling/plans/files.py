@@ -1,7 +1,7 @@
 """Ingesting inbox files: the regular run, retries, and repairs of stored and edited files."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 from findling.functions.text import too_long
 from findling.operators.joins import known_rows, lookup_join, narrowed_to, unknown_rows
 from findling.operators.shaping import first_per
-from findling.operators.sizing import broadcast_if_small, materialize, measure
+from findling.operators.sizing import Sized, broadcast_if_small, materialize, measure
 from findling.plans.documents import IngestOptions, IngestResult, inserted_by, store_documents
 from findling.plans.upkeep import FILE_DELETIONS
 from findling.sources.extraction import extract_text
 from findling.sources.inbox import PENDING, PROCESSED, scan_inbox
-from findling.storage.store import ChunkStore
-from findling.storage.warehouse import Table, Written
+from findling.storage.store import CHUNKS, ChunkStore
+from findling.storage.warehouse import Table
 
 FILE_OUTCOMES = Table(
     "file_outcomes",
@@ -43,6 +43,11 @@ _STATUS = """
          ELSE 'failed'
     END AS status"""
 
+# Skipping a file on a later run must not erase the record of the run that processed it.
+_IS_NEWS = """
+    earlier.file_hash IS DISTINCT FROM file_hash OR chunks_inserted > 0
+        OR status != 'skipped' AND earlier.reason IS DISTINCT FROM reason AS is_news"""
+
 
 @dataclass(frozen=True)
 class _Triage:
@@ -50,6 +55,8 @@ class _Triage:
 
     verdicts: DataFrame
     documents: DataFrame
+    has_documents: bool
+    paths: Sized
 
 
 def ingest_files(
@@ -77,7 +84,7 @@ def resume_interrupted_files(
     """
     with store.warehouse.transaction():
         triage = _triage(inbox, PENDING, options, _with_hash_in(store.chunks()))
-        completed = _Triage(triage.verdicts.where("status = 'processed'"), triage.documents)
+        completed = replace(triage, verdicts=triage.verdicts.where("status = 'processed'"))
         return _store_and_record(store, completed, PENDING, options)
 
 
@@ -92,8 +99,7 @@ def restore_processed_files(
     with store.warehouse.transaction():
         deleted = store.warehouse.read(FILE_DELETIONS)
         triage = _triage(inbox, PROCESSED, options, _with_hash_not_in(deleted))
-        inserted = store_documents(store, triage.documents, ["file_path"], options)
-    return IngestResult(inserted, _with_counts(triage.verdicts, inserted))
+        return _store(store, triage, options)
 
 
 def replace_edited_files(
@@ -112,8 +118,8 @@ def replace_edited_files(
         def changed(files: DataFrame) -> DataFrame:
             return unknown_rows(files.join(returning, "file_hash", "semi"), stored, "file_hash")
 
-        documents = _triage(inbox, PENDING, options, changed).documents
-        edited = measure(documents.join(returning, "source_path", "semi"))
+        triage = _triage(inbox, PENDING, options, changed)
+        edited = measure(triage.documents.join(returning, "source_path", "semi"))
         paths = edited.select("source_path")
         deleted = (
             narrowed_to(stored, paths)
@@ -128,7 +134,8 @@ def replace_edited_files(
             F.expr("'processed' AS status"),
         ).join(deleted, "file_path")
         store.delete(paths.frame)
-        return _store_and_record(store, _Triage(verdicts, edited.frame), PENDING, options)
+        replacements = replace(triage, verdicts=verdicts, documents=edited.frame)
+        return _store_and_record(store, replacements, PENDING, options)
 
 
 def _with_hash_in(stored: DataFrame) -> _Choice:
@@ -150,39 +157,56 @@ def _triage(inbox: DataFrame, folder: str, options: IngestOptions, choose: _Choi
         .withColumn("too_long", too_long("source_file", "source_path"))
     )
     reading = ["file_hash", "source_type"]
-    listing = materialize(files.select(*reading, "file_path", "too_long"))
-    chosen = choose(first_per(listing, reading, ["too_long", "file_path"])).select("file_path")
-    wanted = files.join(broadcast_if_small(chosen), "file_path", "semi")
+    listing = measure(files.select(*reading, "file_path", "too_long"))
+    chosen = choose(first_per(listing.frame, reading, ["too_long", "file_path"]))
+    wanted = files.join(broadcast_if_small(chosen.select("file_path")), "file_path", "semi")
     texts = materialize(extract_text(wanted, options.pdf))
 
-    readings = measure(texts.selectExpr(*reading, "error", "true AS was_read", _FIRST_PATH))
+    readings = measure(
+        texts.selectExpr(*reading, "error", "true AS was_read", _FIRST_PATH),
+        readable="count(first_path)",
+    )
     verdicts = (
-        lookup_join(listing, readings, reading, "left", spread_by="file_path")
+        lookup_join(listing.frame, readings, reading, "left", spread_by="file_path")
         .selectExpr("file_path", "file_hash", _REASON)
         .selectExpr("*", _STATUS)
     )
     winners = readings.select("first_path").for_join().dropna().toDF("file_path")
     tags = None if options.tags is None else list(options.tags)
     labels = {"category": F.lit(options.category), "tags": F.lit(tags)}
-    return _Triage(verdicts, texts.join(winners, "file_path", "semi").withColumns(labels))
+    documents = texts.join(winners, "file_path", "semi").withColumns(labels)
+    has_documents = readings.metrics["readable"] > 0
+    return _Triage(verdicts, documents, has_documents, listing.select("file_path"))
 
 
-def _with_counts(verdicts: DataFrame, inserted: Written) -> DataFrame:
+def _store(store: ChunkStore, triage: _Triage, options: IngestOptions) -> IngestResult:
+    if triage.has_documents:
+        inserted = store_documents(store, triage.documents, ["file_path"], options)
+    else:
+        inserted = store.warehouse.nothing_written(CHUNKS)
     counts = inserted_by(inserted, "source_path").withColumnRenamed("source_path", "file_path")
-    return verdicts.join(counts, "file_path", "left").fillna(0, "chunks_inserted")
+    outcomes = triage.verdicts.join(counts, "file_path", "left").fillna(0, "chunks_inserted")
+    return IngestResult(inserted, outcomes)
 
 
 def _store_and_record(
     store: ChunkStore, triage: _Triage, folder: str, options: IngestOptions
 ) -> IngestResult:
-    inserted = store_documents(store, triage.documents, ["file_path"], options)
+    stored = _store(store, triage, options)
+    recorded = narrowed_to(store.warehouse.read(FILE_OUTCOMES), triage.paths).selectExpr(
+        "file_path", "struct(file_hash, reason) AS earlier"
+    )
     moved = f"concat(status, '/', substring(file_path, {len(folder) + 1}))"
-    target = f"if(status = 'skipped', NULL, {moved}) AS target_path"
-    outcomes = news = materialize(_with_counts(triage.verdicts, inserted).selectExpr("*", target))
-    if store.warehouse.has_files(FILE_OUTCOMES):
-        # Skipping a file on a later run must not erase the record of the run that processed it.
-        skips, recorded = outcomes.where("status = 'skipped'"), store.warehouse.read(FILE_OUTCOMES)
-        first_skips = unknown_rows(skips, recorded, "file_path", "file_hash")
-        news = outcomes.where("status != 'skipped'").unionByName(first_skips)
-    store.warehouse.upsert(FILE_OUTCOMES, news)
-    return IngestResult(inserted, outcomes)
+    outcomes = measure(
+        stored.outcomes.join(recorded, "file_path", "left").selectExpr(
+            "*", f"if(status = 'skipped', NULL, {moved}) AS target_path", _IS_NEWS
+        ),
+        news="count_if(is_news)",
+        outdated="count_if(is_news AND earlier IS NOT NULL)",
+    )
+    news = outcomes.frame.where("is_news")
+    if outcomes.metrics["outdated"]:
+        store.warehouse.remove(FILE_OUTCOMES, news.where("earlier IS NOT NULL").select("file_path"))
+    if outcomes.metrics["news"]:
+        store.warehouse.append(FILE_OUTCOMES, news)
+    return IngestResult(stored.inserted, outcomes.frame.drop("earlier", "is_news"))

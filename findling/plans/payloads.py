@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from findling.operators.shaping import first_per
-from findling.operators.sizing import materialize
+from findling.operators.sizing import materialize, spread
 from findling.plans.documents import IngestOptions, IngestResult, inserted_by, store_documents
 from findling.plans.files import ingest_files
 from findling.sources.payloads import parse_payloads
@@ -26,9 +26,10 @@ _ARRIVAL_ORDER = ("received_at", "payload_id")
 
 
 def receive_payloads(warehouse: Warehouse, payloads: DataFrame) -> DataFrame:
-    """Parse the payloads, one row per id, and quarantine the rejected ones with their raw body."""
-    parsed = materialize(parse_payloads(payloads.dropDuplicates(["payload_id"])))
-    warehouse.append_new(REJECTED_PAYLOADS, parsed.where("reason IS NOT NULL"))
+    """Parse the payloads, and quarantine each rejected one once, with its raw body."""
+    parsed = materialize(parse_payloads(spread(payloads)))
+    rejected = parsed.where("reason IS NOT NULL").dropDuplicates(["payload_id"])
+    warehouse.append_new(REJECTED_PAYLOADS, rejected)
     return parsed
 
 
@@ -51,6 +52,8 @@ def ingest_payloads(
         counts = senders.join(inserted_by(inserted, "file_hash"), "file_hash")
         responses = (
             parsed.withColumn("total_chunks", options.chunking.count("content"))
+            .select("payload_id", "reason", "source_file", "total_chunks")
+            .distinct()
             .join(counts.select("payload_id", "chunks_inserted"), "payload_id", "left")
             .selectExpr("*", "nvl2(reason, 'failed', 'processed') AS status")
             .fillna(0, "chunks_inserted")

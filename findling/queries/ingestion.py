@@ -68,7 +68,7 @@ def ingest_both_entry_points(spark: SparkSession, data_dir: str) -> DataFrame:
     from_files, _ = payloads.ingest_both(store, _inbox(spark, data_dir), _posted(spark, data_dir))
     origin = (
         F.when(F.col("id") < first_new_id, "stored")
-        .when(F.col("id") <= F.lit(from_files.inserted.metrics["last_id"]), "file")
+        .when(F.col("id") <= F.lit(from_files.inserted.metrics.get("last_id")), "file")
         .otherwise("payload")
     )
     chunks = store.chunks().withColumn("origin", origin)

@@ -59,7 +59,8 @@ def pdf_extract_any_layout(spark: SparkSession, data_dir: str) -> DataFrame:
 def payload_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the posted JSON bodies as documents, and quarantine the bad ones with a reason."""
     payloads = read_table(spark, data_dir, "webhook_payloads")
-    return receive_payloads(new_warehouse(spark), payloads).drop("received_at", "body")
+    parsed = receive_payloads(new_warehouse(spark), payloads)
+    return parsed.drop("received_at", "body").dropDuplicates(["payload_id"])
 
 
 def chunk_documents(spark: SparkSession, data_dir: str) -> DataFrame:

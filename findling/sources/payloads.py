@@ -12,6 +12,7 @@ from findling.settings import UNKNOWN_TYPE
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
+    "maxStringLen": str(2**31 - 1),
     "columnNameOfCorruptRecord": "unparsed",
 }
 

@@ -11,7 +11,9 @@ _MAX_STREAM_BYTES = 128 * 1024 * 1024
 
 # A literal string may hold escapes, and unescaped parentheses that are balanced.
 _STRING = rb"\((?:[^\\()]++|\\.|" * 8 + rb"(?!)" + rb")*+\)" * 8
-_SHOWN_STRING = re.compile(rb"%[^\r\n]*|(" + _STRING + rb")\s*(Tj|'|\")?", re.DOTALL)
+_LITERAL = re.compile(_STRING, re.DOTALL)
+_OPERAND = rb"%s|<[\dA-Fa-f\s]*+>|\[(?:%s|[^\[\]()])*+\]" % (_STRING, _STRING)
+_SHOWN = re.compile(rb"%[^\r\n]*|(" + _OPERAND + rb")\s*(T[jJ]|'|\")?", re.DOTALL)
 _ESCAPE = re.compile(rb"\\([0-7]{1,3}|\r\n|.)", re.DOTALL)
 _ESCAPED = {b"n": b"\n", b"r": b"\r", b"t": b"\t", b"b": b"\b", b"f": b"\f"}
 _OBJECT = re.compile(
@@ -29,7 +31,7 @@ def read_any_pdf(data: bytes) -> Iterator[str]:
 
 
 def read_simple_pdf(data: bytes) -> Iterator[str]:
-    """Read pages, plain or Flate-compressed, that show each line as one WinAnsi string."""
+    """Read pages, plain or Flate-compressed, that show each line as WinAnsi literal strings."""
     if not data.startswith(b"%PDF-"):
         raise ValueError("not a PDF")
     if not data.rstrip(b"\0\t\n\f\r ").endswith(b"%%EOF"):
@@ -84,14 +86,16 @@ def _decoded(dictionary: bytes, stream: bytes) -> bytes:
 
 
 def _shown_text(content: bytes) -> str:
-    lines = [
-        _ESCAPE.sub(_unescaped, string[1:-1])
-        for string, operator in _SHOWN_STRING.findall(content)
-        if operator
-    ]
+    lines = [_line(operand) for operand, operator in _SHOWN.findall(content) if operator]
     return b"\n".join(lines).decode("cp1252", errors="replace")
 
 
+def _line(operand: bytes) -> bytes:
+    if not operand.startswith(b"(") and b"<" in _LITERAL.sub(b"", operand):
+        raise ValueError("text in the codes of an embedded font needs a full PDF reader")
+    return b"".join(_ESCAPE.sub(_unescaped, string[1:-1]) for string in _LITERAL.findall(operand))
+
+
 def _unescaped(escape: re.Match) -> bytes:
     code = escape[1]
     if code[:1] in b"01234567":

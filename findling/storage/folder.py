@@ -10,8 +10,7 @@ class Folder:
     """The library's only direct use of the Hadoop file system API."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._jvm = spark._jvm
-        self._path_type = self._jvm.org.apache.hadoop.fs.Path
+        self._path_type = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._path_type(str(path))
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
         parts = urlsplit(self._files.makeQualified(self._path).toUri().toString())
@@ -37,7 +36,7 @@ class Folder:
             return None
         stream = self._files.open(found[len(found) - 1].getPath())
         try:
-            return bytes(self._jvm.org.apache.commons.io.IOUtils.toByteArray(stream)).decode()
+            return stream.readAllBytes().decode()
         finally:
             stream.close()
 

@@ -12,7 +12,7 @@ from findling.indexes.postings import PostingsIndex
 from findling.indexes.trigrams import TrigramIndex
 from findling.indexes.vectors import VectorIndex
 from findling.operators.analysis import with_analysed_text
-from findling.operators.joins import lookup_join, unknown_rows
+from findling.operators.joins import lookup_join, new_by_unique_key
 from findling.operators.shaping import conform, first_per
 from findling.operators.sizing import measure, spread, task_count
 from findling.storage.warehouse import Table, Warehouse, Written
@@ -85,7 +85,7 @@ class ChunkStore:
             if ids < offered:
                 raise ValueError("Every chunk to load needs an id of its own.")
             fresh = self.unknown(rows.select("id", "content_hash"), ["id"]).select("id")
-            new = measure(unknown_rows(fresh, self.chunks(), "id"))
+            new = measure(new_by_unique_key(fresh, self.chunks(), "id"))
             if new.rows < offered:
                 rows = rows.join(new.for_join(), "id", "semi")
             return self._write(spread(rows))
@@ -93,7 +93,7 @@ class ChunkStore:
     def unknown(self, chunks: DataFrame, order: Sequence[str]) -> DataFrame:
         """The first chunk by ``order`` of each ``content_hash`` that is not stored yet."""
         firsts = first_per(chunks, ["content_hash"], order)
-        return firsts if self._is_empty() else unknown_rows(firsts, self.chunks(), "content_hash")
+        return new_by_unique_key(firsts, self.chunks(), "content_hash")
 
     def insert(self, chunks: DataFrame) -> Written:
         """Write chunks that ``unknown`` has found, under ids that were never used before."""

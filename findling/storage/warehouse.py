@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from findling import settings
-from findling.operators.joins import known_rows, unknown_rows
+from findling.operators.joins import known_rows, new_by_unique_key
 from findling.operators.shaping import column_types, conform
 from findling.operators.sizing import materialize, observed, total_bytes_sql
 from findling.storage.folder import Folder
@@ -124,18 +124,21 @@ class Warehouse:
                 f"{self.path}/{table.name}/{batch}", partitionBy=table.partition_by
             )
             results = seen.get
-            if results["rows"]:
-                self._draft["writes"] += 1
-                state = self._draft["tables"].setdefault(table.name, {"batches": []})
-                state["batches"].append(batch)
-        written = self._scan(table, [batch] if results["rows"] else []).drop("batch")
-        return Written(written, results["rows"], results)
+            if not results["rows"]:
+                return self.nothing_written(table)
+            self._draft["writes"] += 1
+            self._draft["tables"].setdefault(table.name, {"batches": []})["batches"].append(batch)
+        return Written(self._scan(table, [batch]).drop("batch"), results["rows"], results)
+
+    def nothing_written(self, table: Table) -> Written:
+        """What ``append`` gives for no rows."""
+        return Written(self._scan(table, []).drop("batch"), 0, {})
 
     def append_new(self, table: Table, rows: DataFrame) -> Written:
         """Add the rows whose key the table does not hold yet. Keys must be unique in ``rows``."""
         with self.transaction():
             if self.has_files(table):
-                rows = unknown_rows(rows, self.read(table), *table.key)
+                rows = new_by_unique_key(rows, self.read(table), *table.key)
             return self.append(table, rows)
 
     def upsert(self, table: Table, rows: DataFrame) -> Written:

@@ -18,8 +18,9 @@ _QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseP
 
 @pytest.fixture(scope="session")
 def spark():
+    """Four cores, and a second attempt for a task that fails, as on a cluster."""
     session = build_session(
-        "local[4]",
+        "local[4,2]",
         {
             "spark.sql.shuffle.partitions": "4",
             "spark.driver.memory": "4g",

@@ -2,8 +2,10 @@
 
 import math
 
+import numpy as np
 import pytest
 
+from findling import schemas
 from findling.indexes.base import IndexNotBuiltError
 from findling.indexes.postings import PostingsIndex
 from findling.indexes.trigrams import TrigramIndex
@@ -17,7 +19,7 @@ from findling.search.patterns import pattern_search
 from findling.search.requests import one_request, prepare_requests
 from findling.search.semantic import semantic_hits
 from findling.sources.tables import read_table
-from tests.helpers import assert_same_rows, column_of, plan_of, rows_of, settings_of
+from tests.helpers import assert_same_rows, column_of, frame, plan_of, rows_of, settings_of
 
 
 @pytest.fixture(scope="module")
@@ -90,6 +92,20 @@ def test_lists_settle_when_a_sample_goes_first(spark, store):
     assert store.vectors.members([0]).count() == 1500
 
 
+def test_default_effort_keeps_up_recall_on_vectors_without_structure(spark, store):
+    vectors = np.random.default_rng(0).normal(size=(2550, 64)).tolist()
+    rows = [
+        {"id": number, "request_id": number, "embedding": vector, "query_embedding": vector}
+        for number, vector in enumerate(vectors)
+    ]
+    chunks = frame(spark, schemas.DOCUMENT_CHUNKS, rows[50:])
+    with settings_of(spark, {"spark.findling.dimension": "64"}):
+        store.vectors.build(chunks)
+        batch = prepare_requests(frame(spark, schemas.SEARCH_REQUESTS, rows[:50]))
+        exact, found = semantic_hits(chunks, batch), store.vectors.hits(batch)
+    assert found.join(exact, ["request_id", "id"]).count() >= 0.9 * exact.count() > 0
+
+
 def test_building_again_replaces_an_index(spark):
     index = PostingsIndex(new_warehouse(spark))
     with pytest.raises(IndexNotBuiltError):

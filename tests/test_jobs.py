@@ -4,8 +4,10 @@ import json
 import random
 
 import pytest
+from pyspark import TaskContext
 
 from findling import schemas
+from findling.models.hashing import HashingModel
 from findling.operators.chunking import Chunking
 from findling.operators.embedding import Embedder
 from findling.plans import upkeep
@@ -16,7 +18,7 @@ from findling.plans.payloads import PAYLOAD_RESPONSES, REJECTED_PAYLOADS, ingest
 from findling.reports.store import ingest_summary
 from tests.brute_force import rules
 from tests.expectations import check_run
-from tests.helpers import at, column_of, frame
+from tests.helpers import AS_IF_HUGE, at, column_of, frame, settings_of
 from tests.odd_tables import prose, write_tables
 
 
@@ -57,6 +59,20 @@ def test_files_are_stored_and_recorded_once_despite_a_stop(spark, store):
     assert outcomes(store) == [("pending/a.txt", "processed"), ("pending/b.txt", "processed")]
 
 
+def test_tasks_that_fail_midway_leave_no_duplicates(spark, store):
+    def flaky(texts):
+        if TaskContext.get().attemptNumber() == 0 and len(texts) < 7:
+            raise ConnectionError("lost after the task's first batches")
+        return HashingModel()(texts)
+
+    documents = spark.range(200).selectExpr("id AS doc_id", "concat('Text ', id % 150) AS text")
+    with settings_of(spark, AS_IF_HUGE):
+        run = ingest_documents(store, documents, IngestOptions(embedder=Embedder(flaky)))
+    ids = column_of(store.chunks(), "id")
+    assert len(ids) == len(set(ids)) == run.inserted.rows == 150
+    assert store.next_id() == max(ids) + 1
+
+
 def test_a_replacement_that_stops_keeps_the_old_version(spark, store):
     ingest_files(store, inbox(spark, a="alt"))
     with pytest.raises(Exception, match="the model is down"):

@@ -29,6 +29,12 @@ def test_pdf_string_syntax():
     assert list(read_simple_pdf(make_pdf([content]))) == ["a (b (c)) d\nA\x07x\tqz"]
 
 
+def test_kerned_lines_are_read_and_glyph_codes_refused():
+    assert list(read_simple_pdf(make_pdf([b"[(W) 80 (ort <])] TJ"]))) == ["Wort <]"]
+    with pytest.raises(ValueError, match="full PDF reader"):
+        list(read_simple_pdf(make_pdf([b"(Titel) Tj [<0041> 3 <0042>] TJ"])))
+
+
 def test_pdf_pages_follow_the_page_tree():
     swapped = make_pdf([["eins"], ["zwei"]]).replace(b"[3 0 R 5 0 R]", b"[5 0 R 3 0 R]")
     assert list(read_simple_pdf(swapped)) == ["zwei", "eins"]
