@@ -40,7 +40,7 @@ class PostingsIndex(TermIndex):
             few = [row.lexeme for row in wanted.frame.collect()]
             return self._unnested(rows.where(F.col("lexeme").isin(few)))
         side = wanted.select("lexeme")
-        return self._unnested(lookup_join(rows, side, "lexeme", "semi", spread_by="postings"))
+        return self._unnested(lookup_join(rows, side, "lexeme", "semi", salt_by="postings"))
 
     def matches(self, requests: DataFrame) -> DataFrame:
         """All matches of each ``search_text``, with how many ``occurrences`` of its terms."""

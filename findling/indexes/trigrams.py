@@ -93,7 +93,7 @@ class TrigramIndex(TermIndex):
         )
         rows = self._read_buckets(wanted.metrics["used"])
         return self._without_removed(
-            lookup_join(rows, wanted, "trigram", spread_by="first_id")
+            lookup_join(rows, wanted, "trigram", salt_by="first_id")
             .groupBy("pattern_id", "needed", "block")
             .agg(F.collect_list("offsets").alias("lists"))
             .where("size(lists) >= needed")

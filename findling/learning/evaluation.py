@@ -119,7 +119,7 @@ def _relevant(chunks: DataFrame, labels: DataFrame) -> Sized:
     """The positive grades of chunks that still exist."""
     existing = known_rows(labels.selectExpr("chunk_id AS id").distinct(), chunks, "id")
     positive = latest_grades(labels).where("grade > 0")
-    return measure(lookup_join(positive, existing, "id", "semi", spread_by="request_id"))
+    return measure(lookup_join(positive, existing, "id", "semi", salt_by="request_id"))
 
 
 def _judged(requests: DataFrame, relevant: Sized) -> Sized:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from findling import settings
 from findling.functions.vectors import (
     VECTORS_PER_STEP,
+    is_usable,
     score_slices,
     unit_rows,
     unpacked,
@@ -19,7 +20,7 @@ from findling.functions.vectors import (
 )
 from findling.operators.blocks import in_slices, score_blocks
 from findling.operators.centroids import SUM_COLUMNS, VectorSums, mean_vectors
-from findling.operators.shaping import top_per
+from findling.operators.shaping import conform, top_per
 from findling.operators.sizing import measure
 from findling.storage.warehouse import Table, Warehouse
 
@@ -34,6 +35,7 @@ _RIVALS = 3
 class LabelModel:
     """A nearest-centroid classifier over embeddings, saved as a table of a warehouse.
 
+    A label's score is its centre's cosine plus a head start that grows with its frequency.
     Training is a single pass that shuffles only sums, and the labels need not fit in one task.
     """
 
@@ -99,7 +101,13 @@ class LabelModel:
         return top_per(scored, "id", [F.desc("score"), "label"], count, rank="suggestion_rank")
 
     def predict(self, chunks: DataFrame) -> DataFrame:
-        """The best ``label`` for each chunk ``id``, with a ``confidence`` between 0 and 1."""
+        """The best ``label`` for each chunk ``id``, with a ``confidence`` between 0 and 1.
+
+        Both are null if there was nothing to learn from.
+        """
+        if not self._warehouse.has_files(self._table):
+            usable = chunks.where(is_usable("embedding", self._dimension)).select("id")
+            return conform(usable, "id bigint, label string, confidence double")
         odds = f"exp({_CONCENTRATION}D * score)"
         return (
             self.suggest(chunks, _RIVALS)

@@ -28,7 +28,7 @@ def postings(chunks: DataFrame, *columns: str) -> DataFrame:
 def partial_word_counts(chunks: DataFrame, *groups: str) -> DataFrame:
     """Each lower-cased ``word`` with its ``occurrences`` and ``chunk_count``, once per batch.
 
-    The rows are to be summed or sketched. They are a hundredth of the tokens.
+    The rows are to be summed or sketched. They are a small fraction of the tokens.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

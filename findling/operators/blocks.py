@@ -58,6 +58,8 @@ def in_slices(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Recor
 
 def score_in_place(rows: DataFrame, probes: pa.Table, kernel: Kernel, schema: str) -> DataFrame:
     """Send probes of a bounded size to every task."""
+    if not probes.num_rows:
+        rows = rows.limit(0)
     shared = rows.sparkSession.sparkContext.broadcast(probes)
     return rows.mapInArrow(lambda batches: kernel(shared.value, batches), schema)
 

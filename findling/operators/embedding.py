@@ -62,6 +62,13 @@ class Embedder:
         return rows.withColumn(target, embed.asNondeterministic()(source))
 
 
+def with_has_embedding(chunks: DataFrame) -> DataFrame:
+    """Add ``has_embedding``. A store keeps it, so that reports need not read the vectors."""
+    if "has_embedding" in chunks.columns:
+        return chunks
+    return chunks.withColumn("has_embedding", F.isnotnull("embedding"))
+
+
 def _checked_call(model: Model, texts: list[str], dimension: int) -> np.ndarray:
     vectors = model(texts)
     if len(vectors) == len(texts) and all(np.shape(vector) == (dimension,) for vector in vectors):

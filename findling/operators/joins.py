@@ -15,12 +15,12 @@ def lookup_join(
     on: str | Sequence[str],
     how: str = "inner",
     *,
-    spread_by: str,
+    salt_by: str,
 ) -> DataFrame:
     """An inner, left, semi or anti join in which one key may hold any share of ``rows``.
 
     A lookup that measures small is broadcast. Otherwise the keys of ``rows`` are counted, each hot
-    key is salted by the column ``spread_by``, and its lookup rows are repeated for every salt.
+    key is salted by the column ``salt_by``, and its lookup rows are repeated for every salt.
     """
     on = [on] if isinstance(on, str) else list(on)
     side = lookup if isinstance(lookup, Sized) else measure(lookup)
@@ -30,7 +30,7 @@ def lookup_join(
     share = settings.hot_key_rows(rows.sparkSession)
     salts = rows.groupBy(*on).agg(F.expr(f"ceil(count(*) / {share}) AS salts"))
     hot = broadcast_if_small(salts.where("salts > 1"))
-    scatter = f"xxhash64({spread_by})"
+    scatter = f"xxhash64({salt_by})"
     # Rows with a null key match nothing, so they may go to any task.
     keyless = " OR ".join(f"{key} IS NULL" for key in on)
     salted = rows.join(hot, on, "left").withColumn(

@@ -37,7 +37,7 @@ def reassemble(
     """
     files = completeness or measure(file_completeness(chunks))
     complete = files.derive(files.frame.where("is_complete")).select("file_hash")
-    pieces = lookup_join(chunks, complete, "file_hash", "semi", spread_by="id").selectExpr(
+    pieces = lookup_join(chunks, complete, "file_hash", "semi", salt_by="id").selectExpr(
         "file_hash",
         "chunk_index",
         "1L AS chunk_count",

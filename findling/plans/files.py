@@ -167,7 +167,7 @@ def _triage(inbox: DataFrame, folder: str, options: IngestOptions, choose: _Choi
         readable="count(first_path)",
     )
     verdicts = (
-        lookup_join(listing.frame, readings, reading, "left", spread_by="file_path")
+        lookup_join(listing.frame, readings, reading, "left", salt_by="file_path")
         .selectExpr("file_path", "file_hash", _REASON)
         .selectExpr("*", _STATUS)
     )

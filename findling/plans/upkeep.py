@@ -77,7 +77,7 @@ def purge_superseded_versions(store: ChunkStore) -> DataFrame:
             )
         )
         stale = materialize(
-            lookup_join(versions, current, "source_path", spread_by="file_hash")
+            lookup_join(versions, current, "source_path", salt_by="file_hash")
             .where("file_hash != current_hash")
             .select(*version, "current_hash", "chunk_count", "is_deleted")
         )

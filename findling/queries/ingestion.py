@@ -87,7 +87,7 @@ def chunk_table_setup(spark: SparkSession, data_dir: str) -> DataFrame:
     for _ in range(2):
         store.create().load(read_table(spark, data_dir, "document_chunks"))
     return store.chunks().selectExpr(
-        "* EXCEPT (content, embedding, content_tsv, insert_id)",
+        "* EXCEPT (content, embedding, content_tsv, has_embedding, insert_id)",
         "array_size(embedding) AS embedding_size",
         "size(content_tsv) AS lexeme_count",
     )
@@ -96,9 +96,8 @@ def chunk_table_setup(spark: SparkSession, data_dir: str) -> DataFrame:
 def chunk_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the ready-made chunks into the store, and return those that were new."""
     inserts = read_table(spark, data_dir, "chunk_inserts")
-    has_embedding = F.isnotnull("embedding").alias("has_embedding")
-    inserted = append_chunks(store_copy(spark, data_dir), inserts)
-    return inserted.frame.select(*_CHUNK, *_PLACE, "category", "tags", "ingested_at", has_embedding)
+    inserted = append_chunks(store_copy(spark, data_dir), inserts).frame
+    return inserted.select(*_CHUNK, *_PLACE, "category", "tags", "ingested_at", "has_embedding")
 
 
 def _inbox(spark: SparkSession, data_dir: str) -> DataFrame:

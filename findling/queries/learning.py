@@ -3,8 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from findling import settings
-from findling.functions.vectors import is_usable
 from findling.learning import evaluation
 from findling.learning.labelling import LabelModel, is_held_out
 from findling.learning.reranking import Reranker
@@ -56,8 +54,8 @@ def category_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     model.train(chunks.where("NOT held_out"), F.array("category"))
     asked = chunks.where("held_out OR category IS NULL")
     return (
-        asked.where(is_usable("embedding", settings.dimension(spark)))
-        .join(model.predict(asked), "id", "left")
+        model.predict(asked)
+        .join(asked.select("id", "held_out", "category"), "id")
         .selectExpr("id", "held_out", "category", "label AS predicted_category", "confidence")
     )
 

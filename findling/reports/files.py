@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from findling.operators.chunking import Chunking, chunk_documents
 from findling.operators.components import connected_components
+from findling.operators.embedding import with_has_embedding
 from findling.operators.joins import lookup_join, narrowed_to
 from findling.operators.shaping import first_per
 from findling.operators.sizing import Sized, materialize, measure
@@ -23,7 +24,7 @@ def check_files(chunks: DataFrame, calls: DataFrame) -> DataFrame:
         .agg(F.expr("count(*) AS chunk_count"), F.expr("min(ingested_at) AS ingested_at"))
     )
     answers = asked.derive(stored, ingested_at=8 * asked.rows)
-    return lookup_join(asked.frame, answers, "file_hash", "left", spread_by="call_id").selectExpr(
+    return lookup_join(asked.frame, answers, "file_hash", "left", salt_by="call_id").selectExpr(
         "call_id",
         "file_hash",
         "chunk_count IS NOT NULL AS is_ingested",
@@ -40,7 +41,7 @@ def inbox_overview(chunks: DataFrame, inbox: DataFrame) -> DataFrame:
     known = stored.distinct().selectExpr("*", "true AS is_ingested")
     flagged = hashes.frame.join(known, "file_hash", "left")
     marked = hashes.derive(flagged, is_ingested=8 * hashes.rows)
-    return lookup_join(listing, marked, "file_hash", spread_by="file_path").selectExpr(
+    return lookup_join(listing, marked, "file_hash", salt_by="file_path").selectExpr(
         *listing.columns, "coalesce(is_ingested, false) AS is_ingested", "copies"
     )
 
@@ -49,12 +50,12 @@ def file_catalog(chunks: DataFrame) -> DataFrame:
     """Each stored file with its metadata, size, missing chunks and ingest times."""
     owned = chunks.where("file_hash IS NOT NULL")
     files = measure(
-        owned.withColumn("unembedded", F.isnull("embedding"))
+        with_has_embedding(owned)
         .groupBy("file_hash")
         .agg(
             F.expr("min_by(struct(source_file, source_type, category), id) AS first_chunk"),
             F.expr("count(*) AS chunk_count"),
-            F.expr("count_if(unembedded) AS unembedded_chunks"),
+            F.expr("count_if(NOT has_embedding) AS unembedded_chunks"),
             F.expr("max(total_chunks) AS total_chunks"),
             F.expr("min(ingested_at) AS first_ingested_at"),
             F.expr("max(ingested_at) AS last_ingested_at"),
@@ -62,7 +63,7 @@ def file_catalog(chunks: DataFrame) -> DataFrame:
     )
     places = owned.select("id", "file_hash", "chunk_index")
     present = (
-        lookup_join(places, files.select("file_hash", "total_chunks"), "file_hash", spread_by="id")
+        lookup_join(places, files.select("file_hash", "total_chunks"), "file_hash", salt_by="id")
         .where("chunk_index >= 0 AND chunk_index < total_chunks")
         .groupBy("file_hash")
         .agg(F.count_distinct("chunk_index").alias("present"))
@@ -93,7 +94,7 @@ def reconcile_processed(
         expected.select("content_hash"),
     )
     counts = (
-        lookup_join(expected.frame, owners, "content_hash", "left", spread_by="file_hash")
+        lookup_join(expected.frame, owners, "content_hash", "left", salt_by="file_hash")
         .groupBy(*_READING)
         .agg(
             F.expr("count_if(owner = file_hash) AS own_chunks"),
@@ -110,7 +111,7 @@ def reconcile_processed(
         END AS verdict"""
     listing = files.select("file_path", *_READING)
     return (
-        lookup_join(listing, counts, _READING, "left", spread_by="file_path")
+        lookup_join(listing, counts, _READING, "left", salt_by="file_path")
         .fillna(0, numbers)
         .selectExpr("file_path", "file_hash", *numbers, verdict)
     )
@@ -126,21 +127,21 @@ def delete_impact(
     """The other processed files that would lose shared chunks if the calls' files were deleted."""
     doomed = measure(calls.select("file_hash").dropna().distinct())
     staying = lookup_join(
-        scan_inbox(inbox, PROCESSED), doomed, "file_hash", "anti", spread_by="file_path"
+        scan_inbox(inbox, PROCESSED), doomed, "file_hash", "anti", salt_by="file_path"
     )
     needed = _distinct_chunks(extract_distinct_texts(staying, pdf), chunking).frame
     owned = chunks.select("id", "content_hash", "file_hash")
-    vanishing = lookup_join(owned, doomed, "file_hash", "semi", spread_by="id").selectExpr(
+    vanishing = lookup_join(owned, doomed, "file_hash", "semi", salt_by="id").selectExpr(
         "content_hash", "file_hash AS deleted_hash"
     )
     losses = (
-        lookup_join(needed, vanishing, "content_hash", spread_by="file_hash")
+        lookup_join(needed, vanishing, "content_hash", salt_by="file_hash")
         .groupBy(*_READING, "deleted_hash")
         .agg(F.count("*").alias("lost_chunks"))
         .join(needed.groupBy(*_READING).agg(F.count("*").alias("file_chunks")), _READING)
     )
     return lookup_join(
-        staying.select("file_path", *_READING), losses, _READING, spread_by="file_path"
+        staying.select("file_path", *_READING), losses, _READING, salt_by="file_path"
     ).drop(*_READING)
 
 
@@ -159,7 +160,7 @@ def linked_groups(
         .agg(F.min("file_hash").alias("hub"), F.count("*").alias("holders"))
         .where("holders > 1")
     )
-    linked = lookup_join(held, hubs, "content_hash", "left", spread_by="file_hash")
+    linked = lookup_join(held, hubs, "content_hash", "left", salt_by="file_hash")
     edges = linked.where("file_hash != hub").selectExpr("file_hash AS a", "hub AS b")
     components = connected_components(edges).withColumnRenamed("node", "file_hash")
     files = materialize(
@@ -170,7 +171,7 @@ def linked_groups(
     groups = files.groupBy("component").agg(
         F.min("file_hash").alias("lowest"), F.count("*").alias("size")
     )
-    return lookup_join(files, groups, "component", "left", spread_by="file_hash").selectExpr(
+    return lookup_join(files, groups, "component", "left", salt_by="file_hash").selectExpr(
         "file_hash",
         "coalesce(lowest, file_hash) AS group_hash",
         "coalesce(size, 1) AS group_size",

@@ -13,8 +13,11 @@ DOCUMENT_CHUNKS = (
 # Analysed text: each lexeme with the ascending numbers of the tokens that have it.
 ANALYSED_TEXT = "map<string, array<int>>"
 
-# A chunk that another writer sent also names the insert that it came from.
-STORED_CHUNKS = f"{DOCUMENT_CHUNKS}, content_tsv {ANALYSED_TEXT}, insert_id bigint"
+# The store generates content_tsv and has_embedding. A chunk that another writer sent also names
+# the insert that it came from.
+STORED_CHUNKS = (
+    f"{DOCUMENT_CHUNKS}, content_tsv {ANALYSED_TEXT}, has_embedding boolean, insert_id bigint"
+)
 
 CHUNK_INSERTS = (
     "insert_id bigint, sent_at timestamp_ntz, content string, embedding array<float>, "

@@ -54,7 +54,7 @@ def word_suggestions(
     frequencies = stored.groupBy("trigram").agg(F.count("*").alias("frequency"))
     spare = f"ceil({min_similarity}BD * size(rarest_first)) - 1"
     probes = (
-        lookup_join(unknown, frequencies, "trigram", "left", spread_by="query_word")
+        lookup_join(unknown, frequencies, "trigram", "left", salt_by="query_word")
         .groupBy("query_word")
         .agg(F.expr("sort_array(collect_list(struct(frequency, trigram))).trigram AS rarest_first"))
         .selectExpr(
@@ -62,7 +62,7 @@ def word_suggestions(
         )
     )
     alike = (
-        lookup_join(stored, probes, "trigram", spread_by="word")
+        lookup_join(stored, probes, "trigram", salt_by="word")
         .withColumn("shared", computed_once(F.array_intersect("rarest_first", "trigrams")))
         .where("trigram = get(shared, 0)")
         .selectExpr(

@@ -19,7 +19,7 @@ def tag_filter(chunks: DataFrame, tag_requests: DataFrame) -> DataFrame:
     ).selectExpr("*", "explode(if(match_all, slice(wanted, 1, 1), wanted)) AS tag")
     carried = chunks.withColumn("tag", F.explode(F.array_distinct("tags")))
     return (
-        lookup_join(carried, wanted, "tag", spread_by="id")
+        lookup_join(carried, wanted, "tag", salt_by="id")
         .where(
             """if(match_all,
                   size(array_except(wanted, tags)) = 0,
@@ -43,4 +43,4 @@ def file_lookup(chunks: DataFrame, calls: DataFrame) -> DataFrame:
     offers = """explode(array_distinct(array(
         array(file_hash, source_file), array(file_hash, NULL), array(NULL, source_file))))"""
     offered = chunks.withColumn("asked", F.expr(offers))
-    return lookup_join(offered, lookups, "asked", spread_by="id").drop("asked")
+    return lookup_join(offered, lookups, "asked", salt_by="id").drop("asked")

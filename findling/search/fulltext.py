@@ -71,7 +71,7 @@ def text_matches(chunks: DataFrame, searches: Sized, *columns: str) -> DataFrame
         side = searches.derive(anchored).for_join()
         candidates = texts.select("*", each_lexeme).join(side, "anchor")
     else:
-        pairs = lookup_join(texts.select("id", each_lexeme), anchored, "anchor", spread_by="id")
+        pairs = lookup_join(texts.select("id", each_lexeme), anchored, "anchor", salt_by="id")
         candidates = pairs.join(texts, "id")
     if filtered:
         candidates = candidates.where("filter_category IS NULL OR filter_category = category")
@@ -90,11 +90,11 @@ def with_term_counts(searches: Sized, chunks: DataFrame) -> DataFrame:
     lexemes = texts.selectExpr("id", "explode(map_keys(content_tsv)) AS lexeme")
     wanted = terms.select("lexeme").distinct()
     counts = (
-        lookup_join(lexemes, wanted, "lexeme", "semi", spread_by="id")
+        lookup_join(lexemes, wanted, "lexeme", "semi", salt_by="id")
         .groupBy("lexeme")
         .agg(F.count("*").alias("chunk_count"))
     )
-    counted = lookup_join(terms, counts, "lexeme", "left", spread_by="request_id")
+    counted = lookup_join(terms, counts, "lexeme", "left", salt_by="request_id")
     return counted.fillna(0, "chunk_count")
 
 

@@ -155,7 +155,7 @@ def answer_once_each(requests: DataFrame, answer: Callable[[DataFrame], DataFram
         signed.select("request_id", "signature").distinct(),
         shared.drop("request_id"),
         "signature",
-        spread_by="request_id",
+        salt_by="request_id",
     ).drop("signature")
 
 

@@ -84,7 +84,7 @@ def with_context(
         "file_hash", "explode(array(chunk_index - 1L, chunk_index + 1L)) AS chunk_index"
     )
     nearby = lookup_join(
-        chunks.select("id", "content", *place), wanted.distinct(), place, "semi", spread_by="id"
+        chunks.select("id", "content", *place), wanted.distinct(), place, "semi", salt_by="id"
     )
     neighbours = measure(first_per(nearby, place, ["id"])).for_join()
 

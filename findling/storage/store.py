@@ -12,6 +12,7 @@ from findling.indexes.postings import PostingsIndex
 from findling.indexes.trigrams import TrigramIndex
 from findling.indexes.vectors import VectorIndex
 from findling.operators.analysis import with_analysed_text
+from findling.operators.embedding import with_has_embedding
 from findling.operators.joins import lookup_join, new_by_unique_key
 from findling.operators.shaping import conform, first_per
 from findling.operators.sizing import measure, spread, task_count
@@ -49,7 +50,7 @@ class ChunkStore:
         with self.warehouse.transaction():
             if not self.warehouse.has_files(_ADOPTED):
                 return self.warehouse.read(CHUNKS)
-            adopted = conform(with_analysed_text(self.warehouse.read(_ADOPTED)), CHUNKS.schema)
+            adopted = conform(_with_generated(self.warehouse.read(_ADOPTED)), CHUNKS.schema)
             if not self.warehouse.has_files(CHUNKS):
                 return adopted
             return adopted.union(self.warehouse.read(CHUNKS))
@@ -86,9 +87,14 @@ class ChunkStore:
                 raise ValueError("Every chunk to load needs an id of its own.")
             fresh = self.unknown(rows.select("id", "content_hash"), ["id"]).select("id")
             new = measure(new_by_unique_key(fresh, self.chunks(), "id"))
+            if not new.rows:
+                return self.warehouse.nothing_written(CHUNKS)
             if new.rows < offered:
                 rows = rows.join(new.for_join(), "id", "semi")
-            return self._write(spread(rows))
+            written = self._write(spread(rows))
+            # Loaded ids may have been in use before, which a refresh of the indexes rules out.
+            self._rebuild_indexes()
+        return written
 
     def unknown(self, chunks: DataFrame, order: Sequence[str]) -> DataFrame:
         """The first chunk by ``order`` of each ``content_hash`` that is not stored yet."""
@@ -99,13 +105,17 @@ class ChunkStore:
         """Write chunks that ``unknown`` has found, under ids that were never used before."""
         with self.warehouse.transaction():
             new_id = F.monotonically_increasing_id() + self.next_id()
-            return self._write(chunks.withColumn("id", new_id))
+            written = self._write(chunks.withColumn("id", new_id))
+            if written.rows:
+                for index in self._built_indexes():
+                    index.add(written.frame)
+        return written
 
     def update_embeddings(self, chunks: DataFrame) -> Written:
         """Merge rows of ``chunks()`` back by ``id``, after only their embedding has changed."""
         with self.warehouse.transaction():
             self._remove_rows(chunks.select("id"))
-            written = self.warehouse.append(CHUNKS, chunks)
+            written = self.warehouse.append(CHUNKS, _with_generated(chunks))
             if written.rows and self.vectors.exists():
                 self.vectors.remove(written.frame.select("id"))
                 self.vectors.add(written.frame)
@@ -115,7 +125,7 @@ class ChunkStore:
         """Remove the chunks that equal some row of ``doomed`` in all of its columns."""
         with self.warehouse.transaction():
             if indexes := self._built_indexes():
-                going = lookup_join(self.chunks(), doomed, doomed.columns, "semi", spread_by="id")
+                going = lookup_join(self.chunks(), doomed, doomed.columns, "semi", salt_by="id")
                 for index in indexes:
                     index.remove(going.select("id"))
             self._remove_rows(doomed)
@@ -123,10 +133,9 @@ class ChunkStore:
     def rewrite(self, change: Callable[[DataFrame], DataFrame]) -> Written:
         """Replace all chunks by ``change`` of them, and build the indexes again."""
         with self.warehouse.transaction():
-            written = self.warehouse.replace(CHUNKS, change(self.chunks()))
+            written = self.warehouse.replace(CHUNKS, _with_generated(change(self.chunks())))
             self.warehouse.clear(_ADOPTED)
-            for index in self._built_indexes():
-                index.build(written.frame)
+            self._rebuild_indexes()
         return written
 
     def compact(self) -> Written:
@@ -142,13 +151,15 @@ class ChunkStore:
 
     def _write(self, chunks: DataFrame) -> Written:
         self.create()
-        written = self.warehouse.append(CHUNKS, with_analysed_text(chunks), last_id="max(id)")
+        written = self.warehouse.append(CHUNKS, _with_generated(chunks), last_id="max(id)")
         if written.rows:
             self._reserve_ids(written.metrics["last_id"])
-            for index in self._built_indexes():
-                index.add(written.frame)
         return written
 
+    def _rebuild_indexes(self) -> None:
+        for index in self._built_indexes():
+            index.build(self.chunks())
+
     def _remove_rows(self, doomed: DataFrame) -> None:
         self.warehouse.remove(CHUNKS, doomed)
         self.warehouse.remove(_ADOPTED, doomed)
@@ -161,3 +172,8 @@ class ChunkStore:
 
     def _built_indexes(self) -> list[Index]:
         return [index for index in (self.postings, self.trigrams, self.vectors) if index.exists()]
+
+
+def _with_generated(chunks: DataFrame) -> DataFrame:
+    """A chunk's content never changes, but its embedding may have."""
+    return with_has_embedding(with_analysed_text(chunks).drop("has_embedding"))

@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from findling.functions.times import instant_in_utc
 from findling.session import work_folder
+from findling.sources.inbox import PENDING
 from findling.sources.payloads import files_as_payloads
 from findling.storage.folder import Folder
 
@@ -15,7 +16,7 @@ _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content
 
 
 def watch_inbox(spark: SparkSession, root: str, files_per_batch: int = 100_000) -> DataFrame:
-    """The files that appear under ``root``, as rows of an inbox listing.
+    """The files that appear in the pending folder under ``root``, as rows of an inbox listing.
 
     Spark's file source takes each path once. It passes over empty files and names that start with
     '.' or '_', so a file can be written under such a name and renamed when it is whole. Edited and
@@ -23,7 +24,7 @@ def watch_inbox(spark: SparkSession, root: str, files_per_batch: int = 100_000)
     """
     depth = Folder(spark, root).uri.partition("://")[2].rstrip("/").count("/")
     below_root = rf"regexp_replace(path, r'^[^/]*(//[^/]*)?(/[^/]+){{{depth}}}/', '')"
-    return _watch_files(spark, root, files_per_batch).select(
+    return _watch_files(spark, f"{root}/{PENDING}", files_per_batch).select(
         F.expr(f"{below_root} AS file_path"),
         instant_in_utc("modificationTime").alias("modified_at"),
         F.col("length").alias("size_bytes"),

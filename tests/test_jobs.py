@@ -124,12 +124,20 @@ def test_backfill_changes_only_missing_vectors_and_reembedding_all(spark, store)
     ]
     before = store.load(frame(spark, schemas.DOCUMENT_CHUNKS, rows)).frame.orderBy("id")
     store.vectors.build(store.chunks())
-    assert upkeep.backfill_embeddings(store).rows == 1
+    calls = spark.sparkContext.accumulator(0)
+
+    def counting(texts):
+        calls.add(len(texts))
+        return HashingModel()(texts)
+
+    assert upkeep.backfill_embeddings(store, Embedder(counting)).rows == calls.value == 1
     assert upkeep.backfill_embeddings(store, Embedder(outage)).rows == 0
 
     after = store.chunks().orderBy("id")
     assert column_of(after, "embedding") == [[0.0] * 1024, rules.embed("search_document: zwei")]
-    assert after.drop("embedding").collect() == before.drop("embedding").collect()
+    assert column_of(after, "has_embedding") == [True, True]
+    changed = ("embedding", "has_embedding")
+    assert after.drop(*changed).collect() == before.drop(*changed).collect()
     assert column_of(store.vectors.members(), "id") == [2]
     upkeep.reembed(store)
     assert sorted(column_of(store.vectors.members(), "id")) == [1, 2]

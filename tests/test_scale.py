@@ -27,7 +27,7 @@ def skewed(spark):
 def test_salted_join_equals_a_plain_one(spark, skewed, how):
     lookup = spark.range(100).selectExpr("id DIV 2 AS key", "id AS value")
     with settings_of(spark, AS_IF_HUGE):
-        salted = lookup_join(skewed, lookup, "key", how, spread_by="id")
+        salted = lookup_join(skewed, lookup, "key", how, salt_by="id")
         rows = rows_of(salted.withColumn("task", F.spark_partition_id()))
     assert_same_rows(rows, rows_of(skewed.join(lookup, "key", how)), salted.columns)
     hottest = max(grouped(rows, "key").values(), key=len)

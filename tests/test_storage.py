@@ -24,7 +24,7 @@ def ids(rows):
     return sorted(column_of(rows, "id"))
 
 
-def test_work_folders_lie_in_the_configured_folder(spark, tmp_path):
+def test_work_folders_lie_in_the_configured_folder(spark):
     assert shared_folder(spark).removeprefix("file:") in work_folder(spark)
     assert work_folder(spark) != work_folder(spark)
 
@@ -88,6 +88,15 @@ def test_loading_keeps_ids_and_hashes_unique(spark, store):
     assert store.next_id() == 6
 
 
+def test_a_deleted_chunk_that_is_loaded_again_is_indexed_again(spark, store):
+    chunks = spark.sql("SELECT 7L AS id, 'Tor' AS content, 'hash' AS content_hash")
+    store.postings.build(store.load(chunks).frame)
+    store.delete(chunks.select("id"))
+    assert ids(store.postings.postings()) == []
+    store.load(chunks)
+    assert ids(store.postings.postings()) == [7]
+
+
 def test_compaction_keeps_the_rows_and_lets_go_of_the_export(spark, store, odd_dir):
     store.adopt(table_path(odd_dir, "document_chunks"))
     store.delete(spark.sql("SELECT 'pending/1.md' AS source_path"))
