@@ -29,7 +29,7 @@ def fits(pattern: str, texts: pa.Array) -> pa.BooleanArray:
 
 def lower_case(texts: pa.Array) -> pa.Array:
     """Full Unicode lower case. Arrow's own kernel maps each letter by itself."""
-    return pa.array([text.lower() for text in texts.to_numpy(zero_copy_only=False)], texts.type)
+    return pa.array([text and text.lower() for text in texts.to_pylist()], texts.type)
 
 
 def required_trigrams(pattern: str) -> list[str]:

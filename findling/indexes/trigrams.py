@@ -134,7 +134,7 @@ def _ids_in_all(block: str, lists: Column | str, needed: str | None = None) -> C
 
 def _inverted(chunks: pa.RecordBatch) -> pa.RecordBatch:
     """The index rows of chunks that are sorted by id. A trigram is handled as one number."""
-    texts = [text.lower() for text in chunks["content"].to_pylist()]
+    texts = [text.lower() for text in chunks["content"].fill_null("").to_pylist()]
     points = np.frombuffer("".join(texts).encode("utf-32-le"), "<u4").astype(np.int64)
     owner = np.repeat(np.arange(len(texts)), [len(text) for text in texts])
     starts = np.flatnonzero(owner[:-2] == owner[2:])

@@ -36,7 +36,8 @@ class Embedder:
 
     def embed_chunks(self, chunks: DataFrame) -> DataFrame:
         """Set ``embedding`` from ``content``. Only the model sees the document prefix."""
-        return self._embed(chunks, "content", settings.DOCUMENT_PREFIX, "embedding")
+        embedded = self._embed(chunks, "content", settings.DOCUMENT_PREFIX, "embedding")
+        return embedded.drop("has_embedding")
 
     def embed_queries(self, requests: DataFrame) -> DataFrame:
         """Set ``query_embedding`` from ``search_text``. Null text gives a null vector."""

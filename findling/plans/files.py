@@ -147,7 +147,7 @@ def _with_hash_not_in(stored: DataFrame) -> _Choice:
 
 
 def _triage(inbox: DataFrame, folder: str, options: IngestOptions, choose: _Choice) -> _Triage:
-    """Extract the files that ``choose`` keeps, once per hash and type, and judge all files.
+    """Extract the files that ``choose`` keeps, once per hash and type, and rule on all files.
 
     All decisions are made on names and hashes. The bytes are touched again only for extraction.
     """
