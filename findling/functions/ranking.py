@@ -35,15 +35,15 @@ def text_rank_sql(analysed: str, terms: str) -> str:
     in_reading_order = f"""
         sort_array(flatten(transform({terms}, (lexeme, term) ->
             transform({analysed}[lexeme], spot -> named_struct('spot', spot, 'term', term)))))"""
+    distance = "(there.spot - line[i].spot)"
+    closeness = f"{_OCCURRENCE_WEIGHT}D * sqrt(1 / (1.005D + 0.05D * exp({distance} / 1.5D - 2)))"
     # Looking only as far ahead as distances count keeps very long texts linear.
-    distances = f"""
-        transform(array({in_reading_order}), line -> flatten(transform(line, (here, i) ->
-            transform(
-                filter(slice(line, i + 2, {_MAX_DISTANCE}), there ->
-                       there.term != here.term AND there.spot - here.spot <= {_MAX_DISTANCE}),
-                there -> there.spot - here.spot))))[0]"""
-    closeness = f"{_OCCURRENCE_WEIGHT}D * sqrt(1 / (1.005D + 0.05D * exp(distance / 1.5D - 2)))"
-    proximity = f"1 - aggregate({distances}, 1D, (rest, distance) -> rest * (1 - {closeness}))"
+    proximity = f"""
+        transform(array({in_reading_order}), line ->
+            1 - aggregate(sequence(0, size(line) - 1), 1D, (so_far, i) ->
+                aggregate(slice(line, i + 2, {_MAX_DISTANCE}), so_far, (rest, there) ->
+                    if(there.term != line[i].term AND {distance} <= {_MAX_DISTANCE},
+                       rest * (1 - {closeness}), rest))))[0]"""
     return f"round(if(size({terms}) = 1, {repetition}, {proximity}), {SCORE_DECIMALS})"
 
 

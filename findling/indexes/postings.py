@@ -10,17 +10,14 @@ from pyspark.sql import functions as F
 from findling.functions.analysis import analyse_texts
 from findling.functions.german import stop_words
 from findling.indexes.base import TermIndex
-from findling.operators.joins import lookup_join
-from findling.operators.sizing import Sized, measure
-from findling.search.fulltext import fulltext_hits, text_matches, with_terms
+from findling.operators.joins import lookup_join, pushed_down
+from findling.operators.sizing import Sized, materialize, measure
+from findling.search.fulltext import fulltext_hits, needs_term_counts, text_matches, with_terms
 from findling.search.requests import SearchBatch
 from findling.storage.warehouse import Table
 
 _ROW = "lexeme string, postings array<struct<id: bigint, category: string, positions: array<int>>>"
 
-# Up to this many lexemes are handed to the Parquet reader, which skips the pages without them.
-_FEW_LEXEMES = 10
-
 
 class PostingsIndex(TermIndex):
     """One posting per lexeme and chunk, with all that matching, filtering and ranking need."""
@@ -35,11 +32,8 @@ class PostingsIndex(TermIndex):
     def lookup(self, lexemes: DataFrame) -> DataFrame:
         """The postings of some values of ``lexeme``, read from their buckets only."""
         wanted = measure(lexemes.withColumn("bucket", self._bucket()), used="collect_set(bucket)")
-        rows = self._read_buckets(wanted.metrics["used"])
-        if wanted.rows <= _FEW_LEXEMES:
-            few = [row.lexeme for row in wanted.frame.collect()]
-            return self._unnested(rows.where(F.col("lexeme").isin(few)))
         side = wanted.select("lexeme")
+        rows = pushed_down(self._read_buckets(wanted.metrics["used"]), side)
         return self._unnested(lookup_join(rows, side, "lexeme", "semi", salt_by="postings"))
 
     def matches(self, requests: DataFrame) -> DataFrame:
@@ -59,11 +53,12 @@ class PostingsIndex(TermIndex):
     def _texts_for(self, searches: Sized) -> DataFrame:
         """The chunks' analysed text, as far as these searches look at it."""
         lexemes = searches.frame.select(F.explode_outer("terms").alias("lexeme")).dropna()
-        return (
+        texts = (
             self.lookup(lexemes.distinct())
             .groupBy("id", "category")
             .agg(F.expr("map_from_entries(collect_list(struct(lexeme, positions))) AS content_tsv"))
         )
+        return materialize(texts) if needs_term_counts(searches) else texts
 
     def _unnested(self, rows: DataFrame) -> DataFrame:
         single = rows.selectExpr("lexeme", "explode_outer(postings) AS posting")

@@ -15,7 +15,7 @@ from findling.indexes.base import Index
 from findling.indexes.probing import TRIAL_SEARCHES, calibrated_probes, nearest_lists
 from findling.operators.blocks import in_slices, score_lists
 from findling.operators.shaping import conform, is_one_of
-from findling.operators.sizing import Sized, measure
+from findling.operators.sizing import Sized, measure, spread
 from findling.search.requests import SearchBatch
 from findling.search.semantic import hit_schema, nearest_kernel
 from findling.storage.warehouse import Table
@@ -52,7 +52,8 @@ class VectorIndex(Index):
 
     def build(self, chunks: DataFrame, lists: int | None = None) -> None:
         """Index the chunks anew, in ``lists`` lists or else the square root of their number."""
-        vectors = measure(self._packed(chunks), directions="approx_count_distinct(direction)")
+        packed = self._packed(spread(chunks))
+        vectors = measure(packed, directions="approx_count_distinct(direction)")
         count = max(1, min(lists or math.ceil(math.sqrt(vectors.rows)), MAX_LISTS))
         layout = {
             "shelves": max(1, min(count, vectors.rows // _VECTORS_PER_SHELF)),

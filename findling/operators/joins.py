@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from findling import settings
 from findling.operators.sizing import Sized, broadcast_if_small, measure, source_bytes
 
+# Up to this many values, Spark checks each one against the statistics of a Parquet page.
+_FEW_KEYS = 10
+
 
 def lookup_join(
     rows: DataFrame,
@@ -50,7 +53,15 @@ def narrowed_to(stored: DataFrame, wanted: Sized) -> DataFrame:
     """
     if not wanted.fits_broadcast:
         return stored
-    return stored.join(wanted.for_join(), wanted.frame.columns, "semi")
+    return pushed_down(stored, wanted).join(wanted.for_join(), wanted.frame.columns, "semi")
+
+
+def pushed_down(stored: DataFrame, wanted: Sized) -> DataFrame:
+    """Hand a few wanted keys to the Parquet reader, which skips the pages without them."""
+    if wanted.rows > _FEW_KEYS or not wanted.fits_broadcast:
+        return stored
+    key = wanted.frame.columns[0]
+    return stored.where(F.col(key).isin([row[key] for row in wanted.frame.collect()]))
 
 
 def known_rows(rows: DataFrame, stored: DataFrame, *keys: str) -> DataFrame:

@@ -4,11 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from findling.functions.analysis import query_terms
-from findling.operators.analysis import partial_word_counts, with_analysed_text
+from findling.operators.analysis import partial_word_counts
 from findling.operators.joins import lookup_join, unknown_rows
 from findling.operators.shaping import computed_once, top_per
-from findling.operators.sizing import materialize, measure, spread
-from findling.search.fulltext import text_matches, with_term_counts, with_terms
+from findling.operators.sizing import materialize, measure
+from findling.search.fulltext import analysed, text_matches, with_term_counts, with_terms
 
 
 def search_facets(chunks: DataFrame, requests: DataFrame) -> DataFrame:
@@ -94,7 +94,7 @@ def unanswered_searches(chunks: DataFrame, calls: DataFrame) -> DataFrame:
             F.max("called_at").alias("last_called_at"),
         )
     )
-    texts = materialize(with_analysed_text(spread(chunks)).select("id", "content_tsv"))
+    texts = analysed(chunks, "id", "content_tsv", reused=True)
     counted = measure(
         with_term_counts(searches.select("request_id", "terms"), texts)
         .groupBy("request_id", "terms")

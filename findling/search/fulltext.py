@@ -55,16 +55,14 @@ def text_matches(chunks: DataFrame, searches: Sized, *columns: str) -> DataFrame
     """
     filtered = "filter_category" in searches.frame.columns
     needed = dict.fromkeys(["id", "content_tsv", *columns, *(["category"] if filtered else [])])
-    texts = with_analysed_text(chunks if "content_tsv" in chunks.columns else spread(chunks))
-    texts = texts.select(*needed)
+    texts = analysed(chunks, *needed, reused=needs_term_counts(searches))
     if "anchor" in searches.frame.columns:
         anchored = searches.frame
-    elif searches.rows <= _FEW_SEARCHES and searches.fits_broadcast:
+    elif needs_term_counts(searches):
+        anchored = _with_rarest_anchor(searches, texts)
+    else:
         longest = "array_max(transform(terms, term -> struct(length(term), term AS term))).term"
         anchored = searches.frame.withColumn("anchor", computed_once(F.expr(longest)))
-    else:
-        texts = materialize(texts)
-        anchored = _with_rarest_anchor(searches, texts)
 
     each_lexeme = F.explode(F.map_keys("content_tsv")).alias("anchor")
     if searches.fits_broadcast:
@@ -78,15 +76,27 @@ def text_matches(chunks: DataFrame, searches: Sized, *columns: str) -> DataFrame
     return candidates.where(holds_all_sql("content_tsv", "terms")).drop("anchor")
 
 
+def needs_term_counts(searches: Sized) -> bool:
+    """Whether ``text_matches`` reads the chunks a second time, to find the rarest terms."""
+    return searches.rows > _FEW_SEARCHES or not searches.fits_broadcast
+
+
+def analysed(chunks: DataFrame, *columns: str, reused: bool) -> DataFrame:
+    """Columns of chunks, ``content_tsv`` among them. Text is analysed once even if ``reused``."""
+    if "content_tsv" in chunks.columns:
+        return chunks.select(*columns)
+    texts = with_analysed_text(spread(chunks)).select(*columns)
+    return materialize(texts) if reused else texts
+
+
 def with_text_rank(matches: DataFrame) -> DataFrame:
     """Add ``text_rank`` to rows of ``text_matches``."""
     return matches.withColumn("text_rank", F.expr(text_rank_sql("content_tsv", "terms")))
 
 
-def with_term_counts(searches: Sized, chunks: DataFrame) -> DataFrame:
+def with_term_counts(searches: Sized, texts: DataFrame) -> DataFrame:
     """One row per search and ``lexeme`` of its terms, with the ``chunk_count`` of that lexeme."""
     terms = searches.frame.withColumn("lexeme", F.explode_outer("terms")).dropna(subset="lexeme")
-    texts = with_analysed_text(chunks)
     lexemes = texts.selectExpr("id", "explode(map_keys(content_tsv)) AS lexeme")
     wanted = terms.select("lexeme").distinct()
     counts = (

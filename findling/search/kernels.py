@@ -13,6 +13,9 @@ from findling.functions.vectors import cosines, usable_rows
 _REQUESTS_PER_PRODUCT = 512
 _CHUNKS_PER_PRODUCT = 1024
 
+# Ties pass a request's floor, so many copies of one vector would pile up without a cut.
+_MOST_UNCUT_HITS = 500_000
+
 _EQUALITY_FILTERS = {"filter_category": "category", "filter_source_type": "source_type"}
 
 
@@ -43,15 +46,16 @@ class RequestBlock:
 
     def nearest(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each request's best hits in all the batches. The first of ``columns`` breaks ties."""
-        best = []
+        best, uncut = [], 0
         for batch in batches:
             for scores in self._score(batch):
                 self._raise_floors(scores)
                 best.append(self._hits(batch, scores))
-            if best:
-                best = [self._cut(pa.concat_tables(best))]
-        for hits in best:
-            yield from self._named(hits)
+                uncut += len(best[-1])
+                if uncut > _MOST_UNCUT_HITS:
+                    best, uncut = [self._cut(best)], 0
+        if best:
+            yield from self._named(self._cut(best))
 
     def _score(self, batch: pa.RecordBatch) -> Iterator[_Scores]:
         usable, vectors = usable_rows(batch["embedding"], self._dimension)
@@ -92,9 +96,9 @@ class RequestBlock:
             .append_column("request", pa.array(scores.requests[request]))
         )
 
-    def _cut(self, hits: pa.Table) -> pa.Table:
+    def _cut(self, hits: list[pa.Table]) -> pa.Table:
         order = {"request": "ascending", "similarity": "descending", self._columns[0]: "ascending"}
-        ranked = hits.sort_by(list(order.items()))
+        ranked = pa.concat_tables(hits).sort_by(list(order.items()))
         request = ranked["request"].to_numpy()
         place = np.arange(len(request)) - np.searchsorted(request, request)
         return ranked.filter(place < self._limits[request])

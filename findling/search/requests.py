@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from findling import schemas, settings
 from findling.functions.vectors import is_usable
-from findling.operators.joins import lookup_join
+from findling.operators.joins import lookup_join, pushed_down
 from findling.operators.shaping import conform, first_per, top_per
-from findling.operators.sizing import Sized, broadcast_if_small, materialize, measure
+from findling.operators.sizing import Sized, materialize, measure
 
 _log = logging.getLogger(__name__)
 
@@ -161,7 +161,9 @@ def answer_once_each(requests: DataFrame, answer: Callable[[DataFrame], DataFram
 
 def with_chunk_columns(hits: DataFrame, chunks: DataFrame, *columns: str) -> DataFrame:
     """Fetch columns for the final hits by ``id``, so that ranking moves only ids and scores."""
-    return chunks.select("id", *columns).join(broadcast_if_small(hits), "id")
+    found = measure(hits)
+    fetched = pushed_down(chunks.select("id", *columns), found.select("id"))
+    return fetched.join(found.for_join(), "id")
 
 
 def with_defaults(requests: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from findling.operators.joins import lookup_join
 from findling.operators.shaping import top_per
 from findling.operators.sizing import measure
 from findling.queries.workspace import chunks_and_requests
-from findling.search.fulltext import fulltext_hits
+from findling.search.fulltext import fulltext_hits, fulltext_search
 from findling.search.requests import one_request, prepare_requests
 from findling.search.semantic import semantic_hits
 from tests.brute_force.data import grouped, values
@@ -78,3 +78,8 @@ def test_a_filter_that_all_requests_share_reaches_the_scan(spark, odd_dir, searc
     chunks, _ = chunks_and_requests(spark, odd_dir)
     request = one_request(spark, "Kabel", [1.0] * 1024, filter_category="netz")
     assert "EqualTo(category,netz)" in plan_of(search(chunks, prepare_requests(request)))
+
+
+def test_the_hits_of_a_single_search_are_fetched_by_a_pushed_filter(spark, odd_dir):
+    chunks, _ = chunks_and_requests(spark, odd_dir)
+    assert "In(id, [" in plan_of(fulltext_search(chunks, one_request(spark, "Kabel")))
