@@ -14,8 +14,8 @@ from findling.operators.chunking import Chunking
 from findling.operators.embedding import Embedder
 from findling.plans import files, upkeep
 from findling.plans.documents import IngestOptions, IngestResult, ingest_documents
-from findling.plans.inserts import append_chunks
-from findling.plans.payloads import ingest_payloads
+from findling.plans.inserts import REJECTED_CHUNKS, append_chunks
+from findling.plans.payloads import PAYLOAD_RESPONSES, REJECTED_PAYLOADS, ingest_payloads
 from findling.queries.catalog import RUNS
 from findling.reports.files import check_files
 from findling.reports.store import ingest_summary
@@ -35,6 +35,13 @@ from findling.streaming import ingestion as streams
 from findling.streaming.sources import watch_inbox, watch_payloads, watch_table
 
 _SEARCHES = {"hybrid": hybrid_search, "semantic": semantic_search, "fulltext": fulltext_search}
+_RECORDS = (
+    files.FILE_OUTCOMES,
+    upkeep.FILE_DELETIONS,
+    PAYLOAD_RESPONSES,
+    REJECTED_PAYLOADS,
+    REJECTED_CHUNKS,
+)
 _PDF_READERS = {"simple": read_simple_pdf, "pypdf": read_any_pdf}
 _SHOWN_ROWS = 50
 
@@ -158,6 +165,8 @@ def maintain(spark: SparkSession, args: Namespace) -> DataFrame:
             upkeep.reembed(store, _embedder(spark, args))
         case _:
             store.compact()
+            for table in _RECORDS:
+                store.warehouse.compact(table)
     return ingest_summary(store.chunks())
 
 

@@ -116,7 +116,7 @@ def spread(frame: DataFrame) -> DataFrame:
     cores = frame.sparkSession.sparkContext.defaultParallelism
     size = source_bytes(frame)
     tasks = min(cores, size // _SMALLEST_SHARE_BYTES)
-    return frame.repartition(tasks) if tasks > 2 * math.ceil(size / _SPLIT_BYTES) else frame
+    return frame.repartition(tasks) if tasks >= 2 * (1 + size // _SPLIT_BYTES) else frame
 
 
 def task_count(spark: SparkSession, rows: int, fewest_rows: int, most_rows: int) -> int:

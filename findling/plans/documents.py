@@ -7,13 +7,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from findling.functions.text import is_blank, sha256
+from findling.functions.text import sha256
 from findling.functions.times import timestamp_literal, utc_now
 from findling.operators.analysis import with_analysed_text
 from findling.operators.chunking import Chunking, chunk_documents
 from findling.operators.embedding import Embedder
-from findling.operators.shaping import first_per
-from findling.operators.sizing import materialize
+from findling.operators.joins import lookup_join
+from findling.operators.sizing import materialize, spread
 from findling.sources.extraction import PdfExtractor
 from findling.storage.store import ChunkStore
 from findling.storage.warehouse import Table, Written
@@ -74,20 +74,31 @@ def ingest_documents(
     """Ingest a table of ``doc_id`` and ``text``, each row as a txt file named after its id.
 
     A document is 'failed' if its text is blank, 'skipped' if a lower id has the same text, and
-    otherwise 'processed'.
+    otherwise 'processed'. The texts themselves are never shuffled: the chunks of a skipped copy
+    simply lose against those of its original.
     """
-    hashed = documents.select("doc_id", "text", sha256("text").alias("file_hash"))
-    firsts = materialize(first_per(hashed.where(~is_blank("text")), ["file_hash"], ["doc_id"]))
-    named = firsts.selectExpr("*", "concat(doc_id, '.txt') AS source_file", "'txt' AS source_type")
-    totals = firsts.withColumn("total_chunks", options.chunking.count("text")).drop("text")
-    status = F.expr("if(blank, 'failed', nvl2(total_chunks, 'processed', 'skipped'))")
+    named = spread(documents).select(
+        "doc_id",
+        "text",
+        sha256("text").alias("file_hash"),
+        F.expr("concat(doc_id, '.txt') AS source_file"),
+        F.expr("'txt' AS source_type"),
+    )
+    cuts = options.chunking.count("text").alias("cuts")
+    listing = materialize(named.select("doc_id", "file_hash", cuts))
     with store.warehouse.transaction():
         inserted = store_documents(store, named, ["doc_id"], options)
-        counts = totals.join(inserted_by(inserted, "file_hash"), "file_hash", "left")
-        outcomes = (
-            hashed.select("doc_id", "file_hash", is_blank("text").alias("blank"))
-            .join(counts.drop("file_hash"), "doc_id", "left")
-            .withColumn("status", status)
-            .fillna(0, ["total_chunks", "chunks_inserted"])
+        originals = (
+            listing.groupBy("file_hash")
+            .agg(F.min("doc_id").alias("first_id"))
+            .join(inserted_by(inserted, "file_hash"), "file_hash", "left")
+        )
+        compared = lookup_join(listing, originals, "file_hash", "left", salt_by="doc_id")
+        outcomes = compared.selectExpr(
+            "doc_id",
+            "file_hash",
+            "if(cuts = 0, 'failed', if(doc_id = first_id, 'processed', 'skipped')) AS status",
+            "if(doc_id = first_id, cuts, 0) AS total_chunks",
+            "if(doc_id = first_id, coalesce(chunks_inserted, 0), 0) AS chunks_inserted",
         )
         return IngestResult(inserted, store.warehouse.upsert(DOCUMENT_OUTCOMES, outcomes).frame)

@@ -88,7 +88,7 @@ def purge_superseded_versions(store: ChunkStore) -> DataFrame:
 def backfill_embeddings(store: ChunkStore, embedder: Embedder = Embedder()) -> Written:
     """Embed the chunks that have no vector, and only those, and merge them back by id."""
     with store.warehouse.transaction():
-        missing = materialize(store.chunks().where("embedding IS NULL"))
+        missing = materialize(store.chunks().where("NOT has_embedding"))
         return store.update_embeddings(embedder.embed_chunks(missing))
 
 

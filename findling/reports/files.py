@@ -95,10 +95,12 @@ def reconcile_processed(
     )
     counts = (
         lookup_join(expected.frame, owners, "content_hash", "left", salt_by="file_hash")
+        .groupBy(*_READING, "content_hash")
+        .agg(F.expr("any(owner <=> file_hash) AS is_own"), F.expr("any(is_stored) AS is_stored"))
         .groupBy(*_READING)
         .agg(
-            F.expr("count_if(owner = file_hash) AS own_chunks"),
-            F.expr("count_if(is_stored AND owner IS DISTINCT FROM file_hash) AS borrowed_chunks"),
+            F.expr("count_if(is_own) AS own_chunks"),
+            F.expr("count_if(is_stored AND NOT is_own) AS borrowed_chunks"),
             F.expr("count_if(is_stored IS NULL) AS missing_chunks"),
         )
     )
@@ -137,7 +139,7 @@ def delete_impact(
     losses = (
         lookup_join(needed, vanishing, "content_hash", salt_by="file_hash")
         .groupBy(*_READING, "deleted_hash")
-        .agg(F.count("*").alias("lost_chunks"))
+        .agg(F.count_distinct("content_hash").alias("lost_chunks"))
         .join(needed.groupBy(*_READING).agg(F.count("*").alias("file_chunks")), _READING)
     )
     return lookup_join(

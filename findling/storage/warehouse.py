@@ -156,6 +156,12 @@ class Warehouse:
             self.clear(table)
             return self.append(table, rows)
 
+    def compact(self, table: Table) -> None:
+        """Merge a table's batches, of which a stream leaves many, into well-sized files."""
+        with self.transaction():
+            if self.has_files(table):
+                self.replace(table, self.read(table).hint("rebalance"))
+
     def clear(self, table: Table) -> None:
         with self.transaction():
             for columns in self._draft["tables"].pop(table.name, {}).get("removed_by", []):

@@ -60,6 +60,10 @@ def test_a_removal_spares_later_rows_and_earlier_readers(spark, warehouse, broad
     assert ids(before) == [0, 1, 2, 3]
     assert warehouse.has_files(NUMBERS.removals(["id"])) == (broadcast_bytes == "1000")
 
+    warehouse.compact(NUMBERS)
+    assert dict(warehouse.read(NUMBERS).collect()) == after
+    assert len(warehouse.read(NUMBERS).inputFiles()) == 1
+
 
 def test_a_warehouse_can_be_copied(spark, tmp_path):
     Warehouse(spark, str(tmp_path / "here")).append(NUMBERS, spark.range(2))
