@@ -25,29 +25,36 @@ class Chunking:
         if not 0 <= self.overlap < self.size:
             raise ValueError("The overlap must be at least 0 and less than the chunk size.")
 
-    def spans(self, text: str | None) -> Iterator[tuple[int, int]]:
-        """The start and end of each chunk of a text. Blank text has none.
+    def end(self, text: str, start: int) -> int:
+        """Where the chunk that begins at ``start`` ends.
 
-        A chunk ends with its last whole sentence, if it then still reaches halfway from the
-        overlap to the full size. Nothing is trimmed, so the chunks reassemble to the text.
+        It ends with its last whole sentence, if it then still reaches halfway from the overlap to
+        the full size. Nothing is trimmed, so the chunks reassemble to the text.
         """
-        if not text or not text.strip(WHITE_SPACE):
-            return
+        if len(text) - start <= self.size:
+            return len(text)
         shortest = (self.size + self.overlap + 1) // 2
+        sentence = _LAST_SENTENCE_END.match(text, start + shortest - 1, start + self.size)
+        return sentence.end() if sentence else start + self.size
+
+    def every_span(self, text: str) -> Iterator[tuple[int, int]]:
+        """The start and end of each chunk of a text, even a blank one."""
         start = 0
-        while len(text) - start > self.size:
-            sentence = _LAST_SENTENCE_END.match(text, start + shortest - 1, start + self.size)
-            end = sentence.end() if sentence else start + self.size
+        while (end := self.end(text, start)) < len(text):
             yield start, end
             start = end - self.overlap
-        yield start, len(text)
+        yield start, end
+
+    def spans(self, text: str | None) -> list[tuple[int, int]]:
+        """The start and end of each chunk of a document. A blank one has none."""
+        return list(self.every_span(text)) if text and text.strip(WHITE_SPACE) else []
 
     def count(self, column: Column | str) -> Column:
         """How many chunks a text is cut into."""
 
         @F.arrow_udf("int")
         def count_chunks(texts: pa.Array) -> pa.Array:
-            return pa.array([sum(1 for _ in self.spans(t)) for t in texts.to_pylist()], pa.int32())
+            return pa.array([len(self.spans(text)) for text in texts.to_pylist()], pa.int32())
 
         return count_chunks(column)
 
@@ -64,7 +71,7 @@ def chunk_documents(documents: DataFrame, chunking: Chunking = Chunking()) -> Da
     )
 
     def pieces(text: str | None) -> list[tuple[int, int, str]]:
-        spans = list(chunking.spans(text))
+        spans = chunking.spans(text)
         return [(len(spans), start, text[start:end]) for start, end in spans]
 
     @F.arrow_udf("array<struct<total_chunks: int, start_offset: int, content: string>>")

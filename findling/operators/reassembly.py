@@ -1,6 +1,6 @@
 """Putting the text of a file together again from its overlapping chunks."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from findling.operators.joins import lookup_join
@@ -14,8 +14,9 @@ IS_COMPLETE = """coalesce(
     AND min(chunk_index) = 0 AND max(chunk_index) = count(*) - 1,
     false)"""
 
+CHUNKS_PER_SECTION = 1024
+
 _FILE_COLUMNS = "source_file, source_path, source_type, category, tags, source_modified_at"
-_CHUNKS_PER_SECTION = 1024
 
 
 def file_completeness(chunks: DataFrame) -> DataFrame:
@@ -27,34 +28,38 @@ def file_completeness(chunks: DataFrame) -> DataFrame:
     )
 
 
-def reassemble(
-    chunks: DataFrame, overlap: int = CHUNK_OVERLAP, completeness: Sized | None = None
-) -> DataFrame:
+def reassemble(chunks: DataFrame, overlap: int = CHUNK_OVERLAP) -> DataFrame:
     """The ``text`` and ``chunk_count`` of each complete file, with the metadata of its first chunk.
 
     Incomplete files are ruled out before any content moves. A long file is joined section by
     section in parallel, so that the last task receives nothing but the pieces of its one result.
     """
-    files = completeness or measure(file_completeness(chunks))
-    complete = files.derive(files.frame.where("is_complete")).select("file_hash")
-    pieces = lookup_join(chunks, complete, "file_hash", "semi", salt_by="id").selectExpr(
+    complete = measure(file_completeness(chunks).where("is_complete"))
+    whole = _joined(sections(chunks, complete, overlap).groupBy("file_hash"))
+    return whole.select("file_hash", "chunk_count", "text", "metadata.*")
+
+
+def sections(chunks: DataFrame, files: Sized, overlap: int) -> DataFrame:
+    """The text of some complete files in consecutive sections of a bounded number of chunks.
+
+    A section has the ``chunk_index`` that it starts at, and the first also the file's ``metadata``.
+    """
+    owned = lookup_join(chunks, files.select("file_hash"), "file_hash", "semi", salt_by="id")
+    pieces = owned.selectExpr(
         "file_hash",
         "chunk_index",
+        f"chunk_index DIV {CHUNKS_PER_SECTION} AS section",
         "1L AS chunk_count",
         f"if(chunk_index = 0, content, substring(content, {overlap + 1})) AS text",
         f"if(chunk_index = 0, struct({_FILE_COLUMNS}), NULL) AS metadata",
     )
-    joined = [
+    return _joined(pieces.groupBy("file_hash", "section"))
+
+
+def _joined(pieces: GroupedData) -> DataFrame:
+    return pieces.agg(
         F.expr("min(chunk_index) AS chunk_index"),
         F.expr("sum(chunk_count) AS chunk_count"),
         F.expr("array_join(sort_array(collect_list(struct(chunk_index, text))).text, '') AS text"),
         F.expr("any_value(metadata, true) AS metadata"),
-    ]
-    section = F.expr(f"chunk_index DIV {_CHUNKS_PER_SECTION}")
-    return (
-        pieces.groupBy("file_hash", section)
-        .agg(*joined)
-        .groupBy("file_hash")
-        .agg(*joined)
-        .select("file_hash", "chunk_count", "text", "metadata.*")
     )

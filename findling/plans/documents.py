@@ -53,11 +53,21 @@ def store_documents(
 ) -> Written:
     """Store the chunks of ``text`` that are new, with the documents' other chunk columns.
 
-    Among equal chunks, that of the first document by ``order`` wins. Known content is dropped
-    before embedding, the most expensive step, and the vectors go straight into the write.
+    Among equal chunks, that of the first document by ``order`` wins.
+    """
+    return store_chunks(store, chunk_documents(documents, options.chunking), order, options)
+
+
+def store_chunks(
+    store: ChunkStore, chunks: DataFrame, order: Sequence[str], options: IngestOptions
+) -> Written:
+    """``store_documents`` for documents that are cut already.
+
+    Known content is dropped before embedding, the most expensive step, and the vectors go straight
+    into the write.
     """
     with store.warehouse.transaction():
-        new = store.unknown(chunk_documents(documents, options.chunking), [*order, "chunk_index"])
+        new = store.unknown(chunks, [*order, "chunk_index"])
         now = timestamp_literal(options.now or utc_now())
         embedded = options.embedder.embed_chunks(with_analysed_text(new))
         return store.insert(embedded.withColumn("ingested_at", now))

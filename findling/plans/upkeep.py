@@ -3,12 +3,19 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from findling.operators.chunking import chunk_documents
 from findling.operators.embedding import Embedder
 from findling.operators.joins import lookup_join, narrowed_to
-from findling.operators.reassembly import IS_COMPLETE, file_completeness, reassemble
+from findling.operators.reassembly import (
+    CHUNKS_PER_SECTION,
+    IS_COMPLETE,
+    file_completeness,
+    sections,
+)
+from findling.operators.recutting import cut_sections
 from findling.operators.shaping import first_per
 from findling.operators.sizing import materialize, measure
-from findling.plans.documents import IngestOptions, store_documents
+from findling.plans.documents import IngestOptions, store_chunks
 from findling.settings import CHUNK_OVERLAP
 from findling.storage.store import ChunkStore
 from findling.storage.warehouse import Table, Written
@@ -103,10 +110,19 @@ def rechunk(
     """Fill ``target`` with the completely stored files of ``chunks``, cut by ``options``.
 
     The original files are not needed. Those that cannot be put together are listed in the
-    target's table of incomplete files.
+    target's table of incomplete files. A file of several sections is never gathered in one task.
     """
-    files = measure(file_completeness(chunks))
-    documents = reassemble(chunks, old_overlap, files).drop("chunk_count")
+    is_long = f"is_complete AND chunk_count > {CHUNKS_PER_SECTION}"
+    files = measure(file_completeness(chunks), long=f"count_if({is_long})")
+
+    def sections_where(condition: str) -> DataFrame:
+        return sections(chunks, files.derive(files.frame.where(condition)), old_overlap)
+
+    short = sections_where(f"is_complete AND NOT ({is_long})")
+    cut = chunk_documents(short.select("file_hash", "text", "metadata.*"), options.chunking)
+    if files.metrics["long"]:
+        of_long_files = cut_sections(sections_where(is_long), options.chunking)
+        cut = cut.unionByName(of_long_files, allowMissingColumns=True)
     with target.warehouse.transaction():
         target.warehouse.replace(INCOMPLETE_FILES, files.frame.where("NOT is_complete"))
-        return store_documents(target, documents, ["file_hash"], options)
+        return store_chunks(target, cut, ["file_hash"], options)

@@ -10,6 +10,7 @@ from findling import schemas
 from findling.models.hashing import HashingModel
 from findling.operators.chunking import Chunking
 from findling.operators.embedding import Embedder
+from findling.operators.reassembly import reassemble
 from findling.plans import upkeep
 from findling.plans.documents import IngestOptions, ingest_documents
 from findling.plans.files import FILE_OUTCOMES, ingest_files, replace_edited_files
@@ -150,6 +151,7 @@ def test_a_long_file_is_cut_anew_and_an_incomplete_one_is_listed(spark, store):
     chunks = frame(spark, schemas.DOCUMENT_CHUNKS, rows[::-1])
     inserted = upkeep.rechunk(chunks, store, IngestOptions(Chunking(20_000, 0)), old_overlap=3)
     assert column_of(inserted.frame, "content") == [text]
+    assert column_of(reassemble(chunks, overlap=3), "text") == [text]
     assert column_of(store.warehouse.read(upkeep.INCOMPLETE_FILES), "file_hash") == ["half"]
 
 

@@ -1,18 +1,22 @@
 """Hot keys, long chains, and the shapes of the plans that large inputs depend on."""
 
 import random
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
 
+from findling.operators.chunking import Chunking
 from findling.operators.components import connected_components
 from findling.operators.joins import lookup_join
+from findling.operators.recutting import cut_sections
 from findling.operators.shaping import top_per
 from findling.operators.sizing import measure
 from findling.queries.workspace import chunks_and_requests
 from findling.search.fulltext import fulltext_hits, fulltext_search
 from findling.search.requests import one_request, prepare_requests
 from findling.search.semantic import semantic_hits
+from tests.brute_force import rules
 from tests.brute_force.data import grouped, values
 from tests.helpers import AS_IF_HUGE, assert_same_rows, frame, plan_of, rows_of, settings_of
 
@@ -49,6 +53,29 @@ def test_large_limits_are_cut_in_two_steps(spark, skewed):
         assert_same_rows(rows_of(split), rows_of(best), best.columns)
 
 
+@pytest.mark.parametrize(("size", "overlap", "block_length"), [(12, 5, 30), (7, 0, 7)])
+def test_cutting_in_blocks_equals_cutting_in_sequence(spark, size, overlap, block_length):
+    chance = random.Random(size)
+    texts = ["".join(chance.choices("aab. !\n🔧", k=length)) for length in range(0, 400, 3)]
+    texts += ["x" * 300, " " * 100, " " * 100 + "x" + " " * 100]
+    rows = []
+    for number, text in enumerate(texts):
+        bounds = [0, *sorted(chance.choices(range(len(text) + 1), k=number % 9)), len(text)]
+        rows += [
+            {"file_hash": str(number), "chunk_index": index, "text": text[start:stop]}
+            | ({} if index else {"metadata": {"source_file": f"{number}.md"}})
+            for index, (start, stop) in enumerate(pairwise(bounds))
+        ]
+    schema = "file_hash string, chunk_index int, text string, metadata struct<source_file: string>"
+    chunks = cut_sections(frame(spark, schema, rows), Chunking(size, overlap), block_length)
+    expected = [
+        piece | {"file_hash": str(number), "source_file": f"{number}.md"}
+        for number, text in enumerate(texts)
+        for piece in rules.cut(text, size, overlap)
+    ]
+    assert_same_rows(rows_of(chunks), expected, chunks.columns)
+
+
 def test_components_of_a_long_chain_and_a_hub(spark):
     links = [(f"chain {n:04}", f"chain {n + 1:04}") for n in range(300)]
     links += [("star", f"star {n}") for n in range(150)] + [("pair a", "pair b")] * 2
