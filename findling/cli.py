@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from findling import schemas, settings
 from findling.functions.times import timestamp_literal, utc_now
+from findling.indexes.base import IndexNotBuiltError
 from findling.models.served import ServedModel
 from findling.operators.chunking import Chunking
 from findling.operators.embedding import Embedder
@@ -50,7 +51,10 @@ Command = Callable[[SparkSession, Namespace], DataFrame | None]
 
 def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
-    result = args.command(SparkSession.getActiveSession() or build_session(), args)
+    try:
+        result = args.command(SparkSession.getActiveSession() or build_session(), args)
+    except IndexNotBuiltError as missing:
+        raise SystemExit(f"{missing}. Build it with 'findling index'.") from missing
     if result is not None and args.output:
         result.write.parquet(args.output)
     elif result is not None:
@@ -117,10 +121,12 @@ def search(spark: SparkSession, args: Namespace) -> DataFrame:
     store = _store(spark, args)
     if args.indexed:
         ranked = _indexed_hits(store, requests, args)
-        hits = with_chunk_columns(ranked, store.chunks(), *HIT_COLUMNS)
+        leading = ["request_id", "hit_rank", "id", *HIT_COLUMNS]
+        scores = [name for name in ranked.columns if name not in leading]
+        hits = with_chunk_columns(ranked, store.chunks(), *HIT_COLUMNS).select(*leading, *scores)
     else:
         hits = _SEARCHES[args.kind](store.chunks(), requests)
-    return hits.orderBy("request_id", "hit_rank")
+    return hits if args.output else hits.orderBy("request_id", "hit_rank")
 
 
 def sql(spark: SparkSession, args: Namespace) -> DataFrame:

@@ -39,7 +39,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _renamed(rows: DataFrame, column: str, groups: Sized, other: str) -> DataFrame:
     """Replace the nodes in ``column`` by their components, where they have one."""
     names = groups.derive(groups.frame.selectExpr(f"node AS {column}", "component AS merged"))
-    joined = lookup_join(rows, names, [column], "left", salt_by=[other])
+    joined = lookup_join(rows, names, column, "left", salt_by=other)
     return joined.selectExpr(other, f"coalesce(merged, {column}) AS {column}")
 
 

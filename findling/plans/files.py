@@ -91,7 +91,7 @@ def resume_interrupted_files(
 def restore_processed_files(
     store: ChunkStore, inbox: DataFrame, options: IngestOptions = IngestOptions()
 ) -> IngestResult:
-    """Add whatever the store lacks of the processed files, except those that were deleted.
+    """Add whatever the store lacks of the processed files that no delete call has removed.
 
     A shared chunk is stored once, so deleting its owner takes it from the other files too. This
     gives it back to the first of them.

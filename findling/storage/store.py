@@ -126,8 +126,11 @@ class ChunkStore:
         with self.warehouse.transaction():
             if indexes := self._built_indexes():
                 going = lookup_join(self.chunks(), doomed, doomed.columns, "semi", salt_by="id")
+                ids = measure(going.select("id"))
+                if not ids.rows:
+                    return
                 for index in indexes:
-                    index.remove(going.select("id"))
+                    index.remove(ids.frame)
             self._remove_rows(doomed)
 
     def rewrite(self, change: Callable[[DataFrame], DataFrame]) -> Written:

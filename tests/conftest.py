@@ -1,6 +1,8 @@
 """One Spark session for all tests, and the data folders that they run on."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 import pytest
 from pyspark import cloudpickle
@@ -13,17 +15,18 @@ from tests.odd_tables import odd_tables, write_tables
 # Models and readers that tests define travel with their tasks.
 cloudpickle.register_pickle_by_value(tests)
 
+_JOBS_AT_A_TIME = 6
 _QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
 
 @pytest.fixture(scope="session")
 def spark():
-    """Four cores, and a second attempt for a task that fails, as on a cluster."""
+    """Eight cores, and a second attempt for a task that fails, as on a cluster."""
     session = build_session(
-        "local[4,2]",
+        "local[8,2]",
         {
             "spark.sql.shuffle.partitions": "4",
-            "spark.driver.memory": "4g",
+            "spark.driver.memory": "6g",
             # Tests are many tiny jobs, which start sooner without the optimising compiler.
             "spark.driver.extraJavaOptions": _QUICK_START,
             # Results must not depend on the zone, so tests run in one with daylight saving.
@@ -50,6 +53,30 @@ def empty_dir(spark, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), {})
 
 
+@pytest.fixture(scope="module")
+def side_by_side(request):
+    """Run a function for the parameters of all selected tests of a module, several at a time.
+
+    A job on a few rows mostly waits for planning, so this is several times faster than taking
+    turns. Each test then waits for its own call and gets that call's result or error.
+    """
+
+    @contextmanager
+    def start(function):
+        tests_here = [item for item in request.session.items if item.module is request.module]
+        pool = ThreadPoolExecutor(_JOBS_AT_A_TIME)
+        calls = {
+            frozenset(item.callspec.params.items()): pool.submit(function, **item.callspec.params)
+            for item in tests_here
+        }
+        try:
+            yield lambda **parameters: calls[frozenset(parameters.items())].result()
+        finally:
+            pool.shutdown(cancel_futures=True)
+
+    return start
+
+
 @pytest.fixture
 def store(spark, tmp_path):
     return ChunkStore(spark, str(tmp_path / "store")).create()

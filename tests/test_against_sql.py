@@ -8,7 +8,7 @@ import pytest
 
 from findling.queries.catalog import RUNS
 from findling.sources.tables import TABLE_SCHEMAS, table_path
-from tests.helpers import assert_same_rows, rows_of
+from tests.helpers import assert_same_rows
 
 
 def sql_of(name):
@@ -29,8 +29,14 @@ def database(data_dir):
         yield connection
 
 
+@pytest.fixture(scope="module")
+def result_of(spark, data_dir, side_by_side):
+    with side_by_side(lambda name: RUNS[name](spark, data_dir).toArrow()) as wait_for:
+        yield wait_for
+
+
 @pytest.mark.parametrize("name", [name for name in RUNS if sql_of(name)])
-def test_run_equals_its_sql(spark, database, data_dir, name):
-    result, expected = RUNS[name](spark, data_dir), database.sql(sql_of(name)).to_arrow_table()
-    assert result.columns == expected.column_names
-    assert_same_rows(rows_of(result), expected.to_pylist(), result.columns)
+def test_run_equals_its_sql(result_of, database, name):
+    result, expected = result_of(name=name), database.sql(sql_of(name)).to_arrow_table()
+    assert result.column_names == expected.column_names
+    assert_same_rows(result.to_pylist(), expected.to_pylist(), result.column_names)
