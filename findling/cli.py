@@ -72,7 +72,7 @@ def create(spark: SparkSession, args: Namespace) -> DataFrame:
 def ingest(spark: SparkSession, args: Namespace) -> DataFrame:
     """Ingest inbox files, payloads, documents and ready-made chunks, in this order."""
     store, options = _store(spark, args), _options(spark, args)
-    if args.inbox:
+    if args.inbox or args.listing:
         _report("files", _ingest_inbox(store, args, options))
     if args.payloads:
         payloads = read_payload_folder(spark, args.payloads)
@@ -189,7 +189,10 @@ def run(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _ingest_inbox(store: ChunkStore, args: Namespace, options: IngestOptions) -> IngestResult:
     folder = FAILED if args.files == "failed" else PENDING
-    inbox = read_inbox_folder(store.spark, args.inbox, folder)
+    if args.listing:
+        inbox = store.spark.read.schema(schemas.INBOX_FILES).parquet(args.listing)
+    else:
+        inbox = read_inbox_folder(store.spark, args.inbox, folder)
     match args.files:
         case "interrupted":
             return files.resume_interrupted_files(store, inbox, options)
@@ -277,7 +280,9 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _input_arguments(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("--inbox", metavar="FOLDER", help="folder that holds pending/ and failed/")
+    inbox = parser.add_mutually_exclusive_group()
+    inbox.add_argument("--inbox", metavar="FOLDER", help="folder that holds pending/ and failed/")
+    inbox.add_argument("--listing", metavar="TABLE", help="Parquet listing of such a folder")
     parser.add_argument(
         "--files",
         choices=["new", "failed", "interrupted", "edited"],

@@ -19,7 +19,7 @@ from findling.storage.warehouse import Table
 _OFFSET_BITS = 16
 _ROW = "trigram string, block bigint, offsets binary, chunks int, first_id bigint, last_id bigint"
 
-_CHUNKS_PER_SORT = 2048
+_CHUNKS_PER_SORT = 4096
 _CODE_POINT_BITS = 21
 
 # A pattern is looked up by at most this many of its trigrams. The recheck covers the others.

@@ -1,7 +1,7 @@
 """The mean of each group of vectors, however large or numerous the groups are."""
 
 from collections.abc import Hashable, Iterable, Iterator
-from itertools import groupby, islice, repeat
+from itertools import groupby, islice, zip_longest
 
 import numpy as np
 import pyarrow as pa
@@ -22,10 +22,10 @@ class VectorSums:
         self._sums: dict[Hashable, list] = {}
 
     def add(
-        self, groups: Iterable, vectors: Iterable[np.ndarray], marks: Iterable[bool] = repeat(False)
+        self, groups: Iterable, vectors: Iterable[np.ndarray], marks: Iterable[bool] = ()
     ) -> Iterator[pa.RecordBatch]:
         """Add vectors to their groups. Gives the sums so far if they take too much memory."""
-        for group, vector, mark in zip(groups, vectors, marks, strict=False):
+        for group, vector, mark in zip_longest(groups, vectors, marks, fillvalue=False):
             running = self._sums.setdefault(group, [0.0, 0, 0])
             running[0] += vector
             running[1] += 1

@@ -67,7 +67,7 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
 
 
 def read_payload_folder(spark: SparkSession, path: str) -> DataFrame:
-    """Read a folder with one JSON body per file as a table of payloads."""
+    """Read a folder with one JSON body per file as payloads, except empty and hidden files."""
     return files_as_payloads(spark.read.load(path, "binaryFile", recursiveFileLookup=True))
 
 

@@ -1,10 +1,14 @@
 """Small files in a folder of any file system that Spark can reach."""
 
+import threading
 import uuid
 from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import SparkSession
 
+# Not every file system refuses to rename onto an existing file.
+_RENAMING = threading.Lock()
+
 
 class Folder:
     """The library's only direct use of the Hadoop file system API."""
@@ -48,8 +52,9 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._files.exists(target) or not self._files.rename(draft, target):
-            raise FileExistsError(f"{self.uri}/{name}")
+        with _RENAMING:
+            if self._files.exists(target) or not self._files.rename(draft, target):
+                raise FileExistsError(f"{self.uri}/{name}")
 
     def _child(self, name: str):
         return self._path_type(self._path, name)

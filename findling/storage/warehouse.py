@@ -3,7 +3,7 @@
 Spark writes every change into a new batch folder, and a small numbered manifest then names the
 batches that make up each table. Readers follow the newest manifest, so a job that stops early
 leaves nothing visible, and a DataFrame stays valid whatever is committed later. No file is ever
-overwritten or deleted. One job writes at a time.
+overwritten or deleted. Of two jobs that write at the same time, the later one fails to commit.
 """
 
 import json

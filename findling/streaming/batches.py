@@ -1,11 +1,12 @@
 """Running a batch job on every micro-batch of a stream, exactly once."""
 
 from collections.abc import Callable
+from contextlib import suppress
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from findling.storage.warehouse import Warehouse
+from findling.storage.warehouse import ConcurrentWriteError, Warehouse
 
 
 def for_each_batch(
@@ -21,14 +22,17 @@ def for_each_batch(
     batch. Spark may replay its last batch after a restart, which is then recognised and skipped.
     Progress is saved in the warehouse under ``name``, so starting again resumes the stream.
 
+    A batch that another job beats to the commit is simply run again on the new state, so several
+    streams can feed one store.
+
     There are no watermarks: state lives in tables, and a row counts however late it is.
     """
 
     def commit(batch: DataFrame, batch_id: int) -> None:
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         progress = f"last batch of {name} {query_id}"
-        with warehouse.transaction():
-            if batch_id > warehouse.note(progress, -1):
+        while batch_id > warehouse.note(progress, -1):
+            with suppress(ConcurrentWriteError), warehouse.transaction():
                 handle(batch)
                 warehouse.set_note(progress, batch_id)
 
