@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from findling import settings
-from findling.operators.joins import known_rows, new_by_unique_key
+from findling.operators.joins import known_rows, lookup_join, new_by_unique_key
 from findling.operators.shaping import column_types, conform
 from findling.operators.sizing import materialize, observed, total_bytes_sql
 from findling.storage.folder import Folder
@@ -99,14 +99,13 @@ class Warehouse:
         manifest = self._manifest()
         state = manifest["tables"].get(table.name, {})
         rows = self._scan(table, state.get("batches", []))
-        hint = "merge" if self._outgrows_broadcast(state) else "broadcast"
         for columns in state.get("removed_by", []):
             removals = table.removals(columns)
             removed = self._scan(removals, manifest["tables"][removals.name]["batches"])
-            removed = removed.toDF(*(f"removed_{name}" for name in removed.columns))
-            equal = " AND ".join(f"{name} = removed_{name}" for name in columns)
-            written_before = "coalesce(batch < removed_batch, true)"
-            rows = rows.join(removed.hint(hint), F.expr(f"{equal} AND {written_before}"), "anti")
+            if self._outgrows_broadcast(state):
+                rows = _without_many(rows, removed, columns, salt_by=table.key[0])
+            else:
+                rows = _without_few(rows, removed, columns)
         return rows.drop("batch")
 
     def link(self, table: Table, path: str) -> None:
@@ -228,3 +227,18 @@ class Warehouse:
         if not parts:
             return conform(self.spark.sql("SELECT 1 LIMIT 0"), schema)
         return reduce(DataFrame.unionByName, parts)
+
+
+def _without_few(rows: DataFrame, removed: DataFrame, columns: list[str]) -> DataFrame:
+    """Leave out the rows that a later batch removed. Linked rows have no batch and are oldest."""
+    side = F.broadcast(removed.toDF(*(f"removed_{name}" for name in removed.columns)))
+    equal = " AND ".join(f"{name} = removed_{name}" for name in columns)
+    return rows.join(side, F.expr(f"{equal} AND coalesce(batch < removed_batch, true)"), "anti")
+
+
+def _without_many(
+    rows: DataFrame, removed: DataFrame, columns: list[str], salt_by: str
+) -> DataFrame:
+    latest = removed.groupBy(*columns).agg(F.max("batch").alias("removed_batch"))
+    marked = lookup_join(rows, latest, columns, "left", salt_by=salt_by)
+    return marked.where("removed_batch IS NULL OR batch > removed_batch").select(rows.columns)

@@ -29,6 +29,9 @@ _ANSWERED_CALLS = Table(
     key=("search_id",),
 )
 
+# In a batch of up to this many calls, finding the equal ones takes longer than answering them.
+_FEW_CALLS = 500
+
 
 def answer_search_stream(
     results: Warehouse,
@@ -46,7 +49,10 @@ def answer_search_stream(
     def answer(batch: DataFrame) -> None:
         distinct = conform(batch, _ANSWERED_CALLS.schema).distinct()
         fresh = results.append_new(_ANSWERED_CALLS, distinct)
-        hits = answer_once_each(fresh.frame.withColumnRenamed("search_id", "request_id"), search)
+        if not fresh.rows:
+            return
+        requests = fresh.frame.withColumnRenamed("search_id", "request_id")
+        hits = search(requests) if fresh.rows <= _FEW_CALLS else answer_once_each(requests, search)
         results.append(SEARCH_HITS, hits.withColumnRenamed("request_id", "search_id"))
 
     return for_each_batch(calls, results, "searches", answer, every)

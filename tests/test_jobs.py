@@ -5,6 +5,7 @@ import random
 
 import pytest
 from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from findling import schemas
 from findling.models.hashing import HashingModel
@@ -17,6 +18,8 @@ from findling.plans.files import FILE_OUTCOMES, ingest_files, replace_edited_fil
 from findling.plans.inserts import REJECTED_CHUNKS, append_chunks
 from findling.plans.payloads import PAYLOAD_RESPONSES, REJECTED_PAYLOADS, ingest_payloads
 from findling.reports.store import ingest_summary
+from findling.sources.extraction import PdfExtractor
+from findling.sources.tables import table_path
 from tests.brute_force import rules
 from tests.expectations import check_run
 from tests.helpers import AS_IF_HUGE, at, column_of, frame, settings_of
@@ -60,6 +63,28 @@ def test_files_are_stored_and_recorded_once_despite_a_stop(spark, store):
     assert outcomes(store) == [("pending/a.txt", "processed"), ("pending/b.txt", "processed")]
 
 
+def test_an_empty_inbox_changes_nothing(spark, store, tmp_path):
+    before = sorted(tmp_path.rglob("*"))
+    assert ingest_files(store, inbox(spark), DURING_OUTAGE).outcomes.count() == 0
+    assert sorted(tmp_path.rglob("*")) == before
+
+
+def test_a_known_file_is_not_extracted_and_a_copy_only_once(spark, store, tmp_path):
+    log = tmp_path / "reads"
+
+    def reader(data):
+        with log.open("ab") as reads:
+            reads.write(data)
+        return [data.decode()]
+
+    ingest_files(store, inbox(spark, a="alt"))
+    pdfs = inbox(spark, a="alt", b="neu", c="neu").withColumn(
+        "file_path", F.regexp_replace("file_path", "txt$", "pdf")
+    )
+    ingest_files(store, pdfs, IngestOptions(pdf=PdfExtractor(reader)))
+    assert log.read_text() == "neu"
+
+
 def test_tasks_that_fail_midway_leave_no_duplicates(spark, store):
     def flaky(texts):
         if TaskContext.get().attemptNumber() == 0 and len(texts) < 7:
@@ -144,6 +169,14 @@ def test_backfill_changes_only_missing_vectors_and_reembedding_all(spark, store)
     assert sorted(column_of(store.vectors.members(), "id")) == [1, 2]
 
 
+def test_purging_removes_exactly_the_versions_that_it_reports(spark, store, odd_dir):
+    before = store.adopt(table_path(odd_dir, "document_chunks")).chunks()
+    purged = upkeep.purge_superseded_versions(store).where("is_deleted")
+    kept = before.join(purged, ["source_path", "file_hash"], "anti")
+    assert sorted(column_of(store.chunks(), "id")) == sorted(column_of(kept, "id"))
+    assert kept.count() < before.count()
+
+
 def test_a_long_file_is_cut_anew_and_an_incomplete_one_is_listed(spark, store):
     text = prose(3, 12_000)
     rows = [piece | {"file_hash": "whole"} for piece in rules.cut(text, size=8, overlap=3)]
