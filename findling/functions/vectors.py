@@ -48,8 +48,7 @@ def usable_rows(
 
     The column holds either lists of numbers or the bytes that ``to_packed`` makes.
     """
-    if isinstance(vectors, pa.ChunkedArray):
-        vectors = vectors.combine_chunks()
+    vectors = _in_one_piece(vectors)
     if pa.types.is_nested(vectors.type):
         rows = pc.indices_nonzero(pc.equal(pc.list_value_length(vectors), dimension)).to_numpy()
         numbers = _take(vectors, rows).flatten().to_numpy(zero_copy_only=False)
@@ -69,19 +68,22 @@ def to_lists(matrix: np.ndarray) -> pa.ListArray:
 
 def to_packed(matrix: np.ndarray) -> pa.Array:
     """One value of float32 bytes per row, which Spark moves many times faster than an array."""
-    return pa.array([row.tobytes() for row in matrix.astype("<f4", copy=False)], pa.binary())
+    numbers = pa.py_buffer(np.ascontiguousarray(matrix, "<f4"))
+    rows = pa.Array.from_buffers(pa.binary(4 * matrix.shape[1]), len(matrix), [None, numbers])
+    return rows.cast(pa.binary())
 
 
 def unpacked(packed: pa.Array | pa.ChunkedArray, dimension: int) -> np.ndarray:
     """The inverse of ``to_packed``."""
-    return np.frombuffer(b"".join(packed.to_pylist()), "<f4").reshape(-1, dimension)
+    rows = _in_one_piece(packed).cast(pa.binary(4 * dimension))
+    return np.frombuffer(rows.buffers()[1], "<f4", len(rows) * dimension).reshape(-1, dimension)
 
 
 def unit_rows(matrix: np.ndarray) -> np.ndarray:
     """The rows scaled to length 1, in double precision. A zero row stays zero."""
     matrix = matrix.astype(np.float64)
     lengths = np.sqrt(squared_lengths(matrix))
-    matrix /= np.where(lengths > 0, lengths, 1)[:, None]
+    matrix *= 1 / np.where(lengths > 0, lengths, 1)[:, None]
     return matrix
 
 
@@ -115,5 +117,9 @@ def _well_formed_sql(column: str, dimension: int) -> str:
     return f"coalesce(array_size({column}) = {dimension} AND {finite}, false)"
 
 
+def _in_one_piece(values: pa.Array | pa.ChunkedArray) -> pa.Array:
+    return values.combine_chunks() if isinstance(values, pa.ChunkedArray) else values
+
+
 def _take(values: pa.Array, rows: np.ndarray) -> pa.Array:
     return values if len(rows) == len(values) else values.take(rows)

@@ -48,7 +48,12 @@ class VectorIndex(Index):
     index should be built again once the store has grown severalfold.
     """
 
-    table = Table("vector_lists", f"{_MEMBER}, shelf int", key=("id",), partition_by="shelf")
+    table = Table(
+        "vector_lists",
+        f"{_MEMBER}, vector_hash bigint, shelf int",
+        key=("id",),
+        partition_by="shelf",
+    )
 
     def build(self, chunks: DataFrame, lists: int | None = None) -> None:
         """Index the chunks anew, in ``lists`` lists or else the square root of their number."""
@@ -184,6 +189,7 @@ class VectorIndex(Index):
             .mapInArrow(place, f"{_MEMBER}, parts int")
             .selectExpr("*", f"list_id % {self._layout()['shelves']} AS shelf")
             .selectExpr("*", "pmod(xxhash64(id), parts) AS part")
+            .withColumn("vector_hash", F.xxhash64("embedding"))
             .hint("rebalance", "list_id", "part")
             .sortWithinPartitions("shelf", "list_id")
         )

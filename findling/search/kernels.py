@@ -8,6 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from findling.functions.vectors import cosines, usable_rows
+from findling.operators.blocks import in_slices
 
 # The sides of one matrix product, chosen so that its operands and result stay in the CPU's cache.
 _REQUESTS_PER_PRODUCT = 512
@@ -33,6 +34,10 @@ class RequestBlock:
     def __init__(self, requests: pa.Table, dimension: int, columns: Sequence[str]):
         usable, self._vectors = usable_rows(requests["query_embedding"], dimension)
         self._requests = requests.drop_columns("query_embedding").take(usable).combine_chunks()
+        self._lists = None
+        if "lists" in requests.column_names:
+            self._lists = _requests_by_list(self._requests["lists"])
+            self._requests = self._requests.drop_columns("lists")
         self._dimension = dimension
         self._columns = list(columns)
         self._limits = self._requests["result_limit"].to_numpy()
@@ -40,14 +45,14 @@ class RequestBlock:
 
     def qualifying(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Every pair that passes the request's filters and threshold."""
-        for batch in batches:
+        for batch in in_slices(batches, _CHUNKS_PER_PRODUCT):
             for scores in self._score(batch):
                 yield from self._named(self._hits(batch, scores))
 
     def nearest(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each request's best hits in all the batches. The first of ``columns`` breaks ties."""
         best, uncut = [], 0
-        for batch in batches:
+        for batch in in_slices(batches, _CHUNKS_PER_PRODUCT):
             for scores in self._score(batch):
                 self._raise_floors(scores)
                 best.append(self._hits(batch, scores))
@@ -60,24 +65,22 @@ class RequestBlock:
     def _score(self, batch: pa.RecordBatch) -> Iterator[_Scores]:
         usable, vectors = usable_rows(batch["embedding"], self._dimension)
         details = batch.drop_columns(["embedding"])
-        for requests, members in self._meetings(details.take(usable)):
-            for chunks in _slices(members, _CHUNKS_PER_PRODUCT):
-                right, described = vectors[chunks].astype(np.float64), details.take(usable[chunks])
-                for asking in _slices(requests, _REQUESTS_PER_PRODUCT):
-                    values = cosines(self._vectors[asking].astype(np.float64), right)
-                    _apply_filters(values, self._requests.take(asking), described)
-                    yield _Scores(asking, usable[chunks], values)
+        for requests, chunks in self._meetings(details.take(usable)):
+            right, described = vectors[chunks].astype(np.float64), details.take(usable[chunks])
+            for start in range(0, len(requests), _REQUESTS_PER_PRODUCT):
+                asking = requests[start : start + _REQUESTS_PER_PRODUCT]
+                values = cosines(self._vectors[asking].astype(np.float64), right)
+                _apply_filters(values, self._requests.take(asking), described)
+                yield _Scores(asking, usable[chunks], values)
 
     def _meetings(self, chunks: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Which requests meet which chunks: all, or list by list where the requests name lists."""
-        if "lists" not in self._requests.column_names:
+        if self._lists is None:
             yield np.arange(len(self._requests)), np.arange(len(chunks))
             return
-        wanted = pc.list_flatten(self._requests["lists"]).to_numpy()
-        wanted_by = pc.list_parent_indices(self._requests["lists"]).to_numpy()
         member_of = chunks["list_id"].to_numpy()
-        for list_id in np.intersect1d(member_of, wanted):
-            yield wanted_by[wanted == list_id], np.flatnonzero(member_of == list_id)
+        for list_id in self._lists.keys() & set(member_of):
+            yield self._lists[list_id], np.flatnonzero(member_of == list_id)
 
     def _raise_floors(self, scores: _Scores) -> None:
         """Nothing below the k-th best score seen so far can be among a request's best k."""
@@ -109,8 +112,12 @@ class RequestBlock:
         return hits.drop_columns("request").to_batches()
 
 
-def _slices(indexes: np.ndarray, size: int) -> Iterator[np.ndarray]:
-    return (indexes[start : start + size] for start in range(0, len(indexes), size))
+def _requests_by_list(lists: pa.ChunkedArray) -> dict[int, np.ndarray]:
+    wanted = pc.list_flatten(lists).to_numpy()
+    order = np.argsort(wanted, kind="stable")
+    list_ids, starts = np.unique(wanted[order], return_index=True)
+    askers = np.split(pc.list_parent_indices(lists).to_numpy()[order], starts)[1:]
+    return dict(zip(list_ids, askers, strict=True))
 
 
 def _apply_filters(scores: np.ndarray, requests: pa.Table, chunks: pa.RecordBatch) -> None:

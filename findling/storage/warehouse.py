@@ -24,9 +24,10 @@ from findling.operators.shaping import column_types, conform
 from findling.operators.sizing import materialize, observed, total_bytes_sql
 from findling.storage.folder import Folder
 
-# Statistics on single numbers of an embedding are of no use, and take a quarter of the write.
+# Statistics on embeddings are of no use, and take a quarter of the write.
 _WRITE_OPTIONS = {
     "parquet.size.statistics.enabled": "false",
+    "parquet.column.statistics.enabled#embedding": "false",
     "parquet.column.statistics.enabled#embedding.list.element": "false",
 }
 
