@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
@@ -40,7 +41,7 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"Set {_CHECKPOINT_SETTING} to a folder that all executors share.")
-        folder = tempfile.mkdtemp(prefix="findling-")
+        folder, _ = _new_folder(spark, f"file:{tempfile.gettempdir()}")
     if not in_use:
         context.setCheckpointDir(folder)
     return folder
@@ -48,6 +49,14 @@ def shared_folder(spark: SparkSession) -> str:
 
 def work_folder(spark: SparkSession) -> str:
     """Make a new folder inside the shared one. It lasts until the application ends."""
-    folder = Folder(spark, f"{shared_folder(spark)}/findling-{uuid.uuid4().hex}")
-    folder.create_temporary()
-    return folder.uri
+    return removable_work_folder(spark)[0]
+
+
+def removable_work_folder(spark: SparkSession) -> tuple[str, Callable[[], object]]:
+    """A ``work_folder``, and a function that removes it before the application ends."""
+    return _new_folder(spark, shared_folder(spark))
+
+
+def _new_folder(spark: SparkSession, parent: str) -> tuple[str, Callable[[], object]]:
+    folder = Folder(spark, f"{parent}/findling-{uuid.uuid4().hex}")
+    return folder.uri, folder.create_temporary()

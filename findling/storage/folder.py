@@ -2,6 +2,7 @@
 
 import threading
 import uuid
+from collections.abc import Callable
 from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import SparkSession
@@ -20,12 +21,16 @@ class Folder:
         parts = urlsplit(self._files.makeQualified(self._path).toUri().toString())
         self.uri = f"{parts.scheme}://{parts.netloc}{unquote(parts.path)}"
 
-    def create_temporary(self) -> None:
-        """Create the folder, which must be new, and have it removed when the application ends."""
+    def create_temporary(self) -> Callable[[], object]:
+        """Create the folder, which must be new, and have it removed when the application ends.
+
+        The returned function removes it sooner. No other folder can be removed through this class.
+        """
         if self._files.exists(self._path):
             raise FileExistsError(self.uri)
         self._files.mkdirs(self._path)
         self._files.deleteOnExit(self._path)
+        return lambda: self._files.delete(self._path, True)
 
     def find(self, pattern: str) -> list[str]:
         """The paths that fit a glob, relative to this folder."""
