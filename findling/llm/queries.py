@@ -5,14 +5,20 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from findling.llm import packing, secret_scan
+from findling.llm import impact_search, lm_scoring, packing, secret_scan, toxicity
 from findling.llm.chat import ChatTemplate, format_conversations
+from findling.llm.decontamination import find_leaks
+from findling.llm.jaccard import jaccard_classes
 from findling.llm.main_text import extract_main_text
+from findling.llm.suffix_dedup import remove_repeats
 from findling.operators.sizing import spread
 from findling.sources.tables import table_path
 
 VOCABULARY_FILE = "byte_bpe_50k.json"
 
+# From this chance on, a document counts as toxic.
+TOXIC_FROM = 0.7
+
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
@@ -23,6 +29,19 @@ def vocabulary_path(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds benchmark items, which ones, and how much of the closest."""
+    documents = _documents(spark, data_dir)
+    return find_leaks(documents, read(spark, data_dir, "benchmark")).selectExpr(
+        "doc_id",
+        "size(leaks) > 0 AS contaminated",
+        "bigint(size(leaks)) AS n_items",
+        "coalesce(array_max(leaks.overlap), 0d) AS overlap",
+        "array_contains(leaks.answered, true) AS answered",
+        "array_join(CAST(leaks.item_id AS array<string>), ',') AS items",
+    )
+
+
 def chat_digests(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
     """Format conversations, and prove from the output that no turn and no trained text changed."""
     formatted = format_conversations(turns, template)
@@ -46,6 +65,11 @@ def chat_digests(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> D
     )
 
 
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class of near duplicates of each document, by five-word shingles at 75 percent."""
+    return jaccard_classes(_documents(spark, data_dir))
+
+
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document holds secrets, with counts and a digest for the three base kinds."""
 
@@ -58,8 +82,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         F.expr(f"bigint(size(filter(secrets, span -> span.rule = {number}))) AS n_{rule.kind}")
         for number, rule in enumerate(secret_scan.BASE_RULES)
     ]
-    documents = spread(read(spark, data_dir, "documents").select("doc_id", "text"))
-    return secret_scan.scan_secrets(documents).select(
+    return secret_scan.scan_secrets(_documents(spark, data_dir)).select(
         "doc_id",
         *counts,
         F.sha2(listed(base), 256).alias("base_sha256"),
@@ -67,14 +90,69 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is, under models learned from six sevenths of them."""
+    documents, held_out = _documents(spark, data_dir), _in_fold(2, of=7)
+    model = lm_scoring.train_language_model(documents.where(~held_out))
+    return lm_scoring.score_texts(documents, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        "bits_per_byte",
+    )
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten highest inner products among all embeddings, for every hundredth of them."""
+    vectors = impact_search.quantised(read(spark, data_dir, "embeddings"))
+    return impact_search.top_products(spread(vectors), vectors.where("vec_id % 100 = 0"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chance that each document is toxic, learned from two thirds of the labels."""
+    documents, held_out = _documents(spark, data_dir), _in_fold(1, of=3)
+    model = toxicity.train_toxicity(documents, read(spark, data_dir, "labels").where(~held_out))
+    return toxicity.score_toxicity(documents, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= TOXIC_FROM).cast("int").alias("predicted"),
+        F.size("toxic_passages").cast("long").alias("n_passages"),
+    )
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 1024 tokens, with its checksum."""
-    pieces = packing.cut_pieces(spread(read(spark, data_dir, "documents")), vocabulary_path())
+    pieces = packing.cut_pieces(_documents(spark, data_dir), vocabulary_path())
     checked = pieces.selectExpr("doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens")
     return packing.pack_pieces(checked)
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses when every later occurrence of 100 bytes is removed."""
+    return remove_repeats(_documents(spark, data_dir)).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - length(kept) AS n_removed",
+        "bigint(size(removed)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of each web page."""
     articles = extract_main_text(spread(read(spark, data_dir, "pages")))
     return articles.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars")
+
+
+def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(read(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def _in_fold(fold: int, of: int) -> Column:
+    """Folds go by a checksum of the id. A row without an id is in none, and so is learned from."""
+    return F.expr(f"crc32(binary(string(doc_id))) % {of} <=> {fold}")

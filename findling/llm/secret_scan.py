@@ -121,7 +121,7 @@ def scan_secrets(
         return F.sort_array(F.concat(*found))
 
     row = F.col("row").withField("secrets", let(valid_text("row.text"), all_spans))
-    return rows.select(F.inline(F.array(row)))
+    return rows.select(row.alias("row")).select("row.*")
 
 
 def redact_secrets(scanned: DataFrame, mask: str = "[SECRET]") -> DataFrame:
