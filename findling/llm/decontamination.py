@@ -20,10 +20,11 @@ _STRIP_WORDS = PASSAGE_WORDS // 2
 # The words before and after a candidate passage that the checks look at, and for the answer.
 _MARGIN = 24
 _ANSWER_MARGIN = 256
+_SLIDE_WORDS = 4
 
 _EXTRA_PROBES = 8
 _COSINES_AT_A_TIME = 2_000_000
-_CHECKED_AT_A_TIME = 8192
+_CHECKED_AT_A_TIME = 2048
 
 _LEAK = pa.struct({"item_id": pa.int64(), "overlap": pa.float64(), "answered": pa.bool_()})
 _LEAKS = "array<struct<item_id: bigint, overlap: double, answered: boolean>>"
@@ -33,18 +34,21 @@ _LEAKS = "array<struct<item_id: bigint, overlap: double, answered: boolean>>"
 class LeakSearch:
     """The size of the latent space, and what counts as a candidate and as a leak.
 
-    A leak has at least ``min_overlap`` of a benchmark passage's words in their order, and as much
-    of its TF-IDF weight. If the item's answer is near, ``min_answered_overlap`` is enough. Either
-    way it needs ``min_words`` words, or all those of a shorter item. ``min_cosine`` holds for a
-    benchmark passage of full length, and is lowered for shorter ones. ``block_bytes`` of benchmark
-    text are searched at a time, which bounds what is broadcast.
+    A leak has at least ``min_overlap`` of a benchmark passage's words, in their order and within
+    about one and a half times its length. If the item's answer is near, ``min_answered_overlap`` is
+    enough. Either way it needs ``min_words`` words, or all those of a shorter item, and
+    ``min_weight`` of the passage's TF-IDF weight, which common words alone do not reach.
+
+    ``min_cosine`` holds for a benchmark passage of full length, and is lowered for shorter ones.
+    ``block_bytes`` of benchmark text are searched at a time, which bounds what is broadcast.
     """
 
     rank: int = 128
     min_cosine: float = 0.55
     min_overlap: float = 0.65
     min_answered_overlap: float = 0.45
-    min_words: int = 10
+    min_words: int = 12
+    min_weight: float = 0.25
     block_bytes: int = 2 * 1024 * 1024
     seed: int = 0
 
@@ -142,17 +146,28 @@ class LatentIndex:
         places = starts[:, None] + np.arange(-_MARGIN, PASSAGE_WORDS + _MARGIN)
         inside = (places >= lows[:, None]) & (places < highs[:, None])
         stretches = np.where(inside, strips.all_terms.take(places, mode="clip"), -1)
-        common, weight = self.items.compare(passages, stretches, self.idf)
         lengths = self.items.lengths[passages]
-        overlap = np.minimum(common / lengths, weight.astype(np.float64).round(4))
-        enough = common >= np.minimum(lengths, search.min_words)
-        for at in np.flatnonzero(enough & (overlap >= search.min_answered_overlap)):
-            item = self.items.item_of[passages[at]]
+        needed = np.maximum(search.min_answered_overlap * lengths, lengths.clip(0, search.min_words))
+        common, weight = self.items.compare(passages, stretches, self.idf)
+        likely = np.flatnonzero((common >= needed) & (weight >= search.min_weight))
+        common[likely] = self._common_nearby(passages[likely], stretches[likely])
+        for at in likely[common[likely] >= needed[likely]]:
+            item, overlap = self.items.item_of[passages[at]], common[at] / lengths[at]
             low, high = starts[at] - _ANSWER_MARGIN, starts[at] + PASSAGE_WORDS + _ANSWER_MARGIN
             near = strips.all_terms[max(low, lows[at]) : min(high, highs[at])]
             answered = self.items.is_answered(item, near)
-            if answered or overlap[at] >= search.min_overlap:
-                yield text[at], item, overlap[at], answered
+            if answered or overlap >= search.min_overlap:
+                yield text[at], item, overlap, answered
+
+    def _common_nearby(self, passages: np.ndarray, stretches: np.ndarray) -> np.ndarray:
+        """The longest common subsequence within a window that slides over each stretch."""
+        places = np.arange(stretches.shape[1])
+        into_window = places - places[::_SLIDE_WORDS, None]
+        widths = 3 * self.items.lengths[passages] // 2 + _SLIDE_WORDS
+        inside = (into_window >= 0) & (into_window < widths[:, None, None])
+        windows = np.where(inside, stretches[:, None], -1).reshape(-1, len(places))
+        common, _ = self.items.compare(passages.repeat(len(into_window)), windows, self.idf)
+        return common.reshape(-1, len(into_window)).max(axis=1)
 
 
 def fit_index(texts: DataFrame, items: Items, search: LeakSearch) -> LatentIndex:
