@@ -29,7 +29,8 @@ CELLS = 256 * _STEPS
 
 _COUNT_PRIOR = np.float32(0.2)
 _STIFFNESS = 20.0
-_FIRST_STEP, _LARGEST_STEP = 64, 4096
+_STEP_WINDOWS = 4096
+_PASSES = 3
 _START_WEIGHTS = np.array([0.0] * _ORDERS + [1 / _ORDERS] * _ORDERS + [0.0])
 
 
@@ -92,14 +93,25 @@ def learn_online(table: np.ndarray, windows: np.ndarray, occurrences: np.ndarray
     """Predict the windows a few at a time, and after each take a Newton step on their loss.
 
     A window's own occurrence is taken out of the counts first, so the mixer learns how far to
-    trust each predictor on text that it has not seen.
+    trust each predictor on text that it has not seen. Early steps are taken from poor weights, so
+    there are several passes, each of which gradually takes the place of the one before.
     """
-    learned, done = Experience(np.zeros(Experience.SIZE)), 0
-    while done < len(windows):
-        step = slice(done, done + min(max(done, _FIRST_STEP), _LARGEST_STEP))
+    learned = Experience(np.zeros(Experience.SIZE))
+    for _ in range(_PASSES):
+        learned = _one_pass(table, windows, occurrences, learned)
+    return learned
+
+
+def _one_pass(
+    table: np.ndarray, windows: np.ndarray, occurrences: np.ndarray, earlier: Experience
+) -> Experience:
+    learned = Experience(np.zeros(Experience.SIZE))
+    for start in range(0, len(windows), _STEP_WINDOWS):
+        step = slice(start, start + _STEP_WINDOWS)
+        weights = Experience(learned.numbers + earlier.numbers * (1 - start / len(windows))).weights()
         bits, inputs, gates, nodes = _predictions(table, windows[step], leave_out=True)
-        log_odds = np.einsum("ij,ij->i", inputs, learned.weights()[gates]).astype(np.float64)
-        log_odds = log_odds.clip(-_LOG_ODDS_LIMIT, _LOG_ODDS_LIMIT)
+        mixture = np.einsum("ij,ij->i", inputs, weights[gates]).astype(np.float64)
+        log_odds = mixture.clip(-_LOG_ODDS_LIMIT, _LOG_ODDS_LIMIT)
         chance, weight = 1 / (1 + np.exp(-log_odds)), np.repeat(occurrences[step], 8)
         error = weight * (bits - chance)
         # A confident mistake has almost no curvature, and would throw a plain Newton step far off.
@@ -107,10 +119,9 @@ def learn_online(table: np.ndarray, windows: np.ndarray, occurrences: np.ndarray
 
         cells = _cells(nodes, log_odds)
         learned.cells[:] += [np.bincount(cells, each, CELLS) for each in (error, curvature)]
-        aims = np.column_stack([curvature[:, None] * inputs, curvature * log_odds + error])
+        aims = np.column_stack([curvature[:, None] * inputs, curvature * mixture + error])
         for gate in np.unique(gates):
             learned.mixer[gate] += inputs[gates == gate].T @ aims[gates == gate]
-        done = step.stop
     return learned
 
 
@@ -125,8 +136,8 @@ class ContextMixer:
     def costs(self, windows: np.ndarray) -> np.ndarray:
         """The bits that the last byte of each window takes to encode."""
         costs = np.empty(len(windows))
-        for start in range(0, len(windows), _LARGEST_STEP):
-            step = slice(start, start + _LARGEST_STEP)
+        for start in range(0, len(windows), _STEP_WINDOWS):
+            step = slice(start, start + _STEP_WINDOWS)
             bits, inputs, gates, nodes = _predictions(self.table, windows[step])
             log_odds = np.einsum("ij,ij->i", inputs, self.weights.take(gates, axis=0))
             log_odds = log_odds.clip(-_LOG_ODDS_LIMIT, _LOG_ODDS_LIMIT)
