@@ -134,6 +134,6 @@ def struct_column(**fields: np.ndarray | pa.Array) -> pa.Array:
 
 
 def eight_bytes_at(data: np.ndarray) -> np.ndarray:
-    """For each position, the eight bytes from there as a little-endian number, padded with zeros."""
+    """The eight bytes from each position as a little-endian number, padded with zeros."""
     padded = np.concatenate([data, np.zeros(8, np.uint8)])
     return np.ndarray(len(data), "<u8", padded, strides=(1,))

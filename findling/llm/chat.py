@@ -172,9 +172,7 @@ def _block_entries(blocks: DataFrame, template: ChatTemplate) -> DataFrame:
     """The state and the position at which each block begins."""
     states = F.lit(template.states)
     exits = F.transform(states, lambda state: F.aggregate("turns.role", state, template.next_state))
-    summary = F.struct(
-        "block", F.size("turns").alias("turns"), exits.alias("exits")
-    )
+    summary = F.struct("block", F.size("turns").alias("turns"), exits.alias("exits"))
     chains = blocks.groupBy("conv_id").agg(F.sort_array(F.collect_list(summary)).alias("chain"))
 
     def entry(state: Column, position: Column) -> Column:

@@ -108,7 +108,8 @@ def _one_pass(
     learned = Experience(np.zeros(Experience.SIZE))
     for start in range(0, len(windows), _STEP_WINDOWS):
         step = slice(start, start + _STEP_WINDOWS)
-        weights = Experience(learned.numbers + earlier.numbers * (1 - start / len(windows))).weights()
+        remembered = earlier.numbers * (1 - start / len(windows))
+        weights = Experience(learned.numbers + remembered).weights()
         bits, inputs, gates, nodes = _predictions(table, windows[step], leave_out=True)
         mixture = np.einsum("ij,ij->i", inputs, weights[gates]).astype(np.float64)
         log_odds = mixture.clip(-_LOG_ODDS_LIMIT, _LOG_ODDS_LIMIT)

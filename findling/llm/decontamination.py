@@ -147,7 +147,8 @@ class LatentIndex:
         inside = (places >= lows[:, None]) & (places < highs[:, None])
         stretches = np.where(inside, strips.all_terms.take(places, mode="clip"), -1)
         lengths = self.items.lengths[passages]
-        needed = np.maximum(search.min_answered_overlap * lengths, lengths.clip(0, search.min_words))
+        fewest = np.minimum(lengths, search.min_words)
+        needed = np.maximum(search.min_answered_overlap * lengths, fewest)
         common, weight = self.items.compare(passages, stretches, self.idf)
         likely = np.flatnonzero((common >= needed) & (weight >= search.min_weight))
         common[likely] = self._common_nearby(passages[likely], stretches[likely])

@@ -172,7 +172,8 @@ def _trained_mixer(windows: DataFrame, distinct: int, table_slots: int) -> Conte
     def learn(own: pa.Table) -> pa.Table:
         keys = own["key"].to_numpy().view(np.uint64)
         order = np.argsort(arrays.mixed(keys))
-        learned = context_mixing.learn_online(shared.value, keys[order], own["count"].to_numpy()[order])
+        counts = own["count"].to_numpy()
+        learned = context_mixing.learn_online(shared.value, keys[order], counts[order])
         return pa.table({"numbers": [learned.numbers.tobytes()]})
 
     def merge(total: np.ndarray, batches: Iterator[pa.RecordBatch]) -> None:
@@ -180,7 +181,8 @@ def _trained_mixer(windows: DataFrame, distinct: int, table_slots: int) -> Conte
             total += sum(np.frombuffer(numbers.as_buffer()) for numbers in batch["numbers"])
 
     dealt = windows.groupBy(F.pmod(F.xxhash64("key"), F.lit(learners)))
-    learned = Experience(sum_over(dealt.applyInArrow(learn, "numbers binary"), (Experience.SIZE,), merge))
+    experiences = dealt.applyInArrow(learn, "numbers binary")
+    learned = Experience(sum_over(experiences, (Experience.SIZE,), merge))
     shared.destroy()
     return ContextMixer(table, learned.weights(), learned.corrections())
 

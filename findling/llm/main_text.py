@@ -96,7 +96,9 @@ def main_blocks(page: str) -> list[str]:
     return [block for flow in flows if (block := _WHITE_SPACE.sub(" ", flow).strip(" "))]
 
 
-def composite_density(chars: int, tags: int, link_chars: int, link_tags: int, usual: float) -> float:
+def composite_density(
+    chars: int, tags: int, link_chars: int, link_tags: int, usual: float
+) -> float:
     """Characters per tag, adjusted for links. ``usual`` is the body's share of link characters."""
     if chars == link_chars:
         return 0.0

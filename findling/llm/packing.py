@@ -60,7 +60,8 @@ def cut_pieces(
             )
 
     texts = documents.select(F.col("doc_id").cast("long"), valid_text().alias("text"))
-    return texts.mapInArrow(cut, "doc_id long, start long, length long, doc_tokens long, ids binary")
+    schema = "doc_id long, start long, length long, doc_tokens long, ids binary"
+    return texts.mapInArrow(cut, schema)
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
@@ -136,7 +137,8 @@ def _slots(patterns: list[Pattern]) -> pa.Table:
 def _ranked(pieces: DataFrame, histogram: Mapping[int, int]) -> DataFrame:
     """Number the pieces of each length from 0: within their group, after all earlier groups."""
     size = max(_SMALLEST_GROUP, sum(histogram.values()) // _GROUPS)
-    groups = [1 + histogram.get(length, 0) // size for length in range(max(histogram, default=0) + 1)]
+    lengths = range(max(histogram, default=0) + 1)
+    groups = [1 + histogram.get(length, 0) // size for length in lengths]
     of_length = f"array({', '.join(map(str, groups))})[int(length)]"
     grouped = pieces.withColumn("part", F.expr(f"pmod(xxhash64(piece), {of_length})"))
     earlier = F.sum("count").over(Window.partitionBy("length").orderBy("part")) - F.col("count")

@@ -128,7 +128,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 1024 tokens, with its checksum."""
     pieces = packing.cut_pieces(_documents(spark, data_dir), vocabulary_path())
-    checked = pieces.selectExpr("doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens")
+    checksum = F.crc32("ids").alias("ids_crc32")
+    checked = pieces.select("doc_id", "start", "length", checksum, "doc_tokens")
     return packing.pack_pieces(checked)
 
 

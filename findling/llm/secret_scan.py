@@ -96,7 +96,7 @@ def scan_secrets(
     """Add ``secrets``: the spans that the rules find in each whole ``text``.
 
     Each pattern implies a Boolean query of trigrams. A rule is run only on the texts whose postings
-    pass its query, or on all texts if it has no mandatory trigram. ``postings`` is an index of these
+    pass its query, or on all texts if it has no mandatory trigram. ``postings`` is an index of the
     documents from ``trigram_postings``; without it, the lists that the rules need are built.
 
     A span has its ``kind``, its ``rule`` (a position in ``rules``), ``start`` and ``end`` in code
@@ -111,7 +111,7 @@ def scan_secrets(
         wanted = sorted(set().union(*(query.trigrams() for query in indexed.values())))
         postings = trigram_postings(documents, wanted) if postings is None else postings
         candidates = measure(_candidates(postings, wanted, indexed), stored)
-        rows = lookup_join(rows, candidates, "text_key", "left", salt_by="row")
+        rows = lookup_join(rows, candidates, "text_key", "left", salt_by="string(row)")
 
     def all_spans(text: Column) -> Column:
         found = [_no_spans()]

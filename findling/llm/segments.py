@@ -24,7 +24,7 @@ class Segments:
 
 
 def maximal_segments(scores: np.ndarray, lengths: np.ndarray) -> Segments:
-    """All maximal scoring segments of consecutive sequences, in linear time (Ruzzo and Tompa, 1999).
+    """All maximal scoring segments of consecutive sequences, in linear time (Ruzzo and Tompa).
 
     Scores are integers, so that a segment does not depend on the sequences before its own.
     """

@@ -109,11 +109,13 @@ def train_toxicity(
                 for batch in arrays.text_slices(batches):
                     words = bare_words(batch["text"])
                     found = shared.value.segments(words, batch["toxic"].to_numpy())
-                    best, evidence = _best(found, len(batch)), _evidence(found, words.counts, by_chance)
+                    best = _best(found, len(batch))
+                    evidence = _evidence(found, words.counts, by_chance)
                     yield pa.record_batch([evidence, best, words.counts, batch["toxic"]], names)
 
             names = ["evidence", "best", "words", "toxic"]
-            scanned = examples.mapInArrow(scan, "evidence double, best double, words long, toxic int")
+            schema = "evidence double, best double, words long, toxic int"
+            scanned = examples.mapInArrow(scan, schema)
             ordered = scanned.toArrow().sort_by([(name, "ascending") for name in names])
             return [column.to_numpy() for column in ordered.columns]
 

@@ -25,7 +25,7 @@ def edited(text, every, seed=0):
 
 
 def documents(spark, texts, partitions=3):
-    """A table from pairs of id and text, or from a mapping, with extra columns of clashing names."""
+    """A table from a mapping or pairs of id and text, with extra columns of clashing names."""
     pairs = texts.items() if isinstance(texts, dict) else texts
     rows = frame(spark, DOCUMENTS, [{"doc_id": doc_id, "text": text} for doc_id, text in pairs])
     extras = [f"'extra' AS `{name}`" for name in CLASHING.split()]

@@ -56,7 +56,8 @@ def test_any_text_survives_a_round_trip(spark, template):
     def noise():
         return "".join(chance.choices(bits, k=chance.randrange(8)))
 
-    rows = [(n // 4, n % 4, noise(), noise()) for n in range(800)] + [(999, 0, "user", "# " * 10**6)]
+    rows = [(n // 4, n % 4, noise(), noise()) for n in range(800)]
+    rows.append((999, 0, "user", "# " * 10**6))
     chats = format_conversations(turns(spark, rows), template)
     parsed = chats.select("conv_id", F.posexplode(template.parse(F.col("text"))))
     assert sorted(parsed.select("conv_id", "pos", "col.*").collect()) == rows
@@ -67,7 +68,8 @@ def test_the_state_is_carried_through_a_long_conversation(spark):
     rows[5501] = (1, rows[5501][1], "user", "5501")
     found = format_turns(turns(spark, rows)).orderBy("position").collect()
     assert [turn.segments[1].text for turn in found] == [str(turn.position) for turn in found]
-    assert [turn.state for turn in found] == (["asked", "answered"] * 2751)[:5501] + ["broken"] * 499
+    in_order = ["asked", "answered"] * 2750 + ["asked"]
+    assert [turn.state for turn in found] == in_order + ["broken"] * 499
 
 
 def test_nulls_ties_and_repeated_rows(spark):

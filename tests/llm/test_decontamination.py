@@ -33,7 +33,8 @@ def test_sparse_products_equal_dense_ones():
     chance = np.random.default_rng(0)
     lengths = np.array([3, 0, 2000, 33, 1, 0])
     picks, matrix = chance.integers(0, 9, lengths.sum()), chance.normal(size=(10, 4))
-    dense = np.array([np.bincount(run, minlength=10) for run in np.split(picks, lengths.cumsum()[:-1])])
+    runs = np.split(picks, lengths.cumsum()[:-1])
+    dense = np.array([np.bincount(run, minlength=10) for run in runs])
     rows = summed_rows(matrix, picks, lengths)
     assert rows == pytest.approx(dense @ matrix)
     assert summed_by_pick(rows, picks, lengths, 10) == pytest.approx(dense.T @ rows)
@@ -54,7 +55,7 @@ def test_common_subsequences_equal_the_plain_table():
     others = [chance.choices("abcdexyz", k=50) for _ in range(80)]
     terms, _ = items.terms_of(pa.array(map(" ".join, others)))
     found, _ = items.compare(np.arange(80) % 4, terms.reshape(80, 50), np.ones(5))
-    expected = [brute_force.common_subsequence(texts[n % 4].split(), o) for n, o in enumerate(others)]
+    expected = list(map(brute_force.common_subsequence, map(str.split, texts * 20), others))
     assert found.tolist() == expected
 
 

@@ -25,7 +25,8 @@ def test_a_shard_stops_early_and_is_still_exact(spread):
     for query in range(40):
         ids, scores = index.improve(np.zeros((2, 0), np.int64), query, vectors[query], 10)
         ranked = sorted((-score, row) for row, score in enumerate(vectors @ vectors[query]))
-        assert list(zip(-scores, ids, strict=True)) == [hit for hit in ranked if hit[1] != query][:10]
+        expected = [hit for hit in ranked if hit[1] != query][:10]
+        assert list(zip(-scores, ids, strict=True)) == expected
     assert 0 < index.postings_read < 0.8 * 40 * np.count_nonzero(vectors)
 
 
@@ -44,7 +45,8 @@ def test_best_products_with_ties_and_unusable_vectors(spark, settings):
 def test_repeated_ids_huge_vectors_and_few_candidates(spark):
     pairs = [(1, [1.0]), (1, [1.0]), (2, [-2.0]), (2, [-1.0]), (None, [5.0]), (3, [1e30])]
     usable = quantised(embeddings(spark, pairs))
-    assert sorted(top_products(usable, usable).collect()) == [(1, 1, 2, -(2**20)), (2, 1, 1, -(2**20))]
+    found = sorted(top_products(usable, usable).collect())
+    assert found == [(1, 1, 2, -(2**20)), (2, 1, 1, -(2**20))]
 
 
 def test_no_rows(spark):

@@ -58,7 +58,8 @@ def test_documents_can_be_read_back_from_the_sequences(spark):
     for sequence in sequences:
         ids = np.frombuffer(sequence.ids, "<u4").tolist()
         assert len(ids) <= 64
-        pieces += [(p.doc_id, p.start, ids[p.offset : p.offset + p.length]) for p in sequence.pieces]
+        for offset, doc_id, start, length in sequence.pieces:
+            pieces.append((doc_id, start, ids[offset : offset + length]))
     found = {doc_id: [] for doc_id in texts}
     for doc_id, start, ids in sorted(pieces):
         assert start == len(found[doc_id])

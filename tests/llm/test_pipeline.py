@@ -29,7 +29,8 @@ def test_each_stage_takes_effect(spark, tmp_path):
     clean = {n: prose(n, 120) for n in range(60)} | {60: None, 61: "", None: "without an id"}
     toxic = {n: f"{prose(n, 50)} grub snarf {prose(-n, 50)}" for n in range(100, 120)}
     copies = {200: clean[1], 201: edited(clean[2], 100)}
-    texts = clean | toxic | copies | {300: f"{prose(300, 90)} {item}", 400: "a token=madeupmadeup b"}
+    texts = clean | toxic | copies
+    texts |= {300: f"{prose(300, 90)} {item}", 400: "a token=madeupmadeup b"}
     data_dir = write(
         tmp_path,
         documents=[
@@ -53,7 +54,8 @@ def test_each_stage_takes_effect(spark, tmp_path):
 
     tokenizer = Tokenizer.from_file(vocabulary_path())
     pieces = corpus_pipeline.run(spark, data_dir).collect()
-    decoded = {p.doc_id: tokenizer.decode(np.frombuffer(p.ids, "<u4")[:-1].tolist()) for p in pieces}
+    ids = {piece.doc_id: np.frombuffer(piece.ids, "<u4").tolist() for piece in pieces}
+    decoded = {doc_id: tokenizer.decode(own[:-1]) for doc_id, own in ids.items()}
     assert decoded == {doc_id: text or "" for doc_id, text in expected.items()}
 
 

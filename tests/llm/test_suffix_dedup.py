@@ -16,7 +16,9 @@ from tests.llm.samples import documents, edited, prose
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.tuples(st.sampled_from(b"\0ab\xff"), st.booleans()), min_size=1), st.integers(1, 6))
+@given(
+    st.lists(st.tuples(st.sampled_from(b"\0ab\xff"), st.booleans()), min_size=1), st.integers(1, 6)
+)
 def test_suffixes_come_in_order_with_their_common_prefixes(pairs, depth):
     text, wanted = bytes(byte for byte, _ in pairs), np.array([flag for _, flag in pairs])
     wanted[max(0, len(text) - depth + 1) :] = False
@@ -46,7 +48,7 @@ def test_copies_passages_and_periodic_texts(spark):
     texts = [None, "", "short", passage, passage, long, edited(long, 40), long[:90] + long]
     texts += [passage.encode()[:size].decode(errors="ignore") for size in (99, 100, 101)]
     texts += [passage[:70], passage[70:140], "a" * 100, "b" * 101, "c" * 70_000, "ü" * 200 + "ö"]
-    texts += [(prose(period, 40)[:period] * 60)[:size] for period in (3, 20, 67) for size in (120, 190)]
+    texts += [(prose(n, 40)[:n] * 60)[:size] for n in (3, 20, 67) for size in (120, 190)]
     texts += [f"{prose(n, n)} {passage} {prose(-n, 30)} {passage[:200]}" for n in range(3, 20)]
     assert_exact(spark, dict(zip([-(2**63), 2**63 - 1, *range(-9, 99)], reversed(texts))))
 

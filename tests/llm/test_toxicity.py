@@ -74,12 +74,14 @@ def test_unseen_documents_are_told_apart(spark, model):
 
 def test_a_passage_is_found_at_the_end_of_a_very_long_text(spark, model):
     clean = prose(7, 300_000)
-    rows = [(1, f"{clean} “Grub, SNARF zonk!” blort. w1é"), (2, clean), (None, None), (4, ""), (4, "")]
+    rows = [(1, f"{clean} “Grub, SNARF zonk!” blort. w1é"), (2, clean), (None, None)]
+    rows += [(4, "")] * 2
     found = score_toxicity(documents(spark, rows), model).orderBy("doc_id").collect()
     assert [row.toxicity >= 0.7 for row in found] == [False, True, False, False, False]
     assert 0 < found[0].toxicity == found[3].toxicity == found[4].toxicity
     [passage] = found[1].toxic_passages
-    assert found[1].text.encode()[passage.start : passage.end].decode() == "Grub, SNARF zonk!” blort"
+    quoted = found[1].text.encode()[passage.start : passage.end]
+    assert quoted.decode() == "Grub, SNARF zonk!” blort"
 
 
 def test_no_rows_and_no_labels(spark):
