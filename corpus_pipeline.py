@@ -50,7 +50,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     masked = redact_secrets(scan_secrets(_boxed(docs, "text")))
     document = F.col("document").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
-        length = F.when(F.size("secrets") > 0, F.length("text")).otherwise(F.col("document.n_chars"))
+        length = F.expr("if(size(secrets) > 0, length(text), document.n_chars)")
         document = document.withField("n_chars", length)
     return masked.select(document.alias("document")).select("document.*")
 
