@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -22,9 +23,12 @@ _FLUSH_BYTES = 32 * 1024 * 1024
 
 @dataclass(frozen=True)
 class PdfExtractor:
-    """A PDF reader, with the time and the amount of text after which a file is given up."""
+    """A PDF reader, with the time and the amount of text after which a file is given up.
 
-    reader: PdfReader = read_simple_pdf
+    The default reader is ``read_simple_pdf``.
+    """
+
+    reader: PdfReader | None = None
     timeout: float = PDF_TIMEOUT_SECONDS
     max_text_bytes: int = PDF_MAX_TEXT_BYTES
 
@@ -42,7 +46,8 @@ class PdfExtractor:
 
     def _read(self, data: bytes) -> tuple[bytes, int]:
         pages, size = [], -len(_PAGE_BREAK)
-        for page in self.reader(data):
+        reader = self.reader or partial(read_simple_pdf, max_text_bytes=self.max_text_bytes)
+        for page in reader(data):
             pages.append(page.encode(errors="replace"))
             size += len(_PAGE_BREAK) + len(pages[-1])
             if size > self.max_text_bytes:

@@ -4,21 +4,27 @@ import io
 import re
 import zlib
 from collections.abc import Callable, Iterable, Iterator
+from itertools import chain
+
+from findling.settings import PDF_MAX_TEXT_BYTES
 
 PdfReader = Callable[[bytes], Iterable[str]]
 
-_MAX_STREAM_BYTES = 128 * 1024 * 1024
+_PIECE_BYTES = 1024 * 1024
 
 # A literal string may hold escapes, and unescaped parentheses that are balanced.
-_STRING = rb"\((?:[^\\()]++|\\.|" * 8 + rb"(?!)" + rb")*+\)" * 8
-_LITERAL = re.compile(_STRING, re.DOTALL)
-_OPERAND = rb"%s|<[\dA-Fa-f\s]*+>|\[(?:%s|[^\[\]()])*+\]" % (_STRING, _STRING)
-_SHOWN = re.compile(rb"%[^\r\n]*|(" + _OPERAND + rb")\s*(T[jJ]|'|\")?", re.DOTALL)
+_STRING_MARK = re.compile(rb"\\.|[()]", re.DOTALL)
+_DEPTH_CHANGE = {b"(": 1, b")": -1}
+_LONGEST_ESCAPE = 4
+_TOKEN = re.compile(
+    rb"""%[^\r\n]*+ | \((?:[^\\()]++|\\.)*+\) | <[\dA-Fa-f\s]*+>? | [(\[\]] | [A-Za-z*'"]++""",
+    re.DOTALL | re.VERBOSE,
+)
+_SHOWING = (b"Tj", b"TJ", b"'", b'"')
 _ESCAPE = re.compile(rb"\\([0-7]{1,3}|\r\n|.)", re.DOTALL)
 _ESCAPED = {b"n": b"\n", b"r": b"\r", b"t": b"\t", b"b": b"\b", b"f": b"\f"}
-_OBJECT = re.compile(
-    rb"\b(\d+)\s+\d+\s+obj((?:" + _STRING + rb"|[^(])*?)(?:endobj|(stream)\r?\n)", re.DOTALL
-)
+_OBJECT = re.compile(rb"\b(\d+)\s+\d+\s+obj")
+_BODY_MARK = re.compile(rb"\(|endobj|(stream)\r?\n")
 _LINK = re.compile(rb"(\d+)\s+\d+\s+R")
 
 
@@ -30,8 +36,11 @@ def read_any_pdf(data: bytes) -> Iterator[str]:
         yield page.extract_text()
 
 
-def read_simple_pdf(data: bytes) -> Iterator[str]:
-    """Read pages, plain or Flate-compressed, that show each line as WinAnsi literal strings."""
+def read_simple_pdf(data: bytes, max_text_bytes: int = PDF_MAX_TEXT_BYTES) -> Iterator[str]:
+    """Read pages, plain or Flate-compressed, that show each line as WinAnsi literal strings.
+
+    A page's content may be of any size, as it is inflated in pieces. Only its text is limited.
+    """
     if not data.startswith(b"%PDF-"):
         raise ValueError("not a PDF")
     if not data.rstrip(b"\0\t\n\f\r ").endswith(b"%%EOF"):
@@ -50,50 +59,103 @@ def read_simple_pdf(data: bytes) -> Iterator[str]:
         if b"/Kids" in node:
             waiting += reversed(_links(node, b"Kids"))
         else:
-            parts = [_decoded(objects[part], streams[part]) for part in _links(node, b"Contents")]
-            yield _shown_text(b"\n".join(parts))
+            parts = (_decoded(objects[part], streams[part]) for part in _links(node, b"Contents"))
+            yield _shown_text(chain.from_iterable(parts), max_text_bytes)
 
 
 def _objects(data: bytes) -> tuple[dict[int, bytes], dict[int, bytes]]:
     """The body of every numbered object, and the raw stream of those that have one."""
     objects, streams, offset = {}, {}, 0
     while found := _OBJECT.search(data, offset):
-        number, offset = int(found[1]), found.end()
-        objects[number] = found[2]
-        if found[3]:
-            stated = re.search(rb"/Length\s+(\d++)(?!\s+\d+\s+R)", found[2])
+        number, mark = int(found[1]), _BODY_MARK.search(data, found.end())
+        while mark and mark[0] == b"(":
+            mark = _BODY_MARK.search(data, _string_end(data, mark.start()) or mark.end())
+        if not mark:
+            break
+        objects[number], offset = data[found.end() : mark.start()], mark.end()
+        if mark[1]:
+            stated = re.search(rb"/Length\s+(\d++)(?!\s+\d+\s+R)", objects[number])
             end = data.index(b"endstream", offset + (int(stated[1]) if stated else 0))
             streams[number], offset = data[offset:end], end
     return objects, streams
 
 
+def _string_end(data: bytes, start: int) -> int | None:
+    """The offset after the literal string that opens at ``start``, if it closes."""
+    depth = 0
+    for mark in _STRING_MARK.finditer(data, start):
+        depth += _DEPTH_CHANGE.get(mark[0], 0)
+        if not depth:
+            return mark.end()
+    return None
+
+
 def _links(dictionary: bytes, key: bytes) -> list[int]:
     value = re.search(rb"/" + key + rb"\s*(\[[^\]]*\]|\d+\s+\d+\s+R)", dictionary)
     return [int(number) for number in _LINK.findall(value[1])] if value else []
 
 
-def _decoded(dictionary: bytes, stream: bytes) -> bytes:
+def _decoded(dictionary: bytes, stream: bytes) -> Iterator[bytes]:
+    """A stream's content in pieces, and a line feed that ends its last token."""
     filters = re.findall(rb"/(\w+)Decode\b", dictionary)
     if not filters:
-        return stream
-    if filters != [b"Flate"]:
+        yield stream
+    elif filters != [b"Flate"]:
         raise ValueError("unsupported stream filter")
-    inflater = zlib.decompressobj()
-    content = inflater.decompress(stream, _MAX_STREAM_BYTES)
-    if not inflater.eof:
-        raise ValueError("a page's stream is incomplete or too large")
-    return content
+    else:
+        inflater = zlib.decompressobj()
+        while not inflater.eof:
+            piece, stream = inflater.decompress(stream, _PIECE_BYTES), inflater.unconsumed_tail
+            if not piece and not inflater.eof:
+                raise ValueError("a page's stream is incomplete")
+            yield piece
+    yield b"\n"
+
+
+def _tokens(pieces: Iterable[bytes], max_text_bytes: int) -> Iterator[bytes]:
+    """Strings, brackets and operators. A token that a piece cuts short waits for the next piece."""
+    waiting = b""
+    for piece in pieces:
+        content, waiting, offset = waiting + piece, b"", 0
+        while found := _TOKEN.search(content, offset):
+            start, offset = found.span()
+            if found[0] == b"(":
+                offset = _string_end(content, start) or len(content)
+            is_comment = content.startswith(b"%", start)
+            if offset == len(content):
+                waiting = b"%" if is_comment else content[start:]
+            elif not is_comment:
+                yield content[start:offset]
+        _check_size(len(waiting) // _LONGEST_ESCAPE, max_text_bytes)
+
+
+def _shown_text(pieces: Iterable[bytes], max_text_bytes: int) -> str:
+    text, operand, in_array = bytearray(), None, False
+    for token in _tokens(pieces, max_text_bytes):
+        if token == b"[":
+            operand, in_array = [], True
+        elif token == b"]":
+            in_array = False
+        elif token.startswith((b"(", b"<")):
+            operand = operand if in_array else []
+            operand.append(token)
+        else:
+            if token in _SHOWING and operand is not None:
+                text += b"\n" + _line(operand)
+                _check_size(len(text) - 1, max_text_bytes)
+            operand, in_array = None, False
+    return text[1:].decode("cp1252", errors="replace")
 
 
-def _shown_text(content: bytes) -> str:
-    lines = [_line(operand) for operand, operator in _SHOWN.findall(content) if operator]
-    return b"\n".join(lines).decode("cp1252", errors="replace")
+def _check_size(size: int, max_text_bytes: int) -> None:
+    if size > max_text_bytes:
+        raise ValueError(f"the text exceeds {max_text_bytes} bytes")
 
 
-def _line(operand: bytes) -> bytes:
-    if not operand.startswith(b"(") and b"<" in _LITERAL.sub(b"", operand):
+def _line(strings: list[bytes]) -> bytes:
+    if any(string.startswith(b"<") for string in strings):
         raise ValueError("text in the codes of an embedded font needs a full PDF reader")
-    return b"".join(_ESCAPE.sub(_unescaped, string[1:-1]) for string in _LITERAL.findall(operand))
+    return b"".join(_ESCAPE.sub(_unescaped, string[1:-1]) for string in strings)
 
 
 def _unescaped(escape: re.Match) -> bytes:

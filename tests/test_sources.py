@@ -2,17 +2,15 @@
 
 import os
 import random
-import sys
 import time
 from datetime import datetime
-from types import SimpleNamespace
 
 import pytest
 
 from findling.sources.extraction import PdfExtractor, extract_pdfs, extract_text
 from findling.sources.inbox import read_inbox_folder
 from findling.sources.payloads import parse_payloads, read_payload_folder
-from findling.sources.pdf_readers import read_any_pdf, read_simple_pdf
+from findling.sources.pdf_readers import read_simple_pdf
 from tests.helpers import frame, make_pdf, rows_of, write_files
 
 GOOD_PDF = make_pdf([["Tür (links)", "„C:\\neu“"], [], ["endobj /Encrypt trailer"]])
@@ -40,12 +38,24 @@ def test_pdf_pages_follow_the_page_tree():
     assert list(read_simple_pdf(swapped)) == ["zwei", "eins"]
 
 
-def test_full_reader_gives_the_text_of_each_page(monkeypatch):
-    def reader(stream):
-        return SimpleNamespace(pages=[SimpleNamespace(extract_text=stream.read().decode)])
+def test_strings_nest_to_any_depth():
+    line = "(" * 50 + "tief" + ")" * 50
+    titled = make_pdf([f"(a) Tj ({line}) Tj (b) Tj".encode()]).replace(
+        b"/Type /Catalog", f"/Title ({line} endobj)".encode()
+    )
+    assert list(read_simple_pdf(titled)) == [f"a\n{line}\nb"]
+
+
+def test_a_huge_stream_with_little_text_is_read():
+    content = b"(eins) Tj %" + b"x" * (130 * 1024 * 1024) + b"\n(zwei) Tj"
+    assert list(read_simple_pdf(make_pdf([content], compress=True))) == ["eins\nzwei"]
+
 
-    monkeypatch.setitem(sys.modules, "pypdf", SimpleNamespace(PdfReader=reader))
-    assert list(read_any_pdf(b"Seite")) == ["Seite"]
+@pytest.mark.parametrize("piece_bytes", [1, 2, 3, 7])
+def test_tokens_may_straddle_the_pieces_of_a_stream(monkeypatch, piece_bytes):
+    monkeypatch.setattr("findling.sources.pdf_readers._PIECE_BYTES", piece_bytes)
+    content = b"% (no) Tj\n(a (b) \\) \\101)Tj [(c) 8 (d)] TJ (e)'"
+    assert list(read_simple_pdf(make_pdf([content], compress=True))) == ["a (b) ) A\ncd\ne"]
 
 
 def extracted(spark, contents, extractor):
