@@ -28,9 +28,6 @@ from findling.storage.warehouse import Table, Warehouse
 # 1/_CONCENTRATION makes a label e times as likely.
 _CONCENTRATION = 50.0
 
-# Confidence weighs the best category against this many of the likeliest ones.
-_RIVALS = 3
-
 
 class LabelModel:
     """A nearest-centroid classifier over embeddings, saved as a table of a warehouse.
@@ -71,6 +68,29 @@ class LabelModel:
 
         The columns are ``id``, ``label``, ``score`` and ``suggestion_rank``.
         """
+        scored = self._best_of_blocks(chunks, count).drop("all_odds")
+        return top_per(scored, "id", [F.desc("score"), "label"], count, rank="suggestion_rank")
+
+    def predict(self, chunks: DataFrame) -> DataFrame:
+        """The best ``label`` for each chunk ``id``, and its share of all labels' odds.
+
+        Label and ``confidence`` are null if there was nothing to learn from.
+        """
+        if not self._warehouse.has_files(self._table):
+            usable = chunks.where(is_usable("embedding", self._dimension)).select("id")
+            return conform(usable, "id bigint, label string, confidence double")
+        best_odds = f"exp({_CONCENTRATION}D * max(score))"
+        return (
+            self._best_of_blocks(chunks, 1)
+            .groupBy("id")
+            .agg(
+                F.expr("min_by(label, struct(-score, label)) AS label"),
+                F.expr(f"least({best_odds} / sum(all_odds), 1D) AS confidence"),
+            )
+        )
+
+    def _best_of_blocks(self, chunks: DataFrame, count: int) -> DataFrame:
+        """Each chunk's best labels in each block of labels, with ``all_odds`` of that block."""
         dimension = self._dimension
 
         def best_labels(
@@ -84,38 +104,21 @@ class LabelModel:
                 for rows, similarities in score_slices(unit_rows(vectors), centres):
                     scores = np.round(similarities + head_start, settings.SCORE_DECIMALS)
                     best = np.argsort(-scores, axis=1, kind="stable")[:, :count]
+                    all_odds = np.exp(_CONCENTRATION * scores).sum(axis=1)
                     yield pa.record_batch(
                         {
                             "id": batch["id"].take(usable[rows].repeat(best.shape[1])),
                             "label": model["label"].combine_chunks().take(best.ravel()),
                             "score": np.take_along_axis(scores, best, axis=1).ravel(),
+                            "all_odds": all_odds.repeat(best.shape[1]),
                         }
                     )
 
-        scored = score_blocks(
+        return score_blocks(
             chunks.select("id", "embedding"),
             measure(self._warehouse.read(self._table)),
             best_labels,
-            "id bigint, label string, score double",
-        )
-        return top_per(scored, "id", [F.desc("score"), "label"], count, rank="suggestion_rank")
-
-    def predict(self, chunks: DataFrame) -> DataFrame:
-        """The best ``label`` for each chunk ``id``, with a ``confidence`` between 0 and 1.
-
-        Both are null if there was nothing to learn from.
-        """
-        if not self._warehouse.has_files(self._table):
-            usable = chunks.where(is_usable("embedding", self._dimension)).select("id")
-            return conform(usable, "id bigint, label string, confidence double")
-        odds = f"exp({_CONCENTRATION}D * score)"
-        return (
-            self.suggest(chunks, _RIVALS)
-            .groupBy("id")
-            .agg(
-                F.min_by("label", "suggestion_rank").alias("label"),
-                F.expr(f"max({odds}) / sum({odds}) AS confidence"),
-            )
+            "id bigint, label string, score double, all_odds double",
         )
 
 
