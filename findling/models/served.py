@@ -6,13 +6,13 @@ import urllib.error
 import urllib.request
 from collections.abc import Callable
 from dataclasses import dataclass
-from typing import Self
-
-from findling.models.hashing import HashingModel
 
 # Statuses by which a server says that it is busy or restarting, not that the request is wrong.
 _PASSING_STATUSES = (408, 429, 500, 502, 503, 504)
 
+# Statuses by which it says that it will never take this input.
+_REFUSING_STATUSES = (400, 413, 422)
+
 
 def post_json(url: str, body: dict, timeout: float) -> dict:
     request = urllib.request.Request(
@@ -26,9 +26,10 @@ def post_json(url: str, body: dict, timeout: float) -> dict:
 class ServedModel:
     """Posts ``{"model": name, "input": [texts]}`` and waits out a busy server.
 
-    Both common answers are understood: ``{"embeddings": [vectors]}`` and
-    ``{"data": [{"index": i, "embedding": vector}]}``. A task makes one call at a time and rests
-    for ``pause`` seconds after it, so an ``Embedder`` with a ``concurrency`` bounds the whole load.
+    The common answers are understood: ``{"embeddings": [vectors]}``,
+    ``{"data": [{"index": i, "embedding": vector}]}``, and ``{"embedding": vector}`` from a server
+    that takes one text at a time. A task makes one call at a time and rests for ``pause`` seconds
+    after it, so an ``Embedder`` with a ``concurrency`` bounds the whole load.
     """
 
     url: str
@@ -39,21 +40,24 @@ class ServedModel:
     first_backoff: float = 0.5
     transport: Callable[[str, dict, float], dict] = post_json
 
-    @classmethod
-    def dry_run(cls, dimension: int) -> Self:
-        """A client that reaches no server: ``HashingModel`` answers it within the task."""
-
-        def answer(url: str, body: dict, timeout: float) -> dict:
-            return {"embeddings": HashingModel(dimension)(body["input"])}
-
-        return cls(url="", name="dry-run", transport=answer)
-
     def __call__(self, texts: list[str]) -> list[list[float]]:
-        answer = self._post({"model": self.name, "input": texts})
+        try:
+            answer = self._post({"model": self.name, "input": texts})
+        except urllib.error.HTTPError as error:
+            if error.code in _REFUSING_STATUSES:
+                raise ValueError(f"{self.url} refused a text: {error}") from error
+            raise
         time.sleep(self.pause)
-        if "embeddings" in answer:
-            return answer["embeddings"]
-        return [item["embedding"] for item in sorted(answer["data"], key=lambda i: i["index"])]
+        match answer:
+            case {"embeddings": vectors}:
+                return vectors
+            case {"embedding": vector} if len(texts) == 1:
+                return [vector]
+            case {"embedding": _}:
+                return [self([text])[0] for text in texts]
+            case {"data": items}:
+                return [item["embedding"] for item in sorted(items, key=lambda i: i["index"])]
+        raise ConnectionError(f"{self.url} answered without vectors: {str(answer)[:200]}")
 
     def _post(self, body: dict) -> dict:
         for attempt in range(self.retries):

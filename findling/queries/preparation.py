@@ -1,32 +1,23 @@
 """The single steps from raw input to embedded, analysed chunks."""
 
-import logging
-from importlib.util import find_spec
-
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from findling import schemas, settings
+from findling import schemas
 from findling.functions import analysis
-from findling.models.served import ServedModel
 from findling.operators import chunking
 from findling.operators.analysis import postings
 from findling.operators.embedding import Embedder
 from findling.operators.sizing import spread
 from findling.plans.inserts import stage_chunks
 from findling.plans.payloads import receive_payloads
-from findling.queries.workspace import chunks_and_requests, new_warehouse, search_calls
+from findling.queries.workspace import new_warehouse, search_calls
 from findling.reports import files, vocabulary
-from findling.sources.extraction import PdfExtractor, extract_pdfs, extract_text
+from findling.sources.extraction import extract_pdfs, extract_text
 from findling.sources.inbox import ANY_FOLDER, scan_inbox
-from findling.sources.pdf_readers import read_any_pdf, read_simple_pdf
 from findling.sources.tables import read_table
 from findling.storage.warehouse import Table
 
-_log = logging.getLogger(__name__)
-
 _EMBEDDED_CHUNKS = Table("embedded_chunks", schemas.DOCUMENT_CHUNKS)
-_EMBEDDED_REQUESTS = Table("embedded_requests", schemas.SEARCH_REQUESTS)
 _ANALYSED_CHUNKS = Table(
     "analysed_chunks", f"id bigint, content string, content_tsv {schemas.ANALYSED_TEXT}"
 )
@@ -49,13 +40,6 @@ def pdf_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract_pdfs(_pdfs(spark, data_dir))
 
 
-def pdf_extract_any_layout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read every PDF with pypdf if it is installed, else with the simple reader, and say which."""
-    reader = read_any_pdf if find_spec("pypdf") else read_simple_pdf
-    extracted = extract_pdfs(_pdfs(spark, data_dir), PdfExtractor(reader))
-    return extracted.withColumn("reader", F.lit(reader.__name__))
-
-
 def payload_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the posted JSON bodies as documents, and quarantine the bad ones with a reason."""
     payloads = read_table(spark, data_dir, "webhook_payloads")
@@ -87,31 +71,6 @@ def embed_queries(spark: SparkSession, data_dir: str, embedder: Embedder = Embed
     return embedder.embed_queries(texts.distinct()).drop("search_text")
 
 
-def embed_with_served_model(
-    spark: SparkSession, data_dir: str, batch_size: int = 64, concurrency: int = 4
-) -> DataFrame:
-    """Embed chunks and saved questions at ``spark.findling.modelUrl``, without overloading it.
-
-    Without that setting this is a dry run, as the column ``model`` then says. The two tables are
-    written one after the other, so that ``concurrency`` bounds all calls.
-    """
-    if url := settings.model_url(spark):
-        model = ServedModel(url)
-    else:
-        _log.warning("spark.findling.modelUrl is not set, so the vectors are those of a dry run.")
-        model = ServedModel.dry_run(settings.dimension(spark))
-    embedder, results = Embedder(model, batch_size, concurrency), new_warehouse(spark)
-    chunks, requests = chunks_and_requests(spark, data_dir)
-    questions = requests.where("search_text IS NOT NULL")
-    of_chunks = results.append(_EMBEDDED_CHUNKS, embedder.embed_chunks(spread(chunks))).frame
-    of_questions = results.append(_EMBEDDED_REQUESTS, embedder.embed_queries(questions)).frame
-    return (
-        of_chunks.selectExpr("'chunk' AS kind", "id", "embedding")
-        .union(of_questions.selectExpr("'question'", "request_id", "query_embedding"))
-        .withColumn("model", F.lit(model.name))
-    )
-
-
 def text_analyze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each chunk's text with its analysed form, and list its lexemes with their positions."""
     return _stored_analysis(spark, data_dir, analysis.analysed_text("content"))
