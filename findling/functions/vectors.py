@@ -1,6 +1,6 @@
 """Checks on embedding columns, and the NumPy views that tasks use to multiply them in bulk."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -30,15 +30,34 @@ def usable_sql(column: str, dimension: int) -> str:
     return f"{_well_formed_sql(column, dimension)} AND exists({column}, x -> x != 0)"
 
 
-def cosine_sql(left: str, right: str, dimension: int) -> str:
-    """SQL for the rounded cosine of a single pair of vectors; null unless both are usable."""
+def cosine_function(dimension: int) -> Callable[..., Column]:
+    """A function of two vectors, plain or packed: their rounded cosine, or null unless usable."""
 
-    def dot(a: str, b: str) -> str:
-        return f"aggregate(zip_with({a}, {b}, (x, y) -> double(x) * y), 0D, (sum, xy) -> sum + xy)"
+    @F.arrow_udf("double")
+    def cosine(left: pa.Array, right: pa.Array) -> pa.Array:
+        scores = np.full(len(left), np.nan)
+        for start in range(0, len(left), VECTORS_PER_STEP):
+            step = slice(start, start + VECTORS_PER_STEP)
+            rows, ours = usable_rows(left[step], dimension)
+            both, theirs = usable_rows(_take(right[step], rows), dimension)
+            ours, theirs = ours[both].astype(np.float64), theirs.astype(np.float64)
+            lengths = np.sqrt(squared_lengths(ours) * squared_lengths(theirs))
+            scores[step][rows[both]] = _rounded(np.einsum("ij,ij->i", ours, theirs) / lengths)
+        return pa.array(scores, from_pandas=True)
 
-    usable = f"{usable_sql(left, dimension)} AND {usable_sql(right, dimension)}"
-    cosine = f"{dot(left, right)} / sqrt({dot(left, left)} * {dot(right, right)})"
-    return f"if({usable}, round({cosine}, {SCORE_DECIMALS}), NULL)"
+    return cosine
+
+
+def packing_function(dimension: int) -> Callable[..., Column]:
+    """A function of a vector: its form of ``to_packed``, or null unless it is usable."""
+
+    @F.arrow_udf("binary")
+    def packed(vectors: pa.Array) -> pa.Array:
+        rows, matrix = usable_rows(vectors, dimension)
+        places = pc.index_in(np.arange(len(vectors)), pa.array(rows, pa.int64()))
+        return to_packed(matrix).take(places)
+
+    return packed
 
 
 def usable_rows(
@@ -103,6 +122,10 @@ def cosines(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The cosines between the rows of two double-precision matrices, rounded as SQL rounds."""
     scores = left @ right.T
     scores /= np.sqrt(np.outer(squared_lengths(left), squared_lengths(right)))
+    return _rounded(scores)
+
+
+def _rounded(scores: np.ndarray) -> np.ndarray:
     scores *= 10.0**SCORE_DECIMALS
     scores += np.copysign(0.5, scores)
     np.trunc(scores, out=scores)

@@ -5,12 +5,14 @@ from abc import ABC, abstractmethod
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from findling.operators.joins import pushed_down
 from findling.operators.shaping import is_one_of
-from findling.operators.sizing import Sized, source_bytes, spread
+from findling.operators.sizing import Sized, measure, source_bytes, spread
 from findling.storage.warehouse import Table, Warehouse
 
 _BUCKETS_PER_CORE = 4
 _SMALLEST_BUCKET_BYTES = 512 * 1024
+_LARGEST_BUCKET_BYTES = 4 * 1024**3
 
 
 class IndexNotBuiltError(RuntimeError):
@@ -60,8 +62,9 @@ class TermIndex(Index):
 
     def build(self, chunks: DataFrame, buckets: int | None = None) -> None:
         """Index the chunks anew. By default the buckets grow with the input and the cluster."""
-        most = _BUCKETS_PER_CORE * self.spark.sparkContext.defaultParallelism
-        fitting = min(most, 1 + source_bytes(chunks) // _SMALLEST_BUCKET_BYTES)
+        busy = _BUCKETS_PER_CORE * self.spark.sparkContext.defaultParallelism
+        size = source_bytes(chunks) if chunks.inputFiles() else 0
+        fitting = max(min(busy, 1 + size // _SMALLEST_BUCKET_BYTES), size // _LARGEST_BUCKET_BYTES)
         layout = {"buckets": buckets or fitting, "removed": 0}
         with self.warehouse.transaction():
             self.warehouse.clear(self.table)
@@ -97,5 +100,13 @@ class TermIndex(Index):
     def _bucket(self) -> Column:
         return F.expr(f"int(pmod(xxhash64({self.term}), {self._layout()['buckets']}))")
 
-    def _read_buckets(self, buckets: list[int]) -> DataFrame:
-        return self.warehouse.read(self.table).where(is_one_of("bucket", buckets)).drop("bucket")
+    def _rows_for(self, asked: DataFrame) -> tuple[DataFrame, Sized]:
+        """The index rows that may have the terms of ``asked``, and that frame as a join side.
+
+        Only their buckets are opened. The files there are sorted by term, so only the pages that
+        can hold one are read.
+        """
+        wanted = measure(asked.withColumn("bucket", self._bucket()), used="collect_set(bucket)")
+        rows = self.warehouse.read(self.table).where(is_one_of("bucket", wanted.metrics["used"]))
+        side = wanted.select(*asked.columns)
+        return pushed_down(rows.drop("bucket"), side.select(self.term)), side

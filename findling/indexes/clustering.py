@@ -1,6 +1,5 @@
 """Spherical k-means over packed vectors, which divides the vector index into its lists."""
 
-import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import Self
@@ -16,8 +15,6 @@ from findling.operators.blocks import in_slices
 from findling.operators.centroids import SUM_COLUMNS, VectorSums, mean_vectors
 from findling.operators.sizing import Sized, materialize
 
-_log = logging.getLogger(__name__)
-
 # Directions are compared as whole numbers on a sphere of this radius. All their dot products stay
 # below 2^24 and so are exact in float32, which makes a vector's list the same in every task.
 _GRID_RADIUS = 4000
@@ -25,10 +22,21 @@ _GRID_RADIUS = 4000
 # Lists have settled when this share of the vectors has no centre nearer by more than the slack.
 _SETTLED_SHARE = 0.91
 _SETTLED_SLACK = 0.0007
-_MAX_PASSES = 50
 
-_SAMPLE_PER_LIST = 128
-_LARGEST_SAMPLE_SHARE = 0.2
+
+class UnsettledListsError(RuntimeError):
+    """The lists were still moving after the last pass that was allowed."""
+
+
+@dataclass(frozen=True)
+class Effort:
+    """Lists settle on a sample of ``sample_per_list`` vectors each, and then on all vectors.
+
+    The sample only saves full passes. If either stage takes over ``max_passes``, the build fails.
+    """
+
+    sample_per_list: int = 128
+    max_passes: int = 200
 
 
 @dataclass(frozen=True)
@@ -77,29 +85,29 @@ def draw_directions(vectors: Sized, count: int) -> np.ndarray:
     return unpacked(drawn["embedding"], settings.dimension(vectors.frame.sparkSession))
 
 
-def cluster(vectors: Sized, seeds: np.ndarray) -> Clustering:
-    """Let the lists settle: on a large store first on a sample, which leaves few full passes."""
-    share = _SAMPLE_PER_LIST * len(seeds) / vectors.rows
-    if share <= _LARGEST_SAMPLE_SHARE:
-        seeds = _settle(materialize(vectors.frame.sample(share, seed=0)), seeds).centres
-    return _settle(vectors.frame, seeds)
+def cluster(vectors: Sized, seeds: np.ndarray, effort: Effort) -> Clustering:
+    """Let lists settle around the seeds."""
+    share = effort.sample_per_list * len(seeds) / vectors.rows
+    if share < 1:
+        sample = materialize(vectors.frame.sample(share, seed=0))
+        seeds = _settle(sample, seeds, effort.max_passes).centres
+    return _settle(vectors.frame, seeds, effort.max_passes)
 
 
-def _settle(vectors: DataFrame, seeds: np.ndarray) -> Clustering:
+def _settle(vectors: DataFrame, seeds: np.ndarray, max_passes: int) -> Clustering:
     """Move the centres to the means of their lists until hardly any vector would change lists.
 
     One pass both checks the lists of the pass before and computes the next means.
     """
     lists = Clustering.around(seeds)
-    for done in range(_MAX_PASSES):
+    for done in range(max_passes):
         sums = _assign_and_sum(vectors, lists.pivots, lists.centres)
         sizes = sums["members"].to_numpy()
         if done and sums["marked"].to_numpy().sum() >= _SETTLED_SHARE * sizes.sum():
             return lists
         means = unpacked(sums["centre"], seeds.shape[1])
         lists = Clustering(lists.centres[sums["group"].to_numpy()], means, sizes)
-    _log.warning("The vector lists have not settled after %d passes.", _MAX_PASSES)
-    return lists
+    raise UnsettledListsError(f"The vector lists have not settled after {max_passes} passes.")
 
 
 def _assign_and_sum(vectors: DataFrame, pivots: np.ndarray, centres: np.ndarray) -> pa.Table:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from findling.functions.analysis import analyse_texts
 from findling.functions.german import stop_words
 from findling.indexes.base import TermIndex
-from findling.operators.joins import lookup_join, pushed_down
+from findling.operators.joins import lookup_join
 from findling.operators.sizing import Sized, materialize, measure
 from findling.search.fulltext import fulltext_hits, needs_term_counts, text_matches, with_terms
 from findling.search.requests import SearchBatch
@@ -22,7 +22,7 @@ _ROW = "lexeme string, postings array<struct<id: bigint, category: string, posit
 class PostingsIndex(TermIndex):
     """One posting per lexeme and chunk, with all that matching, filtering and ranking need."""
 
-    table = Table("postings", f"{_ROW}, bucket int", partition_by="bucket")
+    table = Table("postings", f"{_ROW}, bucket int", partition_by="bucket", sort_by=("lexeme",))
     term = "lexeme"
 
     def postings(self) -> DataFrame:
@@ -30,10 +30,8 @@ class PostingsIndex(TermIndex):
         return self._unnested(self.warehouse.read(self.table))
 
     def lookup(self, lexemes: DataFrame) -> DataFrame:
-        """The postings of some values of ``lexeme``, read from their buckets only."""
-        wanted = measure(lexemes.withColumn("bucket", self._bucket()), used="collect_set(bucket)")
-        side = wanted.select("lexeme")
-        rows = pushed_down(self._read_buckets(wanted.metrics["used"]), side)
+        """The postings of some values of ``lexeme``."""
+        rows, side = self._rows_for(lexemes.select("lexeme"))
         return self._unnested(lookup_join(rows, side, "lexeme", "semi", salt_by="postings"))
 
     def matches(self, requests: DataFrame) -> DataFrame:
@@ -65,21 +63,24 @@ class PostingsIndex(TermIndex):
         return self._without_removed(single.select("lexeme", "posting.*"))
 
     def _rows_of(self, chunks: DataFrame) -> DataFrame:
-        ignored = stop_words()
+        ignored, is_analysed = stop_words(), "content_tsv" in chunks.columns
+        text = "content_tsv" if is_analysed else "content"
 
         def invert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                yield _inverted(batch, analyse_texts(batch["content"], ignored))
+                analysed = batch[text] if is_analysed else analyse_texts(batch[text], ignored)
+                yield _inverted(batch, analysed)
 
-        return chunks.select("id", "category", "content").mapInArrow(invert, _ROW)
+        return chunks.select("id", "category", text).mapInArrow(invert, _ROW)
 
 
 def _inverted(chunks: pa.RecordBatch, analysed: pa.MapArray) -> pa.RecordBatch:
     lexemes = analysed.keys.dictionary_encode()
     order = np.argsort(lexemes.indices.to_numpy(), kind="stable")
     owner = np.repeat(np.arange(len(chunks)), np.diff(analysed.offsets))[order]
+    positions = analysed.items.take(order).cast(pa.list_(pa.int32()))
     postings = pa.StructArray.from_arrays(
-        [chunks["id"].take(owner), chunks["category"].take(owner), analysed.items.take(order)],
+        [chunks["id"].take(owner), chunks["category"].take(owner), positions],
         ["id", "category", "positions"],
     )
     ends = np.cumsum(np.bincount(lexemes.indices.to_numpy()))

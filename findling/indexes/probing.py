@@ -1,5 +1,7 @@
 """Which lists of the vector index a search looks into, and how many it takes."""
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,8 +19,8 @@ _TRIAL_NEIGHBORS = 16
 _TARGET_RECALL = 0.95
 
 
-def nearest_lists(spark: SparkSession, centres: np.ndarray, vector: str, count: Column) -> Column:
-    """The ``count`` lists whose centres are nearest to a vector, nearest first."""
+def nearest_lists(spark: SparkSession, centres: np.ndarray) -> Callable[..., Column]:
+    """A function of a vector and a count: that many lists with the nearest centres, in order."""
     shared = spark.sparkContext.broadcast(on_grid(unit_rows(centres)))
 
     @F.arrow_udf("array<int>")
@@ -28,12 +30,12 @@ def nearest_lists(spark: SparkSession, centres: np.ndarray, vector: str, count:
             usable, vectors = usable_rows(column.slice(start, VECTORS_PER_STEP), targets.shape[1])
             distances = -on_grid(unit_rows(vectors)) @ targets.T
             for row, distance in zip(start + usable, distances, strict=True):
-                if wanted := counts[row].as_py():
+                if wanted := min(counts[row].as_py(), len(distance)):
                     nearest = np.argpartition(distance, wanted - 1)[:wanted]
                     lists[row] = nearest[np.lexsort((nearest, distance[nearest]))]
         return pa.array(lists, pa.list_(pa.int32()))
 
-    return lists_to_probe(vector, count)
+    return lists_to_probe
 
 
 def calibrated_probes(members: DataFrame, centres: np.ndarray, trials: np.ndarray) -> int:

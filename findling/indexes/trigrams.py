@@ -29,7 +29,7 @@ _TRIGRAMS_PER_PATTERN = 16
 class TrigramIndex(TermIndex):
     """For each run of three code points in the lower-cased content, the chunks that hold it."""
 
-    table = Table("trigrams", f"{_ROW}, bucket int", partition_by="bucket")
+    table = Table("trigrams", f"{_ROW}, bucket int", partition_by="bucket", sort_by=("trigram",))
     term = "trigram"
 
     def selectivity(self) -> DataFrame:
@@ -85,13 +85,11 @@ class TrigramIndex(TermIndex):
         return matches, effort
 
     def _candidates(self, asked: Sized) -> DataFrame:
-        wanted = measure(
+        rows, wanted = self._rows_for(
             asked.frame.selectExpr(
                 "pattern_id", "size(trigrams) AS needed", "explode(trigrams) AS trigram"
-            ).withColumn("bucket", self._bucket()),
-            used="collect_set(bucket)",
+            )
         )
-        rows = self._read_buckets(wanted.metrics["used"])
         return self._without_removed(
             lookup_join(rows, wanted, "trigram", salt_by="first_id")
             .groupBy("pattern_id", "needed", "block")

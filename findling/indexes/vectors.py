@@ -1,7 +1,7 @@
 """The vector index: an inverted file of lists whose members point in similar directions."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -10,8 +10,16 @@ from pyspark.sql import functions as F
 
 from findling import settings
 from findling.functions.vectors import VECTORS_PER_STEP, to_packed, unit_rows, unpacked, usable_rows
-from findling.indexes import clustering
 from findling.indexes.base import Index
+from findling.indexes.clustering import (
+    Clustering,
+    Effort,
+    cluster,
+    direction_hashes,
+    draw_directions,
+    nearest_of,
+    on_grid,
+)
 from findling.indexes.probing import TRIAL_SEARCHES, calibrated_probes, nearest_lists
 from findling.operators.blocks import in_slices, score_lists
 from findling.operators.shaping import conform, is_one_of
@@ -20,9 +28,6 @@ from findling.search.requests import SearchBatch
 from findling.search.semantic import hit_schema, nearest_kernel
 from findling.storage.warehouse import Table
 
-# The centres are broadcast, so their number is bounded: 256 MiB at 1024 dimensions.
-MAX_LISTS = 65536
-
 # Small lists share a folder, so that a small index does not consist of tiny files. A list that is
 # larger than a part is written by several tasks.
 _VECTORS_PER_SHELF = 16384
@@ -53,13 +58,20 @@ class VectorIndex(Index):
         f"{_MEMBER}, vector_hash bigint, shelf int",
         key=("id",),
         partition_by="shelf",
+        sort_by=("list_id",),
     )
 
-    def build(self, chunks: DataFrame, lists: int | None = None) -> None:
-        """Index the chunks anew, in ``lists`` lists or else the square root of their number."""
+    def build(self, chunks: DataFrame, lists: int | None = None, effort: Effort = Effort()) -> None:
+        """Index the chunks anew, in ``lists`` lists or else the square root of their number.
+
+        The centres go to every task, so more than ``spark.findling.centreBytes`` of them are
+        refused. The default is enough for the square root of 68 billion vectors.
+        """
         packed = self._packed(spread(chunks))
         vectors = measure(packed, directions="approx_count_distinct(direction)")
-        count = max(1, min(lists or math.ceil(math.sqrt(vectors.rows)), MAX_LISTS))
+        count = max(1, min(lists or math.ceil(math.sqrt(vectors.rows)), vectors.rows))
+        if 4 * settings.dimension(self.spark) * count > settings.centre_bytes(self.spark):
+            raise ValueError(f"{count} lists need a higher spark.findling.centreBytes.")
         layout = {
             "shelves": max(1, min(count, vectors.rows // _VECTORS_PER_SHELF)),
             "per_list": max(1, vectors.rows // count),
@@ -70,12 +82,12 @@ class VectorIndex(Index):
             self.warehouse.clear(_CENTRES)
             self.warehouse.set_note(self.table.name, layout)
             if vectors.rows:
-                self._fill(vectors, count)
+                self._fill(vectors, count, effort)
 
     def add(self, chunks: DataFrame) -> None:
         centres = self.centres()
         if len(centres):
-            self._write_lists(self._packed(chunks), clustering.Clustering.around(centres))
+            self._write_lists(self._packed(chunks), Clustering.around(centres))
         else:
             self.build(chunks)
 
@@ -87,7 +99,7 @@ class VectorIndex(Index):
         return self._layout()["probes"]
 
     def centres(self) -> np.ndarray:
-        """The mean unit vector of each list, by ``list_id``. There are at most ``MAX_LISTS``."""
+        """The mean unit vector of each list, by ``list_id``. The build has checked their size."""
         self._layout()
         stored = self.warehouse.read(_CENTRES).toArrow().sort_by("list_id")["centre"]
         return unpacked(stored, settings.dimension(self.spark))
@@ -109,7 +121,7 @@ class VectorIndex(Index):
         centres = self.centres()
         wanted, most = self._default_probes(batch) if probes is None else (probes, probes)
         count = F.expr(f"least({wanted}, {len(centres)})")
-        lists = nearest_lists(self.spark, centres, "query_embedding", count)
+        lists = nearest_lists(self.spark, centres)("query_embedding", count)
         size = (24 + 4 * min(most, len(centres))) * batch.rows
         return batch.derive(batch.frame.withColumn("lists", lists), lists=size)
 
@@ -128,21 +140,28 @@ class VectorIndex(Index):
         found = score_lists(searched, self.probe(batch, probes), kernel, schema)
         return batch.best(found, "similarity", tie_break)
 
+    def default_probes_sql(self, limit: str, filters: Sequence[str]) -> str:
+        """SQL for the lists that a search probes by default, from SQL for its limit and filters."""
+        usual, lists_per_hit = self._default_effort()
+        is_filtered = " OR ".join(["false", *(f"{value} IS NOT NULL" for value in filters)])
+        factor = f"if({is_filtered}, {_FILTER_FACTOR}, 1)"
+        return f"greatest({usual}, ceil({limit} * {lists_per_hit}D)) * {factor}"
+
     def _default_probes(self, batch: SearchBatch) -> tuple[str, int]:
         """SQL for the number of lists that a request probes, and its largest value."""
+        usual, lists_per_hit = self._default_effort()
+        filters = [f"filter_{name}" for name in batch.filtered_columns]
+        most = max(usual, math.ceil(batch.max_limit * lists_per_hit)) * _FILTER_FACTOR
+        return self.default_probes_sql("result_limit", filters), most
+
+    def _default_effort(self) -> tuple[int, float]:
         layout = self._layout()
         usual = max(_MIN_PROBES, _QUESTION_FACTOR * layout["probes"])
-        lists_per_hit = _MEMBERS_PER_HIT / layout["per_list"]
-        filters = ["false", *(f"filter_{name} IS NOT NULL" for name in batch.filtered_columns)]
-        factor = f"if({' OR '.join(filters)}, {_FILTER_FACTOR}, 1)"
-        return (
-            f"greatest({usual}, ceil(result_limit * {lists_per_hit}D)) * {factor}",
-            max(usual, math.ceil(batch.max_limit * lists_per_hit)) * _FILTER_FACTOR,
-        )
+        return usual, _MEMBERS_PER_HIT / layout["per_list"]
 
-    def _fill(self, vectors: Sized, count: int) -> None:
-        drawn = clustering.draw_directions(vectors, count + TRIAL_SEARCHES)
-        found = clustering.cluster(vectors, seeds=drawn[:count])
+    def _fill(self, vectors: Sized, count: int, effort: Effort) -> None:
+        drawn = draw_directions(vectors, count + TRIAL_SEARCHES)
+        found = cluster(vectors, drawn[:count], effort)
         centres = {"list_id": range(len(found.centres)), "centre": to_packed(found.centres)}
         self.warehouse.append(_CENTRES, self.spark.createDataFrame(pa.table(centres)).coalesce(1))
         self._write_lists(vectors.frame, found)
@@ -159,24 +178,24 @@ class VectorIndex(Index):
                     batch.drop_columns(["embedding"])
                     .take(usable)
                     .append_column("embedding", to_packed(vectors))
-                    .append_column("direction", pa.array(clustering.direction_hashes(vectors)))
+                    .append_column("direction", pa.array(direction_hashes(vectors)))
                 )
 
         return conform(chunks, f"{_DETAILS}, embedding array<float>").mapInArrow(
             pack, f"{_DETAILS}, embedding binary, direction bigint"
         )
 
-    def _write_lists(self, vectors: DataFrame, found: clustering.Clustering) -> None:
+    def _write_lists(self, vectors: DataFrame, found: Clustering) -> None:
         parts = np.ceil(found.sizes / max(_VECTORS_PER_PART, self._layout()["per_list"]))
         shared = self.spark.sparkContext.broadcast(
-            (clustering.on_grid(unit_rows(found.pivots)), found.centres, parts.astype(np.int32))
+            (on_grid(unit_rows(found.pivots)), found.centres, parts.astype(np.int32))
         )
 
         def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             pivots, centres, parts_of_list = shared.value
             for batch in in_slices(batches, VECTORS_PER_STEP):
                 units = unit_rows(unpacked(batch["embedding"], pivots.shape[1]))
-                lists = clustering.nearest_of(clustering.on_grid(units), pivots)
+                lists = nearest_of(on_grid(units), pivots)
                 similarities = np.einsum("ij,ij->i", units, unit_rows(centres[lists]))
                 yield (
                     batch.append_column("list_id", pa.array(lists, pa.int32()))

@@ -45,8 +45,15 @@ def score_lists(
         table = probes.frame.toArrow()
         wanted = pc.unique(pc.list_flatten(table["lists"])).to_pylist()
         return score_in_place(read_lists(wanted), table, kernel, schema)
-    per_list = materialize(probes.frame).withColumn("list_id", F.explode("lists")).drop("lists")
-    return _score_tiles(read_lists(None), per_list, kernel, schema)
+    return score_lists_in_tiles(read_lists(None), probes.frame, kernel, schema)
+
+
+def score_lists_in_tiles(
+    rows: DataFrame, probes: DataFrame, kernel: Kernel, schema: str
+) -> DataFrame:
+    """``score_lists`` for probes that are too many to broadcast, or that grow with the rows."""
+    per_list = materialize(probes).withColumn("list_id", F.explode("lists")).drop("lists")
+    return _score_tiles(rows, per_list, kernel, schema)
 
 
 def in_slices(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:

@@ -15,6 +15,9 @@ from findling.models.hashing import HashingModel
 
 Model = Callable[[list[str]], ArrayLike]
 
+# A model that refuses even this text is broken, and no input is to blame.
+_HARMLESS_TEXT = f"{settings.DOCUMENT_PREFIX}Text"
+
 
 @dataclass(frozen=True)
 class Embedder:
@@ -24,6 +27,9 @@ class Embedder:
     ``HashingModel``. One call carries at most ``batch_size`` texts, and at most ``concurrency``
     tasks call at the same time. A vector that is not of the right length or not finite fails the
     job before anything is committed.
+
+    A model refuses a text by raising any error but an ``OSError``, which means an outage. It need
+    not say which text of the call it means.
     """
 
     model: Model | None = None
@@ -34,16 +40,23 @@ class Embedder:
         if self.batch_size < 1 or (self.concurrency is not None and self.concurrency < 1):
             raise ValueError("batch_size and concurrency must be at least 1")
 
-    def embed_chunks(self, chunks: DataFrame) -> DataFrame:
-        """Set ``embedding`` from ``content``. Only the model sees the document prefix."""
-        embedded = self._embed(chunks, "content", settings.DOCUMENT_PREFIX, "embedding")
+    def embed_chunks(self, chunks: DataFrame, allow_refusals: bool = False) -> DataFrame:
+        """Set ``embedding`` from ``content``. Only the model sees the document prefix.
+
+        A text that the model refuses fails the job, or gets a null vector if that is allowed.
+        """
+        call = _call_around_refusals if allow_refusals else _checked_call
+        embedded = self._embed(chunks, "content", settings.DOCUMENT_PREFIX, "embedding", call)
         return embedded.drop("has_embedding")
 
     def embed_queries(self, requests: DataFrame) -> DataFrame:
         """Set ``query_embedding`` from ``search_text``. Null text gives a null vector."""
-        return self._embed(requests, "search_text", settings.QUERY_PREFIX, "query_embedding")
+        prefix = settings.QUERY_PREFIX
+        return self._embed(requests, "search_text", prefix, "query_embedding", _checked_call)
 
-    def _embed(self, rows: DataFrame, source: str, prefix: str, target: str) -> DataFrame:
+    def _embed(
+        self, rows: DataFrame, source: str, prefix: str, target: str, call: Callable
+    ) -> DataFrame:
         dimension = settings.dimension(rows.sparkSession)
         model, batch_size = self.model or HashingModel(dimension), self.batch_size
 
@@ -54,13 +67,16 @@ class Embedder:
             vectors = np.empty((len(texts), dimension), np.float32)
             for start in range(0, len(texts), batch_size):
                 batch = slice(start, start + batch_size)
-                vectors[batch] = _checked_call(model, texts[batch], dimension)
-            return to_lists(vectors).take(distinct.indices)
+                vectors[batch] = call(model, texts[batch], dimension)
+            answered = pa.array(np.arange(len(texts)), mask=np.isnan(vectors[:, 0]))
+            return to_lists(vectors).take(answered.take(distinct.indices))
 
-        if self.concurrency:
-            rows = rows.coalesce(self.concurrency)
         # Keeps Spark from calling the model a second time for a filter on its result.
-        return rows.withColumn(target, embed.asNondeterministic()(source))
+        vector = embed.asNondeterministic()(source)
+        if not self.concurrency:
+            return rows.withColumn(target, vector)
+        # With a shuffle on either side, the steps before and after keep all their tasks.
+        return rows.repartition(self.concurrency).withColumn(target, vector).hint("rebalance")
 
 
 def with_has_embedding(chunks: DataFrame) -> DataFrame:
@@ -71,8 +87,28 @@ def with_has_embedding(chunks: DataFrame) -> DataFrame:
 
 
 def _checked_call(model: Model, texts: list[str], dimension: int) -> np.ndarray:
-    vectors = model(texts)
-    if len(vectors) == len(texts) and all(np.shape(vector) == (dimension,) for vector in vectors):
+    return _checked(model(texts), len(texts), dimension)
+
+
+def _call_around_refusals(model: Model, texts: list[str], dimension: int) -> np.ndarray:
+    """Halve a refused call until the texts to blame stand alone. Their vectors are NaN."""
+    try:
+        vectors = model(texts)
+    except OSError:
+        raise
+    except Exception:
+        vectors = None
+    if vectors is not None:
+        return _checked(vectors, len(texts), dimension)
+    if len(texts) == 1:
+        _checked_call(model, [_HARMLESS_TEXT], dimension)
+        return np.full((1, dimension), np.nan, np.float32)
+    halves = texts[: len(texts) // 2], texts[len(texts) // 2 :]
+    return np.concatenate([_call_around_refusals(model, half, dimension) for half in halves])
+
+
+def _checked(vectors: ArrayLike, count: int, dimension: int) -> np.ndarray:
+    if len(vectors) == count and all(np.shape(vector) == (dimension,) for vector in vectors):
         matrix = np.asarray(vectors, np.float32)
         if np.isfinite(matrix).all():
             return matrix

@@ -1,15 +1,24 @@
 """Joins that leave the large side in place when they can, and survive hot keys when they cannot."""
 
 from collections.abc import Sequence
+from itertools import pairwise
 
+import numpy as np
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from findling import settings
 from findling.operators.sizing import Sized, broadcast_if_small, measure, source_bytes
 
-# Up to this many values, Spark checks each one against the statistics of a Parquet page.
-_FEW_KEYS = 10
+# Up to this many keys are named to Parquet one by one, for its Bloom filters and dictionaries.
+_LISTED_KEYS = 4096
+
+# Parquet compares only the ends of a longer list than this setting with a page's statistics, so the
+# keys are also given as ranges: at most this many, and at most one for so many bytes of the table.
+_KEYS_COMPARED_SINGLY = "spark.sql.parquet.pushdown.inFilterThreshold"
+_MOST_RANGES = 256
+_BYTES_PER_RANGE = 128 * 1024
 
 
 def lookup_join(
@@ -57,11 +66,39 @@ def narrowed_to(stored: DataFrame, wanted: Sized) -> DataFrame:
 
 
 def pushed_down(stored: DataFrame, wanted: Sized) -> DataFrame:
-    """Hand a few wanted keys to the Parquet reader, which skips the pages without them."""
-    if wanted.rows > _FEW_KEYS or not wanted.fits_broadcast:
+    """Hand the first column of ``wanted`` to the Parquet reader, which skips the pages without it.
+
+    The keys are numbers or texts. Rows with other keys may remain, so a join must follow.
+    """
+    name = wanted.frame.columns[0]
+    side = wanted.select(name)
+    if not side.fits_broadcast:
         return stored
-    key = wanted.frame.columns[0]
-    return stored.where(F.col(key).isin([row[key] for row in wanted.frame.collect()]))
+    keys = pc.unique(side.frame.toArrow()[name]).drop_null().sort().to_pylist()
+    if len(keys) <= _LISTED_KEYS:
+        stored = stored.where(f"{name} IN ({', '.join(map(_literal, keys))})" if keys else "false")
+    if len(keys) > int(stored.sparkSession.conf.get(_KEYS_COMPARED_SINGLY)):
+        count = min(len(keys), _MOST_RANGES, 1 + source_bytes(stored) // _BYTES_PER_RANGE)
+        tests = [
+            f"{name} >= {_literal(low)} AND {name} <= {_literal(high)}"
+            for low, high in _ranges(keys, count)
+        ]
+        stored = stored.where(" OR ".join(tests))
+    return stored
+
+
+def _ranges(keys: list, count: int) -> list[tuple]:
+    """Cover sorted keys with ``count`` ranges: numbers apart at the widest gaps, texts evenly."""
+    if isinstance(keys[0], str):
+        cuts = [len(keys) * part // count for part in range(1, count)]
+    else:
+        cuts = sorted(np.argsort(-np.diff(np.array(keys, float)))[: count - 1] + 1)
+    return [(keys[first], keys[end - 1]) for first, end in pairwise([0, *cuts, len(keys)])]
+
+
+def _literal(key: int | str) -> str:
+    """Thousands of keys reach the JVM much sooner as SQL. In hex, a text needs no escaping."""
+    return f"string(X'{key.encode().hex()}')" if isinstance(key, str) else str(key)
 
 
 def known_rows(rows: DataFrame, stored: DataFrame, *keys: str) -> DataFrame:

@@ -1,27 +1,35 @@
 """The exact searches and filters, answering all saved requests at once."""
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from findling.operators.embedding import Embedder
-from findling.operators.sizing import spread
+from findling.operators.sizing import materialize, spread
 from findling.plans.payloads import ingest_payloads
 from findling.plans.upkeep import delete_files
-from findling.queries.workspace import chunks_and_requests, file_calls, search_calls, store_copy
+from findling.queries.workspace import (
+    chunks_and_requests,
+    file_calls,
+    indexed_store,
+    search_calls,
+    store_copy,
+)
 from findling.search import assistance, filters, fulltext, hybrid, patterns, semantic
 from findling.search.hybrid import SCORE_COLUMNS
 from findling.search.requests import prepare_requests, rejected_requests, with_chunk_columns
-from findling.search.sql_functions import register_functions, register_saved_searches
+from findling.search.sql_functions import register_functions, register_store, use_calls
 from findling.sources.tables import read_table
 
 _ALL_SAVED_SEARCHES = """
     SELECT request_id, 'semantic' AS search_kind, hit_rank, id, similarity AS score
-    FROM {requests} AS saved, LATERAL saved_semantic_search(saved.request_id)
+    FROM semantic_search_calls()
     UNION ALL
-    SELECT request_id, 'fulltext', hit_rank, id, text_rank
-    FROM {requests} AS saved, LATERAL saved_fulltext_search(saved.request_id)
+    SELECT request_id, 'fulltext', hit_rank, id, rank
+    FROM search_calls, LATERAL fulltext_search(search_text, result_limit, filter_category)
     UNION ALL
     SELECT request_id, 'hybrid', hit_rank, id, combined_score
-    FROM {requests} AS saved, LATERAL saved_hybrid_search(saved.request_id)"""
+    FROM hybrid_search_calls()"""
 
 
 def semantic_search(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,9 +74,23 @@ def plain_text_search(
 def sql_search_functions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register the SQL table functions, and answer every saved search in all three ways in SQL."""
     chunks, requests = chunks_and_requests(spark, data_dir)
+    use_calls(requests)
     register_functions(chunks)
-    register_saved_searches(chunks, requests)
-    return spark.sql(_ALL_SAVED_SEARCHES, requests=requests)
+    return spark.sql(_ALL_SAVED_SEARCHES)
+
+
+def sql_indexed_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Serve the whole log of search calls in SQL, each in its own way, from a store's indexes."""
+    register_store(indexed_store(spark, data_dir))
+    answers = []
+    for kind in ("semantic", "fulltext", "hybrid"):
+        calls = search_calls(spark, data_dir, kind).dropDuplicates(["search_id"])
+        use_calls(materialize(calls).withColumnRenamed("search_id", "request_id"))
+        answers.append(spark.sql(f"SELECT '{kind}' AS search_kind, * FROM {kind}_search_calls()"))
+    hits = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), answers)
+    described = ("id", "search_kind", "hit_rank", "content", "source_file")
+    scores = ("similarity", "rank", *SCORE_COLUMNS)
+    return hits.selectExpr("request_id AS search_id", *described, *scores)
 
 
 def search_after_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

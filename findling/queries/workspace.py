@@ -23,6 +23,14 @@ def store_copy(spark: SparkSession, data_dir: str) -> ChunkStore:
     return new_store(spark).adopt(table_path(data_dir, "document_chunks"))
 
 
+def indexed_store(spark: SparkSession, data_dir: str) -> ChunkStore:
+    """A ``store_copy`` with the two indexes that searches use."""
+    store = store_copy(spark, data_dir)
+    for index in (store.postings, store.vectors):
+        index.build(read_table(spark, data_dir, "document_chunks"))
+    return store
+
+
 def apply_changes(store: ChunkStore, data_dir: str) -> None:
     """Apply all inserts and then all delete calls to a store and its indexes, in one commit."""
     with store.warehouse.transaction():

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from findling.operators.joins import lookup_join
+from findling.operators.joins import lookup_join, pushed_down
+from findling.operators.sizing import measure
 
 
 def tag_filter(chunks: DataFrame, tag_requests: DataFrame) -> DataFrame:
@@ -32,15 +33,18 @@ def tag_filter(chunks: DataFrame, tag_requests: DataFrame) -> DataFrame:
 def file_lookup(chunks: DataFrame, calls: DataFrame) -> DataFrame:
     """The chunks that equal a call's ``file_hash`` and ``source_file``, as far as it gives them.
 
-    Adds ``call_id``. Equal calls are answered once, under the lowest id. A chunk offers itself
-    under its hash, its name and both, so all three kinds of call are one equi-join.
+    Adds ``call_id``. Equal calls are answered once, under the lowest id. The hashes and the names
+    that are asked for are pushed down to the scan.
     """
-    lookups = (
-        calls.where("file_hash IS NOT NULL OR source_file IS NOT NULL")
-        .groupBy(F.array("file_hash", "source_file").alias("asked"))
-        .agg(F.min("call_id").alias("call_id"))
+    lookups = measure(
+        calls.groupBy("file_hash", "source_file").agg(F.min("call_id").alias("call_id"))
     )
-    offers = """explode(array_distinct(array(
-        array(file_hash, source_file), array(file_hash, NULL), array(NULL, source_file))))"""
-    offered = chunks.withColumn("asked", F.expr(offers))
-    return lookup_join(offered, lookups, "asked", salt_by="id").drop("asked")
+
+    def matching(key: str, other: str, asked: DataFrame) -> DataFrame:
+        side = lookups.derive(asked.selectExpr(key, "call_id", f"{other} AS also"))
+        found = lookup_join(pushed_down(chunks, side), side, key, salt_by="id")
+        return found.where(f"also IS NULL OR also = {other}").select(*chunks.columns, "call_id")
+
+    by_hash = matching("file_hash", "source_file", lookups.frame.where("file_hash IS NOT NULL"))
+    by_name = matching("source_file", "file_hash", lookups.frame.where("file_hash IS NULL"))
+    return by_hash.union(by_name)

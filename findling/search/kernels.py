@@ -43,11 +43,20 @@ class RequestBlock:
         self._limits = self._requests["result_limit"].to_numpy()
         self._floors = self._requests["min_similarity"].to_numpy().copy()
 
-    def qualifying(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Every pair that passes the request's filters and threshold."""
+    def best_per(self, group: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """For each slice of chunks, each request's best hit in each value of the column ``group``.
+
+        A hit also tells how many ``matching_chunks`` of the slice it stands for.
+        """
         for batch in in_slices(batches, _CHUNKS_PER_PRODUCT):
             for scores in self._score(batch):
-                yield from self._named(self._hits(batch, scores))
+                keys = {"request": "ascending", group: "ascending"}
+                order = keys | {"similarity": "descending", self._columns[0]: "ascending"}
+                hits = self._hits(batch, scores).sort_by(list(order.items()))
+                placed = hits.select(list(keys)).append_column("place", [np.arange(len(hits))])
+                runs = placed.group_by(list(keys)).aggregate([("place", "min"), ([], "count_all")])
+                best = hits.take(runs["place_min"])
+                yield from self._named(best.append_column("matching_chunks", runs["count_all"]))
 
     def nearest(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each request's best hits in all the batches. The first of ``columns`` breaks ties."""

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from findling.functions.patterns import fits, lower_case
 from findling.operators.blocks import score_blocks
+from findling.operators.joins import pushed_down
 from findling.operators.shaping import ddl_of
 from findling.operators.sizing import Sized, measure, spread
 
@@ -62,8 +63,9 @@ def recheck(chunks: DataFrame, candidates: Sized, patterns: Sized, *columns: str
                     pattern, texts = pattern.lower(), lower_case(texts)
                 yield pairs.select(["pattern_id", "id", *columns]).filter(fits(pattern, texts))
 
+    texts = chunks.select(*dict.fromkeys(["id", "content", *columns]))
     return (
-        chunks.select(*dict.fromkeys(["id", "content", *columns]))
+        pushed_down(texts, candidates.select("id"))
         .join(candidates.for_join(), "id")
         .join(patterns.select("pattern_id", "like_pattern", "ignore_case").for_join(), "pattern_id")
         .mapInArrow(check, _match_schema(chunks, columns))

@@ -37,18 +37,23 @@ class SearchBatch(Sized):
     """Answerable requests with all their options filled in.
 
     ``max_limit`` is the largest of their limits. ``filtered_columns`` are the columns of the chunks
-    that any of them filters by; the others need not be read. ``shared_filters`` are the values
-    that all of them ask of a column.
+    that any of them filters by; the others need not be read. ``shared_filters`` has the columns
+    that all of them filter by, with the value if they all ask for the same one.
     """
 
     max_limit: int
     filtered_columns: tuple[str, ...] = ()
-    shared_filters: dict[str, str] = field(default_factory=dict)
+    shared_filters: dict[str, str | None] = field(default_factory=dict)
 
     def within_reach(self, chunks: DataFrame) -> DataFrame:
         """Apply the shared filters, which Spark then pushes down to the scan."""
         for column, value in self.shared_filters.items():
-            chunks = chunks.where(F.col(column) == value)
+            if value is None:
+                asked = self.select(f"filter_{column}")
+                size = {column: asked.column_bytes[f"filter_{column}"]}
+                chunks = pushed_down(chunks, asked.derive(asked.frame.toDF(column), **size))
+            else:
+                chunks = chunks.where(F.col(column) == value)
         return chunks
 
     def best(self, scored: DataFrame, score: str, tie_break: str = "id") -> DataFrame:
@@ -126,9 +131,9 @@ def prepare_requests(requests: DataFrame, needs_vector: bool = True) -> SearchBa
         max_limit=max(sized.metrics["max_limit"] or 1, 1),
         filtered_columns=tuple(column for column in _FILTERABLE if sized.metrics[column]),
         shared_filters={
-            column: value
+            column: sized.metrics[f"shared_{column}"]
             for column in _SHAREABLE
-            if (value := sized.metrics[f"shared_{column}"]) is not None
+            if sized.metrics[column] == sized.rows > 0
         },
     )
 
@@ -174,7 +179,7 @@ def with_defaults(requests: DataFrame) -> DataFrame:
 
 
 def _shared_value_sql(column: str) -> str:
-    return f"if(count({column}) = count(*) AND min({column}) = max({column}), min({column}), NULL)"
+    return f"if(min({column}) = max({column}), min({column}), NULL)"
 
 
 def _problem(spark: SparkSession, needs_vector: bool) -> Column:

@@ -1,7 +1,8 @@
 """Exact vector search by cosine similarity."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -45,17 +46,21 @@ def file_level_search(chunks: DataFrame, requests: DataFrame) -> DataFrame:
     """
     batch = prepare_requests(requests)
     dimension, columns = settings.dimension(chunks.sparkSession), ["id", "file_hash"]
+
+    def best_of_files(block: pa.Table, batches: Iterator[pa.RecordBatch]):
+        return RequestBlock(block, dimension, columns).best_per("file_hash", batches)
+
     qualifying = score_blocks(
         _searched(chunks.where("file_hash IS NOT NULL"), batch, "file_hash"),
         batch,
-        lambda block, batches: RequestBlock(block, dimension, columns).qualifying(batches),
-        hit_schema(chunks, columns),
+        best_of_files,
+        hit_schema(chunks, columns, "matching_chunks bigint"),
     )
     files = (
         qualifying.groupBy("request_id", "result_limit", "file_hash")
         .agg(
             F.expr("min(struct(-similarity, id, similarity)) AS best"),
-            F.expr("count(*) AS matching_chunks"),
+            F.expr("sum(matching_chunks) AS matching_chunks"),
         )
         .select("*", "best.id", "best.similarity")
         .drop("best")
@@ -113,9 +118,10 @@ def nearest_kernel(dimension: int, columns: Sequence[str]) -> Kernel:
     return lambda block, batches: RequestBlock(block, dimension, columns).nearest(batches)
 
 
-def hit_schema(chunks: DataFrame, columns: Sequence[str]) -> str:
+def hit_schema(chunks: DataFrame, columns: Sequence[str], *added: str) -> str:
     """The schema of what a ``RequestBlock`` emits for these columns of the chunks."""
-    return f"{ddl_of(chunks, columns)}, similarity double, request_id bigint, result_limit int"
+    scores = ", ".join(["similarity double", *added])
+    return f"{ddl_of(chunks, columns)}, {scores}, request_id bigint, result_limit int"
 
 
 def _searched(chunks: DataFrame, batch: SearchBatch, *columns: str) -> DataFrame:

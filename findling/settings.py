@@ -52,6 +52,11 @@ def broadcast_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.findling.broadcastBytes", str(64 * 1024 * 1024)))
 
 
+def centre_bytes(spark: SparkSession) -> int:
+    """The most memory that the centres of a vector index may take in each task."""
+    return int(spark.conf.get("spark.findling.centreBytes", str(1024 * 1024 * 1024)))
+
+
 def small_table_bytes(spark: SparkSession) -> int:
     """The size on disk up to which shuffling a table's keys is cheaper than a pass to avoid it."""
     return int(spark.conf.get("spark.findling.smallTableBytes", str(1024 * 1024 * 1024)))

@@ -38,12 +38,11 @@ class Folder:
         found = self._files.globStatus(self._child(pattern)) or []
         return ["/".join(entry.getPath().toString().split("/")[-depth:]) for entry in found]
 
-    def read_last(self, pattern: str) -> str | None:
-        """The text of the file whose name sorts last among those that fit the glob, if any."""
-        found = self._files.globStatus(self._child(pattern))
-        if not found:
-            return None
-        stream = self._files.open(found[len(found) - 1].getPath())
+    def holds(self, name: str) -> bool:
+        return self._files.exists(self._child(name))
+
+    def read(self, name: str) -> str:
+        stream = self._files.open(self._child(name))
         try:
             return stream.readAllBytes().decode()
         finally:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from findling import schemas
 from findling.indexes.base import Index
+from findling.indexes.metadata import MetadataIndex
 from findling.indexes.postings import PostingsIndex
 from findling.indexes.trigrams import TrigramIndex
 from findling.indexes.vectors import VectorIndex
@@ -18,7 +19,13 @@ from findling.operators.shaping import conform, first_per
 from findling.operators.sizing import measure, spread, task_count
 from findling.storage.warehouse import Table, Warehouse, Written
 
-CHUNKS = Table("chunks", schemas.STORED_CHUNKS, key=("id",))
+CHUNKS = Table(
+    "chunks",
+    schemas.STORED_CHUNKS,
+    key=("id",),
+    sort_by=("id",),
+    looked_up_by=("file_hash", "source_file"),
+)
 _ADOPTED = Table("adopted_chunks", schemas.DOCUMENT_CHUNKS, key=("id",))
 
 # The bounds on the chunks in one data file after compaction.
@@ -32,6 +39,7 @@ class ChunkStore:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.warehouse = Warehouse(spark, path)
+        self.metadata = MetadataIndex(self.warehouse)
         self.postings = PostingsIndex(self.warehouse)
         self.trigrams = TrigramIndex(self.warehouse)
         self.vectors = VectorIndex(self.warehouse)
@@ -91,7 +99,7 @@ class ChunkStore:
                 return self.warehouse.nothing_written(CHUNKS)
             if new.rows < offered:
                 rows = rows.join(new.for_join(), "id", "semi")
-            written = self._write(spread(rows))
+            written = self._accept(self._stage(spread(rows)))
             # Loaded ids may have been in use before, which a refresh of the indexes rules out.
             self._rebuild_indexes()
         return written
@@ -104,12 +112,19 @@ class ChunkStore:
     def insert(self, chunks: DataFrame) -> Written:
         """Write chunks that ``unknown`` has found, under ids that were never used before."""
         with self.warehouse.transaction():
-            new_id = F.monotonically_increasing_id() + self.next_id()
-            written = self._write(chunks.withColumn("id", new_id))
-            if written.rows:
-                for index in self._built_indexes():
-                    index.add(written.frame)
-        return written
+            return self.accept(self.stage(chunks))
+
+    def stage(self, chunks: DataFrame, **metrics: str) -> Written:
+        """The first half of ``insert``: write the chunks, but not yet as a part of the store."""
+        new_id = F.monotonically_increasing_id() + self.next_id()
+        return self._stage(chunks.withColumn("id", new_id), **metrics)
+
+    def accept(self, staged: Written) -> Written:
+        """The second half of ``insert``, within the same transaction as the first."""
+        if self._accept(staged).rows:
+            for index in self._built_indexes():
+                index.add(staged.frame)
+        return staged
 
     def update_embeddings(self, chunks: DataFrame) -> Written:
         """Merge rows of ``chunks()`` back by ``id``, after only their embedding has changed."""
@@ -142,22 +157,23 @@ class ChunkStore:
         return written
 
     def compact(self) -> Written:
-        """Rewrite the store into well-sized files, sorted so that a lookup by hash skips most."""
+        """Rewrite the store into well-sized files, sorted by the ids that indexes refer to."""
 
-        def by_file(chunks: DataFrame) -> DataFrame:
+        def by_id(chunks: DataFrame) -> DataFrame:
             count = chunks.count()
             files = task_count(self.spark, count, _FEWEST_CHUNKS_PER_FILE, _MOST_CHUNKS_PER_FILE)
-            place = ["file_hash", "chunk_index", "id"]
-            return chunks.repartitionByRange(files, *place).sortWithinPartitions(*place)
+            return chunks.repartitionByRange(files, "id").sortWithinPartitions("id")
 
-        return self.rewrite(by_file)
+        return self.rewrite(by_id)
 
-    def _write(self, chunks: DataFrame) -> Written:
+    def _stage(self, chunks: DataFrame, **metrics: str) -> Written:
+        return self.warehouse.stage(CHUNKS, _with_generated(chunks), last_id="max(id)", **metrics)
+
+    def _accept(self, staged: Written) -> Written:
         self.create()
-        written = self.warehouse.append(CHUNKS, _with_generated(chunks), last_id="max(id)")
-        if written.rows:
-            self._reserve_ids(written.metrics["last_id"])
-        return written
+        if staged.rows:
+            self._reserve_ids(staged.metrics["last_id"])
+        return self.warehouse.accept(CHUNKS, staged)
 
     def _rebuild_indexes(self) -> None:
         for index in self._built_indexes():
@@ -174,7 +190,8 @@ class ChunkStore:
         return not self.warehouse.has_files(CHUNKS) and not self.warehouse.has_files(_ADOPTED)
 
     def _built_indexes(self) -> list[Index]:
-        return [index for index in (self.postings, self.trigrams, self.vectors) if index.exists()]
+        indexes = (self.metadata, self.postings, self.trigrams, self.vectors)
+        return [index for index in indexes if index.exists()]
 
 
 def _with_generated(chunks: DataFrame) -> DataFrame:

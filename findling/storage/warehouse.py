@@ -4,12 +4,14 @@ Spark writes every change into a new batch folder, and a small numbered manifest
 batches that make up each table. Readers follow the newest manifest, so a job that stops early
 leaves nothing visible, and a DataFrame stays valid whatever is committed later. No file is ever
 overwritten or deleted. Of two jobs that write at the same time, the later one fails to commit.
+
+A commit merges the small batches that have piled up, so that a stream's manifests stay short.
 """
 
 import json
 import threading
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
@@ -24,13 +26,21 @@ from findling.operators.shaping import column_types, conform
 from findling.operators.sizing import materialize, observed, total_bytes_sql
 from findling.storage.folder import Folder
 
-# Statistics on embeddings are of no use, and take a quarter of the write.
+# Statistics on embeddings are of no use, and take a quarter of the write. Short pages let a lookup
+# in a sorted column skip most of a file.
 _WRITE_OPTIONS = {
     "parquet.size.statistics.enabled": "false",
     "parquet.column.statistics.enabled#embedding": "false",
     "parquet.column.statistics.enabled#embedding.list.element": "false",
+    "parquet.page.row.count.limit": "256",
+    "parquet.bloom.filter.adaptive.enabled": "true",
+    "parquet.bloom.filter.max.bytes": str(256 * 1024),
 }
 
+# This many batches of one order of magnitude are merged, unless they are large already.
+_MERGED_AT_A_TIME = 10
+_LARGE_BATCH_ROWS = 1_000_000
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another job committed first. Nothing of this job is visible, and it can be run again."""
@@ -38,17 +48,23 @@ class ConcurrentWriteError(RuntimeError):
 
 @dataclass(frozen=True)
 class Table:
-    """A table's name, DDL schema, unique key and partition column."""
+    """A table's name, DDL schema, unique key and partition column.
+
+    Merged files are sorted by the columns ``sort_by``, and those in ``looked_up_by`` get Bloom
+    filters.
+    """
 
     name: str
     schema: str
     key: tuple[str, ...] = ()
     partition_by: str | None = None
+    sort_by: tuple[str, ...] = ()
+    looked_up_by: tuple[str, ...] = ()
 
     def removals(self, columns: Sequence[str]) -> "Table":
-        """The table of the values by which rows were removed from this one."""
+        """The table of the values by which rows were removed, from the batches ``before`` one."""
         schema = ", ".join(f"{name} {column_types(self.schema)[name]}" for name in columns)
-        return Table(f"{self.name}_removed_by_{'_'.join(columns)}", schema)
+        return Table(f"{self.name}_removed_by_{'_'.join(columns)}", f"{schema}, before string")
 
 
 @dataclass(frozen=True)
@@ -58,6 +74,7 @@ class Written:
     frame: DataFrame
     rows: int
     metrics: dict[str, Any]
+    batch: str | None = None
 
 
 class Warehouse:
@@ -68,6 +85,7 @@ class Warehouse:
         self._manifests = Folder(spark, f"{path}/manifests")
         self.path = self._manifests.uri.removesuffix("/manifests")
         self._this_thread = threading.local()
+        self._last_seen_version = 0
 
     @contextmanager
     def transaction(self) -> Iterator[None]:
@@ -76,14 +94,22 @@ class Warehouse:
             yield
             return
         self._this_thread.draft = self._manifest()
+        self._this_thread.grown = set()
         unchanged = json.dumps(self._draft)
         try:
             yield
+            while self._this_thread.grown:
+                self._merge_small_batches(self._this_thread.grown.pop())
             if json.dumps(self._draft) != unchanged:
                 self._commit(self._draft)
         finally:
             self._this_thread.draft = None
 
+    def savepoint(self) -> Callable[[], None]:
+        """A function that takes back what the open transaction changes from now on."""
+        saved = json.dumps({part: self._draft[part] for part in ("tables", "notes")})
+        return lambda: self._draft.update(json.loads(saved))
+
     def note(self, name: str, default: Any = None) -> Any:
         """A small value kept with the tables, such as a counter or a stream's progress."""
         return self._manifest()["notes"].get(name, default)
@@ -98,11 +124,15 @@ class Warehouse:
     def read(self, table: Table) -> DataFrame:
         """The table as it is now, including the changes of an open transaction."""
         manifest = self._manifest()
-        state = manifest["tables"].get(table.name, {})
-        rows = self._scan(table, state.get("batches", []))
+        batches = manifest["tables"].get(table.name, {}).get("batches", [])
+        return self._read(table, batches, manifest)
+
+    def _read(self, table: Table, batches: list[str], manifest: dict) -> DataFrame:
+        state, rows = manifest["tables"].get(table.name, {}), self._scan(table, batches)
         for columns in state.get("removed_by", []):
             removals = table.removals(columns)
             removed = self._scan(removals, manifest["tables"][removals.name]["batches"])
+            removed = removed.select(*columns, F.coalesce("before", "batch").alias("batch"))
             if self._outgrows_broadcast(state):
                 rows = _without_many(rows, removed, columns, salt_by=table.key[0])
             else:
@@ -118,17 +148,31 @@ class Warehouse:
     def append(self, table: Table, rows: DataFrame, **metrics: str) -> Written:
         """Add rows. ``metrics`` are SQL aggregates that are computed during the write."""
         with self.transaction():
-            batch = f"batch={self._draft['writes']:012d}x{uuid.uuid4().hex}"
-            counted, seen = observed(conform(rows, table.schema), rows="count(*)", **metrics)
-            counted.write.options(**_WRITE_OPTIONS).parquet(
-                f"{self.path}/{table.name}/{batch}", partitionBy=table.partition_by
-            )
-            results = seen.get
-            if not results["rows"]:
-                return self.nothing_written(table)
+            return self.accept(table, self.stage(table, rows, **metrics))
+
+    def stage(self, table: Table, rows: DataFrame, **metrics: str) -> Written:
+        """The first half of ``append``: write a batch that is not yet a part of the table."""
+        batch = f"batch={self._manifest()['writes']:012d}x{uuid.uuid4().hex}"
+        counted, seen = observed(conform(rows, table.schema), rows="count(*)", **metrics)
+        filters = {f"parquet.bloom.filter.enabled#{name}": "true" for name in table.looked_up_by}
+        counted.write.options(**_WRITE_OPTIONS, **filters).parquet(
+            f"{self.path}/{table.name}/{batch}", partitionBy=table.partition_by
+        )
+        results = seen.get
+        if not results["rows"]:
+            return self.nothing_written(table)
+        return Written(self._scan(table, [batch]).drop("batch"), results["rows"], results, batch)
+
+    def accept(self, table: Table, staged: Written) -> Written:
+        """The second half of ``append``, within the same transaction as the first."""
+        if staged.rows:
             self._draft["writes"] += 1
-            self._draft["tables"].setdefault(table.name, {"batches": []})["batches"].append(batch)
-        return Written(self._scan(table, [batch]).drop("batch"), results["rows"], results)
+            state = self._draft["tables"].setdefault(table.name, {"batches": []})
+            state["batches"].append(staged.batch)
+            if staged.rows < _LARGE_BATCH_ROWS:
+                state.setdefault("small", {})[staged.batch] = staged.rows
+                self._this_thread.grown.add(table)
+        return staged
 
     def nothing_written(self, table: Table) -> Written:
         """What ``append`` gives for no rows."""
@@ -160,7 +204,7 @@ class Warehouse:
         """Merge a table's batches, of which a stream leaves many, into well-sized files."""
         with self.transaction():
             if self.has_files(table):
-                self.replace(table, self.read(table).hint("rebalance"))
+                self.replace(table, _laid_out(self.read(table), table))
 
     def clear(self, table: Table) -> None:
         with self.transaction():
@@ -177,7 +221,8 @@ class Warehouse:
             state, columns = self._draft["tables"].get(table.name), doomed.columns
             if state is None:
                 return
-            written = self.append(table.removals(columns), doomed, size=total_bytes_sql(doomed))
+            stamped = doomed.withColumn("before", F.lit(f"{self._draft['writes']:012d}"))
+            written = self.append(table.removals(columns), stamped, size=total_bytes_sql(doomed))
             if not written.rows:
                 return
             if columns not in state.setdefault("removed_by", []):
@@ -207,13 +252,37 @@ class Warehouse:
     def _manifest(self) -> dict:
         if self._draft is not None:
             return self._draft
-        text = self._manifests.read_last("*.json")
-        return json.loads(text) if text else {"version": 0, "writes": 0, "tables": {}, "notes": {}}
+        if version := self._newest_version():
+            return json.loads(self._manifests.read(_manifest_name(version)))
+        return {"version": 0, "writes": 0, "tables": {}, "notes": {}}
+
+    def _newest_version(self) -> int:
+        """Versions have no gaps, so growing and shrinking strides find it without a listing."""
+        version, stride = self._last_seen_version, 1
+        while stride:
+            if self._manifests.holds(_manifest_name(version + stride)):
+                version, stride = version + stride, 2 * stride
+            else:
+                stride //= 2
+        self._last_seen_version = version
+        return version
+
+    def _merge_small_batches(self, table: Table) -> None:
+        """A row is rewritten once for each order of magnitude by which its batch grows."""
+        state, by_magnitude = self._draft["tables"].get(table.name, {}), {}
+        for batch, rows in state.get("small", {}).items():
+            by_magnitude.setdefault(len(str(rows)), []).append(batch)
+        batches = max(by_magnitude.values(), key=len, default=[])
+        if len(batches) >= _MERGED_AT_A_TIME:
+            self.append(table, _laid_out(self._read(table, batches, self._draft), table))
+            for batch in batches:
+                state["batches"].remove(batch)
+                del state["small"][batch]
 
     def _commit(self, manifest: dict) -> None:
         manifest["version"] += 1
         try:
-            self._manifests.publish(f"{manifest['version']:012d}.json", json.dumps(manifest))
+            self._manifests.publish(_manifest_name(manifest["version"]), json.dumps(manifest))
         except FileExistsError as clash:
             raise ConcurrentWriteError(f"{self.path} was changed by another job") from clash
 
@@ -230,6 +299,16 @@ class Warehouse:
         return reduce(DataFrame.unionByName, parts)
 
 
+def _manifest_name(version: int) -> str:
+    return f"{version:012d}.json"
+
+
+def _laid_out(rows: DataFrame, table: Table) -> DataFrame:
+    folders = [table.partition_by] if table.partition_by else []
+    sized, order = rows.hint("rebalance", *folders), [*folders, *table.sort_by]
+    return sized.sortWithinPartitions(*order) if order else sized
+
+
 def _without_few(rows: DataFrame, removed: DataFrame, columns: list[str]) -> DataFrame:
     """Leave out the rows that a later batch removed. Linked rows have no batch and are oldest."""
     side = F.broadcast(removed.toDF(*(f"removed_{name}" for name in removed.columns)))

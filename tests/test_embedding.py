@@ -35,6 +35,18 @@ def test_batch_size_and_concurrency_are_bounded(spark, three_dimensions):
     assert {row.embedding[2] for row in rows} == {0, 1}
 
 
+def test_only_the_model_is_throttled(spark, three_dimensions):
+    chunks = spark.range(0, 100, numPartitions=8).selectExpr(
+        "string(id) AS content", "spark_partition_id() AS before"
+    )
+    embedder = Embedder(lambda texts: [[TaskContext.get().partitionId()] * 3] * len(texts), 5, 1)
+    with settings_of(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        embedded = embedder.embed_chunks(chunks)
+        rows = embedded.selectExpr("*", "spark_partition_id() AS after").collect()
+    tasks = zip(*((row.before, row.embedding[0], row.after) for row in rows), strict=True)
+    assert [len(set(step)) for step in tasks] == [8, 1, 4]
+
+
 def test_questions_get_their_own_prefix(spark, three_dimensions):
     embedder = Embedder(lambda texts: [[text == "search_query: ", len(text), 0] for text in texts])
     questions = frame(spark, "search_text string", [{"search_text": ""}, {}])
@@ -82,3 +94,15 @@ def test_served_model_waits_out_a_busy_server():
 def test_served_model_gives_up(codes):
     with pytest.raises(HTTPError):
         failing_first(*map(status, codes))(["a"])
+
+
+def test_served_model_tells_a_refusal_from_an_outage():
+    with pytest.raises(ValueError, match="refused"):
+        failing_first(status(413))(["a"])
+    with pytest.raises(ConnectionError, match="without vectors"):
+        ServedModel(URL, transport=lambda *_: {"error": "no such model"})(["a"])
+
+
+def test_served_model_adapts_to_one_text_at_a_time():
+    model = ServedModel(URL, transport=lambda url, body, _: {"embedding": [len(body["input"][0])]})
+    assert model(["a", "bb"]) == [[1], [2]]

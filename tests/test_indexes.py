@@ -7,6 +7,7 @@ import pytest
 
 from findling import schemas
 from findling.indexes.base import IndexNotBuiltError
+from findling.indexes.clustering import Effort, UnsettledListsError
 from findling.indexes.postings import PostingsIndex
 from findling.indexes.trigrams import TrigramIndex
 from findling.operators.analysis import postings
@@ -92,6 +93,16 @@ def test_lists_settle_when_a_sample_goes_first(spark, store):
     assert store.vectors.members([0]).count() == 1500
 
 
+def test_a_build_fails_rather_than_cutting_corners(spark, store):
+    chunks = spark.range(100).selectExpr("id", "array(cos(id), sin(id)) AS embedding")
+    with settings_of(spark, {"spark.findling.dimension": "2", "spark.findling.centreBytes": "79"}):
+        with pytest.raises(ValueError, match="10 lists"):
+            store.vectors.build(chunks)
+        with pytest.raises(UnsettledListsError):
+            store.vectors.build(chunks, lists=9, effort=Effort(max_passes=1))
+    assert not store.vectors.exists()
+
+
 def test_default_effort_keeps_up_recall_on_vectors_without_structure(spark, store):
     vectors = np.random.default_rng(0).normal(size=(2550, 64)).tolist()
     rows = [

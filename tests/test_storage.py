@@ -7,6 +7,7 @@ import pytest
 from findling import schemas
 from findling.session import shared_folder, work_folder
 from findling.sources.tables import table_path
+from findling.storage.folder import Folder
 from findling.storage.store import CHUNKS, ChunkStore
 from findling.storage.warehouse import ConcurrentWriteError, Table, Warehouse
 from tests.helpers import column_of, frame, rows_of, settings_of
@@ -65,6 +66,27 @@ def test_a_removal_spares_later_rows_and_earlier_readers(spark, warehouse, broad
     assert len(warehouse.read(NUMBERS).inputFiles()) == 1
 
 
+def test_many_commits_leave_few_batches(spark, warehouse):
+    for number in range(23):
+        with warehouse.transaction():
+            warehouse.remove(NUMBERS, spark.sql(f"SELECT {number % 15}L AS id"))
+            warehouse.append(NUMBERS, spark.sql(f"SELECT {number % 15}L AS id, {number} AS note"))
+    rows = warehouse.read(NUMBERS)
+    assert sorted(rows.collect()) == sorted((n % 15, str(n)) for n in range(8, 23))
+    assert len(rows.inputFiles()) < 15
+
+
+def test_the_newest_manifest_is_found_in_few_looks(spark, warehouse, monkeypatch):
+    for number in range(300):
+        warehouse.set_note("count", number)
+    looks, holds = [], Folder.holds
+    monkeypatch.setattr(Folder, "holds", lambda self, name: looks.append(name) or holds(self, name))
+    reader = Warehouse(spark, warehouse.path)
+    assert reader.note("count") == 299 and len(looks) < 30
+    looks.clear()
+    assert reader.note("count") == 299 and len(looks) == 1
+
+
 def test_a_warehouse_can_be_copied(spark, tmp_path):
     Warehouse(spark, str(tmp_path / "here")).append(NUMBERS, spark.range(2))
     copy = Warehouse(spark, str(shutil.copytree(tmp_path / "here", tmp_path / "there")))
