@@ -3,6 +3,7 @@
 import argparse
 from argparse import Namespace
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from findling import schemas, settings
 from findling.functions.times import timestamp_literal, utc_now
 from findling.indexes.base import IndexNotBuiltError
+from findling.indexes.metadata import FIELDS
 from findling.models.served import ServedModel
 from findling.operators.chunking import Chunking
 from findling.operators.embedding import Embedder
@@ -25,7 +27,7 @@ from findling.search.fulltext import fulltext_search
 from findling.search.hybrid import SCORE_COLUMNS, hybrid_search
 from findling.search.requests import HIT_COLUMNS, one_request, prepare_requests, with_chunk_columns
 from findling.search.semantic import semantic_search
-from findling.search.sql_functions import register_functions
+from findling.search.sql_functions import register_store
 from findling.session import build_session
 from findling.sources.extraction import PdfExtractor
 from findling.sources.inbox import FAILED, PENDING, read_inbox_folder
@@ -33,7 +35,8 @@ from findling.sources.payloads import read_payload_folder
 from findling.sources.pdf_readers import read_any_pdf, read_simple_pdf
 from findling.storage.store import ChunkStore
 from findling.streaming import ingestion as streams
-from findling.streaming.sources import watch_inbox, watch_payloads, watch_table
+from findling.streaming.polling import keep_polling, poll_inbox, poll_payloads
+from findling.streaming.sources import watch_table
 
 _SEARCHES = {"hybrid": hybrid_search, "semantic": semantic_search, "fulltext": fulltext_search}
 _RECORDS = (
@@ -43,6 +46,7 @@ _RECORDS = (
     REJECTED_PAYLOADS,
     REJECTED_CHUNKS,
 )
+_POLLS = {"inbox": poll_inbox, "payloads": poll_payloads}
 _PDF_READERS = {"simple": read_simple_pdf, "pypdf": read_any_pdf}
 _SHOWN_ROWS = 50
 
@@ -89,23 +93,22 @@ def ingest(spark: SparkSession, args: Namespace) -> DataFrame:
     return ingest_summary(store.chunks())
 
 
-def watch(spark: SparkSession, args: Namespace) -> None:
+def watch(spark: SparkSession, args: Namespace) -> DataFrame | None:
     """Process what arrives in a folder, resuming where the last run stopped."""
-    store, options = _store(spark, args), _options(spark, args)
+    store = _store(spark, args)
     match args.kind:
-        case "inbox":
-            arriving = watch_inbox(spark, args.folder)
-            query = streams.ingest_file_stream(store, arriving, options, args.every)
-        case "payloads":
-            arriving = watch_payloads(spark, args.folder)
-            query = streams.ingest_payload_stream(store, arriving, options, args.every)
         case "chunks":
             arriving = watch_table(spark, args.folder, schemas.CHUNK_INSERTS)
             query = streams.append_chunk_stream(store, arriving, args.every)
-        case _:
+        case "deletes":
             arriving = watch_table(spark, args.folder, schemas.FILE_CALLS)
             deletes = arriving.where("call_kind = 'delete'")
             query = streams.delete_file_stream(store, deletes, args.every)
+        case _:
+            poll = partial(_POLLS[args.kind], store, args.folder, _options(spark, args))
+            if not args.every:
+                return poll()
+            query = keep_polling(spark, poll, args.every)
     query.awaitTermination()
 
 
@@ -131,9 +134,9 @@ def search(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def sql(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run SQL with the view document_chunks and the search functions."""
-    chunks = _store(spark, args).chunks()
-    chunks.createOrReplaceTempView("document_chunks")
-    register_functions(chunks)
+    store = _store(spark, args)
+    store.chunks().createOrReplaceTempView("document_chunks")
+    register_store(store)
     return spark.sql(args.statement)
 
 
@@ -159,6 +162,13 @@ def index(spark: SparkSession, args: Namespace) -> None:
         getattr(store, name).build(store.chunks())
 
 
+def lookup(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Fetch the chunks with a file name, hash, category, type or tag, by the metadata index."""
+    store = _store(spark, args)
+    chunks = store.chunks().drop("embedding", "content_tsv")
+    return store.metadata.fetch(chunks, args.field, args.value)
+
+
 def maintain(spark: SparkSession, args: Namespace) -> DataFrame:
     """Compact the store, purge superseded versions, or embed missing or all chunks."""
     store = _store(spark, args)
@@ -269,7 +279,11 @@ def _parser() -> argparse.ArgumentParser:
     add(obsolete)
     add(check).add_argument("hashes", nargs="+", metavar="HASH")
     add(delete).add_argument("hashes", nargs="+", metavar="HASH")
-    add(index).add_argument("names", nargs="+", choices=["postings", "trigrams", "vectors"])
+    indexes = ["metadata", "postings", "trigrams", "vectors"]
+    add(index).add_argument("names", nargs="+", choices=indexes)
+    by_value = add(lookup)
+    by_value.add_argument("field", choices=FIELDS)
+    by_value.add_argument("value")
     tasks = ["compact", "purge", "backfill", "reembed"]
     add(maintain, _model_arguments).add_argument("task", choices=tasks)
     ready_made = add(run)

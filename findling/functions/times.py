@@ -17,11 +17,6 @@ def timestamp_literal(moment: datetime) -> Column:
     return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat(sep=' ')}'")
 
 
-def instant_in_utc(column: str) -> Column:
-    """The UTC clock time of an instant, such as a file's modification time."""
-    return F.expr(f"TIMESTAMP_NTZ '1970-01-01' + unix_micros({column}) * INTERVAL 1 MICROSECOND")
-
-
 def hour_start(column: str) -> Column:
     """Unlike ``date_trunc``, this keeps the hour that the session's zone skips in spring."""
     return _clock_time(column, minute="0")

@@ -13,13 +13,17 @@ from findling.functions.text import tokenize
 class HashingModel:
     """Feature hashing (Weinberger et al., 2009): each word counts at the index its hash names.
 
-    Texts come out similar if they share words, not if they share a meaning.
+    Texts come out similar if they share words, not if they share a meaning. Like a neural model,
+    it can be given a context length, and then refuses any call with a longer text.
     """
 
     dimension: int = 1024
+    max_tokens: int | None = None
 
     def __call__(self, texts: list[str]) -> np.ndarray:
         tokens = tokenize(pa.array(texts, pa.large_string()))
+        if self.max_tokens is not None and tokens.position.max(initial=0) > self.max_tokens:
+            raise ValueError(f"A text has more than {self.max_tokens} tokens.")
         index = np.array([self._index(word) for word in tokens.vocabulary], np.int64)
         cells = tokens.text * self.dimension + index[tokens.word]
         return np.bincount(cells, minlength=len(texts) * self.dimension).reshape(-1, self.dimension)

@@ -13,7 +13,7 @@ from findling.operators.analysis import with_analysed_text
 from findling.operators.chunking import Chunking, chunk_documents
 from findling.operators.embedding import Embedder
 from findling.operators.joins import lookup_join
-from findling.operators.sizing import materialize, spread
+from findling.operators.sizing import Sized, materialize, measure, spread
 from findling.sources.extraction import PdfExtractor
 from findling.storage.store import ChunkStore
 from findling.storage.warehouse import Table, Written
@@ -48,29 +48,58 @@ class IngestResult:
     outcomes: DataFrame
 
 
+@dataclass(frozen=True)
+class StoredChunks:
+    """The inserted chunks, and the ``file_hash`` of any texts that the model ``refused``."""
+
+    inserted: Written
+    refused: Sized | None = None
+
+    def with_is_refused(self, inputs: DataFrame, key: str) -> DataFrame:
+        """Add ``is_refused`` to rows that have a ``file_hash``, and are told apart by ``key``."""
+        if self.refused is None:
+            return inputs.withColumn("is_refused", F.lit(False))
+        marks = self.refused.derive(self.refused.frame.withColumn("is_refused", F.lit(True)))
+        marked = lookup_join(inputs, marks, "file_hash", "left", salt_by=key)
+        return marked.fillna(False, "is_refused")
+
+
 def store_documents(
     store: ChunkStore, documents: DataFrame, order: Sequence[str], options: IngestOptions
-) -> Written:
+) -> StoredChunks:
     """Store the chunks of ``text`` that are new, with the documents' other chunk columns.
 
-    Among equal chunks, that of the first document by ``order`` wins.
+    Among equal chunks, that of the first document by ``order`` wins. A document with a new chunk
+    that the model refuses stores nothing, and the chunks that it shares go to the next in order.
     """
     return store_chunks(store, chunk_documents(documents, options.chunking), order, options)
 
 
 def store_chunks(
     store: ChunkStore, chunks: DataFrame, order: Sequence[str], options: IngestOptions
-) -> Written:
+) -> StoredChunks:
     """``store_documents`` for documents that are cut already.
 
     Known content is dropped before embedding, the most expensive step, and the vectors go straight
-    into the write.
+    into the write. Only after a refusal is that write set aside, and used as the source of vectors
+    for a second one, so that no text is embedded twice.
     """
+    order = [*order, "chunk_index"]
     with store.warehouse.transaction():
-        new = store.unknown(chunks, [*order, "chunk_index"])
-        now = timestamp_literal(options.now or utc_now())
-        embedded = options.embedder.embed_chunks(with_analysed_text(new))
-        return store.insert(embedded.withColumn("ingested_at", now))
+        new = store.unknown(chunks, order)
+        dated = new.withColumn("ingested_at", timestamp_literal(options.now or utc_now()))
+        embedded = options.embedder.embed_chunks(with_analysed_text(dated), allow_refusals=True)
+        staged = store.stage(embedded, refused="count_if(NOT has_embedding)")
+        if not staged.metrics.get("refused"):
+            return StoredChunks(store.accept(staged))
+
+        bare = staged.frame.where("NOT has_embedding").select("content_hash")
+        holders = lookup_join(chunks, bare, "content_hash", "semi", salt_by="file_hash")
+        refused = measure(holders.select("file_hash").distinct())
+        others = lookup_join(chunks, refused, "file_hash", "anti", salt_by=", ".join(order))
+        made = staged.frame.select("content_hash", "embedding", "content_tsv", "ingested_at")
+        kept = store.unknown(others, order).drop("ingested_at").join(made, "content_hash")
+        return StoredChunks(store.insert(kept), refused)
 
 
 def inserted_by(inserted: Written, column: str) -> DataFrame:
@@ -83,9 +112,9 @@ def ingest_documents(
 ) -> IngestResult:
     """Ingest a table of ``doc_id`` and ``text``, each row as a txt file named after its id.
 
-    A document is 'failed' if its text is blank, 'skipped' if a lower id has the same text, and
-    otherwise 'processed'. The texts themselves are never shuffled: the chunks of a skipped copy
-    simply lose against those of its original.
+    A document is 'failed' if its text is blank or the model refuses it, 'skipped' if a lower id has
+    the same text, and otherwise 'processed'. The texts themselves are never shuffled: the chunks of
+    a skipped copy simply lose against those of its original.
     """
     named = spread(documents).select(
         "doc_id",
@@ -97,9 +126,12 @@ def ingest_documents(
     cuts = options.chunking.count("text").alias("cuts")
     listing = materialize(named.select("doc_id", "file_hash", cuts))
     with store.warehouse.transaction():
-        inserted = store_documents(store, named, ["doc_id"], options)
+        stored = store_documents(store, named, ["doc_id"], options)
+        inserted = stored.inserted
         originals = (
-            listing.groupBy("file_hash")
+            stored.with_is_refused(listing, "doc_id")
+            .where("cuts > 0 AND NOT is_refused")
+            .groupBy("file_hash")
             .agg(F.min("doc_id").alias("first_id"))
             .join(inserted_by(inserted, "file_hash"), "file_hash", "left")
         )
@@ -107,7 +139,7 @@ def ingest_documents(
         outcomes = compared.selectExpr(
             "doc_id",
             "file_hash",
-            "if(cuts = 0, 'failed', if(doc_id = first_id, 'processed', 'skipped')) AS status",
+            "nvl2(first_id, if(doc_id = first_id, 'processed', 'skipped'), 'failed') AS status",
             "if(doc_id = first_id, cuts, 0) AS total_chunks",
             "if(doc_id = first_id, coalesce(chunks_inserted, 0), 0) AS chunks_inserted",
         )

@@ -10,7 +10,13 @@ from findling.functions.text import too_long
 from findling.operators.joins import known_rows, lookup_join, narrowed_to, unknown_rows
 from findling.operators.shaping import first_per
 from findling.operators.sizing import Sized, broadcast_if_small, materialize, measure
-from findling.plans.documents import IngestOptions, IngestResult, inserted_by, store_documents
+from findling.plans.documents import (
+    IngestOptions,
+    IngestResult,
+    StoredChunks,
+    inserted_by,
+    store_documents,
+)
 from findling.plans.upkeep import FILE_DELETIONS
 from findling.sources.extraction import extract_text
 from findling.sources.inbox import PENDING, PROCESSED, scan_inbox
@@ -32,7 +38,8 @@ _FIRST_PATH = """
     min(if(error IS NULL AND NOT too_long, file_path, NULL))
         OVER (PARTITION BY file_hash) AS first_path"""
 _REASON = """
-    CASE WHEN was_read IS NULL THEN 'known'
+    CASE WHEN file_hash IS NULL THEN 'unreadable'
+         WHEN was_read IS NULL THEN 'known'
          WHEN error IS NOT NULL THEN error
          WHEN too_long THEN 'too long'
          WHEN file_path != first_path THEN 'copy'
@@ -69,10 +76,11 @@ def ingest_files(
 
     Each file is recorded as 'processed', 'skipped' or 'failed' in the same commit as the chunks.
     Files are left where they are: ``target_path`` tells the owner of the inbox where each belongs.
+    A file that cannot be read or embedded fails by itself; an outage of the model fails the job.
     """
     with store.warehouse.transaction():
         triage = _triage(inbox, folder, options, _with_hash_not_in(store.chunks()))
-        return _store_and_record(store, triage, folder, options)
+        return _record(store, _store(store, triage, options), triage.paths, folder)
 
 
 def resume_interrupted_files(
@@ -85,7 +93,7 @@ def resume_interrupted_files(
     with store.warehouse.transaction():
         triage = _triage(inbox, PENDING, options, _with_hash_in(store.chunks()))
         completed = replace(triage, verdicts=triage.verdicts.where("status = 'processed'"))
-        return _store_and_record(store, completed, PENDING, options)
+        return _record(store, _store(store, completed, options), triage.paths, PENDING)
 
 
 def restore_processed_files(
@@ -120,22 +128,33 @@ def replace_edited_files(
 
         triage = _triage(inbox, PENDING, options, changed)
         edited = measure(triage.documents.join(returning, "source_path", "semi"))
-        paths = edited.select("source_path")
-        deleted = (
-            narrowed_to(stored, paths)
-            .groupBy(F.col("source_path").alias("file_path"))
-            .agg(F.count("*").alias("chunks_deleted"))
-        )
-        verdicts = edited.frame.select(
-            "file_path",
-            "file_hash",
-            options.chunking.count("text").alias("total_chunks"),
-            F.expr("string(NULL) AS reason"),
-            F.expr("'processed' AS status"),
-        ).join(deleted, "file_path")
-        store.delete(paths.frame)
-        replacements = replace(triage, verdicts=verdicts, documents=edited.frame)
-        return _store_and_record(store, replacements, PENDING, options)
+        return _record(store, _swap_in(store, edited, options), triage.paths, PENDING)
+
+
+def _swap_in(store: ChunkStore, edited: Sized, options: IngestOptions) -> IngestResult:
+    """If the model refuses some of the new versions, everything is taken back and done without."""
+    paths, take_back = edited.select("source_path"), store.warehouse.savepoint()
+    deleted = (
+        narrowed_to(store.chunks(), paths)
+        .groupBy(F.col("source_path").alias("file_path"))
+        .agg(F.count("*").alias("chunks_deleted"))
+    )
+    verdicts = edited.frame.select(
+        "file_path",
+        "file_hash",
+        options.chunking.count("text").alias("total_chunks"),
+        F.expr("string(NULL) AS reason"),
+    ).join(deleted, "file_path")
+    store.delete(paths.frame)
+    stored = store_documents(store, edited.frame, ["file_path"], options)
+    outcomes = _outcomes(verdicts, stored)
+    if not stored.refused:
+        return IngestResult(stored.inserted, outcomes)
+    take_back()
+    others = edited.frame.join(stored.refused.for_join(), "file_hash", "anti")
+    rest = _swap_in(store, measure(others), options)
+    failed = outcomes.where("status = 'failed'").withColumn("chunks_deleted", F.lit(0))
+    return IngestResult(rest.inserted, rest.outcomes.unionByName(failed))
 
 
 def _with_hash_in(stored: DataFrame) -> _Choice:
@@ -158,7 +177,8 @@ def _triage(inbox: DataFrame, folder: str, options: IngestOptions, choose: _Choi
     )
     reading = ["file_hash", "source_type"]
     listing = measure(files.select(*reading, "file_path", "too_long"))
-    chosen = choose(first_per(listing.frame, reading, ["too_long", "file_path"]))
+    opened = listing.frame.where("file_hash IS NOT NULL")
+    chosen = choose(first_per(opened, reading, ["too_long", "file_path"]))
     wanted = files.join(broadcast_if_small(chosen.select("file_path")), "file_path", "semi")
     texts = materialize(extract_text(wanted, options.pdf))
 
@@ -181,19 +201,28 @@ def _triage(inbox: DataFrame, folder: str, options: IngestOptions, choose: _Choi
 
 def _store(store: ChunkStore, triage: _Triage, options: IngestOptions) -> IngestResult:
     if triage.has_documents:
-        inserted = store_documents(store, triage.documents, ["file_path"], options)
+        stored = store_documents(store, triage.documents, ["file_path"], options)
     else:
-        inserted = store.warehouse.nothing_written(CHUNKS)
-    counts = inserted_by(inserted, "source_path").withColumnRenamed("source_path", "file_path")
-    outcomes = triage.verdicts.join(counts, "file_path", "left").fillna(0, "chunks_inserted")
-    return IngestResult(inserted, outcomes)
+        stored = StoredChunks(store.warehouse.nothing_written(CHUNKS))
+    return IngestResult(stored.inserted, _outcomes(triage.verdicts, stored))
+
+
+def _outcomes(verdicts: DataFrame, stored: StoredChunks) -> DataFrame:
+    """The verdicts once the model has had its say. The copies of a refused file fail with it."""
+    reason = F.expr("if(is_refused AND coalesce(reason, 'copy') = 'copy', 'embedding', reason)")
+    counts = inserted_by(stored.inserted, "source_path").toDF("file_path", "chunks_inserted")
+    return (
+        stored.with_is_refused(verdicts, "file_path")
+        .withColumn("reason", reason)
+        .drop("is_refused", "status")
+        .selectExpr("*", _STATUS)
+        .join(counts, "file_path", "left")
+        .fillna(0, "chunks_inserted")
+    )
 
 
-def _store_and_record(
-    store: ChunkStore, triage: _Triage, folder: str, options: IngestOptions
-) -> IngestResult:
-    stored = _store(store, triage, options)
-    recorded = narrowed_to(store.warehouse.read(FILE_OUTCOMES), triage.paths).selectExpr(
+def _record(store: ChunkStore, stored: IngestResult, paths: Sized, folder: str) -> IngestResult:
+    recorded = narrowed_to(store.warehouse.read(FILE_OUTCOMES), paths).selectExpr(
         "file_path", "struct(file_hash, reason) AS earlier"
     )
     moved = f"concat(status, '/', substring(file_path, {len(folder) + 1}))"

@@ -1,9 +1,10 @@
 """Ingesting posted documents, alone or together with the inbox."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from findling.operators.shaping import first_per
-from findling.operators.sizing import materialize, spread
+from findling.operators.sizing import broadcast_if_small, materialize, spread
 from findling.plans.documents import IngestOptions, IngestResult, inserted_by, store_documents
 from findling.plans.files import ingest_files
 from findling.sources.payloads import parse_payloads
@@ -28,8 +29,7 @@ _ARRIVAL_ORDER = ("received_at", "payload_id")
 def receive_payloads(warehouse: Warehouse, payloads: DataFrame) -> DataFrame:
     """Parse the payloads, and quarantine each rejected one once, with its raw body."""
     parsed = materialize(parse_payloads(spread(payloads)))
-    rejected = parsed.where("reason IS NOT NULL").dropDuplicates(["payload_id"])
-    warehouse.append_new(REJECTED_PAYLOADS, rejected)
+    _quarantine(warehouse, parsed.where("reason IS NOT NULL"))
     return parsed
 
 
@@ -39,13 +39,20 @@ def ingest_payloads(
     """Store the new chunks of posted documents, and record a response to each in the same commit.
 
     Unlike a file, a payload is cut even if its hash is known. One that has been answered before
-    keeps its response and is not among this run's outcomes.
+    keeps its response and is not among this run's outcomes. One whose text the model refuses fails
+    and is quarantined with the reason 'embedding'.
     """
     with store.warehouse.transaction():
         parsed = receive_payloads(store.warehouse, payloads)
         accepted = parsed.where("reason IS NULL").drop("reason", "body")
         documents = accepted.withColumnRenamed("content", "text")
-        inserted = store_documents(store, documents, _ARRIVAL_ORDER, options)
+        stored = store_documents(store, documents, _ARRIVAL_ORDER, options)
+        inserted = stored.inserted
+        if stored.refused:
+            reason = F.expr("if(is_refused, 'embedding', reason)")
+            parsed = stored.with_is_refused(parsed, "payload_id").withColumn("reason", reason)
+            refused = parsed.where("is_refused").select("payload_id", "reason").distinct()
+            _quarantine(store.warehouse, payloads.join(broadcast_if_small(refused), "payload_id"))
         # Of the payloads with one content, only the first can have added anything.
         arrivals = accepted.select("file_hash", *_ARRIVAL_ORDER)
         senders = first_per(arrivals, ["file_hash"], _ARRIVAL_ORDER)
@@ -70,3 +77,7 @@ def ingest_both(
 ) -> tuple[IngestResult, IngestResult]:
     """Ingest the inbox and then the payloads, so that files own the content that both hold."""
     return ingest_files(store, inbox, options), ingest_payloads(store, payloads, options)
+
+
+def _quarantine(warehouse: Warehouse, rejected: DataFrame) -> None:
+    warehouse.append_new(REJECTED_PAYLOADS, rejected.dropDuplicates(["payload_id"]))

@@ -1,5 +1,8 @@
 """Keeping a store in shape: deleting files, purging old versions, re-embedding and re-cutting."""
 
+import math
+from itertools import pairwise
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +29,7 @@ FILE_DELETIONS = Table(
     "call_id bigint, called_at timestamp_ntz, file_hash string, deleted_count bigint",
 )
 INCOMPLETE_FILES = Table("incomplete_files", "file_hash string, chunk_count bigint")
+REFUSED_FILES = Table("refused_files", "file_hash string")
 
 
 def delete_files(store: ChunkStore, calls: DataFrame) -> DataFrame:
@@ -92,11 +96,25 @@ def purge_superseded_versions(store: ChunkStore) -> DataFrame:
     return stale
 
 
-def backfill_embeddings(store: ChunkStore, embedder: Embedder = Embedder()) -> Written:
-    """Embed the chunks that have no vector, and only those, and merge them back by id."""
-    with store.warehouse.transaction():
-        missing = materialize(store.chunks().where("NOT has_embedding"))
-        return store.update_embeddings(embedder.embed_chunks(missing))
+def backfill_embeddings(
+    store: ChunkStore, embedder: Embedder = Embedder(), slice_rows: int = 100_000
+) -> Written:
+    """Embed the chunks that have no vector, and only those, and merge them back by id.
+
+    Each slice of about ``slice_rows`` chunks is committed by itself, so a run that stops keeps what
+    it has finished. A chunk that the model refuses stays without a vector.
+    """
+    missing = measure(store.chunks().where("NOT has_embedding").select("id"))
+    slices = math.ceil(missing.rows / slice_rows)
+    shares = [number / slices for number in range(1, slices)]
+    cuts = missing.frame.approxQuantile("id", shares, 0.1 / slices) if shares else []
+    filled = 0
+    for low, high in pairwise([-(2**63), *map(int, cuts), 2**63] if slices else []):
+        with store.warehouse.transaction():
+            bare = store.chunks().where(f"NOT has_embedding AND id BETWEEN {low} AND {high - 1}")
+            embedded = embedder.embed_chunks(materialize(bare), allow_refusals=True)
+            filled += store.update_embeddings(embedded).rows
+    return Written(store.chunks().join(missing.for_join(), "id", "semi"), filled, {})
 
 
 def reembed(store: ChunkStore, embedder: Embedder = Embedder()) -> Written:
@@ -109,8 +127,9 @@ def rechunk(
 ) -> Written:
     """Fill ``target`` with the completely stored files of ``chunks``, cut by ``options``.
 
-    The original files are not needed. Those that cannot be put together are listed in the
-    target's table of incomplete files. A file of several sections is never gathered in one task.
+    The original files are not needed. Those that cannot be put together or embedded are listed in
+    the target's tables of incomplete and of refused files. A file of several sections is never
+    gathered in one task.
     """
     is_long = f"is_complete AND chunk_count > {CHUNKS_PER_SECTION}"
     files = measure(file_completeness(chunks), long=f"count_if({is_long})")
@@ -125,4 +144,8 @@ def rechunk(
         cut = cut.unionByName(of_long_files, allowMissingColumns=True)
     with target.warehouse.transaction():
         target.warehouse.replace(INCOMPLETE_FILES, files.frame.where("NOT is_complete"))
-        return store_chunks(target, cut, ["file_hash"], options)
+        stored = store_chunks(target, cut, ["file_hash"], options)
+        target.warehouse.clear(REFUSED_FILES)
+        if stored.refused:
+            target.warehouse.append(REFUSED_FILES, stored.refused.frame)
+    return stored.inserted

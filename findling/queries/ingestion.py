@@ -3,8 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from findling import settings
+from findling.models.hashing import HashingModel
+from findling.operators.embedding import Embedder
 from findling.plans import files, payloads
-from findling.plans.documents import ingest_documents
+from findling.plans.documents import IngestOptions, ingest_documents
 from findling.plans.inserts import append_chunks
 from findling.queries.workspace import new_store, store_copy
 from findling.reports.store import totals_by
@@ -15,6 +18,9 @@ _CHUNK = ("content_hash", "id", "content", "source_file")
 _PLACE = ("source_type", "file_hash", "chunk_index", "total_chunks")
 _OUTCOME = ("file_path", "file_hash", "status", "reason", "chunks_inserted")
 
+# A context length, in tokens, that the wordiest chunks exceed.
+_SHORT_CONTEXT = 120
+
 
 def ingest_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the pending files, and return the chunks that the store gained."""
@@ -75,6 +81,21 @@ def ingest_both_entry_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals_by(chunks, "origin", "source_type").drop("newest")
 
 
+def ingest_with_model_failures(
+    spark: SparkSession, data_dir: str, embedder: Embedder | None = None
+) -> DataFrame:
+    """Ingest files and payloads through a model that refuses some texts, and list every outcome."""
+    embedder = embedder or Embedder(HashingModel(settings.dimension(spark), _SHORT_CONTEXT), 64)
+    inputs = _inbox(spark, data_dir), _posted(spark, data_dir)
+    options = IngestOptions(embedder=embedder)
+    runs = payloads.ingest_both(store_copy(spark, data_dir), *inputs, options)
+    of_files, of_payloads = (run.outcomes for run in runs)
+    verdict = ("status", "reason", "chunks_inserted")
+    return of_files.selectExpr("'file' AS origin", "file_path AS input_key", *verdict).union(
+        of_payloads.selectExpr("'payload'", "string(payload_id)", *verdict)
+    )
+
+
 def ingest_document_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill a new store from the table of documents, and account for every one of them."""
     documents = read_table(spark, data_dir, "documents")

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from findling.indexes.postings import PostingsIndex
-from findling.queries.workspace import chunks_and_requests, new_warehouse, store_copy
+from findling.queries.workspace import chunks_and_requests, indexed_store, new_warehouse, store_copy
 from findling.sources.tables import read_table, table_path
 from findling.streaming import ingestion, monitoring, searching
 from findling.streaming.sources import replay_table
@@ -59,6 +59,14 @@ def stream_search_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     return results.read(searching.SEARCH_HITS)
 
 
+def stream_hybrid_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer the semantic and hybrid calls from the indexes as they arrive, and return all hits."""
+    store, results = indexed_store(spark, data_dir), new_warehouse(spark)
+    calls = _arriving(spark, data_dir, "search_log")
+    searching.answer_vector_stream(results, calls, store).awaitTermination()
+    return results.read(searching.VECTOR_SEARCH_HITS)
+
+
 def stream_saved_searches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match arriving chunks against the saved searches, and return all alerts that were raised."""
     chunks, requests = chunks_and_requests(spark, data_dir)

@@ -1,49 +1,30 @@
 """The inbox: a folder tree of files, or a table that lists such a tree with the files' bytes."""
 
-from collections.abc import Iterator
-from contextlib import suppress
-from functools import reduce
-from pathlib import Path
 from string import ascii_lowercase, ascii_uppercase
 
-import pyarrow as pa
-from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from findling import schemas
 from findling.functions.text import sha256
-from findling.operators.sizing import materialize, measure, task_count
 from findling.settings import INBOX_TYPES
+from findling.sources.folders import read_folder
 
 PENDING = "pending/"
 PROCESSED = "processed/"
 FAILED = "failed/"
 ANY_FOLDER = ""
 
-_MIB = 1024 * 1024
-_LISTED = [
-    ("file_path", pa.string()),
-    ("modified_at", pa.timestamp("us")),
-    ("size_bytes", pa.int64()),
-]
-_ENTRY = pa.schema([*_LISTED, ("is_folder", pa.bool_())])
-_ENTRY_DDL = "file_path string, modified_at timestamp_ntz, size_bytes bigint, is_folder boolean"
-_FILE = pa.schema([*_LISTED, ("content", pa.binary())])
+_NAME = "substring_index(file_path, '/', -1)"
 
 
 def scan_inbox(inbox: DataFrame, folder: str = PENDING) -> DataFrame:
     """The files of supported types under ``folder``, with their name, type and SHA-256."""
-    name = "substring_index(file_path, '/', -1)"
-    suffix = "substring_index(file_path, '.', -1)"
-    lowered = f"translate({suffix}, '{ascii_uppercase}', '{ascii_lowercase}')"
-    extension = f"if(contains({name}, '.'), {lowered}, NULL)"
     return (
         inbox.where(F.col("file_path").startswith(folder))
         .select(
             "file_path",
-            F.expr(f"{name} AS source_file"),
-            F.expr(f"{extension} AS source_type"),
+            F.expr(f"{_NAME} AS source_file"),
+            _extension().alias("source_type"),
             sha256("content").alias("file_hash"),
             F.expr("bigint(octet_length(content)) AS size_bytes"),
             "modified_at",
@@ -54,56 +35,11 @@ def scan_inbox(inbox: DataFrame, folder: str = PENDING) -> DataFrame:
 
 
 def read_inbox_folder(spark: SparkSession, root: str, folder: str = ANY_FOLDER) -> DataFrame:
-    """Read a real inbox, or one ``folder`` of it, as a listing with paths relative to ``root``.
-
-    Spark's ``binaryFile`` source passes over empty files and names that start with '.' or '_',
-    which would then never get an outcome. Here tasks list the tree level by level and read the
-    files, so ``root`` must be a shared mount or a URI that Arrow can open. Each file is read once:
-    a job sees one version of it, even if it changes meanwhile.
-    """
-    root = str(root) if "://" in str(root) else Path(root).absolute().as_uri()
-    folders = spark.sql("SELECT ? AS file_path", args=[folder.rstrip("/")])
-    levels, folder_count, total_bytes = [], 1, 0
-    while folder_count:
-        entries = folders.repartition(task_count(spark, folder_count, 16, 1024)).mapInArrow(
-            lambda batches: _list_folders(root, batches), _ENTRY_DDL
-        )
-        level = measure(entries, folders="count_if(is_folder)", size="sum(size_bytes)")
-        levels.append(level.frame.where("NOT is_folder"))
-        folders = level.frame.where("is_folder")
-        folder_count = level.metrics["folders"]
-        total_bytes += level.metrics["size"] or 0
-    return materialize(
-        reduce(DataFrame.union, levels)
-        .repartition(task_count(spark, total_bytes, _MIB, 128 * _MIB), "file_path")
-        .mapInArrow(lambda batches: _read_files(root, batches), schemas.INBOX_FILES)
-    )
+    """``read_folder`` for a real inbox. Files of other types than the supported are not opened."""
+    return read_folder(spark, root, folder, wanted=_extension().isin(*INBOX_TYPES))
 
 
-def _list_folders(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    files, base = fs.FileSystem.from_uri(root.rstrip("/"))
-    for batch in batches:
-        for folder in batch["file_path"].to_pylist():
-            inside = fs.FileSelector(f"{base}/{folder}".rstrip("/"), allow_not_found=True)
-            entries = [
-                {
-                    "file_path": entry.path.removeprefix(f"{base}/"),
-                    "modified_at": entry.mtime,
-                    "size_bytes": entry.size,
-                    "is_folder": not entry.is_file,
-                }
-                for entry in files.get_file_info(inside)
-                if entry.type in (fs.FileType.File, fs.FileType.Directory)
-            ]
-            yield pa.RecordBatch.from_pylist(entries, _ENTRY)
-
-
-def _read_files(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    files, base = fs.FileSystem.from_uri(root.rstrip("/"))
-    for batch in batches:
-        for entry in batch.to_pylist():
-            # A file that was taken away after the listing is no longer in the inbox.
-            with suppress(FileNotFoundError):
-                with files.open_input_file(f"{base}/{entry['file_path']}") as file:
-                    entry["content"] = file.read()
-                yield pa.RecordBatch.from_pylist([entry], _FILE)
+def _extension() -> Column:
+    suffix = "substring_index(file_path, '.', -1)"
+    lowered = f"translate({suffix}, '{ascii_uppercase}', '{ascii_lowercase}')"
+    return F.expr(f"if(contains({_NAME}, '.'), {lowered}, NULL)")

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from findling import schemas
 from findling.functions.text import is_blank, sha256, too_long
-from findling.functions.times import instant_in_utc
 from findling.operators.shaping import computed_once
 from findling.settings import UNKNOWN_TYPE
+from findling.sources.folders import read_folder
 
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -67,14 +67,13 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
 
 
 def read_payload_folder(spark: SparkSession, path: str) -> DataFrame:
-    """Read a folder with one JSON body per file as payloads, except empty and hidden files."""
-    return files_as_payloads(spark.read.load(path, "binaryFile", recursiveFileLookup=True))
+    """Read every file of a folder as the body of one payload.
 
-
-def files_as_payloads(files: DataFrame) -> DataFrame:
-    """Turn rows of the ``binaryFile`` source into payloads whose ids are the same on every run."""
-    return files.select(
-        F.xxhash64("path", "modificationTime").alias("payload_id"),
-        instant_in_utc("modificationTime").alias("received_at"),
-        F.expr("make_valid_utf8(string(content)) AS body"),
+    Its id follows from its path and its bytes, so it is the same on every run, and a new one once
+    the file is rewritten. A file that cannot be read has a null body.
+    """
+    return read_folder(spark, path).selectExpr(
+        "xxhash64(file_path, content) AS payload_id",
+        "modified_at AS received_at",
+        "make_valid_utf8(string(content)) AS body",
     )

@@ -6,10 +6,12 @@ from pyspark.sql.streaming import StreamingQuery
 from findling.indexes.postings import PostingsIndex
 from findling.operators.joins import unknown_rows
 from findling.operators.shaping import conform
-from findling.operators.sizing import measure
+from findling.operators.sizing import materialize, measure
 from findling.operators.validation import validate_chunks
+from findling.search.approximate import approximate_hits, approximate_hybrid_hits
 from findling.search.fulltext import text_matches, with_terms, with_text_rank
 from findling.search.requests import answer_once_each, prepare_requests, with_chunk_columns
+from findling.storage.store import ChunkStore
 from findling.storage.warehouse import Table, Warehouse
 from findling.streaming.batches import for_each_batch
 
@@ -18,6 +20,13 @@ SEARCH_HITS = Table(
     "search_id bigint, hit_rank int, id bigint, source_file string, text_rank double",
     key=("search_id", "hit_rank"),
 )
+VECTOR_SEARCH_HITS = Table(
+    "vector_search_hits",
+    "search_id bigint, id bigint, search_kind string, hit_rank int, content string, "
+    "source_file string, vector_place int, text_place int, vector_similarity double, "
+    "text_rank double, combined_score double",
+    key=("search_id", "id"),
+)
 ALERTS = Table(
     "alerts",
     "request_id bigint, content_hash string, text_rank double",
@@ -28,6 +37,9 @@ _ANSWERED_CALLS = Table(
     "search_id bigint, search_text string, result_limit int, filter_category string",
     key=("search_id",),
 )
+_ANSWERED_VECTOR_CALLS = Table(
+    "answered_vector_calls", "search_id bigint, search_kind string", key=("search_id",)
+)
 
 # In a batch of up to this many calls, finding the equal ones takes longer than answering them.
 _FEW_CALLS = 500
@@ -58,6 +70,35 @@ def answer_search_stream(
     return for_each_batch(calls, results, "searches", answer, every)
 
 
+def answer_vector_stream(
+    results: Warehouse, calls: DataFrame, store: ChunkStore, every: str | None = None
+) -> StreamingQuery:
+    """Answer each arriving semantic or hybrid call once, from the indexes of ``store``."""
+
+    def search(requests: DataFrame) -> DataFrame:
+        semantic = approximate_hits(store.vectors, requests.where("search_kind = 'semantic'"))
+        hybrid = approximate_hybrid_hits(
+            store.vectors, store.postings, requests.where("search_kind = 'hybrid'")
+        )
+        alike = semantic.selectExpr(
+            "*", "hit_rank AS vector_place", "similarity AS vector_similarity"
+        )
+        hits = hybrid.unionByName(alike, allowMissingColumns=True)
+        return with_chunk_columns(hits, store.chunks(), "content", "source_file")
+
+    def answer(batch: DataFrame) -> None:
+        arrived = materialize(batch.where("search_kind IN ('semantic', 'hybrid')"))
+        kinds = arrived.select("search_id", "search_kind").distinct()
+        fresh = results.append_new(_ANSWERED_VECTOR_CALLS, kinds)
+        if fresh.rows:
+            new = arrived.join(fresh.frame, "search_id", "semi").drop("called_at")
+            hits = answer_once_each(new.withColumnRenamed("search_id", "request_id"), search)
+            named = hits.withColumnRenamed("request_id", "search_id")
+            results.append(VECTOR_SEARCH_HITS, named.join(fresh.frame, "search_id"))
+
+    return for_each_batch(calls, results, "vector_searches", answer, every)
+
+
 def alert_stream(
     alerts: Warehouse,
     inserts: DataFrame,

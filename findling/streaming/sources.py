@@ -1,40 +1,11 @@
-"""Streams of arriving files and rows, each with a declared schema."""
+"""Streams of arriving rows, each with a declared schema."""
 
 import math
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from findling.functions.times import instant_in_utc
 from findling.session import work_folder
-from findling.sources.inbox import PENDING
-from findling.sources.payloads import files_as_payloads
-from findling.storage.folder import Folder
-
-_BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
-
-
-def watch_inbox(spark: SparkSession, root: str, files_per_batch: int = 100_000) -> DataFrame:
-    """The files that appear in the pending folder under ``root``, as rows of an inbox listing.
-
-    Spark's file source takes each path once. It passes over empty files and names that start with
-    '.' or '_', so a file can be written under such a name and renamed when it is whole. Edited and
-    hidden files are picked up by the batch jobs.
-    """
-    depth = Folder(spark, root).uri.partition("://")[2].rstrip("/").count("/")
-    below_root = rf"regexp_replace(path, r'^[^/]*(//[^/]*)?(/[^/]+){{{depth}}}/', '')"
-    return _watch_files(spark, f"{root}/{PENDING}", files_per_batch).select(
-        F.expr(f"{below_root} AS file_path"),
-        instant_in_utc("modificationTime").alias("modified_at"),
-        F.col("length").alias("size_bytes"),
-        "content",
-    )
-
-
-def watch_payloads(spark: SparkSession, folder: str, files_per_batch: int = 100_000) -> DataFrame:
-    """The JSON bodies that appear in a folder, one per file, as rows of a payload table."""
-    return files_as_payloads(_watch_files(spark, folder, files_per_batch))
 
 
 def watch_table(
@@ -58,12 +29,3 @@ def replay_table(
         path, files = f"{work_folder(spark)}/replay", batches * max(table.rdd.getNumPartitions(), 1)
         table.repartition(files).write.parquet(path)
     return watch_table(spark, path, schema, math.ceil(files / batches))
-
-
-def _watch_files(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    return (
-        spark.readStream.format("binaryFile")
-        .schema(_BINARY_FILES)
-        .options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
-        .load(str(folder))
-    )

@@ -108,6 +108,52 @@ def test_a_replacement_that_stops_keeps_the_old_version(spark, store):
     assert column_of(store.chunks(), "content") == ["neu"]
 
 
+def picky(texts):
+    if any("!" in text for text in texts):
+        raise RuntimeError("one of these texts is unacceptable")
+    return HashingModel()(texts)
+
+
+PICKY = IngestOptions(Chunking(4, 0), Embedder(picky, batch_size=3))
+
+
+def test_a_refused_file_stores_nothing_and_leaves_shared_chunks_to_the_next(spark, store):
+    run = ingest_files(store, inbox(spark, a="einszwei!", b="einszwei!", c="zweidrei"), PICKY)
+    found = sorted(run.outcomes.select("file_path", "reason", "chunks_inserted").collect())
+    assert [row[1:] for row in found] == [("embedding", 0), ("embedding", 0), (None, 2)]
+    chunks = store.chunks().select("content", "source_file", "chunk_index", "embedding")
+    assert sorted(chunks.collect()) == [
+        (text, "c.txt", index, rules.embed(f"search_document: {text}"))
+        for text, index in (("drei", 1), ("zwei", 0))
+    ]
+
+
+def test_a_model_that_refuses_everything_fails_the_job(spark, store):
+    broken = IngestOptions(embedder=Embedder(lambda texts: {}["a bug"]))
+    with pytest.raises(Exception, match="a bug"):
+        ingest_files(store, inbox(spark, a="eins"), broken)
+    assert outcomes(store) == []
+
+
+def test_a_refused_new_version_keeps_the_old_one(spark, store):
+    ingest_files(store, inbox(spark, a="eins", b="zwei"))
+    replace_edited_files(store, inbox(spark, a="neu!", b="drei"), PICKY)
+    assert sorted(column_of(store.chunks(), "content")) == ["drei", "eins"]
+    assert outcomes(store) == [("pending/a.txt", "failed"), ("pending/b.txt", "processed")]
+
+
+def test_a_stopped_backfill_keeps_its_finished_slices(spark, store):
+    store.load(spark.range(6).selectExpr("id", "id AS content", "id AS content_hash"))
+
+    def failing_late(texts):
+        return outage(texts) if "search_document: 5" in texts else HashingModel()(texts)
+
+    with pytest.raises(Exception, match="the model is down"):
+        upkeep.backfill_embeddings(store, Embedder(failing_late), slice_rows=3)
+    finished = store.chunks().where("has_embedding").count()
+    assert 0 < finished < 6 and upkeep.backfill_embeddings(store).rows == 6 - finished
+
+
 def test_a_payload_is_answered_and_quarantined_once(spark, store):
     bodies = [json.dumps({"content": "Text", "metadata": {"source_file": "a"}}), "{kaputt"]
     rows = [{"payload_id": n, "received_at": at(n), "body": body} for n, body in enumerate(bodies)]
