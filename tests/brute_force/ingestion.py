@@ -38,13 +38,19 @@ def files(data_dir, folder="pending/"):
 
 
 def judged(data_dir, known, folder="pending/"):
+    return judge(files(data_dir, folder), known, folder)
+
+
+def judge(found, known, folder="pending/", is_refused=lambda text: False):
     taken, outcomes = set(), []
-    for file in files(data_dir, folder):
+    for file in found:
         too_long = len(file["source_file"]) > 500 or len(file["file_path"]) > 1000
         if file["file_hash"] in known:
             status, reason = "skipped", "known"
         elif file["error"] or too_long:
             status, reason = "failed", file["error"] or "too long"
+        elif is_refused(file["text"]):
+            status, reason = "failed", "embedding"
         elif file["file_hash"] in taken:
             status, reason = "skipped", "copy"
         else:
@@ -135,15 +141,6 @@ def embed_queries(data_dir, name="search_log"):
     ]
 
 
-def embed_with_served_model(data_dir):
-    questions = [
-        {"kind": "question", "id": request["request_id"], "embedding": request["query_embedding"]}
-        for request in embed_queries(data_dir, "search_requests")
-    ]
-    rows = embed_chunks(data_dir) + questions
-    return [{"kind": "chunk", "model": "dry-run"} | row for row in rows]
-
-
 def text_analyze(data_dir):
     return [
         pick(chunk, "id", "file_hash") | {"lexeme": lexeme, "positions": positions}
@@ -317,3 +314,26 @@ def replay_store_changes(data_dir):
         elif change["file_hash"] is not None:
             store = {h: row for h, row in store.items() if row["file_hash"] != change["file_hash"]}
     return store.values()
+
+
+def ingest_with_model_failures(data_dir):
+    def refuser(store):
+        known = values(store, "content_hash")
+        return lambda text: any(
+            len(rules.words("search_document: " + piece["content"])) > 120
+            for piece in rules.cut(text)
+            if piece["content_hash"] not in known
+        )
+
+    store = stored(data_dir)
+    of_files = judge(files(data_dir), values(store, "file_hash"), is_refused=refuser(store))
+    store = store + ingest(of_files, store)
+    of_payloads, is_refused = posted(data_dir), refuser(store)
+    for payload in of_payloads:
+        if payload["status"] == "processed" and is_refused(payload["text"]):
+            payload.update(status="failed", reason="embedding")
+    ingest(of_payloads, store)
+    return [file | {"origin": "file", "input_key": file["file_path"]} for file in of_files] + [
+        payload | {"origin": "payload", "input_key": str(payload["payload_id"])}
+        for payload in of_payloads
+    ]

@@ -201,3 +201,26 @@ def trigram_index_build(data_dir):
     for trigram, ids in holders.items():
         span = {"first_id": min(ids), "last_id": max(ids)}
         yield {"trigram": trigram, "chunk_count": len(ids)} | span
+
+
+def metadata_lookup_index(data_dir):
+    def holders(chunks):
+        found = {}
+        for chunk in chunks:
+            fields = ("source_file", "file_hash", "category", "source_type")
+            own = {(name, chunk[name]) for name in fields}
+            own |= {("tag", tag) for tag in chunk["tags"] or ()}
+            for name, value in own:
+                if value is not None:
+                    found.setdefault((name, value), []).append(chunk["content_hash"])
+        return found
+
+    before, after = holders(stored(data_dir)), holders(changed_store(data_dir))
+    for key in before | after:
+        yield {
+            "field_name": key[0],
+            "field_value": key[1],
+            "chunks_before": len(before.get(key, ())),
+            "chunks_after": len(after.get(key, ())),
+            "first_hash": min(after.get(key, ()), default=None),
+        }

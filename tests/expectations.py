@@ -13,7 +13,8 @@ from tests.brute_force import rules
 from tests.brute_force import search as slow_search
 from tests.brute_force.data import grouped, logged, ordered, stored, values
 from tests.brute_force.search import Corpus, corpus, option, requests
-from tests.helpers import assert_same_rows, rows_of
+from tests.helpers import assert_same_rows, frame, rows_of
+from tests.result_columns import RESULT_COLUMNS
 
 _BRUTE_FORCE = vars(slow_ingestion) | vars(slow_reports) | vars(slow_search)
 
@@ -33,6 +34,7 @@ def check_run(spark, name, data_dir):
     """Run one job over a data folder and assert everything that is known about its result."""
     assert name in _BRUTE_FORCE or name in _PROPERTIES, f"nothing is expected of {name}"
     result = RUNS[name](spark, data_dir)
+    assert result.dtypes == frame(spark, RESULT_COLUMNS[name], []).dtypes
     rows = rows_of(result)
     if name in _BRUTE_FORCE:
         columns = [column for column in result.columns if column != _FREE_COLUMNS.get(name)]
@@ -54,7 +56,7 @@ def _ids_are_new(rows, data_dir):
     assert len(values(rows, "id") - values(stored(data_dir), "id")) == len(rows)
 
 
-@_property_of("pdf_extract", "pdf_extract_any_layout")
+@_property_of("pdf_extract")
 def _each_pdf_has_text_or_an_error(rows, data_dir):
     assert_same_rows(rows, slow_ingestion.pdf_extract(data_dir), ["file_path"])
     assert all(row["ok"] == (not row["error"]) == (row["text"] is not None) for row in rows)
@@ -202,16 +204,51 @@ def _indexed_hybrid_search_finds_most_hits(rows, data_dir):
             assert_same_rows([hit], [side], ["text_place", "text_rank"])
 
 
+def _assert_vector_calls_are_answered(rows, data_dir, similarity):
+    chunks, by_kind = corpus(data_dir), grouped(rows, "search_kind")
+    semantic = [row | {"similarity": row[similarity]} for row in by_kind.get("semantic", [])]
+    asked = logged(data_dir, "semantic")
+    _assert_true_hits(semantic, chunks, asked, "search_id")
+    _assert_recall(semantic, slow_search.answers(chunks.semantic, asked), ("search_id", "id"), 0.85)
+
+    hybrid, asked = by_kind.get("hybrid", []), logged(data_dir, "hybrid")
+    exact = slow_search.answers(chunks.hybrid, asked)
+    _assert_recall(hybrid, exact, ("search_id", "id"), 0.8)
+    _assert_recall(hybrid, exact, ("search_id", "id", "combined_score"), 0.5)
+    calls = grouped(asked, "search_id")
+    for search_id, hits in grouped(hybrid, "search_id").items():
+        in_order = slow_search.ranked(calls[search_id][0], hits, "combined_score")
+        assert_same_rows(hits, in_order, ["id", "hit_rank"])
+    described = ("id", "content", "source_file")
+    assert grouped(rows, *described).keys() <= grouped(stored(data_dir), *described).keys()
+
+
+@_property_of("sql_indexed_calls")
+def _each_call_is_answered_in_its_own_way(rows, data_dir):
+    _assert_vector_calls_are_answered(rows, data_dir, "similarity")
+    worded = [row | {"text_rank": row["rank"]} for row in rows if row["search_kind"] == "fulltext"]
+    columns = ["search_id", "hit_rank", "id", "text_rank"]
+    assert_same_rows(worded, slow_search.stream_search_calls(data_dir), columns)
+
+
+@_property_of("stream_hybrid_calls")
+def _arriving_vector_calls_are_answered_once(rows, data_dir):
+    assert values(rows, "search_kind") <= {"semantic", "hybrid"}
+    _assert_vector_calls_are_answered(rows, data_dir, "vector_similarity")
+
+
 @_property_of("ann_recall_report")
 def _recall_grows_to_one(rows, data_dir):
-    rows, exact = ordered(rows, "probe_percent"), len(slow_search.semantic_search(data_dir))
+    hits = slow_search.semantic_search(data_dir)
+    rows, exact = ordered(rows, "probe_percent"), len(hits)
     found = [row["found_hits"] for row in rows]
     assert [row["probe_percent"] for row in rows] == [5, 10, 25, 50, 100]
     assert values(rows, "exact_hits") == {exact}
     assert found == sorted(found) and found[4] == exact
     # Half of the lists cannot hold most of the hits of a request that asks for the whole store.
-    if all(option(r, "result_limit") < len(stored(data_dir)) for r in requests(data_dir)):
-        assert found[3] >= 0.8 * exact
+    half = len(corpus(data_dir).embedded) / 2
+    within_reach = sum(min(len(own), half) for own in grouped(hits, "request_id").values())
+    assert found[3] >= 0.8 * within_reach
     assert [row["recall"] for row in rows] == [hits / exact if exact else None for hits in found]
 
 
