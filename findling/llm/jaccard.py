@@ -20,6 +20,9 @@ from findling.operators.joins import lookup_join
 BLOCK_ROWS = 1024
 _BLOCK_ENTRIES = 500_000
 
+# A column in no more rows than this joins few pairs, wherever it stands in the order.
+_RARE_COLUMN_ROWS = 8
+
 
 def jaccard_classes(
     documents: DataFrame, words: int = 5, percent: int = 75, block_rows: int = BLOCK_ROWS
@@ -140,31 +143,32 @@ def _promising_rows(shared: DataFrame, members: DataFrame, percent: int) -> Data
 
 
 def _prefixes(rows: DataFrame, scratch: Scratch) -> DataFrame:
-    """Each row's rarest columns, and its ``leader``: the first row of the commonest of those.
+    """Each row's first columns, in an order that puts rare ones by hash and the others by count.
 
-    Near copies mostly have the same leader, and so have the rows with a very common prefix column.
+    Only the frequent columns therefore need looking up. A row's ``leader`` is the first row of its
+    prefix's most frequent column, or its first column if all are rare. Near copies mostly have the
+    same leader, and so have the rows with a very common prefix column.
     """
     entries = rows.selectExpr("doc_id", "explode(columns) AS column")
     columns = entries.groupBy("column").agg(
         F.count("*").alias("rows"), F.min("doc_id").alias("first_row")
     )
-    weighed = lookup_join(entries, scratch.measure(columns), "column", salt_by="doc_id")
-    ordered = (
-        weighed.repartition("doc_id")
+    frequent = scratch.measure(columns.where(F.col("rows") > _RARE_COLUMN_ROWS))
+    by_row = (
+        lookup_join(entries, frequent, "column", salt_by="doc_id")
         .groupBy("doc_id")
-        .agg(F.expr("sort_array(collect_list(struct(rows, first_row, column))) AS ordered"))
+        .agg(F.expr("sort_array(collect_list(struct(rows, first_row, column))) AS frequent"))
     )
-    rarest = F.expr("filter(slice(ordered, 1, int(prefix)), entry -> entry.rows > 1)")
     return scratch.keep(
-        ordered.join(rows.select("doc_id", "size", "prefix").hint("merge"), "doc_id")
-        .withColumn("rarest", rarest)
-        .where("size(rarest) > 0")
+        rows.join(by_row.hint("merge"), "doc_id", "left")
+        .withColumn("frequent", F.expr("coalesce(frequent, array())"))
+        .withColumn("rare", F.expr("sort_array(array_except(columns, frequent.column))"))
         .selectExpr(
             "doc_id",
             "size",
-            "size(ordered) AS entries",
-            "rarest.column AS prefix",
-            "element_at(rarest, -1).first_row AS leader",
+            "size(columns) AS entries",
+            "slice(concat(rare, frequent.column), 1, int(prefix)) AS prefix",
+            "coalesce(get(frequent, int(prefix) - size(rare) - 1).first_row, get(rare, 0)) AS leader",
         )
     )
 
@@ -172,8 +176,9 @@ def _prefixes(rows: DataFrame, scratch: Scratch) -> DataFrame:
 def _in_blocks(prefixes: DataFrame, block_rows: int, scratch: Scratch) -> DataFrame:
     """Split the rows of each leader into as many blocks as their number and length require."""
     fill = f"greatest(count(*) / {block_rows}, sum(entries) / {_BLOCK_ENTRIES})"
-    large = prefixes.groupBy("leader").agg(F.expr(f"ceil({fill}) AS parts")).where("parts > 1")
-    return lookup_join(prefixes, scratch.measure(large), "leader", "left", salt_by="doc_id").selectExpr(
+    parts = prefixes.groupBy("leader").agg(F.expr(f"ceil({fill}) AS parts"))
+    large = scratch.measure(parts.where("parts > 1"))
+    return lookup_join(prefixes, large, "leader", "left", salt_by="doc_id").selectExpr(
         "doc_id",
         "size",
         "prefix",
