@@ -42,8 +42,9 @@ def jaccard_classes(
        the overlap that their size demands.
     3. Two linked rows share one of their rarest columns (their prefixes). Rows are put in blocks
        by their prefixes, and only blocks that share a prefix column and have sizes that fit are
-       multiplied. A large group of near copies becomes many tiles of bounded size.
-    4. A tile gives link counts and a spanning forest, so pairs never become rows.
+       multiplied, in tiles of bounded size.
+    4. A crowd of close copies is linked throughout by a bound, without multiplying it by itself.
+    5. A tile gives link counts and a spanning forest, so pairs never become rows.
 
     A text that is null or has no words has no shingles and no links. Rows that share an id are one
     document with the greatest of their texts. A row without an id is linked with nothing and has a
@@ -65,8 +66,10 @@ def jaccard_classes(
         expected = int(members.metrics["entries"] or 0)
         shared = repeated_entries(originals, entries_of, ["doc_id"], expected)
         rows = scratch.keep(_promising_rows(shared, members.frame, percent))
-        placed = scratch.keep(_in_blocks(_prefixes(rows, scratch), block_rows, scratch))
-        links = scratch.keep(_multiplied(rows, placed, percent, scratch))
+        prefixes = _with_cliques(_prefixes(rows, scratch), rows, percent, block_rows, scratch)
+        placed = scratch.keep(_in_blocks(prefixes, block_rows, scratch))
+        multiplied = _multiplied(rows, placed, percent, scratch)
+        links = scratch.keep(multiplied.union(_clique_links(placed, scratch)))
         classes = scratch.measure(_classes(links, scratch))
         joined = lookup_join(members.frame, classes, "set_id", "left", salt_by="doc_id")
         return stored(
@@ -91,9 +94,9 @@ def shingle_sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
     for shift in range(words):
         rolled *= arrays.GOLDEN
         rolled += spaced[shift : shift + len(rolled)]
-    shingles, owner = arrays.mixed(rolled[arrays.ranges(starts[:-1], counts)]), arrays.owners(counts)
+    shingles = arrays.mixed(rolled[arrays.ranges(starts[:-1], counts)])
 
-    order = arrays.stable_order(shingles)
+    order, owner = arrays.stable_order(shingles), arrays.owners(counts)
     again = order[~(arrays.changes(shingles[order]) | arrays.changes(owner[order]))]
     return np.delete(shingles, again), counts - np.bincount(owner[again], minlength=len(counts))
 
@@ -163,46 +166,94 @@ def _prefixes(rows: DataFrame, scratch: Scratch) -> DataFrame:
         rows.join(by_row.hint("merge"), "doc_id", "left")
         .withColumn("frequent", F.expr("coalesce(frequent, array())"))
         .withColumn("rare", F.expr("sort_array(array_except(columns, frequent.column))"))
+        .withColumn("commonest", F.expr("get(frequent, int(prefix) - size(rare) - 1)"))
         .selectExpr(
             "doc_id",
             "size",
+            "copies",
             "size(columns) AS entries",
             "slice(concat(rare, frequent.column), 1, int(prefix)) AS prefix",
-            "coalesce(get(frequent, int(prefix) - size(rare) - 1).first_row, get(rare, 0)) AS leader",
+            "coalesce(commonest.first_row, get(rare, 0)) AS leader",
         )
     )
 
 
+def _with_cliques(
+    prefixes: DataFrame, rows: DataFrame, percent: int, block_rows: int, scratch: Scratch
+) -> DataFrame:
+    """Add a ``clique`` to those rows of a crowded leader that are close to the crowd's centre.
+
+    The centre is the set of the columns that most of the crowd has. Jaccard distance obeys the
+    triangle inequality, so rows within half the allowed distance of it are all linked.
+    """
+    sizes = prefixes.groupBy("leader").agg(F.count("*").alias("crowd"))
+    crowds = scratch.measure(sizes.where(F.col("crowd") > block_rows))
+    if not crowds.rows:
+        return prefixes.withColumn("clique", F.lit(None).cast("long"))
+    crowded = lookup_join(prefixes.select("doc_id", "leader"), crowds, "leader", salt_by="doc_id")
+    crowded = scratch.keep(crowded.join(rows.hint("merge"), "doc_id"))
+    centres = (
+        crowded.select("leader", "crowd", F.explode("columns").alias("column"))
+        .groupBy("leader", "crowd", "column")
+        .count()
+        .where("2 * count > crowd")
+        .groupBy("leader")
+        .agg(F.expr("sort_array(collect_list(column)) AS centre"))
+    )
+    close = (
+        lookup_join(crowded, scratch.measure(centres), "leader", salt_by="doc_id")
+        .withColumn("overlap", F.expr("bigint(size(array_intersect(columns, centre)))"))
+        .where(f"200 * overlap >= {100 + percent} * (size + size(centre) - overlap)")
+        .select("doc_id", F.xxhash64("centre").alias("clique"))
+    )
+    return scratch.keep(prefixes.join(close.hint("merge"), "doc_id", "left"))
+
+
+def _clique_links(placed: DataFrame, scratch: Scratch) -> DataFrame:
+    """What the tiles within each clique would give."""
+    members = placed.where("clique IS NOT NULL").select("doc_id", "clique", "copies")
+    cliques = members.groupBy("clique").agg(
+        F.min("doc_id").alias("lowest"), F.sum("copies").alias("documents")
+    )
+    return lookup_join(members, scratch.measure(cliques), "clique", salt_by="doc_id").selectExpr(
+        "doc_id AS set_id", "lowest", "documents - copies AS links"
+    )
+
+
 def _in_blocks(prefixes: DataFrame, block_rows: int, scratch: Scratch) -> DataFrame:
-    """Split the rows of each leader into as many blocks as their number and length require."""
+    """Split each clique, and each leader's other rows, into as many blocks as they require."""
+    grouped = prefixes.withColumn("family", F.coalesce("clique", "leader"))
     fill = f"greatest(count(*) / {block_rows}, sum(entries) / {_BLOCK_ENTRIES})"
-    parts = prefixes.groupBy("leader").agg(F.expr(f"ceil({fill}) AS parts"))
+    parts = grouped.groupBy("family").agg(F.expr(f"ceil({fill}) AS parts"))
     large = scratch.measure(parts.where("parts > 1"))
-    return lookup_join(prefixes, large, "leader", "left", salt_by="doc_id").selectExpr(
-        "doc_id",
-        "size",
-        "prefix",
-        "xxhash64(leader, pmod(xxhash64(doc_id), coalesce(parts, 1))) AS block",
-    )
+    block = F.expr("xxhash64(family, pmod(xxhash64(doc_id), coalesce(parts, 1))) AS block")
+    split = lookup_join(grouped, large, "family", "left", salt_by="doc_id")
+    return split.select("doc_id", "size", "copies", "prefix", "clique", block)
 
 
 def _tiles(placed: DataFrame, percent: int) -> DataFrame:
-    """The pairs of blocks whose product may hold a link."""
+    """The pairs of blocks whose product may hold a link that is not known already."""
     reach = (
-        placed.selectExpr("explode(prefix) AS column", "block", "size")
-        .groupBy("column", "block")
+        placed.selectExpr("explode(prefix) AS column", "block", "clique", "size")
+        .groupBy("column", "block", "clique")
         .agg(F.count("*").alias("rows"), F.min("size").alias("least"), F.max("size").alias("most"))
+        .withColumn("last_clique", F.expr("max(clique) OVER (PARTITION BY column)"))
     )
+    # The last clique of a column is found by all other blocks, and need not look for its own.
+    seeking = reach.where("clique IS NULL OR clique < last_clique")
     meet = F.expr(
-        "a.column = b.column AND (a.block < b.block OR a.block = b.block AND a.rows > 1)"
+        "a.column = b.column AND (a.block != b.block OR a.rows > 1)"
+        " AND (a.clique = b.clique) IS NOT TRUE"
         f" AND 100 * a.most >= {percent} * b.least AND 100 * b.most >= {percent} * a.least"
     )
-    pairs = reach.alias("a").join(reach.alias("b").hint("merge"), meet)
-    return pairs.selectExpr("a.block AS left_block", "b.block AS right_block").distinct()
+    pairs = seeking.alias("a").join(reach.alias("b").hint("merge"), meet)
+    return pairs.selectExpr(
+        "least(a.block, b.block) AS left_block", "greatest(a.block, b.block) AS right_block"
+    ).distinct()
 
 
 def _multiplied(rows: DataFrame, placed: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
-    """For each row with links in a tile: the documents that it links to, and the lowest in reach."""
+    """For each row with links in a tile: how many documents, and the lowest id in its reach."""
 
     def multiply(tile: pa.Table) -> pa.Table:
         left_block, right_block = (tile[side][0].as_py() for side in ("left_block", "right_block"))
@@ -233,7 +284,7 @@ def _multiplied(rows: DataFrame, placed: DataFrame, percent: int, scratch: Scrat
 
 def _block(rows: pa.Table) -> Block:
     lists = rows["columns"].combine_chunks()
-    return Block(lists.flatten().to_numpy(), lists.value_lengths().to_numpy(), rows["size"].to_numpy())
+    return Block(*map(np.asarray, (lists.flatten(), lists.value_lengths(), rows["size"])))
 
 
 def _classes(links: DataFrame, scratch: Scratch) -> DataFrame:
