@@ -2,7 +2,7 @@
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from findling.operators.joins import pushed_down
@@ -13,6 +13,7 @@ from findling.storage.warehouse import Table, Warehouse
 _BUCKETS_PER_CORE = 4
 _SMALLEST_BUCKET_BYTES = 512 * 1024
 _LARGEST_BUCKET_BYTES = 4 * 1024**3
+_HASH_BITS = 40
 
 
 class IndexNotBuiltError(RuntimeError):
@@ -50,11 +51,18 @@ class Index(ABC):
         return layout
 
 
+def term_table(name: str, row: str) -> Table:
+    """The table of a ``TermIndex`` whose rows have the DDL schema ``row``."""
+    schema = f"{row}, term_hash bigint, bucket int"
+    return Table(name, schema, partition_by="bucket", sort_by=("term_hash",))
+
+
 class TermIndex(Index):
     """An index from terms of the text to chunks, in one folder per hash bucket of the term.
 
     A row lists one batch of chunks for one term and is put together before the shuffle. A frequent
     term has many rows, in as many files as their size calls for, and is never gathered in one task.
+    Buckets are ranges of ``term_hash`` and files are sorted by it, so a term costs about one page.
     Removed chunks are listed beside the rows and left out of every read, until the next build.
     """
 
@@ -63,8 +71,8 @@ class TermIndex(Index):
     def build(self, chunks: DataFrame, buckets: int | None = None) -> None:
         """Index the chunks anew. By default the buckets grow with the input and the cluster."""
         busy = _BUCKETS_PER_CORE * self.spark.sparkContext.defaultParallelism
-        size = source_bytes(chunks) if chunks.inputFiles() else 0
-        fitting = max(min(busy, 1 + size // _SMALLEST_BUCKET_BYTES), size // _LARGEST_BUCKET_BYTES)
+        parallel = min(busy, 1 + source_bytes(chunks) // _SMALLEST_BUCKET_BYTES)
+        fitting = max(parallel, source_bytes(chunks, files_only=True) // _LARGEST_BUCKET_BYTES)
         layout = {"buckets": buckets or fitting, "removed": 0}
         with self.warehouse.transaction():
             self.warehouse.clear(self.table)
@@ -73,8 +81,8 @@ class TermIndex(Index):
             self.add(chunks)
 
     def add(self, chunks: DataFrame) -> None:
-        rows = self._rows_of(spread(chunks)).withColumn("bucket", self._bucket())
-        laid_out = rows.hint("rebalance", "bucket").sortWithinPartitions("bucket", self.term)
+        rows = self._addressed(self._rows_of(spread(chunks)))
+        laid_out = rows.hint("rebalance", "bucket").sortWithinPartitions("bucket", "term_hash")
         self.warehouse.append(self.table, laid_out)
 
     def remove(self, ids: DataFrame) -> None:
@@ -97,16 +105,14 @@ class TermIndex(Index):
         removed = Sized(self.warehouse.read(self._removed), count, {"id": 8 * count}, {})
         return rows.join(removed.for_join(), "id", "anti")
 
-    def _bucket(self) -> Column:
-        return F.expr(f"int(pmod(xxhash64({self.term}), {self._layout()['buckets']}))")
+    def _addressed(self, rows: DataFrame) -> DataFrame:
+        term_hash = F.shiftrightunsigned(F.xxhash64(self.term), 64 - _HASH_BITS)
+        bucket = F.shiftright(term_hash * self._layout()["buckets"], _HASH_BITS).cast("int")
+        return rows.withColumns({"term_hash": term_hash, "bucket": bucket})
 
     def _rows_for(self, asked: DataFrame) -> tuple[DataFrame, Sized]:
-        """The index rows that may have the terms of ``asked``, and that frame as a join side.
-
-        Only their buckets are opened. The files there are sorted by term, so only the pages that
-        can hold one are read.
-        """
-        wanted = measure(asked.withColumn("bucket", self._bucket()), used="collect_set(bucket)")
+        """The index rows that may have the terms of ``asked``, and that frame as a join side."""
+        wanted = measure(self._addressed(asked), used="collect_set(bucket)")
         rows = self.warehouse.read(self.table).where(is_one_of("bucket", wanted.metrics["used"]))
-        side = wanted.select(*asked.columns)
-        return pushed_down(rows.drop("bucket"), side.select(self.term)), side
+        narrowed = pushed_down(rows, wanted.select("term_hash"))
+        return narrowed.drop("term_hash", "bucket"), wanted.select(*asked.columns)

@@ -5,10 +5,9 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from findling.indexes.base import TermIndex
+from findling.indexes.base import TermIndex, term_table
 from findling.operators.joins import lookup_join
 from findling.search.requests import with_chunk_columns
-from findling.storage.warehouse import Table
 
 _COLUMNS = ("source_file", "file_hash", "category", "source_type")
 FIELDS = (*_COLUMNS, "tag")
@@ -20,9 +19,7 @@ _ROW = "field_name string, field_value string, ids array<bigint>"
 class MetadataIndex(TermIndex):
     """Finds chunks by the exact value of one of the ``FIELDS``. Null is no value; '' is one."""
 
-    table = Table(
-        "metadata", f"{_ROW}, bucket int", partition_by="bucket", sort_by=("field_value",)
-    )
+    table = term_table("metadata_postings", _ROW)
     term = "field_value"
 
     def entries(self) -> DataFrame:

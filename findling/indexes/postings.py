@@ -9,12 +9,11 @@ from pyspark.sql import functions as F
 
 from findling.functions.analysis import analyse_texts
 from findling.functions.german import stop_words
-from findling.indexes.base import TermIndex
+from findling.indexes.base import TermIndex, term_table
 from findling.operators.joins import lookup_join
 from findling.operators.sizing import Sized, materialize, measure
 from findling.search.fulltext import fulltext_hits, needs_term_counts, text_matches, with_terms
 from findling.search.requests import SearchBatch
-from findling.storage.warehouse import Table
 
 _ROW = "lexeme string, postings array<struct<id: bigint, category: string, positions: array<int>>>"
 
@@ -22,7 +21,7 @@ _ROW = "lexeme string, postings array<struct<id: bigint, category: string, posit
 class PostingsIndex(TermIndex):
     """One posting per lexeme and chunk, with all that matching, filtering and ranking need."""
 
-    table = Table("postings", f"{_ROW}, bucket int", partition_by="bucket", sort_by=("lexeme",))
+    table = term_table("lexeme_postings", _ROW)
     term = "lexeme"
 
     def postings(self) -> DataFrame:

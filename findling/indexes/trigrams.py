@@ -8,12 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from findling.functions.patterns import required_trigrams
-from findling.indexes.base import TermIndex
+from findling.indexes.base import TermIndex, term_table
 from findling.operators.blocks import in_slices
 from findling.operators.joins import lookup_join
 from findling.operators.sizing import Sized, measure
 from findling.search.patterns import given_patterns, recheck, scan_for_patterns
-from findling.storage.warehouse import Table
 
 # Ids are stored as two-byte offsets within blocks of 65,536 consecutive ids.
 _OFFSET_BITS = 16
@@ -29,7 +28,7 @@ _TRIGRAMS_PER_PATTERN = 16
 class TrigramIndex(TermIndex):
     """For each run of three code points in the lower-cased content, the chunks that hold it."""
 
-    table = Table("trigrams", f"{_ROW}, bucket int", partition_by="bucket", sort_by=("trigram",))
+    table = term_table("trigram_postings", _ROW)
     term = "trigram"
 
     def selectivity(self) -> DataFrame:

@@ -105,10 +105,12 @@ def total_bytes_sql(frame: DataFrame) -> str:
     return f"sum({_ROW_OVERHEAD_BYTES} + {values})"
 
 
-def source_bytes(frame: DataFrame) -> int:
+def source_bytes(frame: DataFrame, files_only: bool = False) -> int:
     """Spark's estimate of what a frame reads. Good for tuning, but no bound for a broadcast."""
-    leaves = frame._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(leaves.apply(n).computeStats().sizeInBytes())) for n in range(leaves.size()))
+    found = frame._jdf.queryExecution().analyzed().collectLeaves()
+    leaves = [found.apply(number) for number in range(found.size())]
+    counted = [leaf for leaf in leaves if not files_only or leaf.nodeName() == "LogicalRelation"]
+    return sum(int(str(leaf.computeStats().sizeInBytes())) for leaf in counted)
 
 
 def spread(frame: DataFrame) -> DataFrame:

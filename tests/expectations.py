@@ -245,9 +245,14 @@ def _recall_grows_to_one(rows, data_dir):
     assert [row["probe_percent"] for row in rows] == [5, 10, 25, 50, 100]
     assert values(rows, "exact_hits") == {exact}
     assert found == sorted(found) and found[4] == exact
-    # Half of the lists cannot hold most of the hits of a request that asks for the whole store.
-    half = len(corpus(data_dir).embedded) / 2
-    within_reach = sum(min(len(own), half) for own in grouped(hits, "request_id").values())
+    # Half of the lists cannot hold much over half of the chunks that a request's filters admit.
+    within_reach, by_request = 0, grouped(hits, "request_id")
+    for request in requests(data_dir):
+        admitted = sum(
+            slow_search.passes(request, chunk, "category", "source_type")
+            for chunk in corpus(data_dir).embedded
+        )
+        within_reach += min(len(by_request.get(request["request_id"], ())), admitted / 2)
     assert found[3] >= 0.8 * within_reach
     assert [row["recall"] for row in rows] == [hits / exact if exact else None for hits in found]
 

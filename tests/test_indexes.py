@@ -56,7 +56,7 @@ def test_refreshed_postings_equal_the_analysed_text(changed):
 def test_a_single_search_reads_only_its_lexemes(spark, changed):
     batch = prepare_requests(one_request(spark, "Drucker Toner"), needs_vector=False)
     hits = changed.postings.hits(batch)
-    assert "In(lexeme" in plan_of(hits) and "PartitionFilters: [" in plan_of(hits)
+    assert "In(term_hash" in plan_of(hits) and "PartitionFilters: [" in plan_of(hits)
     assert_same(hits, fulltext_hits(changed.chunks(), batch))
 
 
@@ -83,6 +83,12 @@ def test_reported_recall_is_that_of_a_real_search(changed, requests):
     assert column_of(report, "found_hits") == [found.count()]
 
 
+def test_half_of_the_lists_hold_most_hits_of_ordinary_requests(changed, requests):
+    ordinary = requests.where("coalesce(result_limit, 5) <= 12")
+    [row] = recall_report(changed.vectors, changed.chunks(), ordinary, percents=[50]).collect()
+    assert row.recall >= 0.8
+
+
 def test_lists_settle_when_a_sample_goes_first(spark, store):
     two_fans = "array(cos(id % 2 * 3 + id / 9e3), sin(id / 9e3)) AS embedding"
     chunks = spark.range(3000).selectExpr("id", two_fans)
