@@ -17,7 +17,7 @@ from findling.operators.chunking import Chunking
 from findling.operators.embedding import Embedder
 from findling.plans import files, upkeep
 from findling.plans.documents import IngestOptions, IngestResult, ingest_documents
-from findling.plans.inserts import REJECTED_CHUNKS, append_chunks
+from findling.plans.inserts import REJECTED_CHUNKS, append_chunks, receive_load_files
 from findling.plans.payloads import PAYLOAD_RESPONSES, REJECTED_PAYLOADS, ingest_payloads
 from findling.queries.catalog import RUNS
 from findling.reports.files import check_files
@@ -31,6 +31,7 @@ from findling.search.sql_functions import register_store
 from findling.session import build_session
 from findling.sources.extraction import PdfExtractor
 from findling.sources.inbox import FAILED, PENDING, read_inbox_folder
+from findling.sources.load_files import export_chunks
 from findling.sources.payloads import read_payload_folder
 from findling.sources.pdf_readers import read_any_pdf, read_simple_pdf
 from findling.storage.store import ChunkStore
@@ -70,9 +71,16 @@ def create(spark: SparkSession, args: Namespace) -> DataFrame:
     store = ChunkStore(spark, args.store).create()
     if args.load:
         store.load(spark.read.schema(schemas.DOCUMENT_CHUNKS).parquet(args.load))
+    if args.load_files:
+        store.load(receive_load_files(store.warehouse, args.load_files))
     return ingest_summary(store.chunks())
 
 
+def export(spark: SparkSession, args: Namespace) -> None:
+    """Write the store as the serving database's bulk-load files, and print their folder."""
+    print(export_chunks(_store(spark, args).chunks(), args.folder))
+
+
 def ingest(spark: SparkSession, args: Namespace) -> DataFrame:
     """Ingest inbox files, payloads, documents and ready-made chunks, in this order."""
     store, options = _store(spark, args), _options(spark, args)
@@ -270,7 +278,10 @@ def _parser() -> argparse.ArgumentParser:
             add_arguments(own)
         return own
 
-    add(create).add_argument("--load", metavar="TABLE", help="Parquet chunk table to load")
+    new_store = add(create)
+    new_store.add_argument("--load", metavar="TABLE", help="Parquet chunk table to load")
+    new_store.add_argument("--load-files", metavar="FOLDER", help="bulk-load files to load")
+    add(export).add_argument("folder")
     add(ingest, _input_arguments, _ingest_arguments, _model_arguments)
     add(watch, _watch_arguments, _ingest_arguments, _model_arguments)
     add(search, _search_arguments, _model_arguments)

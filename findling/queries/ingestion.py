@@ -6,12 +6,15 @@ from pyspark.sql import functions as F
 from findling import settings
 from findling.models.hashing import HashingModel
 from findling.operators.embedding import Embedder
+from findling.operators.sizing import spread
 from findling.plans import files, payloads
 from findling.plans.documents import IngestOptions, ingest_documents
-from findling.plans.inserts import append_chunks
-from findling.queries.workspace import new_store, store_copy
+from findling.plans.inserts import append_chunks, receive_load_files
+from findling.queries.workspace import new_store, new_warehouse, store_copy
 from findling.reports.store import totals_by
+from findling.session import work_folder
 from findling.sources.inbox import FAILED
+from findling.sources.load_files import export_chunks
 from findling.sources.tables import read_table
 
 _CHUNK = ("content_hash", "id", "content", "source_file")
@@ -114,6 +117,16 @@ def chunk_table_setup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def store_export_import(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the chunks as bulk-load files and read them back, with three fields as written."""
+    chunks, folder = read_table(spark, data_dir, "document_chunks"), work_folder(spark)
+    export_chunks(spread(chunks), folder)
+    shown = ("content", "tags", "ingested_at")
+    written = [f"fields[{chunks.columns.index(name)}] AS {name}_field" for name in shown]
+    read_back = receive_load_files(new_warehouse(spark), folder)
+    return read_back.selectExpr("id", *written, *chunks.columns[1:])
+
+
 def chunk_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the ready-made chunks into the store, and return those that were new."""
     inserts = read_table(spark, data_dir, "chunk_inserts")

@@ -337,3 +337,21 @@ def ingest_with_model_failures(data_dir):
         payload | {"origin": "payload", "input_key": str(payload["payload_id"])}
         for payload in of_payloads
     ]
+
+
+def store_export_import(data_dir):
+    def field(text):
+        escapes = str.maketrans({"\\": r"\\", "\t": r"\t", "\n": r"\n", "\r": r"\r"})
+        return r"\N" if text is None else text.translate(escapes)
+
+    def quoted(tag):
+        return "NULL" if tag is None else '"' + tag.replace("\\", r"\\").replace('"', r"\"") + '"'
+
+    for chunk in stored(data_dir):
+        tags, moment = chunk["tags"], chunk["ingested_at"]
+        listed = None if tags is None else "{" + ",".join(map(quoted, tags)) + "}"
+        yield chunk | {
+            "content_field": field(chunk["content"]),
+            "tags_field": field(listed),
+            "ingested_at_field": field(moment and moment.isoformat(" ", "microseconds")),
+        }

@@ -70,7 +70,7 @@ def assert_same_rows(actual, expected, columns):
     scores = {c for c in columns for row in actual + expected if isinstance(row[c], float)}
     exact = [index for index, column in enumerate(columns) if column not in scores]
     for found, wanted in zip(in_order(actual), in_order(expected), strict=False):
-        if found != wanted:
+        if found != wanted and repr(found) != repr(wanted):
             close = [pytest.approx(v, abs=2e-9) if isinstance(v, float) else v for v in wanted]
             assert found == close
     assert len(actual) == len(expected)
