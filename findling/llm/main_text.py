@@ -2,8 +2,9 @@
 
 import math
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import accumulate, groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -33,8 +34,14 @@ _PARTS = dom.INLINE | dom.HEADINGS | frozenset(
     "blockquote dd dl dt figcaption figure li ol p pre table tbody thead tr ul".split()
 )
 
-# Besides the best subtree, those count whose density sum is at least this share of its own.
-_RIVAL_SHARE = 0.5
+# A density sum counts this many times within an article or main element that holds the title.
+_TITLED_WEIGHT = 4
+
+# A plain box continues the article only with this share of the best density sum.
+_SEQUEL_SHARE = 0.5
+
+# A box with several links that are this share of its text is a menu.
+_MENU_LINK_SHARE = 0.8
 
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -63,8 +70,8 @@ def extract_main_text(pages: DataFrame, column: str = "html") -> DataFrame:
     Every node gets a density: its characters per tag, raised or lowered by how few of them are in
     links. What the page itself marks as a menu, advert, form, comment and so on counts as links
     and is never returned. The article is the subtree whose children's densities have the greatest
-    sum. The lowest density on the path from there to the body is the threshold that any further
-    part of the article must keep to, all the way down from the body.
+    sum. The lowest density on the path from there to the body is the threshold that further
+    boxes of the same kind must keep to, all the way down from the body, to be a part of it too.
 
     Character references are decoded and ASCII white space is collapsed. A page that is null, empty
     or all furniture has no blocks and an empty text; broken markup is read as far as it goes.
@@ -86,6 +93,7 @@ def main_blocks(page: str) -> list[str]:
     trees = _measured(nodes)
     _mark_furniture(nodes, trees)
     _add_densities(nodes, trees)
+    _mark_menus(nodes, trees)
     texts = [
         nodes[index]
         for root in _content_roots(nodes, trees)
@@ -125,9 +133,9 @@ def _mark_furniture(nodes: list[dom.Node], trees: list[_Subtree]) -> None:
     for index, (node, tree) in enumerate(zip(nodes, trees, strict=True)):
         if index >= furniture_until and _is_furniture(node, tree, trees[0]):
             furniture_until = tree.end
-            if node.tag == "header" and index < article_until:
+            if "header" in node.tag + node.attributes and index < article_until:
                 masthead_until = tree.end
-        if node.tag == "article":
+        if node.tag in ("article", "main"):
             article_until = max(article_until, tree.end)
         elif node.tag == "a" and "href" in node.attributes.lower():
             linked_until = tree.end
@@ -171,35 +179,74 @@ def _add_densities(nodes: list[dom.Node], trees: list[_Subtree]) -> None:
             above.density_sum += tree.density
 
 
+def _mark_menus(nodes: list[dom.Node], trees: list[_Subtree]) -> None:
+    """A list of links is furniture even if the page does not say so, and even in the article."""
+    links = list(accumulate((node.tag == "a" for node in nodes), initial=0))
+    plain = list(accumulate(map(_is_plain_paragraph, nodes, trees), initial=0))
+    menu_until = 0
+    for index, (node, tree) in enumerate(zip(nodes, trees, strict=True)):
+        if (
+            links[tree.end] - links[index] > 1
+            and plain[tree.end] == plain[index]
+            and tree.link_chars >= _MENU_LINK_SHARE * tree.chars
+            and node.tag not in dom.INLINE
+            and node.tag not in ("body", "p")
+        ):
+            menu_until = max(menu_until, tree.end)
+        tree.furniture |= index < menu_until
+
+
+def _is_plain_paragraph(node: dom.Node, tree: _Subtree) -> bool:
+    return node.tag in ("p", "h1") and tree.link_chars < tree.chars
+
+
 def _content_roots(nodes: list[dom.Node], trees: list[_Subtree]) -> list[int]:
-    """The roots of the article's subtrees, in page order and without overlap."""
-    best = max(range(len(trees)), key=lambda index: trees[index].density_sum)
+    """The roots of the article's subtrees and of its title, in page order and without overlap."""
+    best = _densest(nodes, trees)
     if not trees[best].density_sum:
         return []
-    threshold, index = math.inf, best
+    whole = _wholes(nodes)[best]
+    chosen = {whole, *_sequels(nodes, trees, whole, trees[best].density_sum)}
+    if not any(trees[root].has_title for root in chosen):
+        titles = [n for n in range(min(chosen)) if nodes[n].tag == "h1" and not trees[n].furniture]
+        chosen.update(title for title in titles[-1:] if trees[title].density)
+    roots: list[int] = []
+    for root in sorted(chosen):
+        if not roots or root >= trees[roots[-1]].end:
+            roots.append(root)
+    return roots
+
+
+def _densest(nodes: list[dom.Node], trees: list[_Subtree]) -> int:
+    sums, titled_until = [], 0
+    for index, (node, tree) in enumerate(zip(nodes, trees, strict=True)):
+        if tree.has_title and node.tag in ("article", "main"):
+            titled_until = max(titled_until, tree.end)
+        sums.append(tree.density_sum * (_TITLED_WEIGHT if index < titled_until else 1))
+    return sums.index(max(sums))
+
+
+def _sequels(
+    nodes: list[dom.Node], trees: list[_Subtree], whole: int, best_sum: float
+) -> Iterator[int]:
+    """The boxes like ``whole`` whose path from the body is nowhere less dense than its own."""
+    threshold, index = math.inf, whole
     while index >= 0:
         threshold, index = min(threshold, trees[index].density), nodes[index].parent
-
-    wholes, chosen, index = _wholes(nodes), set(), 0
+    kind = nodes[whole].tag, nodes[whole].attributes
+    is_telling = kind[0] == "section" or "class" in kind[1]
+    index = len(trees) if kind[0] == "article" else 0
     while index < len(trees):
-        tree = trees[index]
+        node, tree = nodes[index], trees[index]
         if tree.density < threshold:
             index = tree.end
             continue
-        is_above_best = index < best < tree.end
-        is_rival = tree.tags > 1 and tree.density_sum >= _RIVAL_SHARE * trees[best].density_sum
-        if index == best:
-            chosen.add(wholes[best])
-        elif is_rival and not is_above_best and nodes[wholes[best]].tag != "article":
-            chosen.add(index)
+        is_weighty = tree.tags > 1 and tree.density_sum >= _SEQUEL_SHARE * best_sum
+        is_alike = (node.tag, node.attributes) == kind and not index < whole < tree.end
+        if is_alike and (is_weighty or (is_telling and node.parent == nodes[whole].parent)):
+            yield index
         index += 1
 
-    roots: list[int] = []
-    for root in sorted(chosen):
-        if not roots or root >= trees[roots[-1]].end:
-            roots.append(root)
-    return roots
-
 
 def _wholes(nodes: list[dom.Node]) -> list[int]:
     """For each node, the article element around it, or else the nearest that could be a whole."""
