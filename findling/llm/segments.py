@@ -12,6 +12,9 @@ from findling.llm.arrays import offsets_of
 _DISTRUSTED = 0.03
 _RATES = np.geomspace(0.2, 20, 200)
 
+# Fewer distinct scores than this tell how often segments occur, but not how their scores fall off.
+_FEWEST_SCORES = 10
+
 
 @dataclass(frozen=True)
 class Segments:
@@ -64,8 +67,8 @@ class ExtremeValues:
     def fit(cls, best: np.ndarray, lengths: np.ndarray) -> Self:
         """The likeliest law for the best scores of ordinary sequences, which are 0 without any."""
         best, lengths = best[lengths > 0], lengths[lengths > 0]
-        if len(np.unique(best[best > 0])) < 10:
-            return cls()
+        if len(np.unique(best[best > 0])) < _FEWEST_SCORES:
+            return cls(scale=(np.count_nonzero(best) + 1) / (lengths.sum() + 1))
         ceiling = np.quantile(best[best > 0], 1 - _DISTRUSTED)
         seen, beyond = (best > 0) & (best <= ceiling), best > ceiling
 

@@ -26,9 +26,11 @@ SIGNIFICANCE = 0.05
 
 # The Dirichlet prior adds this many uses to each word, shared out as all words are.
 _PRIOR_USES = 2.0
-# What every word costs. It makes clean text drift down, and rare words count for little.
-_DRIFT = 0.5
+
+# A word's log-odds are lowered by this many standard errors, so that rare words count for little,
+# and then by the drift, so that clean text runs downhill.
 _DOUBT = 2.0
+_DRIFT = 1.5
 _SCORE_UNIT = 1024
 
 
