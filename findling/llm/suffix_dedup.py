@@ -52,11 +52,11 @@ def remove_repeats(
     texts = one_per_id(id_and_text(documents)).selectExpr("doc_id", "binary(text) AS text")
     placed = texts.where("doc_id IS NOT NULL")
     with Scratch() as scratch:
-        shared = scratch.measure(_shared_segments(placed, length))
+        shared = scratch.keep(_shared_segments(placed, length))
         segments = scratch.keep(_with_bytes(placed, shared, length))
         levels = _distinct_segments(segments, length, hot_anchor_windows, scratch)
         firsts = _first_windows(levels, length)
-        edges = measure(_repeat_edges(shared.frame, firsts), stored)
+        edges = measure(_repeat_edges(shared, firsts), stored)
     return lookup_join(texts, edges, "doc_id", "left", salt_by="text").mapInArrow(
         lambda batches: (_cut(batch, length) for batch in arrays.text_slices(batches)),
         "doc_id long, n_bytes long, removed array<struct<start long, end long>>, kept binary",
@@ -138,12 +138,13 @@ def _shared_segments(texts: DataFrame, length: int) -> DataFrame:
     )
 
 
-def _with_bytes(texts: DataFrame, shared: Sized, length: int) -> DataFrame:
+def _with_bytes(texts: DataFrame, shared: DataFrame, length: int) -> DataFrame:
+    """The list of segments is a good part of the corpus's size, so it is never broadcast."""
     segment = (
         "struct(one.start AS start, one.fingerprint AS anchor,"
         f" substring(text, int(one.start) + 1, int(one.windows) + {length - 1}) AS text)"
     )
-    return texts.join(shared.for_join(), "doc_id").selectExpr(
+    return texts.join(shared.hint("merge"), "doc_id").selectExpr(
         "doc_id", f"inline(transform(segments, one -> {segment}))"
     )
 
