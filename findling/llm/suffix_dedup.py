@@ -35,9 +35,9 @@ def remove_repeats(
     """Remove each byte covered by a window of ``length`` bytes that also starts earlier.
 
     Earlier means in a document with a smaller id, or further up in the same one. Windows are judged
-    on the input, may overlap and never cross documents. Returns ``doc_id``, ``n_bytes``, the maximal
-    ``removed`` runs as ``(start, end)`` and the ``kept`` bytes, which are binary since a run may
-    end inside a character.
+    on the input, may overlap and never cross documents. Returns ``doc_id``, ``n_bytes``, the
+    maximal ``removed`` runs as ``(start, end)`` and the ``kept`` bytes, which are binary since a
+    run may end inside a character.
 
     A window's anchor is the least hash of its shorter substrings, so equal windows have equal
     anchors. Consecutive windows with one anchor form a segment. Segments whose anchor occurs again
@@ -64,7 +64,7 @@ def remove_repeats(
 
 
 def anchored_segments(texts: pa.Array, length: int, anchor: int) -> tuple[np.ndarray, ...]:
-    """Cut the windows of all texts into segments: their anchor, text, start and number of windows."""
+    """The segments of all texts: the anchor, text, start and number of windows of each."""
     data, offsets = arrays.bytes_of(texts)
     windows = np.maximum(np.diff(offsets) - length + 1, 0)
     turns, values = _anchor_changes(data, length, anchor)
