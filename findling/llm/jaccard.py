@@ -68,7 +68,7 @@ def jaccard_classes(
         rows = scratch.keep(_promising_rows(shared, members.frame, percent))
         prefixes = _with_cliques(_prefixes(rows, scratch), rows, percent, block_rows, scratch)
         placed = scratch.keep(_in_blocks(prefixes, block_rows, scratch))
-        multiplied = _multiplied(rows, placed, percent, scratch)
+        multiplied = _multiplied(rows, placed, percent)
         links = scratch.keep(multiplied.union(_clique_links(placed, scratch)))
         classes = scratch.measure(_classes(links, scratch))
         joined = lookup_join(members.frame, classes, "set_id", "left", salt_by="doc_id")
@@ -221,48 +221,68 @@ def _clique_links(placed: DataFrame, scratch: Scratch) -> DataFrame:
 
 
 def _in_blocks(prefixes: DataFrame, block_rows: int, scratch: Scratch) -> DataFrame:
-    """Split each clique, and each leader's other rows, into as many blocks as they require."""
+    """Split each clique, and each leader's other rows, into blocks whose ``fill`` is about 1."""
+
+    def fill(over: str = "") -> str:
+        return f"greatest(count(*) {over} / {block_rows}, sum(entries) {over} / {_BLOCK_ENTRIES})"
+
     grouped = prefixes.withColumn("family", F.coalesce("clique", "leader"))
-    fill = f"greatest(count(*) / {block_rows}, sum(entries) / {_BLOCK_ENTRIES})"
-    parts = grouped.groupBy("family").agg(F.expr(f"ceil({fill}) AS parts"))
+    parts = grouped.groupBy("family").agg(F.expr(f"ceil({fill()}) AS parts"))
     large = scratch.measure(parts.where("parts > 1"))
-    block = F.expr("xxhash64(family, pmod(xxhash64(doc_id), coalesce(parts, 1))) AS block")
-    split = lookup_join(grouped, large, "family", "left", salt_by="doc_id")
-    return split.select("doc_id", "size", "copies", "prefix", "clique", block)
+    return (
+        lookup_join(grouped, large, "family", "left", salt_by="doc_id")
+        .withColumn("block", F.expr("xxhash64(family, pmod(xxhash64(doc_id), coalesce(parts, 1)))"))
+        .withColumn("fill", F.expr(fill("OVER (PARTITION BY block)")))
+        .select("doc_id", "size", "copies", "prefix", "clique", "block", "fill")
+    )
 
 
-def _tiles(placed: DataFrame, percent: int) -> DataFrame:
-    """The pairs of blocks whose product may hold a link that is not known already."""
+def _block_pairs(placed: DataFrame, percent: int) -> DataFrame:
+    """The pairs of blocks that may hold an unknown link, the fuller one as the ``host``."""
     reach = (
-        placed.selectExpr("explode(prefix) AS column", "block", "clique", "size")
-        .groupBy("column", "block", "clique")
+        placed.selectExpr("explode(prefix) AS column", "(fill, block) AS side", "clique", "size")
+        .groupBy("column", "side", "clique")
         .agg(F.count("*").alias("rows"), F.min("size").alias("least"), F.max("size").alias("most"))
         .withColumn("last_clique", F.expr("max(clique) OVER (PARTITION BY column)"))
     )
     # The last clique of a column is found by all other blocks, and need not look for its own.
     seeking = reach.where("clique IS NULL OR clique < last_clique")
     meet = F.expr(
-        "a.column = b.column AND (a.block != b.block OR a.rows > 1)"
+        "a.column = b.column AND (a.side != b.side OR a.rows > 1)"
         " AND (a.clique = b.clique) IS NOT TRUE"
         f" AND 100 * a.most >= {percent} * b.least AND 100 * b.most >= {percent} * a.least"
     )
-    pairs = seeking.alias("a").join(reach.alias("b").hint("merge"), meet)
-    return pairs.selectExpr(
-        "least(a.block, b.block) AS left_block", "greatest(a.block, b.block) AS right_block"
-    ).distinct()
+    return (
+        seeking.alias("a")
+        .join(reach.alias("b").hint("merge"), meet)
+        .selectExpr("greatest(a.side, b.side).block AS host", "least(a.side, b.side) AS guest")
+        .distinct()
+    )
 
 
-def _multiplied(rows: DataFrame, placed: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
+def _tiles(pairs: DataFrame) -> DataFrame:
+    """Each ``block`` of each tile. Small guests share a tile, so that their host is sent once."""
+    earlier = "sum(guest.fill) OVER (PARTITION BY host ORDER BY guest) - guest.fill"
+    return (
+        pairs.withColumn("turn", F.expr(f"floor({earlier})"))
+        .selectExpr("host", "turn", "stack(2, host, false, guest.block, true) AS (block, is_guest)")
+        .groupBy("host", "turn", "block")
+        .agg(F.max("is_guest").alias("is_guest"))
+    )
+
+
+def _multiplied(rows: DataFrame, placed: DataFrame, percent: int) -> DataFrame:
     """For each row with links in a tile: how many documents, and the lowest id in its reach."""
 
     def multiply(tile: pa.Table) -> pa.Table:
-        left_block, right_block = (tile[side][0].as_py() for side in ("left_block", "right_block"))
-        block = tile["block"].to_numpy()
-        left, right = tile.filter(block == left_block), tile.filter(block == right_block)
+        is_host = tile["block"].to_numpy() == tile["host"].to_numpy()
+        is_guest = tile["is_guest"].to_numpy()
+        left, right = tile.filter(is_host), tile.filter(is_guest)
         left_ids, right_ids = left["doc_id"].to_numpy(), right["doc_id"].to_numpy()
         links = linked_pairs(_block(left), _block(right), percent)
         links &= left_ids[:, None] != right_ids
-        counted_back = links.T @ left["copies"].to_numpy() * (left_block != right_block)
+        # A host that is its own guest has counted those links from both ends already.
+        counted_back = links.T @ left["copies"].to_numpy() * ~is_host[is_guest]
         found = {
             "set_id": [left_ids, right_ids],
             "lowest": lowest_linked(links, left_ids, right_ids),
@@ -271,13 +291,10 @@ def _multiplied(rows: DataFrame, placed: DataFrame, percent: int, scratch: Scrat
         linked = np.concatenate([links.any(axis=1), links.any(axis=0)])
         return pa.table({name: np.concatenate(sides)[linked] for name, sides in found.items()})
 
-    sides = _tiles(placed, percent).withColumn(
-        "block", F.expr("explode(array_distinct(array(left_block, right_block)))")
-    )
     blocks = rows.drop("prefix").join(placed.select("doc_id", "block").hint("merge"), "doc_id")
     return (
-        blocks.join(scratch.measure(sides).for_join(), "block")
-        .groupBy("left_block", "right_block")
+        blocks.join(_tiles(_block_pairs(placed, percent)).hint("merge"), "block")
+        .groupBy("host", "turn")
         .applyInArrow(multiply, "set_id long, lowest long, links long")
     )
 
