@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from findling import settings
 from findling.operators.sizing import Sized, broadcast_if_small, measure, source_bytes
 
+# With more than one key for so many bytes of a table, hardly a page could be skipped.
+_BYTES_PER_KEY = 8 * 1024
+
 # Up to this many keys are named to Parquet one by one, for its Bloom filters and dictionaries.
 _LISTED_KEYS = 4096
 
@@ -71,14 +74,15 @@ def pushed_down(stored: DataFrame, wanted: Sized) -> DataFrame:
     The keys are numbers or texts. Rows with other keys may remain, so a join must follow.
     """
     name = wanted.frame.columns[0]
-    side = wanted.select(name)
-    if not side.fits_broadcast:
+    side, size = wanted.select(name), source_bytes(stored)
+    few = int(stored.sparkSession.conf.get(_KEYS_COMPARED_SINGLY))
+    if not side.fits_broadcast or side.rows > max(few, size // _BYTES_PER_KEY):
         return stored
     keys = pc.unique(side.frame.toArrow()[name]).drop_null().sort().to_pylist()
     if len(keys) <= _LISTED_KEYS:
         stored = stored.where(f"{name} IN ({', '.join(map(_literal, keys))})" if keys else "false")
-    if len(keys) > int(stored.sparkSession.conf.get(_KEYS_COMPARED_SINGLY)):
-        count = min(len(keys), _MOST_RANGES, 1 + source_bytes(stored) // _BYTES_PER_RANGE)
+    if len(keys) > few:
+        count = min(len(keys), _MOST_RANGES, 1 + size // _BYTES_PER_RANGE)
         tests = [
             f"{name} >= {_literal(low)} AND {name} <= {_literal(high)}"
             for low, high in _ranges(keys, count)
