@@ -7,9 +7,14 @@ from findling.functions.analysis import query_terms
 from findling.operators.analysis import partial_word_counts
 from findling.operators.joins import lookup_join, unknown_rows
 from findling.operators.shaping import computed_once, top_per
-from findling.operators.sizing import materialize, measure
+from findling.operators.sizing import Sized, materialize, materialize_as_table, measure
 from findling.search.fulltext import analysed, text_matches, with_term_counts, with_terms
 
+# Whether a search has any match is first tried on about this many chunks. Each further trial
+# covers so many times as much.
+_FIRST_TRIAL_CHUNKS = 1024
+_TRIAL_GROWTH = 64
+
 
 def search_facets(chunks: DataFrame, requests: DataFrame) -> DataFrame:
     """How many matching chunks and files each category, file type and tag would leave."""
@@ -105,10 +110,9 @@ def unanswered_searches(chunks: DataFrame, calls: DataFrame) -> DataFrame:
     )
     # The counts settle every search but those with several terms that all occur somewhere.
     undecided = counted.derive(counted.frame.where("unknown_terms = 0 AND size(terms) > 1"))
-    answered = text_matches(texts, undecided).select("request_id").distinct()
     return (
-        counted.frame.where("unknown_terms > 0 OR size(terms) > 1")
-        .join(answered, "request_id", "anti")
+        counted.frame.where("unknown_terms > 0")
+        .unionByName(without_match(undecided, texts, _FIRST_TRIAL_CHUNKS / (chunks.count() + 1)))
         .join(searches.frame.drop("terms"), "request_id")
         .select(
             F.array_join("terms", " ").alias("terms"),
@@ -120,6 +124,24 @@ def unanswered_searches(chunks: DataFrame, calls: DataFrame) -> DataFrame:
     )
 
 
+def without_match(searches: Sized, texts: DataFrame, first_share: float) -> DataFrame:
+    """The searches whose ``terms`` no chunk holds together.
+
+    The chunks are searched in growing random shares, and a search drops out with the first share
+    that matches it. One with a billion matches thus costs about as much as one with a few dozen,
+    and only those without any meet every chunk.
+    """
+    lot = F.pmod(F.xxhash64("id"), F.lit(2**52)) / 2**52
+    low, high = 0.0, first_share
+    while low < 1 and searches.rows:
+        share = texts.where((lot >= low) & (lot < high))
+        answered = text_matches(share, searches).select("request_id").distinct()
+        unmatched = searches.frame.join(answered, "request_id", "anti")
+        searches = measure(unmatched, materialize_as_table)
+        low, high = high, high * _TRIAL_GROWTH
+    return searches.frame
+
+
 def _padded_trigrams(column: str) -> Column:
     padded = f"concat('  ', {column}, ' ')"
     return F.expr(f"array_distinct(regexp_extract_all({padded}, '(?=(...)).', 1))")
