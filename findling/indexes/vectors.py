@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from findling import settings
+from findling import schemas, settings
 from findling.functions.vectors import VECTORS_PER_STEP, to_packed, unit_rows, unpacked, usable_rows
 from findling.indexes.base import Index
 from findling.indexes.clustering import (
@@ -22,7 +22,7 @@ from findling.indexes.clustering import (
 )
 from findling.indexes.probing import TRIAL_SEARCHES, calibrated_probes, nearest_lists
 from findling.operators.blocks import in_slices, score_lists
-from findling.operators.shaping import conform, is_one_of
+from findling.operators.shaping import column_types, conform, is_one_of
 from findling.operators.sizing import Sized, measure, spread
 from findling.search.requests import SearchBatch
 from findling.search.semantic import hit_schema, nearest_kernel
@@ -41,10 +41,15 @@ _FILTER_FACTOR = 4
 _MEMBERS_PER_HIT = 8
 
 _DETAILS = "id bigint, content_hash string, category string, source_type string, tags array<string>"
-_MEMBER = f"{_DETAILS}, embedding binary, list_id int, centre_similarity double"
+_PLACEMENT = "embedding binary, list_id int, centre_similarity double"
 _CENTRES = Table("vector_centres", "list_id int, centre binary", key=("list_id",))
 
 
+def _lists_table(details: str) -> Table:
+    schema = f"{details}, {_PLACEMENT}, vector_hash bigint, shelf int"
+    return Table("vector_lists", schema, key=("id",), partition_by="shelf", sort_by=("list_id",))
+
+
 class VectorIndex(Index):
     """The usable embeddings in about √n lists (Jégou et al., 2011), stored without loss.
 
@@ -53,13 +58,8 @@ class VectorIndex(Index):
     index should be built again once the store has grown severalfold.
     """
 
-    table = Table(
-        "vector_lists",
-        f"{_MEMBER}, vector_hash bigint, shelf int",
-        key=("id",),
-        partition_by="shelf",
-        sort_by=("list_id",),
-    )
+    details = _DETAILS
+    table = _lists_table(details)
 
     def build(self, chunks: DataFrame, lists: int | None = None, effort: Effort = Effort()) -> None:
         """Index the chunks anew, in ``lists`` lists or else the square root of their number.
@@ -132,7 +132,7 @@ class VectorIndex(Index):
         columns = list(dict.fromkeys([tie_break, "id"]))
 
         def searched(list_ids: list[int] | None) -> DataFrame:
-            scored = ("embedding", "list_id", *batch.filtered_columns)
+            scored = ("embedding", "list_id", *self._filtered_columns(batch))
             return batch.within_reach(self.members(list_ids)).select(*columns, *scored)
 
         kernel = nearest_kernel(settings.dimension(self.spark), columns)
@@ -147,6 +147,9 @@ class VectorIndex(Index):
         factor = f"if({is_filtered}, {_FILTER_FACTOR}, 1)"
         return f"greatest({usual}, ceil({limit} * {lists_per_hit}D)) * {factor}"
 
+    def _filtered_columns(self, batch: SearchBatch) -> tuple[str, ...]:
+        return batch.filtered_columns
+
     def _default_probes(self, batch: SearchBatch) -> tuple[str, int]:
         """SQL for the number of lists that a request probes, and its largest value."""
         usual, lists_per_hit = self._default_effort()
@@ -181,8 +184,8 @@ class VectorIndex(Index):
                     .append_column("direction", pa.array(direction_hashes(vectors)))
                 )
 
-        return conform(chunks, f"{_DETAILS}, embedding array<float>").mapInArrow(
-            pack, f"{_DETAILS}, embedding binary, direction bigint"
+        return conform(chunks, f"{self.details}, embedding array<float>").mapInArrow(
+            pack, f"{self.details}, embedding binary, direction bigint"
         )
 
     def _write_lists(self, vectors: DataFrame, found: Clustering) -> None:
@@ -205,7 +208,7 @@ class VectorIndex(Index):
 
         laid_out = (
             vectors.drop("direction")
-            .mapInArrow(place, f"{_MEMBER}, parts int")
+            .mapInArrow(place, f"{self.details}, {_PLACEMENT}, parts int")
             .selectExpr("*", f"list_id % {self._layout()['shelves']} AS shelf")
             .selectExpr("*", "pmod(xxhash64(id), parts) AS part")
             .withColumn("vector_hash", F.xxhash64("embedding"))
@@ -213,3 +216,16 @@ class VectorIndex(Index):
             .sortWithinPartitions("shelf", "list_id")
         )
         self.warehouse.append(self.table, laid_out)
+
+
+class HistoryVectorIndex(VectorIndex):
+    """The index of a ``chunk_history``. A request meets the chunks present at its time ``as_of``.
+
+    It takes the place of the plain vector index, and so needs a warehouse of its own.
+    """
+
+    details = f"{_DETAILS}, {schemas.LIFETIME}"
+    table = _lists_table(details)
+
+    def _filtered_columns(self, batch: SearchBatch) -> tuple[str, ...]:
+        return (*batch.filtered_columns, *column_types(schemas.LIFETIME))

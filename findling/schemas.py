@@ -19,6 +19,9 @@ STORED_CHUNKS = (
     f"{DOCUMENT_CHUNKS}, content_tsv {ANALYSED_TEXT}, has_embedding boolean, insert_id bigint"
 )
 
+# When a chunk entered the store and when it left. Null stands for before and after all logged time.
+LIFETIME = "stored_at timestamp_ntz, gone_at timestamp_ntz"
+
 CHUNK_INSERTS = (
     "insert_id bigint, sent_at timestamp_ntz, content string, embedding array<float>, "
     f"{_CHUNK_METADATA}, source_modified_at timestamp_ntz"

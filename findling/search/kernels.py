@@ -136,6 +136,11 @@ def _apply_filters(scores: np.ndarray, requests: pa.Table, chunks: pa.RecordBatc
             wanted = pc.index_in(requests[option], values).fill_null(-1).to_numpy()[:, None]
             found = pc.index_in(chunks[column], values).fill_null(-1).to_numpy()
             scores[(wanted >= 0) & (wanted != found)] = -np.inf
+    if "gone_at" in chunks.column_names:
+        moments = requests["as_of"].to_numpy()[:, None]
+        # An open end becomes NaT, with which every comparison is false.
+        stored_at, gone_at = (np.asarray(chunks[end]) for end in ("stored_at", "gone_at"))
+        scores[(moments < stored_at) | (moments >= gone_at)] = -np.inf
     if "tags" in chunks.column_names and requests["filter_tags"].null_count < len(requests):
         for row, request in enumerate(requests.select(["filter_tags", "match_all"]).to_pylist()):
             if request["filter_tags"] is not None:

@@ -26,8 +26,11 @@ _DEFAULTS = {
     "vector_weight": settings.DEFAULT_VECTOR_WEIGHT,
 }
 
-# A vector search may be narrowed further, to chunks with any or all of some tags.
-_REQUEST_COLUMNS = f"{schemas.SEARCH_REQUESTS}, filter_tags array<string>, match_all boolean"
+# A vector search may be narrowed further, to chunks with any or all of some tags. A search of the
+# store's history names its time.
+_REQUEST_COLUMNS = (
+    f"{schemas.SEARCH_REQUESTS}, filter_tags array<string>, match_all boolean, as_of timestamp_ntz"
+)
 _SHAREABLE = ("category", "source_type")
 _FILTERABLE = (*_SHAREABLE, "tags")
 

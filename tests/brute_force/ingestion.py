@@ -304,11 +304,13 @@ def rechunk_stored_files(data_dir):
     return ingest(ordered(documents, "file_hash"), [], 1200, 200)
 
 
-def replay_store_changes(data_dir):
+def replay_store_changes(data_dir, until=None):
     store = {chunk["content_hash"]: chunk | {"insert_id": None} for chunk in stored(data_dir)}
     changes = [(call["called_at"], call) for call in calls(data_dir, "delete")]
     changes += [(insert["sent_at"], insert) for insert in valid_inserts(data_dir)]
-    for _, change in sorted(changes, key=lambda timed: timed[0]):
+    for moment, change in sorted(changes, key=lambda timed: timed[0]):
+        if until and moment > until:
+            break
         if "insert_id" in change:
             store.setdefault(change["content_hash"], change)
         elif change["file_hash"] is not None:

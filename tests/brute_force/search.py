@@ -79,13 +79,15 @@ class Corpus:
         found = {}
         for hit in self.semantic(wide):
             side = {"vector_place": hit["hit_rank"], "vector_similarity": hit["similarity"]}
-            found[hit["id"]] = hit | absent | side
+            found[hit[self.tie_break]] = hit | absent | side
         for hit in self.fulltext(wide):
-            found[hit["id"]] = found.get(hit["id"], absent) | hit | {"text_place": hit["hit_rank"]}
+            key = hit[self.tie_break]
+            found[key] = found.get(key, absent) | hit | {"text_place": hit["hit_rank"]}
         return list(found.values())
 
     def hybrid(self, request):
-        return ranked(request, fused(self.candidates(request), request), "combined_score")
+        scored = fused(self.candidates(request), request)
+        return ranked(request, scored, "combined_score", self.tie_break)
 
 
 def fused(candidates, request):
@@ -174,6 +176,16 @@ def search_after_delete(data_dir):
     return answers(Corpus(ingestion.stream_file_deletes(data_dir)).hybrid, requests(data_dir))
 
 
+def answers_at_their_time(data_dir):
+    """Each logged search with the chunks that were stored at its time, and its exact hits."""
+    scores = {"semantic": "similarity", "fulltext": "text_rank", "hybrid": "combined_score"}
+    for moment, asked in grouped(logged(data_dir, *scores), "called_at").items():
+        then = Corpus(list(ingestion.replay_store_changes(data_dir, moment)), "content_hash")
+        for call in asked:
+            hits = getattr(then, call["search_kind"])(call)
+            yield call, then.chunks, [h | {"score": h[scores[call["search_kind"]]]} for h in hits]
+
+
 def search_with_context(data_dir):
     owned = [chunk for chunk in ordered(stored(data_dir), "id") if chunk["file_hash"] is not None]
     places = grouped(owned, "file_hash", "chunk_index")

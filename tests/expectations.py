@@ -56,6 +56,23 @@ def _ids_are_new(rows, data_dir):
     assert len(values(rows, "id") - values(stored(data_dir), "id")) == len(rows)
 
 
+@_property_of("point_in_time_search")
+def _only_chunks_of_the_moment_are_found(rows, data_dir):
+    by_call, exact, found = grouped(rows, "search_id"), Counter(), Counter()
+    described = ("content_hash", "file_hash", "source_file")
+    for call, present, expected in slow_search.answers_at_their_time(data_dir):
+        hits, kind = by_call.pop(call["search_id"], []), call["search_kind"]
+        assert grouped(hits, *described).keys() <= grouped(present, *described).keys()
+        assert sorted(hit["hit_rank"] for hit in hits) == list(range(1, len(hits) + 1))
+        assert len(values(hits, "content_hash")) == len(hits) <= len(expected)
+        if kind == "fulltext":
+            assert_same_rows(hits, expected, [*described, "search_kind", "hit_rank", "score"])
+        exact[kind] += len(expected)
+        found[kind] += len(values(hits, "content_hash") & values(expected, "content_hash"))
+    assert not by_call
+    assert all(found[kind] >= 0.85 * exact[kind] for kind in exact), (found, exact)
+
+
 @_property_of("pdf_extract")
 def _each_pdf_has_text_or_an_error(rows, data_dir):
     assert_same_rows(rows, slow_ingestion.pdf_extract(data_dir), ["file_path"])
