@@ -1,5 +1,6 @@
 """A block of benchmark items, and the exact checks of a stretch of text against one of them."""
 
+from collections.abc import Iterator
 from functools import cached_property
 
 import numpy as np
@@ -7,34 +8,35 @@ import pandas as pd
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 
-from findling.llm.arrays import offsets_of, owners, ranges
+from findling.llm.arrays import GOLDEN, mixed, offsets_of, owners, portions, ranges, runs
 from findling.llm.words import bare_words
 
 # The most words in a passage, which is also the width of the bit masks below.
 PASSAGE_WORDS = 32
 
+# Passages start a third of their length apart, so any two thirds of that length lie within one.
+_OVERLAPPING = 3
+
 # An item that comes without an answer is taken to end with it.
 _CLOSING_WORDS = 3
 
 
 class Items:
-    """The items' words as numbers in their own vocabulary, cut into passages of even length."""
+    """The items' words as numbers in their own vocabulary, cut into overlapping passages."""
 
     def __init__(self, table: pa.Table):
         self.ids = table["item_id"].combine_chunks()
         texts, answers = bare_words(table["text"]), bare_words(table["answer"])
         hashes = np.concatenate([texts.hashes(), answers.hashes()])
         self.vocabulary, terms = np.unique(hashes, return_inverse=True)
-        self.terms, answer_terms = np.split(terms, [len(texts.starts)])
+        text_terms, answer_terms = np.split(terms, [len(texts.starts)])
 
-        parts = -(-texts.counts // PASSAGE_WORDS)
-        self.item_of = owners(parts)
-        even, extra = np.divmod(texts.counts[self.item_of], parts[self.item_of])
-        self.lengths = even + (ranges(0, parts) < extra)
+        self.item_of, starts, self.lengths = _passages(texts.counts)
+        self.terms = text_terms[ranges(starts, self.lengths)]
         self.answers = [
             given if len(given) else text[-_CLOSING_WORDS:]
             for text, given in zip(
-                np.split(self.terms, offsets_of(texts.counts)[1:-1]),
+                np.split(text_terms, offsets_of(texts.counts)[1:-1]),
                 np.split(answer_terms, offsets_of(answers.counts)[1:-1]),
                 strict=True,
             )
@@ -87,3 +89,47 @@ class Items:
         if len(terms) < len(answer):
             return False
         return bool((sliding_window_view(terms, len(answer)) == answer).all(axis=1).any())
+
+
+class Quotations:
+    """The runs of ``width`` words in some of the items' passages, to be looked up by their hash."""
+
+    def __init__(self, items: Items, passages: np.ndarray, width: int):
+        counts = items.lengths[passages] - width + 1
+        places = ranges(offsets_of(items.lengths)[passages], counts)
+        hashes = _run_hashes(items.terms, width)[places]
+        order = np.argsort(hashes)
+        self._width, self._passages = width, passages.repeat(counts)[order]
+        self._firsts, self._counts = runs(hashes[order])
+        self._index = pd.Index(hashes[order][self._firsts])
+
+    def within(self, terms: np.ndarray, at_a_time: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Every pair of a place in ``terms`` where a run begins and a passage that has the run."""
+        found = self._index.get_indexer(_run_hashes(terms, self._width))
+        places = np.flatnonzero(found >= 0)
+        firsts, counts = self._firsts[found[places]], self._counts[found[places]]
+        for part in portions(counts, at_a_time):
+            passages = self._passages[ranges(firsts[part], counts[part])]
+            yield places[part].repeat(counts[part]), passages
+
+
+def _passages(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The item, first word and length of each passage: even parts, and those across their cuts."""
+    parts = -(-counts // PASSAGE_WORDS)
+    item_of, part = owners(parts), ranges(0, parts)
+    even, extra = np.divmod(counts[item_of], parts[item_of])
+    lengths = even + (part < extra)
+    shifts = np.where(part + 1 < parts[item_of], _OVERLAPPING, 1)
+    origin = owners(shifts)
+    starts = offsets_of(lengths)[origin] + ranges(0, shifts) * lengths[origin] // _OVERLAPPING
+    return item_of[origin], starts, lengths[origin]
+
+
+def _run_hashes(terms: np.ndarray, width: int) -> np.ndarray:
+    """A hash of the ``width`` terms from each place that has so many left."""
+    scrambled = mixed(terms.astype(np.uint64))
+    hashes = np.zeros(max(len(terms) - width + 1, 0), np.uint64)
+    for first in range(width):
+        hashes *= GOLDEN
+        hashes += scrambled[first : first + len(hashes)]
+    return hashes

@@ -3,6 +3,7 @@
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from findling.llm import arrays
-from findling.llm.benchmark_items import PASSAGE_WORDS, Items
+from findling.llm.benchmark_items import PASSAGE_WORDS, Items, Quotations
 from findling.llm.frames import sum_over, valid_text, with_findings
 from findling.llm.latent import right_singular_vectors, summed_by_pick, summed_rows, unit_rows
 
@@ -59,10 +60,11 @@ def find_leaks(
     """Add ``leaks``: the items of ``benchmark`` that each whole ``text`` holds.
 
     The benchmark has ``item_id``, ``text`` and optionally ``answer``. Texts and items are cut into
-    passages and weighted by TF-IDF, over the words that the benchmark uses. One pass over all
-    documents counts the passages per word and one sketches the matrix for a randomised SVD. A third
-    projects every passage, takes those close to an item by cosine, and checks them by longest
-    common subsequence and for the answer. No text is shuffled.
+    overlapping passages and weighted by TF-IDF, over the words that the benchmark uses. One pass
+    over all documents counts the passages per word and one sketches the matrix for a randomised
+    SVD. A third projects every passage, takes those that are close to an item by cosine or quote
+    ``min_words`` of it in a row, and checks them by longest common subsequence and for the answer.
+    No text is shuffled.
 
     A leak has the ``item_id``, the best ``overlap`` of one of its passages and whether it is
     ``answered``; leaks are ordered by id. Case, punctuation and line breaks do not matter. Null and
@@ -115,10 +117,18 @@ class LatentIndex:
         least = self.search.min_cosine * np.sqrt(self.items.lengths / PASSAGE_WORDS)
         return (vectors / least[:, None]).T.astype(np.float32)
 
+    @cached_property
+    def _quotations(self) -> list[Quotations]:
+        widths = np.minimum(self.items.lengths, max(self.search.min_words, 1))
+        return [
+            Quotations(self.items, np.flatnonzero(widths == width), width)
+            for width in np.unique(widths)
+        ]
+
     def examine(self, texts: pa.Array) -> pa.Array:
         strips = _Strips.of(texts, self.items, _STRIP_WORDS)
         best: list[dict[int, tuple[float, bool]]] = [{} for _ in texts]
-        for candidates, passages in self._candidates(strips):
+        for candidates, passages in chain(self._candidates(strips), self._quoting(strips)):
             for text, item, *leak in self._leaks(strips, candidates, passages):
                 best[text][item] = max(tuple(leak), best[text].get(item, ()))
         ids = self.items.ids.to_pylist()
@@ -137,6 +147,14 @@ class LatentIndex:
                 candidates, passages = np.divmod(close[start : start + _CHECKED_AT_A_TIME], width)
                 yield first + candidates, passages
 
+    def _quoting(self, strips: _Strips) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The pairs that share a run of words. The text around it can hide it from the cosine."""
+        width = len(self.items.lengths)
+        for quotations in self._quotations:
+            for places, passages in quotations.within(strips.all_terms, _CHECKED_AT_A_TIME):
+                candidates = np.searchsorted(strips.starts, places, "right") - 1
+                yield np.divmod(np.unique(candidates * width + passages), width)
+
     def _leaks(
         self, strips: _Strips, candidates: np.ndarray, passages: np.ndarray
     ) -> Iterator[tuple[int, int, float, bool]]:

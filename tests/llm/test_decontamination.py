@@ -70,6 +70,16 @@ def test_copies_and_paraphrases_are_found_and_the_rest_is_left_alone(spark, sear
     assert sum(found[n] == [n] for n in reworded) >= 0.97 * len(reworded)
 
 
+@pytest.mark.parametrize(("words", "shortest"), [(59, 20), (128, 21)])
+def test_a_long_quotation_is_found_wherever_in_the_item_it_starts(spark, words, shortest):
+    item = prose(77_000, words, 20_000).split()
+    spans = [(at, at + size) for size in range(shortest, 38) for at in range(words - size + 1)]
+    texts = {n: around(n, " ".join(item[first:end])) for n, (first, end) in enumerate(spans)}
+    items = benchmark(spark, ITEMS | {400: " ".join(item)})
+    found = leaked(find_leaks(documents(spark, texts), items).collect())
+    assert [span for n, span in enumerate(spans) if found[n] != [400]] == []
+
+
 def test_a_loose_paraphrase_counts_only_with_its_answer(spark):
     question = " ".join(f"q{number}" for number in range(24))
     items = frame(spark, BENCHMARK, [{"item_id": 1, "text": question, "answer": "Forty two"}])
