@@ -23,6 +23,9 @@ _MARGIN = 24
 _ANSWER_MARGIN = 256
 _SLIDE_WORDS = 4
 
+# A latent space that holds more passages than this per dimension no longer tells them apart.
+_PASSAGES_PER_DIMENSION = 8
+
 _EXTRA_PROBES = 8
 _COSINES_AT_A_TIME = 2_000_000
 _CHECKED_AT_A_TIME = 2048
@@ -42,6 +45,7 @@ class LeakSearch:
 
     ``min_cosine`` holds for a benchmark passage of full length, and is lowered for shorter ones.
     ``block_bytes`` of benchmark text are searched at a time, which bounds what is broadcast.
+    A block gets as many latent spaces of ``rank`` dimensions as its passages need.
     """
 
     rank: int = 128
@@ -60,11 +64,11 @@ def find_leaks(
     """Add ``leaks``: the items of ``benchmark`` that each whole ``text`` holds.
 
     The benchmark has ``item_id``, ``text`` and optionally ``answer``. Texts and items are cut into
-    overlapping passages and weighted by TF-IDF, over the words that the benchmark uses. One pass
-    over all documents counts the passages per word and one sketches the matrix for a randomised
-    SVD. A third projects every passage, takes those that are close to an item by cosine or quote
-    ``min_words`` of it in a row, and checks them by longest common subsequence and for the answer.
-    No text is shuffled.
+    overlapping passages and weighted by TF-IDF, over the words that the benchmark uses. For each
+    latent space, one pass over all documents counts the passages per word and one sketches the
+    matrix for a randomised SVD. A last pass projects every passage, takes those that are close to
+    an item by cosine or quote ``min_words`` of it in a row, and checks them by longest common
+    subsequence and for the answer. No text is shuffled.
 
     A leak has the ``item_id``, the best ``overlap`` of one of its passages and whether it is
     ``answered``; leaks are ordered by id. Case, punctuation and line breaks do not matter. Null and
@@ -73,8 +77,9 @@ def find_leaks(
     """
     texts = documents.select(valid_text().alias("text"))
     found = documents.select(F.struct("*").alias("row"), F.array().cast(_LEAKS).alias("leaks"))
-    for items in _item_blocks(benchmark, search.block_bytes):
-        found = _with_leaks_of(found, fit_index(texts, items, search))
+    for block in _item_blocks(benchmark, search.block_bytes):
+        if indexes := [fit_index(texts, items, search) for items in _groups(block, search.rank)]:
+            found = _with_leaks_of(found, indexes)
     row = F.col("row").withField("leaks", F.sort_array("leaks"))
     return found.select(row.alias("row")).select("row.*")
 
@@ -103,7 +108,7 @@ class _Strips:
 
 @dataclass(frozen=True)
 class LatentIndex:
-    """A block of items, the IDF of their words, and each word's place in the latent space."""
+    """A group of items, the IDF of their words, and each word's place in the latent space."""
 
     items: Items
     idf: np.ndarray
@@ -125,15 +130,14 @@ class LatentIndex:
             for width in np.unique(widths)
         ]
 
-    def examine(self, texts: pa.Array) -> pa.Array:
+    def examine(self, texts: pa.Array) -> list[list[tuple[int | None, float, bool]]]:
         strips = _Strips.of(texts, self.items, _STRIP_WORDS)
         best: list[dict[int, tuple[float, bool]]] = [{} for _ in texts]
         for candidates, passages in chain(self._candidates(strips), self._quoting(strips)):
             for text, item, *leak in self._leaks(strips, candidates, passages):
                 best[text][item] = max(tuple(leak), best[text].get(item, ()))
         ids = self.items.ids.to_pylist()
-        leaks = [[(ids[item], *leak) for item, leak in own.items()] for own in best]
-        return arrays.struct_column(found=pa.array(leaks, pa.list_(_LEAK)))
+        return [[(ids[item], *leak) for item, leak in own.items()] for own in best]
 
     def _candidates(self, strips: _Strips) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Pairs of a text's passage, by its first strip, and an item's passage that is close."""
@@ -216,7 +220,7 @@ def fit_index(texts: DataFrame, items: Items, search: LeakSearch) -> LatentIndex
     return LatentIndex(items, idf, (idf[:, None] * basis).astype(np.float32), search)
 
 
-def _item_blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[Items]:
+def _item_blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
     answer = valid_text("answer") if "answer" in benchmark.columns else F.lit("")
     items = benchmark.select(
         F.col("item_id").cast("long"), valid_text().alias("text"), answer.alias("answer")
@@ -225,9 +229,15 @@ def _item_blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[Items]:
     blocks = -(-size // block_bytes)
     for block in range(blocks):
         table = items.where(F.pmod(F.xxhash64("*"), F.lit(blocks)) == block).toArrow()
-        found = Items(table.sort_by([(name, "ascending") for name in table.column_names]))
-        if len(found.terms):
-            yield found
+        yield table.sort_by([(name, "ascending") for name in table.column_names])
+
+
+def _groups(block: pa.Table, rank: int) -> Iterator[Items]:
+    """The block's items, in groups that each fit one latent space."""
+    passages = np.bincount(Items(block).item_of, minlength=len(block))
+    for part in arrays.portions(passages, _PASSAGES_PER_DIMENSION * rank):
+        if passages[part].any():
+            yield Items(block[part])
 
 
 def _inverse_frequencies(texts: DataFrame, items: Items) -> tuple[np.ndarray, int]:
@@ -252,9 +262,13 @@ def _gram_product(terms: np.ndarray, lengths: np.ndarray, idf: np.ndarray, probe
     return idf[:, None] * summed_by_pick(rows, terms, lengths, len(idf))
 
 
-def _with_leaks_of(found: DataFrame, index: LatentIndex) -> DataFrame:
-    shared = found.sparkSession.sparkContext.broadcast(index)
-    examined = with_findings(
-        found, valid_text("row.text"), lambda texts: shared.value.examine(texts), f"found {_LEAKS}"
-    )
+def _with_leaks_of(found: DataFrame, indexes: list[LatentIndex]) -> DataFrame:
+    shared = found.sparkSession.sparkContext.broadcast(indexes)
+
+    def examine(texts: pa.Array) -> pa.Array:
+        by_text = zip(*(index.examine(texts) for index in shared.value), strict=True)
+        leaks = [list(chain.from_iterable(own)) for own in by_text]
+        return arrays.struct_column(found=pa.array(leaks, pa.list_(_LEAK)))
+
+    examined = with_findings(found, valid_text("row.text"), examine, f"found {_LEAKS}")
     return examined.select("row", F.concat("leaks", "found").alias("leaks"))

@@ -89,6 +89,18 @@ def test_a_loose_paraphrase_counts_only_with_its_answer(spark):
     assert [row.leaks for row in found] == [[(1, 0.5, True)], [], []]
 
 
+def test_loose_paraphrases_are_found_among_many_items(spark):
+    questions = [prose(30_000 + n, 32, 20_000) for n in range(3000)]
+    rows = [{"item_id": n, "text": text, "answer": f"a{n}"} for n, text in enumerate(questions)]
+    texts = {}
+    for n, question in enumerate(questions[:200]):
+        words = prose(n, 96, 20_000).split()
+        words[40:72:2] = question.split()[::2]
+        texts[n] = " ".join([*words, f"a{n}"])
+    found = leaked(find_leaks(documents(spark, texts), frame(spark, BENCHMARK, rows)).collect())
+    assert sum(n in found[n] for n in texts) >= 0.99 * len(texts)
+
+
 def test_odd_documents_and_items(spark):
     items = [{"item_id": 1, "text": ITEMS[1]}] * 2 + [{"item_id": 2}, {"text": ITEMS[2]}]
     rows = [(1, None), (2, ""), (3, ITEMS[1]), (3, ITEMS[1]), (None, ITEMS[2])]
