@@ -5,10 +5,12 @@ number. Equal windows have equal probabilities, so each distinct one is evaluate
 """
 
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
+import pandas as pd
 
-from findling.llm.arrays import GOLDEN, mixed, offsets_of, ranges, run_sums
+from findling.llm.arrays import offsets_of, ranges, run_sums
 from findling.llm.words import Words
 
 CONTEXT_BYTES = 4
@@ -27,6 +29,10 @@ _LOG_ODDS_LIMIT = 12
 _STEPS = 2 * _LOG_ODDS_LIMIT + 1
 CELLS = 256 * _STEPS
 
+# A line says how often each half of a byte followed one context. A table is an array of lines.
+LINE_SLOTS = 16
+LINE = np.dtype([("line", np.int64), ("counts", np.float32, LINE_SLOTS)])
+
 _COUNT_PRIOR = np.float32(0.2)
 _STIFFNESS = 20.0
 _STEP_WINDOWS = 4096
@@ -51,12 +57,45 @@ def text_windows(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return eights[ranges(firsts[:-1], sizes)] & np.uint64((1 << WINDOW_BITS) - 1), sizes
 
 
-def add_counts(table: np.ndarray, windows: np.ndarray, occurrences: np.ndarray) -> None:
-    """Teach the predictors: count, in a table of slots, the zeros and ones after each context."""
-    bits, _ = _bits(windows)
-    cells = 2 * _slots(windows, len(table)) + bits[..., None]
-    weights = np.repeat(occurrences.astype(table.dtype), 8 * _ORDERS)
-    np.add.at(table.reshape(-1), cells.ravel(), weights)
+def lines_of(windows: np.ndarray) -> np.ndarray:
+    """The line of each window, half of its last byte and order. No two contexts share a line."""
+    orders = np.arange(_ORDERS)
+    context = windows.view(np.int64) & ((1 << 8 * CONTEXT_BYTES) - 1)
+    contexts = (context[:, None] >> 8 * (CONTEXT_BYTES - orders)) * _ORDERS + orders
+    first_half = (halves_of(windows)[:, :1] + 1) * np.arange(2)
+    return contexts[:, None] * (LINE_SLOTS + 1) + first_half[..., None]
+
+
+def halves_of(windows: np.ndarray) -> np.ndarray:
+    """The two halves of each window's last byte."""
+    return np.column_stack(np.divmod(windows.view(np.int64) >> 8 * CONTEXT_BYTES, LINE_SLOTS))
+
+
+class Predictors:
+    """A table made ready for lookups: the zeros and ones at each node of each of its lines."""
+
+    def __init__(self, table: np.ndarray):
+        self._index = pd.Index(table["line"].copy())
+        # The last line stays empty, for the contexts that the table lacks.
+        nodes = np.zeros((len(table) + 1, LINE_SLOTS, 2), np.float32)
+        below = table["counts"]
+        for width in (8, 4, 2, 1):
+            level = nodes[:-1, width : 2 * width]
+            level[:] = below.reshape(-1, width, 2)
+            below = level[..., 0] + level[..., 1]
+        self._counts = nodes.reshape(-1, 2)
+
+    def cover(self, windows: np.ndarray) -> np.ndarray:
+        """Which windows have their rarest line here, that of the longest context's second half."""
+        return self._index.get_indexer(lines_of(windows)[:, -1, -1]) >= 0
+
+    def counts(self, windows: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        """The zeros and ones for each bit of the windows, given by its node, and each order."""
+        found = self._index.get_indexer(lines_of(windows).ravel()).reshape(-1, _ORDERS)
+        leading = np.array([1, 2, 4, 8], np.int32)
+        in_half = nodes.reshape(-1, 4) & (leading - 1) | leading
+        slots = LINE_SLOTS * found[:, None] + in_half[..., None]
+        return self._counts.take(slots.reshape(-1, _ORDERS), axis=0)
 
 
 @dataclass(frozen=True)
@@ -96,21 +135,21 @@ def learn_online(table: np.ndarray, windows: np.ndarray, occurrences: np.ndarray
     trust each predictor on text that it has not seen. Early steps are taken from poor weights, so
     there are several passes, each of which gradually takes the place of the one before.
     """
-    learned = Experience(np.zeros(Experience.SIZE))
+    learned, predictors = Experience(np.zeros(Experience.SIZE)), Predictors(table)
     for _ in range(_PASSES):
-        learned = _one_pass(table, windows, occurrences, learned)
+        learned = _one_pass(predictors, windows, occurrences, learned)
     return learned
 
 
 def _one_pass(
-    table: np.ndarray, windows: np.ndarray, occurrences: np.ndarray, earlier: Experience
+    predictors: Predictors, windows: np.ndarray, occurrences: np.ndarray, earlier: Experience
 ) -> Experience:
     learned = Experience(np.zeros(Experience.SIZE))
     for start in range(0, len(windows), _STEP_WINDOWS):
         step = slice(start, start + _STEP_WINDOWS)
         remembered = earlier.numbers * (1 - start / len(windows))
         weights = Experience(learned.numbers + remembered).weights()
-        bits, inputs, gates, nodes = _predictions(table, windows[step], leave_out=True)
+        bits, inputs, gates, nodes = _predictions(predictors, windows[step], leave_out=True)
         mixture = np.einsum("ij,ij->i", inputs, weights[gates]).astype(np.float64)
         log_odds = mixture.clip(-_LOG_ODDS_LIMIT, _LOG_ODDS_LIMIT)
         chance, weight = 1 / (1 + np.exp(-log_odds)), np.repeat(occurrences[step], 8)
@@ -134,12 +173,16 @@ class ContextMixer:
     weights: np.ndarray
     corrections: np.ndarray
 
+    @cached_property
+    def predictors(self) -> Predictors:
+        return Predictors(self.table)
+
     def costs(self, windows: np.ndarray) -> np.ndarray:
         """The bits that the last byte of each window takes to encode."""
         costs = np.empty(len(windows))
         for start in range(0, len(windows), _STEP_WINDOWS):
             step = slice(start, start + _STEP_WINDOWS)
-            bits, inputs, gates, nodes = _predictions(self.table, windows[step])
+            bits, inputs, gates, nodes = _predictions(self.predictors, windows[step])
             log_odds = np.einsum("ij,ij->i", inputs, self.weights.take(gates, axis=0))
             log_odds = log_odds.clip(-_LOG_ODDS_LIMIT, _LOG_ODDS_LIMIT)
             log_odds += self.corrections[_cells(nodes, log_odds)]
@@ -155,23 +198,10 @@ def _bits(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return through & 1, through >> 1
 
 
-def _slots(windows: np.ndarray, slots: int) -> np.ndarray:
-    """The slot of each window, bit and order. Those of half a byte lie together, for the cache."""
-    _, nodes = _bits(windows)
-    leading = np.tile(np.array([1, 2, 4, 8], np.int32), 2)
-    in_half = nodes & (leading - 1) | leading
-    orders = np.arange(_ORDERS, dtype=np.uint64)
-    context = windows & np.uint64((1 << 8 * CONTEXT_BYTES) - 1)
-    contexts = (context[:, None] >> 8 * (CONTEXT_BYTES - orders)) + orders * GOLDEN
-    first_half = nodes[:, ::4].astype(np.uint64) << 8 * CONTEXT_BYTES
-    lines = mixed(contexts[:, None] + first_half[..., None]) & np.uint64(slots - 16)
-    return np.repeat(lines.view(np.int64), 4, axis=1) + in_half[..., None]
-
-
-def _predictions(table: np.ndarray, windows: np.ndarray, leave_out: bool = False):
+def _predictions(predictors: Predictors, windows: np.ndarray, leave_out: bool = False):
     """For every bit of the windows: its value, the mixer's inputs, the gate and the node."""
     bits, nodes = (each.ravel() for each in _bits(windows))
-    counts = table.take(_slots(windows, len(table)).reshape(-1, _ORDERS), axis=0)
+    counts = predictors.counts(windows, nodes)
     zeros, ones = counts[..., 0].copy(), counts[..., 1].copy()
     if leave_out:
         zeros -= (1 - bits)[:, None]

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from findling.llm import arrays, context_mixing
+from findling.llm.context_counts import ContextCounts, count_contexts
 from findling.llm.context_mixing import ContextMixer, Experience, text_windows
 from findling.llm.frames import id_and_text, most_frequent, sum_over
 from findling.llm.scratch import stored
@@ -18,14 +19,13 @@ from findling.llm.words import Words, spaced_words
 from findling.operators.joins import lookup_join
 from findling.operators.sizing import Sized, measure
 
-# The predictors share a table of this many slots. It is broadcast, at eight bytes a slot.
+# At most this many of the predictors' counts are broadcast. The others are looked up by a join.
 TABLE_SLOTS = 2**22
 
 # At most this many token counts are broadcast. The others are looked up by a join.
 COMMON_TOKENS = 2**19
 
 _END_TOKEN = 0
-_WINDOWS_PER_LEARNER = 200_000
 _KEYS_IN_MEMORY = 2_000_000
 _SLICE_BYTES = 2 * 1024 * 1024
 _TEXT_BITS = 64 - context_mixing.WINDOW_BITS
@@ -33,9 +33,13 @@ _TEXT_BITS = 64 - context_mixing.WINDOW_BITS
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A context mixer, and the ``count`` of every training ``token`` (a 64-bit hash of a word)."""
+    """A context mixer, and the ``count`` of every training ``token`` (a 64-bit hash of a word).
+
+    The mixer's own table holds the common contexts, and ``contexts`` holds them all.
+    """
 
     mixer: ContextMixer
+    contexts: ContextCounts
     token_counts: DataFrame
     tokens: int
     distinct_tokens: int
@@ -45,9 +49,10 @@ def train_language_model(documents: DataFrame, table_slots: int = TABLE_SLOTS) -
     """Learn from every byte of every ``text``. Null is empty, and repeated rows count each time.
 
     One pass counts the corpus's tokens and windows of bytes. The distinct windows, weighted by
-    their counts, fill the predictors' table (``table_slots`` is a power of two). They are then
-    dealt by hash to learners that train the mixer and the refining map online and whose experience
-    is merged, so the model does not depend on partitioning. Without rows, every bit has even odds.
+    their counts, give every context its own counts, of which at most ``table_slots`` are broadcast.
+    They are then dealt by hash to learners that train the mixer and the refining map online and
+    whose experience is merged, so the model depends neither on partitioning nor on ``table_slots``.
+    Without rows, every bit has even odds.
     """
     counts = measure(
         _corpus_counts(id_and_text(documents)),
@@ -57,8 +62,11 @@ def train_language_model(documents: DataFrame, table_slots: int = TABLE_SLOTS) -
     )
     windows = counts.frame.where("NOT is_token").select("key", "count")
     distinct_tokens = counts.metrics["distinct_tokens"]
+    distinct_windows = counts.rows - distinct_tokens
+    contexts = count_contexts(windows, distinct_windows, table_slots)
     return LanguageModel(
-        _trained_mixer(windows, counts.rows - distinct_tokens, table_slots),
+        _trained_mixer(windows, distinct_windows, contexts),
+        contexts,
         counts.frame.where("is_token").selectExpr("key AS token", "count"),
         counts.metrics["tokens"] or 0,
         distinct_tokens,
@@ -80,6 +88,7 @@ def score_texts(
     is_common = most_frequent(model.token_counts, common_tokens)
     common = model.token_counts.where(is_common).toArrow()
     shared = documents.sparkSession.sparkContext.broadcast((model.mixer, common))
+    is_whole = model.contexts.rare is None
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         mixer, common = shared.value
@@ -90,7 +99,7 @@ def score_texts(
             tokens, counts = _tokens(words).view(np.int64), words.counts + 1
             found = index.get_indexer(tokens)
             known = arrays.run_sums((found >= 0).astype(np.int64), counts)
-            bits, sizes = _text_bits(mixer, words)
+            bits, sizes, rare_windows = _text_bits(mixer, words, is_whole)
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],
@@ -100,16 +109,20 @@ def score_texts(
                     "others": arrays.list_column(tokens[found < 0], counts - known),
                     "bits": bits,
                     "bytes": sizes,
+                    "rare_windows": rare_windows,
                 }
             )
 
     schema = (
         "doc_id long, n_tokens long, known long, log_counts double, others array<long>,"
-        " bits double, bytes long"
+        " bits double, bytes long, rare_windows array<long>"
     )
     scored = id_and_text(documents).mapInArrow(score, schema)
     scored = stored(scored.withColumn("row", F.monotonically_increasing_id()))
     rare = _rare_token_sums(scored, measure(model.token_counts.where(~is_common), stored))
+    if not is_whole:
+        scored = scored.join(_rare_window_sums(scored, model).hint("merge"), "row", "left")
+        scored = scored.withColumn("bits", F.expr("bits + coalesce(rare_bits, 0)"))
     log_total = math.log10(model.tokens + model.distinct_tokens + 1)
     return scored.join(rare.hint("merge"), "row", "left").selectExpr(
         "doc_id",
@@ -158,37 +171,30 @@ def _merged(is_token: bool, tallies: list[tuple[np.ndarray, np.ndarray]]) -> pa.
     )
 
 
-def _trained_mixer(windows: DataFrame, distinct: int, table_slots: int) -> ContextMixer:
-    learners = 1 + distinct // _WINDOWS_PER_LEARNER
-
-    def fill(table: np.ndarray, batches: Iterator[pa.RecordBatch]) -> None:
-        for batch in batches:
-            keys = batch["key"].to_numpy().view(np.uint64)
-            context_mixing.add_counts(table, keys, batch["count"].to_numpy())
-
-    table = sum_over(windows.repartition(learners), (table_slots, 2), fill).astype(np.float32)
-    shared = windows.sparkSession.sparkContext.broadcast(table)
-
-    def learn(own: pa.Table) -> pa.Table:
+def _trained_mixer(windows: DataFrame, distinct: int, contexts: ContextCounts) -> ContextMixer:
+    def learn(table: np.ndarray, own: pa.Table) -> pa.Table:
         keys = own["key"].to_numpy().view(np.uint64)
         order = np.argsort(arrays.mixed(keys))
         counts = own["count"].to_numpy()
-        learned = context_mixing.learn_online(shared.value, keys[order], counts[order])
+        learned = context_mixing.learn_online(table, keys[order], counts[order])
         return pa.table({"numbers": [learned.numbers.tobytes()]})
 
     def merge(total: np.ndarray, batches: Iterator[pa.RecordBatch]) -> None:
         for batch in batches:
             total += sum(np.frombuffer(numbers.as_buffer()) for numbers in batch["numbers"])
 
-    dealt = windows.groupBy(F.pmod(F.xxhash64("key"), F.lit(learners)))
-    experiences = dealt.applyInArrow(learn, "numbers binary")
+    experiences = contexts.by_share(windows, distinct, learn, "numbers binary")
     learned = Experience(sum_over(experiences, (Experience.SIZE,), merge))
-    shared.destroy()
-    return ContextMixer(table, learned.weights(), learned.corrections())
+    return ContextMixer(contexts.common, learned.weights(), learned.corrections())
 
 
-def _text_bits(mixer: ContextMixer, words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """The bits and the bytes of each text. Sorting finds the windows that need evaluating."""
+def _text_bits(
+    mixer: ContextMixer, words: Words, is_whole: bool
+) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """The bits and the bytes of each text, and its windows that the mixer's table does not cover.
+
+    Those are left out of the bits. Sorting finds the windows that need evaluating.
+    """
     windows, sizes = text_windows(words)
     windows <<= _TEXT_BITS
     windows |= np.repeat(np.arange(len(sizes), dtype=np.uint64), sizes)
@@ -196,7 +202,31 @@ def _text_bits(mixer: ContextMixer, words: Words) -> tuple[np.ndarray, np.ndarra
     text = (windows & np.uint64((1 << _TEXT_BITS) - 1)).view(np.int64)
     windows >>= _TEXT_BITS
     starts, repeats = arrays.runs(windows)
-    return np.bincount(text, np.repeat(mixer.costs(windows[starts]), repeats), len(sizes)), sizes
+    covered = np.ones(len(starts), bool) if is_whole else mixer.predictors.cover(windows[starts])
+    costs = np.zeros(len(starts))
+    costs[covered] = mixer.costs(windows[starts[covered]])
+    left = arrays.ranges(starts[~covered], repeats[~covered])
+    left = left[np.argsort(text[left], kind="stable")]
+    per_text = np.bincount(text[left], minlength=len(sizes))
+    rare = arrays.list_column(windows[left].view(np.int64), per_text)
+    return np.bincount(text, np.repeat(costs, repeats), len(sizes)), sizes, rare
+
+
+def _rare_window_sums(scored: DataFrame, model: LanguageModel) -> DataFrame:
+    weights, corrections = model.mixer.weights, model.mixer.corrections
+
+    def evaluate(table: np.ndarray, own: pa.Table) -> pa.Table:
+        mixer, keys = ContextMixer(table, weights, corrections), own["key"].to_numpy()
+        return pa.table({"key": keys, "cost": mixer.costs(keys.view(np.uint64))})
+
+    uses = scored.selectExpr("row", "explode(rare_windows) AS key")
+    windows = measure(uses.select("key").distinct(), stored)
+    costs = model.contexts.by_share(windows.frame, windows.rows, evaluate, "key long, cost double")
+    return (
+        lookup_join(uses, measure(costs, stored), "key", salt_by="row")
+        .groupBy("row")
+        .agg(F.sum("cost").alias("rare_bits"))
+    )
 
 
 def _rare_token_sums(scored: DataFrame, rare_counts: Sized) -> DataFrame:

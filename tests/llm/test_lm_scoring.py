@@ -66,6 +66,17 @@ def test_the_model_does_not_depend_on_partitioning(spark, model):
     assert other.mixer.weights == pytest.approx(model.mixer.weights)
 
 
+def test_scores_do_not_depend_on_how_many_contexts_are_broadcast(spark):
+    training = documents(spark, list(enumerate(TRAINING)))
+    texts = documents(spark, list(enumerate([prose(999, 200), TRAINING[0], "never seen", None])))
+
+    def scores(table_slots):
+        scored = score_texts(texts, train_language_model(training, table_slots))
+        return {row.doc_id: row.score for row in scored.collect()}
+
+    assert scores(2**10) == pytest.approx(scores(2**22))
+
+
 def test_no_rows(spark):
     blank = train_language_model(documents(spark, []), table_slots=16)
     assert score_texts(documents(spark, []), blank).count() == 0
