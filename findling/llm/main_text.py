@@ -37,7 +37,7 @@ _PARTS = dom.INLINE | dom.HEADINGS | frozenset(
 # A density sum counts this many times within an article or main element that holds the title.
 _TITLED_WEIGHT = 4
 
-# A plain box continues the article only with this share of the best density sum.
+# A box that is not its sibling continues the article only with this share of the best density sum.
 _SEQUEL_SHARE = 0.5
 
 # A box with several links that are this share of its text is a menu.
@@ -70,8 +70,9 @@ def extract_main_text(pages: DataFrame, column: str = "html") -> DataFrame:
     Every node gets a density: its characters per tag, raised or lowered by how few of them are in
     links. What the page itself marks as a menu, advert, form, comment and so on counts as links
     and is never returned. The article is the subtree whose children's densities have the greatest
-    sum. The lowest density on the path from there to the body is the threshold that further
-    boxes of the same kind must keep to, all the way down from the body, to be a part of it too.
+    sum. The lowest density on the path from there to the body is the threshold that its siblings,
+    and boxes of the same tag and class elsewhere, must keep to, all the way down from the body, to
+    be a part of it too. Beside an article element, only articles and sections continue the text.
 
     Character references are decoded and ASCII white space is collapsed. A page that is null, empty
     or all furniture has no blocks and an empty text; broken markup is read as far as it goes.
@@ -208,7 +209,7 @@ def _content_roots(nodes: list[dom.Node], trees: list[_Subtree]) -> list[int]:
     whole = _wholes(nodes)[best]
     chosen = {whole, *_sequels(nodes, trees, whole, trees[best].density_sum)}
     if not any(trees[root].has_title for root in chosen):
-        titles = [n for n in range(min(chosen)) if nodes[n].tag == "h1" and not trees[n].furniture]
+        titles = [n for n in range(whole) if nodes[n].tag == "h1" and not trees[n].furniture]
         chosen.update(title for title in titles[-1:] if trees[title].density)
     roots: list[int] = []
     for root in sorted(chosen):
@@ -229,25 +230,38 @@ def _densest(nodes: list[dom.Node], trees: list[_Subtree]) -> int:
 def _sequels(
     nodes: list[dom.Node], trees: list[_Subtree], whole: int, best_sum: float
 ) -> Iterator[int]:
-    """The boxes like ``whole`` whose path from the body is nowhere less dense than its own."""
+    """The boxes beside or like ``whole`` that keep to the lowest density on its path."""
     threshold, index = math.inf, whole
     while index >= 0:
         threshold, index = min(threshold, trees[index].density), nodes[index].parent
-    kind = nodes[whole].tag, nodes[whole].attributes
-    is_telling = kind[0] == "section" or "class" in kind[1]
-    index = len(trees) if kind[0] == "article" else 0
+    tag, classes = nodes[whole].tag, _classes(nodes[whole])
+    # Comments and teasers are article elements too, so that tag alone does not make boxes alike.
+    has_kind = tag != "article" or bool(classes)
+    index = 0
     while index < len(trees):
         node, tree = nodes[index], trees[index]
         if tree.density < threshold:
             index = tree.end
             continue
-        is_weighty = tree.tags > 1 and tree.density_sum >= _SEQUEL_SHARE * best_sum
-        is_alike = (node.tag, node.attributes) == kind and not index < whole < tree.end
-        if is_alike and (is_weighty or (is_telling and node.parent == nodes[whole].parent)):
+        if node.parent == nodes[whole].parent:
+            continues = tag != "article" or node.tag in ("article", "section")
+        else:
+            is_weighty = tree.tags > 1 and tree.density_sum >= _SEQUEL_SHARE * best_sum
+            continues = is_weighty and has_kind and node.tag == tag and _classes(node) == classes
+        if continues and not tree.furniture and not index < whole < tree.end:
             yield index
         index += 1
 
 
+def _classes(node: dom.Node) -> set[str]:
+    return {
+        word
+        for name, *quoted in _ATTRIBUTE.findall(node.attributes)
+        if name.lower() == "class"
+        for word in "".join(quoted).split()
+    }
+
+
 def _wholes(nodes: list[dom.Node]) -> list[int]:
     """For each node, the article element around it, or else the nearest that could be a whole."""
     wholes = [0]
