@@ -24,12 +24,14 @@ class Rule:
 
     Matches are taken leftmost first, without overlap. The secret is the match's ``group``, which
     must end where the match ends; a match whose secret is shorter than ``min_length`` is dropped.
+    A span covers the secret alone, or with ``whole_match`` also what leads up to it.
     """
 
     kind: str
     pattern: str
     group: int = 0
     min_length: int = 1
+    whole_match: bool = False
 
     def __post_init__(self):
         if not shortest_match(self.pattern):
@@ -174,23 +176,26 @@ def _spans(text: Column, rule: Rule, number: int) -> Column:
     def past(at: Column, passed: Column) -> Column:
         return position(at["chars"] + F.length(passed), at["bytes"] + F.octet_length(passed))
 
-    def span(secret: Column, end: Column) -> Column:
+    def span(covered: Column, end: Column) -> Column:
         return F.struct(
-            (end["chars"] - F.length(secret)).alias("start"),
+            (end["chars"] - F.length(covered)).alias("start"),
             F.lit(number).alias("rule"),
             end["chars"].alias("end"),
             F.lit(rule.kind).alias("kind"),
-            (end["bytes"] - F.octet_length(secret)).alias("start_byte"),
+            (end["bytes"] - F.octet_length(covered)).alias("start_byte"),
             end["bytes"].alias("end_byte"),
         )
 
+    def if_long(secret: Column, found: Column) -> Column:
+        return F.when(F.length(secret) >= rule.min_length, found)
+
     def located(matches: Column) -> Column:
         gaps = F.slice(F.split(text, pattern), 1, F.size(matches))
         stretches = F.zip_with(gaps, matches, lambda gap, match: F.concat(gap, match))
         ends = F.slice(running(stretches, position(F.lit(0), F.lit(0)), past), 2, F.size(matches))
         secrets = F.regexp_extract_all(text, pattern, rule.group) if rule.group else matches
-        spans = F.zip_with(secrets, ends, span)
-        long = F.filter(spans, lambda one: one["end"] - one["start"] >= rule.min_length)
+        spans = F.zip_with(matches if rule.whole_match else secrets, ends, span)
+        long = F.filter(F.zip_with(secrets, spans, if_long), lambda one: one.isNotNull())
         return F.when(F.size(matches) > 0, long).otherwise(_no_spans())
 
     return let(F.regexp_extract_all(text, pattern, 0), located)

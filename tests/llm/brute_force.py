@@ -65,9 +65,9 @@ def jaccard_classes(texts, percent=75):
     return {doc_id: (len(sets[doc_id]), component[doc_id], len(links[doc_id])) for doc_id in sets}
 
 
-def base_secrets(text):
+def base_secrets(text, whole_match=False):
     spans = [
-        (match.start(group), order, match.end(group), kind)
+        (match.start(0 if whole_match else group), order, match.end(group), kind)
         for order, (kind, pattern, group, least) in enumerate(_SECRETS)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least

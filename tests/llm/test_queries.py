@@ -54,9 +54,10 @@ def test_benchmark_leaks(run, data_dir, texts):
 
 
 def test_secret_spans(run, texts):
+    found = [brute_force.base_secrets(text, whole_match=True) for text in texts.values()]
     expected = [
         (doc_id, *map(spans.count, ("assign", "access", "hex")), brute_force.sha256(spans))
-        for doc_id, spans in zip(texts, map(brute_force.base_secrets, texts.values()), strict=True)
+        for doc_id, spans in zip(texts, found, strict=True)
     ]
     assert [row[:5] for row in run(queries.secret_spans)] == sorted(expected)
 

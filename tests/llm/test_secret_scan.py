@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from findling.llm import secret_scan
+from findling.llm import queries, secret_scan
 from findling.llm.secret_scan import BASE_RULES, RULES, Rule, redact_secrets, scan_secrets
 from findling.llm.trigram_queries import EVERY_TEXT, trigram_query
 from tests.helpers import AS_IF_HUGE, plan_of, settings_of
@@ -88,3 +88,11 @@ def test_no_rows_and_an_empty_pattern(spark):
     assert scan_secrets(documents(spark, [])).count() == 0
     with pytest.raises(ValueError, match=re.escape("matches the empty text")):
         Rule("anything", "a*")
+
+
+def test_a_reported_assignment_begins_with_its_name(spark, tmp_path):
+    text = '🙂 Token = "' + "f" * 16 + '" password=too_short AKIA' + "X" * 14
+    documents(spark, {1: text}).write.parquet(str(tmp_path / "documents.parquet"))
+    [row] = queries.secret_spans(spark, str(tmp_path)).collect()
+    spans = "assign:2:27,hex:11:27,access:48:66"
+    assert row == (1, 1, 1, 1, brute_force.sha256(spans), spans)
