@@ -5,7 +5,12 @@ from pyspark.sql import functions as F
 
 from findling.functions.analysis import lexeme_of
 from findling.operators.analysis import partial_word_counts
-from findling.operators.sizing import broadcast_if_small
+from findling.operators.joins import lookup_join
+from findling.operators.sizing import measure, task_count
+
+# The bounds on the chunks whose postings one task joins or counts.
+_FEWEST_CHUNKS_PER_TASK = 1000
+_MOST_CHUNKS_PER_TASK = 20_000
 
 
 def stem_dictionary(chunks: DataFrame) -> DataFrame:
@@ -20,14 +25,32 @@ def stem_dictionary(chunks: DataFrame) -> DataFrame:
 
 
 def lexeme_counts(postings: DataFrame, chunks: DataFrame) -> DataFrame:
-    """In how many chunks, positions and files each lexeme of the postings occurs."""
+    """In how many chunks, positions and files each lexeme of the postings occurs.
+
+    The tasks grow in number with the chunks, so each holds a bounded share of the pairs of lexeme
+    and file. A file travels as a number rather than as its hash.
+    """
+    files = chunks.select("id", "file_hash")
+    hashes = files.select("file_hash").dropna().distinct()
+    numbers = hashes.withColumn("file_number", F.monotonically_increasing_id())
+    owned = lookup_join(files, numbers, "file_hash", "left", salt_by="id")
+    owners = measure(owned.select("id", "file_number"))
+    tasks = task_count(
+        chunks.sparkSession, owners.rows, _FEWEST_CHUNKS_PER_TASK, _MOST_CHUNKS_PER_TASK
+    )
+    counted = postings.selectExpr("lexeme", "id", "size(positions) AS occurrences")
+    if not owners.fits_broadcast:
+        counted = counted.repartition(tasks, "id")
     return (
-        postings.join(broadcast_if_small(chunks.select("id", "file_hash")), "id")
+        counted.join(owners.for_join(), "id")
+        .repartition(tasks, "lexeme", "file_number")
+        .groupBy("lexeme", "file_number")
+        .agg(F.expr("count(*) AS chunk_count"), F.expr("sum(occurrences) AS occurrences"))
         .groupBy("lexeme")
         .agg(
-            F.expr("count(*) AS chunk_count"),
-            F.expr("sum(size(positions)) AS occurrences"),
-            F.expr("count(DISTINCT file_hash) AS file_count"),
+            F.expr("sum(chunk_count) AS chunk_count"),
+            F.expr("sum(occurrences) AS occurrences"),
+            F.expr("count(file_number) AS file_count"),
         )
     )
 
