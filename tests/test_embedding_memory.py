@@ -1,9 +1,13 @@
 """Embedding a large batch holds its vectors once."""
 
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
 
-from findling.operators.embedding import _vectors_of
+from findling.operators.analysis import with_analysed_text
+from findling.operators.embedding import Embedder, _vectors_of
+from tests.helpers import column_of, plan_of
 
 
 def test_vectors_of_distinct_texts_are_not_copied():
@@ -12,3 +16,26 @@ def test_vectors_of_distinct_texts_are_not_copied():
     vectors = _vectors_of(texts, "", lambda some: np.array(some, float)[:, None], 512, 1024)
     assert pa.total_allocated_bytes() - before < vectors.nbytes / 10
     assert [vector[0].as_py() for vector in vectors] == list(range(2000))
+
+
+def test_a_worker_never_holds_the_vectors_of_a_whole_batch(spark):
+    def report_memory(texts):
+        if not tracemalloc.is_tracing():
+            tracemalloc.start()
+        held, _ = tracemalloc.get_traced_memory()
+        if texts[-1].endswith(" 19999"):
+            tracemalloc.stop()
+        return np.full((len(texts), 1024), held, np.float32)
+
+    chunks = spark.range(0, 20_000, 1, 1).selectExpr("string(id) AS content")
+    embedded = Embedder(report_memory).embed_chunks(chunks)
+    [held] = column_of(embedded.selectExpr("max(embedding[0]) AS held"), "held")
+    assert 0 < held < 0.75 * 10_000 * 4 * 1024
+
+
+def test_analysis_shares_the_worker_of_the_embedding(spark):
+    texts = "if(id % 1000 = 7, NULL, concat('Die Häuser ', id % 2500)) AS content"
+    chunks = spark.range(0, 3000, 1, 1).selectExpr("id", texts)
+    together = Embedder().embed_chunks(chunks, analyse=True)
+    assert plan_of(together).count("ArrowEvalPython") == 1
+    assert together.collect() == Embedder().embed_chunks(with_analysed_text(chunks)).collect()
