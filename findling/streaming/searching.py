@@ -8,7 +8,7 @@ from findling.operators.joins import unknown_rows
 from findling.operators.shaping import conform
 from findling.operators.sizing import materialize, measure
 from findling.operators.validation import validate_chunks
-from findling.search.approximate import approximate_hits, approximate_hybrid_hits
+from findling.search.approximate import approximate_hits_of_both_kinds
 from findling.search.fulltext import text_matches, with_terms, with_text_rank
 from findling.search.requests import answer_once_each, prepare_requests, with_chunk_columns
 from findling.storage.store import ChunkStore
@@ -76,10 +76,8 @@ def answer_vector_stream(
     """Answer each arriving semantic or hybrid call once, from the indexes of ``store``."""
 
     def search(requests: DataFrame) -> DataFrame:
-        semantic = approximate_hits(store.vectors, requests.where("search_kind = 'semantic'"))
-        hybrid = approximate_hybrid_hits(
-            store.vectors, store.postings, requests.where("search_kind = 'hybrid'")
-        )
+        kinds = [requests.where(requests.search_kind == kind) for kind in ("semantic", "hybrid")]
+        semantic, hybrid = approximate_hits_of_both_kinds(store.vectors, store.postings, *kinds)
         alike = semantic.selectExpr(
             "*", "hit_rank AS vector_place", "similarity AS vector_similarity"
         )
