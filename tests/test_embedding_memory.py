@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 
 from findling.operators.analysis import with_analysed_text
-from findling.operators.embedding import Embedder, _vectors_of
+from findling.operators.embedding import Embedder, _call_around_refusals, _vectors_of
 from tests.helpers import column_of, plan_of
 
 
@@ -39,3 +39,22 @@ def test_analysis_shares_the_worker_of_the_embedding(spark):
     together = Embedder().embed_chunks(chunks, analyse=True)
     assert plan_of(together).count("ArrowEvalPython") == 1
     assert together.collect() == Embedder().embed_chunks(with_analysed_text(chunks)).collect()
+
+
+def test_the_answer_to_a_single_call_goes_to_spark_without_a_copy():
+    made = np.arange(12, dtype=np.float32).reshape(3, 4)
+    vectors = vectors_from(made)
+    assert np.shares_memory(vectors.values.to_numpy(), made)
+    assert vectors.to_pylist() == made.tolist()
+
+
+def test_an_answer_may_have_any_layout():
+    made = np.arange(24, dtype=np.float32).reshape(8, 3)[::2].T
+    assert vectors_from(made).to_pylist() == made.tolist()
+
+
+def vectors_from(made):
+    def answer(texts):
+        return _call_around_refusals(lambda _: made, texts, 4)
+
+    return _vectors_of(pa.array(["a", "b", "c"]), "", answer, 512, 4)
