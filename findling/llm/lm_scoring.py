@@ -223,7 +223,7 @@ def _rare_window_sums(scored: DataFrame, model: LanguageModel) -> DataFrame:
     windows = measure(uses.select("key").distinct(), stored)
     costs = model.contexts.by_share(windows.frame, windows.rows, evaluate, "key long, cost double")
     return (
-        lookup_join(uses, measure(costs, stored), "key", salt_by="row")
+        lookup_join(uses, measure(costs, stored), "key", salt_by="row", in_buckets=True)
         .groupBy("row")
         .agg(F.sum("cost").alias("rare_bits"))
     )
@@ -232,7 +232,7 @@ def _rare_window_sums(scored: DataFrame, model: LanguageModel) -> DataFrame:
 def _rare_token_sums(scored: DataFrame, rare_counts: Sized) -> DataFrame:
     uses = scored.selectExpr("row", "explode(others) AS token")
     return (
-        lookup_join(uses, rare_counts, "token", salt_by="row")
+        lookup_join(uses, rare_counts, "token", salt_by="row", in_buckets=True)
         .groupBy("row")
         .agg(
             F.count("*").alias("rare_known"),

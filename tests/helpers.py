@@ -1,6 +1,7 @@
 """Building small inputs and comparing results."""
 
 import io
+import uuid
 import zlib
 from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta
@@ -91,6 +92,23 @@ def settings_of(spark, settings):
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def stages_of(spark):
+    """A list that, after the block, holds Spark's figures for each stage that ran in it."""
+    context, tag, stages = spark.sparkContext, uuid.uuid4().hex, []
+    context.addJobTag(tag)
+    try:
+        yield stages
+    finally:
+        context.removeJobTag(tag)
+    scala = context._jsc.sc()
+    scala.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, scala.statusTracker().getJobIdsForTag(tag))
+    numbers = sorted({number for job in jobs for number in job.stageIds})
+    attempts = map(scala.statusStore().lastStageAttempt, numbers)
+    stages += [stage for stage in attempts if stage.numCompleteTasks()]
+
+
 def make_pdf(pages, compress=False, trailer=b""):
     """A PDF from pages that are lists of lines, or raw content streams."""
     kids = " ".join(f"{3 + 2 * number} 0 R" for number in range(len(pages)))

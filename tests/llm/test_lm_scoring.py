@@ -10,7 +10,7 @@ import pytest
 from findling.llm.context_mixing import CONTEXT_BYTES, ContextMixer, Experience, text_windows
 from findling.llm.lm_scoring import score_texts, train_language_model
 from findling.llm.words import spaced_words
-from tests.helpers import AS_IF_HUGE, settings_of
+from tests.helpers import AS_IF_HUGE, settings_of, stages_of
 from tests.llm import brute_force
 from tests.llm.samples import documents, prose
 
@@ -77,6 +77,17 @@ def test_scores_do_not_depend_on_how_many_contexts_are_broadcast(spark):
     assert scores(2**10) == pytest.approx(scores(2**22))
 
 
+def test_rare_words_are_shuffled_once(spark):
+    words = [[f"x{100 * text + word}" for word in range(100)] for text in range(200)]
+    texts = documents(spark, list(enumerate(map(" ".join, words))))
+    model = train_language_model(texts)
+    with settings_of(spark, {"spark.findling.broadcastBytes": "0"}), stages_of(spark) as stages:
+        scored = score_texts(texts, model, common_tokens=1).collect()
+    assert {row.n_known for row in scored} == {101}
+    # The join takes one row for each word's use and one for its count.
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 2.5 * 200 * 100
+
+
 def test_no_rows(spark):
     blank = train_language_model(documents(spark, []), table_slots=16)
     assert score_texts(documents(spark, []), blank).count() == 0
