@@ -3,10 +3,20 @@
 import math
 from datetime import datetime
 
+import pytest
+
 from findling import schemas
 from findling.plans.inserts import REJECTED_LINES, receive_load_files
 from findling.sources.load_files import export_chunks
-from tests.helpers import column_of, frame, rows_of, write_files
+from tests.helpers import (
+    AS_IF_HUGE,
+    column_of,
+    frame,
+    rows_of,
+    settings_of,
+    stages_of,
+    write_files,
+)
 
 PLAIN = {"content_hash": "h", "source_file": "", "source_type": "md", "chunk_index": 0}
 AWKWARD = [
@@ -18,6 +28,12 @@ AWKWARD = [
     },
     {"content": "\\\\t\t\r\n\\n \0🙂\\", "embedding": [], "tags": [], "category": ""},
 ]
+GOOD = r"1 Text h [1,2] a.md \N md \N 0 \N \N {netz,alt} \N \N"
+
+
+def dump(folder, lines):
+    text = "\n".join(lines).replace(" ", "\t")
+    return str(write_files(folder / "dump", {"a.tsv": text.encode()}))
 
 
 def test_a_second_export_replaces_the_first_and_loses_nothing(spark, store, tmp_path):
@@ -30,12 +46,28 @@ def test_a_second_export_replaces_the_first_and_loses_nothing(spark, store, tmp_
 
 
 def test_unreadable_lines_are_quarantined_once(spark, store, tmp_path):
-    good = r"1 Text h [1,2] a.md \N md \N 0 \N \N {netz,alt} \N \N"
     damages = {"1 Text": "x Text", "[1,2]": "[1,]", "alt}": '"alt}', "a.md": r"\N", " 0 ": " 0 0 "}
-    lines = [good, *(good.replace(*damage) for damage in damages.items())]
-    root = write_files(tmp_path / "dump", {"a.tsv": "\n".join(lines).replace(" ", "\t").encode()})
+    root = dump(tmp_path, [GOOD, *(GOOD.replace(*damage) for damage in damages.items())])
     for _ in range(2):
-        readable = receive_load_files(store.warehouse, str(root))
+        readable = receive_load_files(store.warehouse, root)
     assert column_of(readable, "tags") == [["netz", "alt"]]
     reasons = column_of(store.warehouse.read(REJECTED_LINES), "reason")
     assert sorted(reasons) == ["embedding", "field count", "id", "source_file", "tags"]
+
+
+def test_clean_files_are_not_searched_for_unreadable_lines(spark, store, tmp_path):
+    with stages_of(spark) as stages:
+        readable = receive_load_files(store.warehouse, dump(tmp_path, [GOOD] * 3))
+    # One stage parses the lines, and one writes the empty quarantine.
+    assert len(stages) == 2 and readable.count() == 3
+
+
+@pytest.mark.parametrize("settings", [{}, AS_IF_HUGE])
+def test_clean_and_empty_files_leave_the_quarantine_as_it_is(spark, store, tmp_path, settings):
+    damaged = ["", "x", "x", GOOD.replace("1", r"\N", 1)]
+    with settings_of(spark, settings):
+        for number, lines in enumerate([damaged, [GOOD, GOOD], []]):
+            readable = receive_load_files(store.warehouse, dump(tmp_path / str(number), lines))
+            assert readable.count() == lines.count(GOOD)
+    kept = column_of(store.warehouse.read(REJECTED_LINES), "line")
+    assert sorted(kept) == sorted({line.replace(" ", "\t") for line in damaged})
