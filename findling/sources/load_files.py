@@ -78,7 +78,10 @@ def _parsed(text: Column, kind: str) -> Column:
             inside = F.substring(text, 2, F.length(text) - 2)
             items = F.when(inside == "", F.array()).otherwise(F.split(inside, ","))
             numbers = F.forall(items, lambda x: x.try_cast("float").isNotNull() | (x == "NULL"))
-            return F.when(text.startswith("[") & text.endswith("]") & numbers, items.try_cast(kind))
+            # A bad item is cast to null, so only a vector that holds a null needs that check.
+            vector = F.array(items.try_cast(kind))
+            sound = F.filter(vector, lambda cast: ~F.exists(cast, F.isnull) | numbers)
+            return F.when(text.startswith("[") & text.endswith("]"), F.get(sound, 0))
         case "array<string>":
             items = F.regexp_extract_all(text, F.lit(_TAG), 0)
             is_whole = text == F.concat(F.lit("{"), F.array_join(items, ","), F.lit("}"))

@@ -1,17 +1,19 @@
 """Bulk-load files. The chunks and the damaged lines are made up for these tests."""
 
 import math
+import re
 from datetime import datetime
 
 import pytest
 
 from findling import schemas
 from findling.plans.inserts import REJECTED_LINES, receive_load_files
-from findling.sources.load_files import export_chunks
+from findling.sources.load_files import export_chunks, read_load_files
 from tests.helpers import (
     AS_IF_HUGE,
     column_of,
     frame,
+    plan_of,
     rows_of,
     settings_of,
     stages_of,
@@ -71,3 +73,15 @@ def test_clean_and_empty_files_leave_the_quarantine_as_it_is(spark, store, tmp_p
             assert readable.count() == lines.count(GOOD)
     kept = column_of(store.warehouse.read(REJECTED_LINES), "line")
     assert sorted(kept) == sorted({line.replace(" ", "\t") for line in damaged})
+
+
+def test_only_a_vector_with_a_null_is_parsed_a_second_time(spark, tmp_path):
+    sound = {"[1,2]": [1, 2], "[NULL,2]": [None, 2], "[NULL]": [None], "[]": [], r"\N": None}
+    damaged = ["[NULL,x]", "[null]", "[,]", "[1,2", "1,2]", "[", ""]
+    lines = [GOOD.replace("[1,2]", vector) for vector in [*sound, *damaged]]
+    parsed = read_load_files(spark, dump(tmp_path, lines))
+    with settings_of(spark, {"spark.sql.debug.maxToStringFields": "100"}):
+        assert re.search(r"NOT exists\(.* OR forall\(", plan_of(parsed))
+    found = {row.fields[3]: (row.embedding, row.reason) for row in parsed.collect()}
+    expected = {text: (vector, None) for text, vector in sound.items()}
+    assert found == expected | dict.fromkeys(damaged, (None, "embedding"))
