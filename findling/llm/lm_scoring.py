@@ -219,7 +219,7 @@ def _rare_window_sums(scored: DataFrame, model: LanguageModel) -> DataFrame:
         mixer, keys = ContextMixer(table, weights, corrections), own["key"].to_numpy()
         return pa.table({"key": keys, "cost": mixer.costs(keys.view(np.uint64))})
 
-    uses = scored.selectExpr("row", "explode(rare_windows) AS key")
+    uses = scored.selectExpr("explode(rare_windows) AS key", "row")
     windows = measure(uses.select("key").distinct(), stored)
     costs = model.contexts.by_share(windows.frame, windows.rows, evaluate, "key long, cost double")
     return (
@@ -230,7 +230,8 @@ def _rare_window_sums(scored: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def _rare_token_sums(scored: DataFrame, rare_counts: Sized) -> DataFrame:
-    uses = scored.selectExpr("row", "explode(others) AS token")
+    # With the token first, the shuffled rows compress better.
+    uses = scored.selectExpr("explode(others) AS token", "row")
     return (
         lookup_join(uses, rare_counts, "token", salt_by="row", in_buckets=True)
         .groupBy("row")

@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,7 @@ import pytest
 from findling.llm.context_mixing import CONTEXT_BYTES, ContextMixer, Experience, text_windows
 from findling.llm.lm_scoring import score_texts, train_language_model
 from findling.llm.words import spaced_words
-from tests.helpers import AS_IF_HUGE, settings_of, stages_of
+from tests.helpers import AS_IF_HUGE, plan_of, settings_of, stages_of
 from tests.llm import brute_force
 from tests.llm.samples import documents, prose
 
@@ -88,6 +89,12 @@ def test_rare_words_are_shuffled_once(spark):
     assert sum(stage.shuffleWriteRecords() for stage in stages) < 2.5 * 200 * 100
 
 
+def test_rare_words_are_shuffled_with_the_token_first(spark, model):
+    with settings_of(spark, {"spark.findling.broadcastBytes": "0"}):
+        plan = plan_of(score_texts(documents(spark, {1: "a"}), model, common_tokens=1))
+    assert re.search(r"Project \[token#\d+L, row#\d+L, .* AS salt#", plan)
+
+
 def test_no_rows(spark):
     blank = train_language_model(documents(spark, []), table_slots=16)
     assert score_texts(documents(spark, []), blank).count() == 0
